@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,9 +25,8 @@ SUBJECTS = (
 )
 
 
-def queries_of(subject: str) -> dict[str, Query]:
-    """The public functions of a subject's `queries` module."""
-    module = import_module(f"sirenway.{subject}.queries")
+def public_functions(module: ModuleType) -> dict[str, Callable]:
+    """The functions that a module defines itself, in order, without the private ones."""
     return {
         name: member
         for name, member in vars(module).items()
@@ -34,5 +34,9 @@ def queries_of(subject: str) -> dict[str, Query]:
     }
 
 
+def queries_of(subject: str) -> dict[str, Query]:
+    return public_functions(import_module(f"sirenway.{subject}.queries"))
+
+
 def all_queries() -> dict[str, Query]:
     return {name: query for subject in SUBJECTS for name, query in queries_of(subject).items()}

@@ -1,0 +1,256 @@
+"""The jobs as entry points that take locations and settings. Each is also a command of `python -m sirenway`."""
+
+from collections.abc import Sequence
+from datetime import date, datetime
+from typing import Literal
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
+
+from sirenway import catalog
+from sirenway.defaults import CLEAR_SKY, COUNTY, MAP_DATE, STATIONS, TRAINING_CUTOFF, WINDOW_DAYS
+from sirenway.models import response
+from sirenway.operators import traffic as traffic_joins
+from sirenway.operators.filters import with_date_hour, without_nan
+from sirenway.plans.ingest import averages as ingest_averages
+from sirenway.plans.ingest import incidents as ingest_incidents
+from sirenway.plans.ingest import roads as ingest_roads
+from sirenway.plans.ingest import traffic as ingest_traffic
+from sirenway.plans.maps import export, from_files, views
+from sirenway.plans.matching import conditions
+from sirenway.sources.parquet import scan_parquet, scan_prefix
+from sirenway.sources.schemas import INCIDENTS, ROAD_FILES, ROADS, TRAFFIC, WEATHER, WEATHER_MEASURES
+from sirenway.storage.scratch import materialize
+from sirenway.storage.table import StoredTable
+from sirenway.streaming import matching as live_matching
+from sirenway.streaming import responses as live_responses
+from sirenway.streaming import traffic as live_traffic
+from sirenway.streaming.batches import catch_up, read_stream
+
+# Maps and traffic matches work on incident files without a row key.
+_CALLS = INCIDENTS.not_requiring("incident_id")
+
+
+def query(spark: SparkSession, name: str, data: str) -> DataFrame:
+    """Run a ready-made query over a folder of input tables; `list` names them all."""
+    queries = catalog.all_queries()
+    if name not in queries:
+        raise ValueError(f"There is no query named '{name}'")
+    return queries[name](spark, data)
+
+
+def map_by_date(
+    spark: SparkSession,
+    incidents: str,
+    weather: str,
+    roads: str,
+    day: date = MAP_DATE,
+    days: int = WINDOW_DAYS,
+    stations: Sequence[str] = STATIONS,
+    county: str = COUNTY,
+) -> DataFrame:
+    """Sized map points of each segment's daily mean response time around a day."""
+    return views.response_map_by_date(*_map_inputs(spark, incidents, weather, roads), day, days, stations, county)
+
+
+def map_by_weather(
+    spark: SparkSession,
+    incidents: str,
+    weather: str,
+    roads: str,
+    label: str = CLEAR_SKY,
+    stations: Sequence[str] = STATIONS,
+    county: str = COUNTY,
+) -> DataFrame:
+    """Sized map points of each segment's mean response time under one weather label."""
+    return views.response_map_by_weather(*_map_inputs(spark, incidents, weather, roads), label, stations, county)
+
+
+def build_layers(
+    spark: SparkSession,
+    incidents: str,
+    weather_folder: str,
+    road_files: str,
+    output: str,
+    stations: Sequence[str] = STATIONS,
+    county: str = COUNTY,
+) -> None:
+    """Build both stored map layers from an incident file, a folder of weather parts and GeoJSON road files."""
+    from_files.build_map_layers(spark, incidents, weather_folder, road_files, output, stations, county)
+
+
+def export_geojson(
+    spark: SparkSession,
+    incidents: str,
+    weather: str,
+    roads: str,
+    output: str,
+    stations: Sequence[str] = STATIONS,
+    county: str = COUNTY,
+) -> str:
+    """Export roads with their mean response time per weather label, and name the folder with the files."""
+    features = export.weather_features(*_map_inputs(spark, incidents, weather, roads), stations, county)
+    return export.export_features(features, output)
+
+
+def match_traffic(
+    spark: SparkSession,
+    incidents: str,
+    traffic: str,
+    how: Literal["hourly", "first-in-hour", "nearest", "band", "range", "range-summary"] = "hourly",
+    before_sec: int = 900,
+    after_sec: int = 300,
+) -> DataFrame:
+    """Match incidents to moving traffic on their segment. 'nearest' looks `after-sec` to either side."""
+    calls = with_date_hour(without_nan(scan_parquet(spark, incidents, _CALLS), "response_time_sec"), "time_utc")
+    readings = scan_parquet(spark, traffic, TRAFFIC)
+    join, *bounds = {
+        "hourly": [traffic_joins.join_traffic_hourly],
+        "first-in-hour": [traffic_joins.join_traffic_first_in_hour],
+        "nearest": [traffic_joins.join_traffic_nearest, after_sec],
+        "band": [traffic_joins.join_traffic_band, before_sec, after_sec],
+        "range": [traffic_joins.join_traffic_range, after_sec],
+        "range-summary": [traffic_joins.summarise_traffic_history, after_sec],
+    }[how]
+    return join(calls, readings, *bounds)
+
+
+def load_incidents(spark: SparkSession, incidents: str, table: str, quarantine: str) -> None:
+    """Check the incident file, store usable rows by date and set the others aside."""
+    ingest_incidents.load_incidents(scan_parquet(spark, incidents, INCIDENTS), table, quarantine)
+
+
+def load_traffic(spark: SparkSession, traffic: str, table: str, dates: Sequence[date] | None = None) -> None:
+    """Store the traffic files under a prefix by date, replacing only the dates that are loaded."""
+    ingest_traffic.load_traffic(scan_prefix(spark, traffic, TRAFFIC), table, dates)
+
+
+def merge_traffic(spark: SparkSession, delivery: str, delivery_id: int, table: str, quarantine: str) -> None:
+    """Merge a delivery of new, late and corrected readings into the table of current readings."""
+    readings = scan_parquet(spark, delivery, TRAFFIC.requiring("received_at"))
+    ingest_traffic.merge_corrections(readings, delivery_id, table, quarantine)
+
+
+def merge_roads(spark: SparkSession, road_files: str, table: str, quarantine: str, base_map: str | None = None) -> None:
+    """Merge the map supplier's deliveries into the road table, which starts as a copy of `base-map`."""
+    if base_map and not StoredTable(spark, table).exists:
+        ingest_roads.store_base_map(scan_parquet(spark, base_map, ROADS), table)
+    ingest_roads.merge_road_files(scan_parquet(spark, road_files, ROAD_FILES), table, quarantine)
+
+
+def refresh_averages(
+    spark: SparkSession, incidents: str, weather: str, table: str, received_before: datetime | None = None
+) -> None:
+    """Bring the stored averages per segment and weather label up to date with newly received rows."""
+    calls = scan_parquet(spark, incidents, INCIDENTS.requiring("received_at"))
+    reports = scan_parquet(spark, weather, WEATHER.requiring("received_at"))
+    ingest_averages.refresh_weather_averages(calls, reports, table, received_before)
+
+
+def backfill_conditions(
+    spark: SparkSession,
+    incidents: str,
+    weather: str,
+    traffic: str,
+    roads: str,
+    table: str,
+    first: date = date.min,
+    last: date = date.max,
+    dates_per_step: int = conditions.DATES_PER_STEP,
+) -> None:
+    """Store each call with its road, weather and traffic. A restart skips the dates that are finished."""
+    locations = zip((incidents, weather, traffic, roads), (INCIDENTS, WEATHER, TRAFFIC, ROADS))
+    inputs = [scan_parquet(spark, path, schema) for path, schema in locations]
+    conditions.backfill_conditions(*inputs, table, first, last, dates_per_step)
+
+
+def train(
+    spark: SparkSession,
+    incidents: str,
+    weather: str,
+    traffic: str,
+    roads: str,
+    models: str,
+    cutoff: date = TRAINING_CUTOFF,
+) -> None:
+    """Learn response time and the risk of a slow response from the calls before a date."""
+    calls = materialize(_described_calls(spark, incidents, weather, traffic, roads))
+    response.train_response_time(calls, f"{models}/response_time", cutoff)
+    response.train_slow_response(calls, f"{models}/slow_response", cutoff)
+
+
+def score(spark: SparkSession, incidents: str, weather: str, traffic: str, roads: str, models: str) -> DataFrame:
+    """Predict response time and the risk of a slow response with the models that `train` stored."""
+    calls = _described_calls(spark, incidents, weather, traffic, roads)
+    timed = response.predict_response_time(calls, f"{models}/response_time")
+    scored = response.predict_slow_response(timed, f"{models}/slow_response")
+    return scored.select("incident_id", "time_utc", "predicted_sec", "risk")
+
+
+def stream(
+    spark: SparkSession,
+    job: Literal[
+        "traffic-ingest",
+        "hourly-congestion",
+        "segment-state",
+        "congestion-sessions",
+        "daily-response",
+        "slow-response-alerts",
+        "incident-weather",
+        "incident-traffic",
+    ],
+    output: str,
+    incidents: str | None = None,
+    weather: str | None = None,
+    traffic: str | None = None,
+    roads: str | None = None,
+    every_sec: int | None = None,
+) -> None:
+    """Run a live job on folders into which files arrive: once to catch up, or for good with `every-sec`."""
+    start, live_inputs, static_inputs = {
+        "traffic-ingest": (live_traffic.ingest_traffic, [TRAFFIC], []),
+        "hourly-congestion": (live_traffic.track_hourly_congestion, [TRAFFIC], []),
+        "segment-state": (live_traffic.track_segment_state, [TRAFFIC], []),
+        "congestion-sessions": (live_traffic.track_congestion_sessions, [TRAFFIC], []),
+        "daily-response": (live_responses.track_daily_response, [INCIDENTS], [WEATHER, ROADS]),
+        "slow-response-alerts": (live_responses.track_slow_response_alerts, [INCIDENTS], [ROADS]),
+        "incident-weather": (live_matching.match_weather, [INCIDENTS, WEATHER], []),
+        "incident-traffic": (live_matching.match_traffic, [INCIDENTS, TRAFFIC], []),
+    }[job]
+    paths = {"incidents": incidents, "weather": weather, "traffic": traffic, "roads": roads}
+    if missing := [schema.name for schema in live_inputs + static_inputs if not paths[schema.name]]:
+        raise ValueError(f"{job} needs the location of {' and '.join(missing)}")
+    writer: DataStreamWriter = start(
+        *[read_stream(spark, paths[schema.name], schema) for schema in live_inputs],
+        *[scan_parquet(spark, paths[schema.name], schema) for schema in static_inputs],
+        output,
+    )
+    if every_sec is None:
+        catch_up(writer)
+    else:
+        writer.trigger(processingTime=f"{every_sec} seconds").start().awaitTermination()
+
+
+def show(spark: SparkSession, table: str) -> DataFrame:
+    """The current rows of a stored table."""
+    return StoredTable(spark, table).read()
+
+
+def compact(spark: SparkSession, table: str) -> str:
+    """Rewrite a stored table's scattered splits, and name the folders that it no longer uses."""
+    stored = StoredTable(spark, table)
+    stored.compact()
+    return "\n".join(stored.unused_folders())
+
+
+def _map_inputs(spark: SparkSession, incidents: str, weather: str, roads: str) -> list[DataFrame]:
+    return [scan_parquet(spark, *source) for source in ((incidents, _CALLS), (weather, WEATHER), (roads, ROADS))]
+
+
+def _described_calls(spark: SparkSession, incidents: str, weather: str, traffic: str, roads: str) -> DataFrame:
+    return response.describe_calls(
+        scan_parquet(spark, incidents, INCIDENTS.requiring("latitude", "longitude")),
+        scan_parquet(spark, weather, WEATHER.requiring(*WEATHER_MEASURES)),
+        scan_parquet(spark, traffic, TRAFFIC),
+        scan_parquet(spark, roads, ROADS),
+    )

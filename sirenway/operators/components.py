@@ -18,7 +18,7 @@ def connected_components(
 ) -> DataFrame:
     """One row per `node`, a long, with its `component`, which is the id of one of that component's nodes.
 
-    Nodes are connected if any of their rows in `members` agree in the `via` columns. Each is tied to one hub
+    Nodes are connected if any of their rows in `members` agree in the `via` columns, nulls included. Each is tied to one hub
     of such a group, so a group of n gives n edges. Tasks then contract whatever is connected within a chunk
     of edges, and the nodes that several chunks saw tie the resulting roots into a smaller graph for the next
     pass. Passes grow with the logarithm of the size, not with the length of chains. An `area` column that is
@@ -48,4 +48,4 @@ def connected_components(
 
 
 def _tie_to_hubs(members: DataFrame, via: Sequence[str]) -> DataFrame:
-    return lookup(members, members.groupBy(*via).agg(F.min("node").alias("hub")), via)
+    return lookup(members, members.groupBy(*via).agg(F.min("node").alias("hub")), via, match_nulls=True)

@@ -97,7 +97,8 @@ def summarise_until(
     """
     block = floor_div("tick", block_ticks).alias("_block")
     probes = where_present(anchors, key, "tick").select(key, block, "tick", F.lit(True).alias("_probed"))
-    events = events.select(key, block, "tick", *[fold.value.alias(name) for name, fold in folds.items()])
+    values = [fold.value.alias(name) for name, fold in folds.items()]
+    events = where_present(events, key, "tick").select(key, block, "tick", *values)
 
     def running(rows: DataFrame, window: Window) -> DataFrame:
         swept = {name: fold.aggregate(name).over(window) for name, fold in folds.items()}

@@ -18,6 +18,7 @@ from sirenway.storage.table import StoredTable
 
 MAX_REPORT_AGE_SEC = 7200
 MAX_READING_AGE_SEC = 900
+DATES_PER_STEP = 31
 
 
 def incident_conditions(
@@ -52,7 +53,7 @@ def backfill_conditions(
     path: str,
     first: date = date.min,
     last: date = date.max,
-    dates_per_step: int = 31,
+    dates_per_step: int = DATES_PER_STEP,
     stations: Sequence[str] = STATIONS,
 ) -> StoredTable:
     """Store the conditions of the calls from `first` to `last`, and of those without a time, split by date.

@@ -1,6 +1,9 @@
 """Parquet inputs, read where they lie on any file system that Hadoop knows."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from sirenway.sources.schemas import InputSchema
 from sirenway.storage.location import Location
@@ -26,7 +29,17 @@ def scan_parquet_parts(spark: SparkSession, folder: str, schema: InputSchema) ->
 def scan_prefix(spark: SparkSession, prefix: str, schema: InputSchema) -> DataFrame:
     """Read every data file under a prefix, at any depth.
 
-    Files are told apart by their whole path, so equal names in different folders all count. Spark
-    itself passes over zero-byte files and markers such as `_SUCCESS`.
+    Files are told apart by their whole path, so equal names in different folders all count. Spark passes over
+    markers and zero-byte files when it reads, but not when it infers a schema, so the columns that are checked
+    are those of a file that has rows.
     """
-    return schema.conform(spark.read.option("recursiveFileLookup", True).parquet(prefix))
+
+    def read(columns: StructType) -> DataFrame:
+        return spark.read.schema(columns).option("recursiveFileLookup", True).parquet(prefix)
+
+    rows = read(schema.struct)
+    sample = rows.select("_metadata.file_path").first()
+    if sample is None:
+        return rows
+    found = spark.read.parquet(Location(spark, unquote(sample[0])).glob_pattern).schema
+    return schema.conform(rows if found == rows.schema else read(found))

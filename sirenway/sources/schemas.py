@@ -54,8 +54,8 @@ class InputSchema:
                 continue
             column = F.col(field.name)
             if isinstance(field.dataType, T.TimestampNTZType):
-                epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-                column = F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, column))
+                since_epoch = column - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+                column = F.timestamp_seconds(since_epoch.cast("decimal(20, 6)"))
             rows = rows.withColumn(name, column.cast(declared))
         return rows
 
