@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 
 
-def contract_chunks(batches: Iterator[pd.DataFrame], chunk_edges: int, salt: int) -> Iterator[pd.DataFrame]:
+def collapse_chunks(batches: Iterator[pd.DataFrame], chunk_edges: int, salt: int) -> Iterator[pd.DataFrame]:
     """Map each `node` of every chunk of `(hub, node)` edges to the `root` of its component within the chunk."""
     pending, size = [], 0
     for batch in batches:
@@ -15,13 +15,13 @@ def contract_chunks(batches: Iterator[pd.DataFrame], chunk_edges: int, salt: int
             pending.append(batch.iloc[start : start + chunk_edges])
             size += len(pending[-1])
             if size >= chunk_edges:
-                yield _contract(pd.concat(pending), salt)
+                yield _collapse(pd.concat(pending), salt)
                 pending, size = [], 0
     if pending:
-        yield _contract(pd.concat(pending), salt)
+        yield _collapse(pd.concat(pending), salt)
 
 
-def _contract(edges: pd.DataFrame, salt: int) -> pd.DataFrame:
+def _collapse(edges: pd.DataFrame, salt: int) -> pd.DataFrame:
     codes, nodes = pd.factorize(np.concatenate([edges["hub"], edges["node"]]))
     # Roots are picked in a shuffled order. In id order, a chain of rising ids could lose one node per pass.
     order = np.argsort(pd.util.hash_array(nodes ^ salt))

@@ -40,8 +40,11 @@ def cluster_segments_by_traffic(
         .where(F.col("readings") >= min_readings)
     )
     axes = list(blocks)
-    assigned = profiles.withColumn("cluster_id", nearest_centre(axes, find_centres(profiles, axes, clusters, seed))["number"])
-    mean_profiles = assigned.groupBy("cluster_id").agg(F.count("*").alias("segments"), *[F.avg(a).alias(a) for a in axes])
+    centres = find_centres(profiles, axes, clusters, seed)
+    assigned = profiles.withColumn("cluster_id", nearest_centre(axes, centres)["number"])
+    mean_profiles = assigned.groupBy("cluster_id").agg(
+        F.count("*").alias("segments"), *[F.avg(axis).alias(axis) for axis in axes]
+    )
     StoredTable(traffic.sparkSession, profiles_path).replace(mean_profiles)
     return assigned.select("xd_id", "readings", "cluster_id")
 

@@ -66,11 +66,8 @@ def forecast_incident_counts(weather: DataFrame, roads: DataFrame, path: str, fi
     each_date = F.explode(dates_between(F.lit(first), F.lit(last))).alias("date")
     days = _describe_days(spark.range(1, numPartitions=1).select(each_date), weather, settings["stations"])
     day_totals = days.select("date", F.exp(model.score()).alias("day_calls"))
-    return (
-        classed.select("xdsegid", share.alias("share"), each_date)
-        .join(F.broadcast(day_totals), "date")
-        .select("xdsegid", "date", (F.col("share") * F.col("day_calls")).alias("expected_incidents"))
-    )
+    road_days = lookup(classed.select("xdsegid", share.alias("share"), each_date), day_totals, ["date"])
+    return road_days.select("xdsegid", "date", (F.col("share") * F.col("day_calls")).alias("expected_incidents"))
 
 
 def with_actual_counts(forecast: DataFrame, incidents: DataFrame, first: date, last: date) -> DataFrame:

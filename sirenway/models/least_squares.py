@@ -59,26 +59,16 @@ def fit_within_groups(rows: DataFrame, group: str, terms: Sequence[tuple[Column,
     products removes them exactly (the Frisch-Waugh-Lovell theorem).
     """
     named = [*terms, (F.lit(_TARGET), target), (F.lit(_ROWS), F.lit(1))]
-    entries = F.array(*[F.struct(name.alias("term"), value.cast("double").alias("value")) for name, value in named])
-    per_row = rows.select(group, entries.alias("entries"))
-    per_group = (
-        per_row.select(group, F.inline("entries"))
-        .groupBy(group, "term")
-        .agg(F.sum("value").alias("value"))
-        .groupBy(group)
-        .agg(
-            F.collect_list(F.struct("term", "value")).alias("entries"),
-            F.max(F.when(F.col("term") == _ROWS, F.col("value"))).alias("group_rows"),
-        )
+    entries = rows.select(
+        group,
+        *[name.alias(f"term{place}") for place, (name, _) in enumerate(named)],
+        *[value.cast("double").alias(f"v{place}") for place, (_, value) in enumerate(named)],
     )
-    product = F.col("a.value") * F.col("b.value")
     cells = (
-        per_row.unionByName(per_group, allowMissingColumns=True)
-        .select("group_rows", "entries", F.explode("entries").alias("a"))
-        .select("group_rows", "a", F.explode("entries").alias("b"))
-        .where(F.col("a.term") <= F.col("b.term"))
-        .groupBy("a.term", "b.term")
-        .agg(F.sum(F.when(F.isnull("group_rows"), product).otherwise(0.0)), F.sum(product / F.col("group_rows")))
+        _row_products(entries, len(named))
+        .unionByName(_group_products(entries, group, len(named)), allowMissingColumns=True)
+        .groupBy(F.least("a", "b"), F.greatest("a", "b"))
+        .agg(F.zeroifnull(F.sum("of_rows")), F.sum("of_groups"))
         .take(MOST_TERMS**2)
     )
     names = sorted({name for cell in cells for name in cell[:2]} - {_TARGET, _ROWS})
@@ -92,6 +82,40 @@ def fit_within_groups(rows: DataFrame, group: str, terms: Sequence[tuple[Column,
     return _solve(names, (raw - between)[:-1, :-1], np.diag(raw)[:-1], int(raw[-1, -1]))
 
 
+def _row_products(entries: DataFrame, width: int) -> DataFrame:
+    """Partial sums `of_rows` of the products of terms `a` and `b`."""
+    products = [
+        F.struct(F.col(f"term{a}").alias("a"), F.col(f"term{b}").alias("b"), F.expr(f"sum(v{a} * v{b}) AS of_rows"))
+        for a, b in combinations_with_replacement(range(width), 2)
+    ]
+    by_levels = entries.groupBy(*[f"term{place}" for place in range(width)])
+    return by_levels.agg(F.array(*products).alias("products")).select(F.inline("products"))
+
+
+def _group_products(entries: DataFrame, group: str, width: int) -> DataFrame:
+    """Per group, `of_groups`: the product of its sums of terms `a` and `b`, divided by its number of rows.
+
+    A group is first reduced to one sum per term, so its size does not matter.
+    """
+    each_term = F.stack(F.lit(width), *[f"{part}{place}" for place in range(width) for part in ("term", "v")])
+    sums = (
+        entries.select(group, each_term.alias("term", "value"))
+        .groupBy(group, "term")
+        .agg(F.sum("value").alias("value"))
+        .groupBy(group)
+        .agg(
+            F.collect_list(F.struct("term", "value")).alias("sums"),
+            F.max(F.when(F.col("term") == _ROWS, F.col("value"))).alias("group_rows"),
+        )
+    )
+    return (
+        sums.select("group_rows", "sums", F.inline("sums").alias("a", "sum_a"))
+        .select("group_rows", "a", "sum_a", F.inline("sums").alias("b", "sum_b"))
+        .where(F.col("a") <= F.col("b"))
+        .select("a", "b", (F.col("sum_a") * F.col("sum_b") / F.col("group_rows")).alias("of_groups"))
+    )
+
+
 def _solve(terms: list[str], products: np.ndarray, squares: np.ndarray, observations: int) -> Fit:
     """Solve the normal equations in `products`, whose last row and column belong to the target.
 

@@ -12,10 +12,10 @@ PRIOR_ROWS = 4
 
 
 def store_level_effects(rows: DataFrame, factors: Mapping[str, Column], target: Column, folder: str) -> None:
-    """Store the number of rows and the sum of a centred target for every level of every factor."""
-    levels = [F.struct(F.lit(name).alias("factor"), _key(level).alias("level")) for name, level in factors.items()]
+    """Store the number of rows and the sum of a centred target for every level of every factor, by its hash."""
+    levels = [column for name, level in factors.items() for column in (F.lit(name), F.xxhash64(level))]
     sums = (
-        rows.select(target.alias("target"), F.inline(F.array(*levels)))
+        rows.select(target.alias("target"), F.stack(F.lit(len(factors)), *levels).alias("factor", "level"))
         .groupBy("factor", "level")
         .agg(F.count("*").alias("level_rows"), F.sum("target").alias("level_sum"))
     )
@@ -35,15 +35,11 @@ def with_level_effects(
         count, total = count - 1, total - own_target
     for name, level in factors.items():
         sums = stored.where(F.col("factor") == name).drop("factor")
-        rows = lookup(rows.withColumn("level", _key(level)), sums, ["level"], "left")
+        rows = lookup(rows.withColumn("level", F.xxhash64(level)), sums, ["level"], "left")
         rows = rows.withColumn(name, total / (count + PRIOR_ROWS)).drop("level", "level_rows", "level_sum")
     return rows
 
 
-def _key(level: Column) -> Column:
-    return F.struct(level).cast("string")
-
-
 def _read(spark: SparkSession, folder: str) -> DataFrame:
-    layout = "level string, level_rows long, level_sum double, factor string"
+    layout = "level long, level_rows long, level_sum double, factor string"
     return spark.read.schema(layout).parquet(f"{folder}/levels")

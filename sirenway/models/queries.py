@@ -86,8 +86,8 @@ def staging_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_unreported_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places and times where traffic shows the pattern of an incident but no call was logged."""
     tables, path = Tables(spark, data_dir), scratch_folder(spark, "incident-pattern-model")
-    incidents, roads = tables.incidents(), tables.roads()
-    slots = materialize(unreported.describe_slots(tables.traffic(), incidents, tables.weather(*WEATHER_MEASURES), roads))
+    incidents, weather, roads = tables.incidents(), tables.weather(*WEATHER_MEASURES), tables.roads()
+    slots = materialize(unreported.describe_slots(tables.traffic(), incidents, weather, roads))
     unreported.train_incident_pattern(slots, path)
     return unreported.flag_unreported(slots, incidents, roads, path)
 

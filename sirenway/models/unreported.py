@@ -104,14 +104,15 @@ def flag_unreported(slots: DataFrame, incidents: DataFrame, roads: DataFrame, pa
         "xdsegid", F.col("slot").alias("peak_slot"), "lon", "lat", _quiet_slots().alias("slot")
     )
     explained = lookup(watched, called_junctions, ["lon", "lat", "slot"], "left_semi")
-    unexplained = peaks.join(explained.select("xdsegid", F.col("peak_slot").alias("slot")), ["xdsegid", "slot"], "left_anti")
-    return unexplained.select(
+    explained_peaks = explained.select("xdsegid", F.col("peak_slot").alias("slot"))
+    return peaks.join(explained_peaks, ["xdsegid", "slot"], "left_anti").select(
         "xdsegid", slot_start("slot", SLOT_SEC).alias("slot_start"), "score", "usual_speed", "slowed_speed"
     )
 
 
 def _call_slots(incidents: DataFrame) -> DataFrame:
-    return where_present(incidents, "xdsegid", "time_utc").select("xdsegid", time_slot("time_utc", SLOT_SEC).alias("slot"))
+    placed = where_present(incidents, "xdsegid", "time_utc")
+    return placed.select("xdsegid", time_slot("time_utc", SLOT_SEC).alias("slot"))
 
 
 def _quiet_slots() -> Column:

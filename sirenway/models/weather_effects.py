@@ -31,9 +31,9 @@ def response_regression(
     terms |= {f"frc_{frc}": F.col("frc") == frc for frc in ROAD_CLASSES[1:]}
     observed = join_hourly(calls.where(F.col("frc").isin(*ROAD_CLASSES)), measured)
     fit = fit_ordinary(observed, terms, F.log("response_time_sec"))
-    rows = [F.struct(*map(F.lit, (term, fit.estimate(term), fit.std_error(term), fit.observations))) for term in fit.terms]
+    rows = [(term, fit.estimate(term), fit.std_error(term), fit.observations) for term in fit.terms]
     layout = "array<struct<term: string, coefficient: double, std_error: double, observations: long>>"
-    return incidents.sparkSession.tvf.inline(F.array(*rows).cast(layout))
+    return incidents.sparkSession.tvf.inline(F.array(*[F.struct(*map(F.lit, row)) for row in rows]).cast(layout))
 
 
 def weather_effect_within_segments(
@@ -68,22 +68,11 @@ def weather_delay_attribution(
     each label stretch response time. Undoing both gives `clear_sky_sec`, and the difference is shared out by
     the size of the two effects. Estimates are null for a call without a positive response time or a label.
     """
-    with_traffic = join_latest_reading(incidents.select("incident_id", "xdsegid", "time_utc", "response_time_sec"), traffic)
-    calls = materialize(join_latest_report(with_traffic, weather, stations))
-    mid_hour = slot_start(2 * clock_hour("measurement_tstamp") + 1, HOUR_SEC // 2)
-    hours = (
-        where_present(segment_readings(traffic), "congestion")
-        .groupBy("xdsegid", mid_hour.alias("time_utc"))
-        .agg(F.avg("congestion").alias("congestion"))
-    )
-    labelled_hours = where_present(join_latest_report(hours, weather, stations), "description")
-    on_traffic = fit_within_groups(labelled_hours, "xdsegid", _hour_and_label(), F.col("congestion"))
+    calls = incidents.select("incident_id", "xdsegid", "time_utc", "response_time_sec")
+    calls = materialize(join_latest_report(join_latest_reading(calls, traffic), weather, stations))
+    on_traffic, on_response = _fit_congestion(traffic, weather, stations), _fit_response(calls)
 
     response = F.when(is_above("response_time_sec", 0), F.col("response_time_sec"))
-    congestion_terms = [(F.lit("congestion"), F.zeroifnull("congestion")), (F.lit("no_reading"), F.isnull("congestion"))]
-    answered = where_present(calls, "xdsegid", "description").where(response.isNotNull())
-    on_response = fit_within_groups(answered, "xdsegid", _hour_and_label() + congestion_terms, F.log(response))
-
     per_congestion = on_response.estimate("congestion") or 0.0
     direct, by_traffic = F.col("direct"), F.col("by_traffic")
     delay = response * (1 - F.exp(-direct - by_traffic))
@@ -107,6 +96,25 @@ def weather_delay_attribution(
     )
 
 
+def _fit_congestion(traffic: DataFrame, weather: DataFrame, stations: Sequence[str]) -> Fit:
+    """Each segment's hourly mean congestion, on the hour of day and the label that held in the hour's middle."""
+    middle = slot_start(2 * clock_hour("measurement_tstamp") + 1, HOUR_SEC // 2)
+    hours = (
+        where_present(segment_readings(traffic), "congestion")
+        .groupBy("xdsegid", middle.alias("time_utc"))
+        .agg(F.avg("congestion").alias("congestion"))
+    )
+    labelled = where_present(join_latest_report(hours, weather, stations), "description")
+    return fit_within_groups(labelled, "xdsegid", _hour_and_label(), F.col("congestion"))
+
+
+def _fit_response(calls: DataFrame) -> Fit:
+    """Log response time, on the hour of day, the label and the congestion last measured."""
+    answered = where_present(calls, "xdsegid", "description").where(is_above("response_time_sec", 0))
+    traffic_terms = [(F.lit("congestion"), F.zeroifnull("congestion")), (F.lit("no_reading"), F.isnull("congestion"))]
+    return fit_within_groups(answered, "xdsegid", _hour_and_label() + traffic_terms, F.log("response_time_sec"))
+
+
 def _hour_and_label() -> list[tuple[Column, Column]]:
     hour = F.concat(F.lit("hour="), event_hour("time_utc"))
     return [(hour, F.lit(1)), (F.concat(F.lit(_LABEL), "description"), F.lit(1))]

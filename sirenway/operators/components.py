@@ -1,4 +1,4 @@
-"""Connected components by repeated contraction."""
+"""Connected components by collapsing the graph in passes."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sirenway.kernels.graphs import contract_chunks
+from sirenway.kernels.graphs import collapse_chunks
 from sirenway.operators.lookup import lookup
 from sirenway.storage.scratch import materialize
 
@@ -18,19 +18,19 @@ def connected_components(
 ) -> DataFrame:
     """One row per `node`, a long, with its `component`, which is the id of one of that component's nodes.
 
-    Nodes are connected if any of their rows in `members` agree in the `via` columns, nulls included. Each is tied to one hub
-    of such a group, so a group of n gives n edges. Tasks then contract whatever is connected within a chunk
-    of edges, and the nodes that several chunks saw tie the resulting roots into a smaller graph for the next
-    pass. Passes grow with the logarithm of the size, not with the length of chains. An `area` column that is
-    equal for most connected nodes lets the first pass do nearly all the work.
+    Nodes are connected if any of their rows in `members` agree in the `via` columns, nulls included. Each is
+    tied to one hub of such a group, so a group of n gives n edges. Tasks then collapse whatever is connected
+    within a chunk of edges, and the nodes that several chunks saw tie the resulting roots into a smaller graph
+    for the next pass. Passes grow with the logarithm of the size, not with the length of chains. An `area`
+    column that is equal for most connected nodes lets the first pass do nearly all the work.
     """
     passes = []
     edges = _tie_to_hubs(members, via)
     while True:
         together = area if area and not passes else "hub"
         chunks = edges.hint("rebalance", together).sortWithinPartitions(together).select("hub", "node")
-        contract = partial(contract_chunks, chunk_edges=chunk_edges, salt=len(passes))
-        roots = materialize(chunks.mapInPandas(contract, "node long, root long"))
+        collapse = partial(collapse_chunks, chunk_edges=chunk_edges, salt=len(passes))
+        roots = materialize(chunks.mapInPandas(collapse, "node long, root long"))
         per_node = roots.groupBy("node").agg(F.min("root").alias("component"), F.max("root").alias("last_root"))
         passes.append(per_node.drop("last_root"))
         if per_node.where(F.col("component") != F.col("last_root")).isEmpty():

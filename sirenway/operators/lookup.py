@@ -4,22 +4,32 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", match_nulls: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    match_nulls: bool = False,
+    condition: Column | None = None,
 ) -> DataFrame:
-    """Join rows, among which a key may be hot, to a table with few rows per key.
+    """Join rows, among which a key may be hot, to a table with few rows per key, on `keys` and a `condition`.
 
     Spark broadcasts the table if it finds it small, and otherwise splits a hot key's rows over many tasks.
     It splits only when both sides are shuffled for this join alone, which they are not when an aggregation
-    before or after shares the keys. Joining on the keys packed into one struct rules that sharing out.
+    before or after is partitioned by the same keys. Joining on a hash of the first key as well rules that out.
     """
-    if not match_nulls:
-        table = where_present(table, *keys)
-    packed = F.struct(*keys)
-    table = table.withColumn("_key", packed).drop(*keys)
-    return rows.withColumn("_key", packed).join(table, "_key", how).drop("_key")
+    own_names = {key: f"_table_{key}" for key in keys}
+    first_key, kind = F.col(own_names[keys[0]]), rows.select(keys[0]).schema[0].dataType
+    # Equal numbers of different widths hash differently.
+    matches = [F.hash(keys[0]) == F.hash(first_key.try_cast(kind) if isinstance(kind, NumericType) else first_key)]
+    for key, own in own_names.items():
+        matches.append(F.col(key).eqNullSafe(F.col(own)) if match_nulls else F.col(key) == F.col(own))
+    if condition is not None:
+        matches.append(condition)
+    return rows.join(table.withColumnsRenamed(own_names), matches, how).drop(*own_names.values())
 
 
 def where_present(rows: DataFrame, *columns: str) -> DataFrame:

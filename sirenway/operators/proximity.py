@@ -60,9 +60,10 @@ def touching_groups(points: DataFrame, group: str, chord: float) -> DataFrame:
     outline = F.struct(bounding_box("point").alias("box"), F.min("point").alias("sample"))
     parts = points.select(F.col(group).alias("group"), "point", cube_of("point", float("inf")).alias("part"))
     wholes = parts.groupBy("group", "part").agg(outline.alias("outline")).withColumn("point", F.col("outline.sample"))
+    per_side = "group", "part", "outline"
     pairs = (
         join_nearby(wholes, wholes, 3 * chord)
-        .select("group", "part", "outline", *[F.col("other")[c].alias(f"other_{c}") for c in ("group", "part", "outline")])
+        .select(*per_side, *[F.col("other")[name].alias(f"other_{name}") for name in per_side])
         .where(F.col("group") < F.col("other_group"))
     )
     found = []

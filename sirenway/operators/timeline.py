@@ -10,7 +10,7 @@ cut into blocks, so no task sees more than one block of a key, however many rows
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sirenway.functions.numeric import ColumnLike, as_column, floor_div
@@ -45,7 +45,7 @@ def summarise_around(
     before: Mapping[str, Fold] | None = None,
     after: Mapping[str, Fold] | None = None,
 ) -> DataFrame:
-    """Add folds of the events `before` each anchor, in `[tick - reach, tick)`, and `after`, in `[tick, tick + reach]`.
+    """Add folds of the events `before` each anchor, `[tick - reach, tick)`, and `after` it, `[tick, tick + reach]`.
 
     A fold without events is null. Blocks are `reach` long, which makes either range the end of one block
     plus the start of the next. Events visit the neighbouring block at the offset they have in their own,
@@ -58,16 +58,10 @@ def summarise_around(
 
     anchors = anchors.withColumns(place)
     probes = where_present(anchors, key, "tick").select(key, *place, F.lit(True).alias("_probed"))
-    wanted = (
-        probes.withColumn("_shift", F.explode(F.lit(sorted({0, *visits.values()}))))
-        .select(key, (F.col("_block") - F.col("_shift")).alias("_block"), "_shift")
-        .distinct()
-    )
     shift = F.col("_shift")
-    nearby = lookup(events.withColumns(place), wanted, [key, "_block"]).select(
+    nearby = _visit_probed_blocks(events.withColumns(place), probes, key, sorted({0, *visits.values()})).select(
         key,
-        (F.col("_block") + shift).alias("_block"),
-        "_offset",
+        *place,
         *[F.when(shift == 0, fold.value).alias(f"own_{name}") for name, fold in folds.items()],
         *[F.when(shift == visits[name], fold.value).alias(f"guest_{name}") for name, fold in folds.items()],
     )
@@ -100,7 +94,7 @@ def summarise_until(
     values = [fold.value.alias(name) for name, fold in folds.items()]
     events = where_present(events, key, "tick").select(key, block, "tick", *values)
 
-    def running(rows: DataFrame, window: Window) -> DataFrame:
+    def running(rows: DataFrame, window: WindowSpec) -> DataFrame:
         swept = {name: fold.aggregate(name).over(window) for name, fold in folds.items()}
         return rows.withColumns(swept).where("_probed").drop("_probed")
 
@@ -109,12 +103,47 @@ def summarise_until(
 
     probed_events = lookup(events, probes.select(key, "_block").distinct(), [key, "_block"], "left_semi")
     timeline = _reduce(probed_events, probes, [key, "_block", "tick"], folds)
-    # The carried row has no tick, so it sorts first in its block.
-    so_far = Window.partitionBy(key, "_block").orderBy("tick").rowsBetween(Window.unboundedPreceding, 0)
-    summaries = running(timeline.unionByName(carried, allowMissingColumns=True), so_far)
+    summaries = running(timeline.unionByName(carried, allowMissingColumns=True), _so_far(key))
     return lookup(anchors, summaries.drop("_block"), [key, "tick"], "left")
 
 
+def join_latest(anchors: DataFrame, events: DataFrame, key: str, max_age: int, event: Column, name: str) -> DataFrame:
+    """Add as `name` the `event` with the latest tick in `[tick - max_age, tick]`, the smallest one on ties.
+
+    Blocks are a third of `max_age` long. All that an anchor's block needs of the three before it is their latest
+    event, so these are folded into a single row at its start.
+    """
+    block = floor_div("tick", max_age // 3 + 1).alias("_block")
+    probes = where_present(anchors, key, "tick").select(key, block, "tick", F.lit(True).alias("_probed"))
+    latest_first = F.struct((-F.col("tick")).alias("minus_tick"), event.alias("event"))
+    nearby = _visit_probed_blocks(events.select("*", block), probes, key, [0, 1, 2, 3]).select(
+        key, "_block", F.when(F.col("_shift") == 0, F.col("tick")).alias("tick"), latest_first.alias(name)
+    )
+    timeline = _reduce(nearby, probes, [key, "_block", "tick"], {name: lowest(name)})
+    latest = F.col(name)
+    summaries = (
+        timeline.withColumn(name, F.min(latest).over(_so_far(key)))
+        .where(F.col("_probed") & (F.col("tick") + latest["minus_tick"] <= max_age))
+        .select(key, "tick", latest["event"].alias(name))
+    )
+    return lookup(anchors, summaries, [key, "tick"], "left")
+
+
+def _visit_probed_blocks(events: DataFrame, probes: DataFrame, key: str, shifts: list[int]) -> DataFrame:
+    """Move a copy of each event to every probed `_block` that lies one of the `shifts` after its own."""
+    wanted = (
+        probes.withColumn("_shift", F.explode(F.lit(shifts)))
+        .select(key, (F.col("_block") - F.col("_shift")).alias("_block"), "_shift")
+        .distinct()
+    )
+    return lookup(events, wanted, [key, "_block"]).withColumn("_block", F.col("_block") + F.col("_shift"))
+
+
+def _so_far(key: str) -> WindowSpec:
+    """A block's rows up to the current one. A row carried in from earlier blocks has no tick and comes first."""
+    return Window.partitionBy(key, "_block").orderBy("tick").rowsBetween(Window.unboundedPreceding, 0)
+
+
 def _reduce(events: DataFrame, probes: DataFrame, keys: list[str], folds: Mapping[str, Fold]) -> DataFrame:
     """One row per `keys`, with the folds of its events and whether an anchor lies there."""
     return (

@@ -11,7 +11,7 @@ from sirenway.functions.numeric import floor_div
 from sirenway.functions.temporal import DAY_SEC, HOUR_SEC, MICROS, clock_hour, seconds_between, time_slot
 from sirenway.operators.filters import moving_readings, rename_segment_key
 from sirenway.operators.lookup import lookup
-from sirenway.operators.timeline import highest, lowest, summarise_around, summarise_until, total
+from sirenway.operators.timeline import highest, join_latest, lowest, summarise_around, summarise_until, total
 
 READING_COLUMNS = ("measurement_tstamp", "speed", "congestion")
 PAIR_COLUMNS = ("incident_id", "xdsegid", "measurement_tstamp", "dt", "speed", "congestion")
@@ -124,15 +124,10 @@ def join_traffic_nearest(incidents: DataFrame, traffic: DataFrame, tolerance_sec
 
 def join_latest_reading(incidents: DataFrame, traffic: DataFrame, max_age_sec: int = 900) -> DataFrame:
     """Add to each incident the latest reading at most `max_age_sec` before it, to the microsecond, or nulls."""
-    # The range before an anchor excludes the anchor's own tick, so the anchor is set one tick late.
-    around = summarise_around(
-        incidents.withColumn("tick", F.unix_micros("time_utc") + 1),
-        segment_readings(traffic).withColumn("tick", F.unix_micros("measurement_tstamp")),
-        key="xdsegid",
-        reach=max_age_sec * MICROS + 1,
-        before={"_reading": lowest(ranked_reading(-F.col("tick")))},
-    )
-    return _unpack(around, incidents, F.col("_reading"))
+    calls = incidents.withColumn("tick", F.unix_micros("time_utc"))
+    readings = segment_readings(traffic).withColumn("tick", F.unix_micros("measurement_tstamp"))
+    matched = join_latest(calls, readings, "xdsegid", max_age_sec * MICROS, ranked_reading(), "_reading")
+    return _unpack(matched, incidents, F.col("_reading"))
 
 
 def _with_dt(pairs: DataFrame) -> DataFrame:

@@ -135,6 +135,7 @@ def join_latest_report(
         .withColumn("valid_hour", F.explode(F.sequence(floor_div(since, hour), floor_div(expiry, hour))))
         .withColumn("valid_to", F.least(next_report - 1, expiry))
     )
-    same_hour = clock_hour("time_utc") == F.col("valid_hour")
-    matched = incidents.join(spans, same_hour & F.unix_micros("time_utc").between(since, F.col("valid_to")), "left")
+    calls = incidents.withColumn("valid_hour", clock_hour("time_utc"))
+    in_span = F.unix_micros("time_utc").between(since, F.col("valid_to"))
+    matched = lookup(calls, spans, ["valid_hour"], "left", condition=in_span)
     return matched.select(*incidents.columns, "weather_time", *[F.col("report")[c].alias(c) for c in columns])

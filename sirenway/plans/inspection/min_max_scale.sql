@@ -10,5 +10,6 @@ WITH pairs AS (
 )
 SELECT *,
        coalesce(2 + 8 * (avg_response_time_sec - min(avg_response_time_sec) OVER shown)
-                    / nullif(max(avg_response_time_sec) OVER shown - min(avg_response_time_sec) OVER shown, 0), 0) AS marker_size
+                    / nullif(max(avg_response_time_sec) OVER shown - min(avg_response_time_sec) OVER shown, 0), 0)
+           AS marker_size
 FROM daily WINDOW shown AS ()

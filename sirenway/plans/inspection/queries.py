@@ -44,7 +44,8 @@ def with_date_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports of the chosen weather stations."""
-    return filters.filter_stations(Tables(spark, data_dir).weather()).select("station_id", "timestamp_utc", "description")
+    reports = filters.filter_stations(Tables(spark, data_dir).weather())
+    return reports.select("station_id", "timestamp_utc", "description")
 
 
 def filter_county(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +95,8 @@ def min_max_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every daily segment average with its marker size on a scale that all dates and counties share."""
     tables = Tables(spark, data_dir)
     daily = averages.by_segment_and_date(tables.incidents(), tables.weather()).select("xdsegid", "date", _AVERAGE)
-    return markers.min_max_scale(daily, _AVERAGE).select(*daily.columns, positive_or_zero("scaled").alias("marker_size"))
+    scaled = markers.min_max_scale(daily, _AVERAGE)
+    return scaled.select(*daily.columns, positive_or_zero("scaled").alias("marker_size"))
 
 
 def _daily_layer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +105,11 @@ def _daily_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _for_each_input(tables: Tables, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    inputs = {"incidents": tables.incidents, "weather": tables.weather, "traffic": tables.traffic, "roads": tables.roads}
-    described = [describe(read()).select(F.lit(name).alias("table_name"), "*") for name, read in inputs.items()]
+    inputs = {
+        "incidents": tables.incidents(),
+        "weather": tables.weather(),
+        "traffic": tables.traffic(),
+        "roads": tables.roads(),
+    }
+    described = [describe(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in inputs.items()]
     return reduce(DataFrame.union, described)

@@ -7,4 +7,6 @@ WITH moving AS (
 SELECT i.incident_id, i.xdsegid, i.time_utc, t.measurement_tstamp, t.speed, t.congestion
 FROM incidents i
 LEFT JOIN moving t ON t.xd_id = i.xdsegid AND date_trunc('hour', t.measurement_tstamp) = date_trunc('hour', i.time_utc)
-QUALIFY row_number() OVER (PARTITION BY i.incident_id ORDER BY t.measurement_tstamp, t.speed, t.congestion NULLS LAST) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY i.incident_id ORDER BY t.measurement_tstamp, t.speed, t.congestion NULLS LAST
+) = 1

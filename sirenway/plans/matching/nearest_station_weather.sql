@@ -11,7 +11,8 @@ WITH located AS (
     SELECT i.incident_id, s.station_id, w.description,
            2 * 6371000 * asin(least(1, sqrt(
                pow(sin(radians(s.latitude - i.latitude) / 2), 2)
-               + cos(radians(i.latitude)) * cos(radians(s.latitude)) * pow(sin(radians(s.longitude - i.longitude) / 2), 2)
+               + cos(radians(i.latitude)) * cos(radians(s.latitude))
+                   * pow(sin(radians(s.longitude - i.longitude) / 2), 2)
            ))) AS distance_m
     FROM located i
     JOIN weather w ON w.description IS NOT NULL AND date_trunc('hour', w.timestamp_utc) = date_trunc('hour', i.time_utc)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sirenway.functions.geometry import great_circle_m, has_position
 from sirenway.operators.weather import first_label_per_station, join_hourly
+from sirenway.storage.scratch import materialize
 
 
 def nearest_station_weather(incidents: DataFrame, weather: DataFrame, stations: DataFrame) -> DataFrame:
@@ -14,7 +15,7 @@ def nearest_station_weather(incidents: DataFrame, weather: DataFrame, stations:
     and picks from it in place.
     """
     placed = stations.where(has_position()).select("station_id", "latitude", "longitude")
-    reporting = (
+    reporting = materialize(
         first_label_per_station(weather)
         .join(placed, "station_id")
         .groupBy("clock_hour")

@@ -14,7 +14,9 @@ from sirenway.operators.network import ENDS, road_links
 from sirenway.storage.scratch import materialize
 
 
-def jam_clusters(traffic: DataFrame, roads: DataFrame, level: float = HEAVY_CONGESTION, slot_sec: int = 300) -> DataFrame:
+def jam_clusters(
+    traffic: DataFrame, roads: DataFrame, level: float = HEAVY_CONGESTION, slot_sec: int = 300
+) -> DataFrame:
     """One row per jam: when and where it began, when it ended, its extent and its peak.
 
     A cell is a road and a slot in which any reading reached `level`. A jam is a chain of cells that are on

@@ -26,7 +26,9 @@ def response_grid(incidents: DataFrame, zoom_levels: Sequence[int] = (64, 256, 1
     )
 
 
-def sample_map_points(incidents: DataFrame, per_cell: int = 10, cells_per_degree: int = 256, seed: int = 0) -> DataFrame:
+def sample_map_points(
+    incidents: DataFrame, per_cell: int = 10, cells_per_degree: int = 256, seed: int = 0
+) -> DataFrame:
     """Up to `per_cell` random calls of every cell, each with the `weight` of the calls that it stands for.
 
     The draw orders calls by a hash of their id and the seed, so row order and retries cannot change it.

@@ -14,5 +14,6 @@ WITH stretches AS (
     FROM roads LEFT JOIN lengths USING (xdsegid) LEFT JOIN incidents USING (xdsegid) GROUP BY ALL
 )
 SELECT *, incidents / nullif(length_m / 1000, 0) AS incidents_per_km,
-       sum(incidents) FILTER (length_m > 0) OVER road_class / nullif(sum(length_m) OVER road_class / 1000, 0) AS class_per_km
+       sum(incidents) FILTER (length_m > 0) OVER road_class
+           / nullif(sum(length_m) OVER road_class / 1000, 0) AS class_per_km
 FROM measured WINDOW road_class AS (PARTITION BY frc)

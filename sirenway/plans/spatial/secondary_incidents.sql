@@ -9,7 +9,8 @@ WITH located AS (
     SELECT b.incident_id, a.incident_id AS primary_id, a.time_utc AS primary_time, b.whole - a.whole AS gap_sec,
            2 * 6371000 * asin(least(1, sqrt(
                pow(sin(radians(b.latitude - a.latitude) / 2), 2)
-               + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(b.longitude - a.longitude) / 2), 2)
+               + cos(radians(a.latitude)) * cos(radians(b.latitude))
+                   * pow(sin(radians(b.longitude - a.longitude) / 2), 2)
            ))) AS distance_m
     FROM timed a JOIN timed b ON a.whole < b.whole - 120 AND a.whole >= b.whole - 3600
 )

@@ -31,8 +31,8 @@ def snap_incidents_to_roads(incidents: DataFrame, roads: DataFrame, max_distance
         filed_positions.join(filed_stretches.hint("merge"), ["cell_x", "cell_y"])
         .select(*_POSITION, "xdsegid", _distance_to_stretch().alias("distance_m"))
         .where(distance <= max_distance_m)
-        .groupBy(*_POSITION, distance)
-        .agg(F.min("xdsegid").alias("xdsegid"))
+        .groupBy(*_POSITION, "xdsegid")
+        .agg(F.min(distance).alias("distance_m"))
         .withColumn("least_m", F.min(distance).over(Window.partitionBy(*_POSITION)))
         .where(distance <= F.col("least_m") + TIE_M)
         .groupBy(*_POSITION)

@@ -7,7 +7,8 @@ WITH readings AS (
                AND epoch_us(measured) - lag(epoch_us(measured)) OVER in_order <= 600000000) IS NOT TRUE AS begins
     FROM readings WINDOW in_order AS (PARTITION BY xd_id ORDER BY measured)
 ), numbered AS (
-    SELECT *, sum(begins::INT) OVER (PARTITION BY xd_id ORDER BY measured) AS episode FROM marked WHERE congestion >= 0.5
+    SELECT *, sum(begins::INT) OVER (PARTITION BY xd_id ORDER BY measured) AS episode
+    FROM marked WHERE congestion >= 0.5
 ), episodes AS (
     SELECT xd_id, min(measured) AS start_time, max(measured) AS end_time, count(*) AS readings,
            max(congestion) AS peak_congestion

@@ -14,8 +14,8 @@ from sirenway.storage.scratch import materialize
 def find_episodes(traffic: DataFrame, level: float = HEAVY_CONGESTION, max_gap_sec: int = 600) -> DataFrame:
     """Runs of a segment's consecutive readings with congestion of `level` or more, at most `max_gap_sec` apart.
 
-    Rows of one segment and time count as one reading with their highest congestion. Runs are found hour by
-    hour, and only those at the edge of their hour, two at most, are then joined across a whole segment.
+    Rows of one segment and time count as one reading with their highest congestion. Runs are first found
+    in blocks of `max_gap_sec`. Only those at the edge of their block, two at most, are joined across a segment.
     """
     time = F.col("measurement_tstamp")
     readings = (
@@ -23,7 +23,7 @@ def find_episodes(traffic: DataFrame, level: float = HEAVY_CONGESTION, max_gap_s
         .where(is_number("congestion"))
         .groupBy("xd_id", time)
         .agg(F.max("congestion").alias("congestion"))
-        .withColumn("block", time_slot(time, max(HOUR_SEC, max_gap_sec)))
+        .withColumn("block", time_slot(time, max_gap_sec))
     )
 
     def follows(earlier: Column, later: Column) -> Column:

@@ -41,7 +41,7 @@ def weather_measure_correlations(
         weighted_mean("y", "pairs").alias("mean_y"),
         ((F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))).alias("both_vary"),
     )
-    scored = joint.join(F.broadcast(totals), "measure")
+    scored = lookup(joint, totals, ["measure"])
     for side in ("x", "y"):
         centred_rank = F.col("below") + (F.col("ties") - F.col("size")) / 2
         ranks = rank_values(joint, ["measure"], side, weight=F.col("pairs"))

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sirenway.storage.versions import FOLDER_PREFIX, Versions
+from sirenway.storage.location import Location
+from sirenway.storage.versions import Versions
 
 # Spark's folder name for a null split. A table that is not split keeps all its rows under this name.
 NULL_SPLIT = "__HIVE_DEFAULT_PARTITION__"
 
+MOST_FOLDERS_PER_SPLIT = 100
+
 
 class StoredTable:
     """A table, optionally split into folders by one column with few values, such as a date or a bucket.
@@ -73,26 +76,33 @@ class StoredTable:
     def append(self, rows: DataFrame, **progress) -> None:
         grown = {name: self._folders.get(name, []) + added for name, added in self._write(rows).items()}
         self._commit(rows, self._folders | grown, progress)
+        self.compact(MOST_FOLDERS_PER_SPLIT)
 
     def upsert(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], **progress) -> None:
         """Merge rows into the splits they fall in; `combine` reduces stored and new rows to those to keep.
 
-        The rows are read twice, so materialize them first if they are costly.
+        A split table reads the rows twice, so materialize them first if they are costly.
         """
-        stored = self.read(self.splits_of(rows), like=rows)
+        stored = self.read(self.splits_of(rows) if self.split_by else None, like=rows)
         self.replace_splits(combine(stored.unionByName(rows)), **progress)
 
-    def compact(self) -> None:
-        """Rewrite the splits that appends have scattered over several folders."""
-        scattered = [name for name, folders in self._folders.items() if len(folders) > 1]
+    def compact(self, most_folders: int = 1) -> None:
+        """Rewrite the splits that appends have scattered over more than `most_folders` folders."""
+        scattered = [name for name, folders in self._folders.items() if len(folders) > most_folders]
         if scattered:
             self.replace_splits(self.read(scattered))
 
     def unused_folders(self) -> list[str]:
-        """Folders of earlier or abandoned writes. Housekeeping may expire them once no job uses the table."""
-        used = {folder.partition("/")[0] for folders in self._folders.values() for folder in folders}
-        root = self._versions.root
-        return sorted((root / name).uri for name in set(root.names()) - used if name.startswith(FOLDER_PREFIX))
+        """Folders of replaced or abandoned writes. Housekeeping may expire them once no job uses the table."""
+        used = {folder for folders in self._folders.values() for folder in folders}
+        partly_used = {folder.partition("/")[0] for folder in used}
+        unused = []
+        for write in self._versions.folders():
+            if write.name not in partly_used:
+                unused.append(write.uri)
+            else:
+                unused += [(write / name).uri for name in self._splits_in(write) if f"{write.name}/{name}" not in used]
+        return sorted(unused)
 
     @property
     def _record(self) -> dict:
@@ -112,9 +122,10 @@ class StoredTable:
             return {NULL_SPLIT: [folder.name]}
         # Rebalancing gives a small split one file and spreads a large one over as many tasks as it needs.
         rows.hint("rebalance", self.split_by).write.partitionBy(self.split_by).parquet(folder.uri)
-        prefix = f"{self.split_by}="
-        written = [name for name in folder.names() if name.startswith(prefix)]
-        return {name.removeprefix(prefix): [f"{folder.name}/{name}"] for name in written}
+        return {name.partition("=")[2]: [f"{folder.name}/{name}"] for name in self._splits_in(folder)}
+
+    def _splits_in(self, folder: Location) -> list[str]:
+        return [name for name in folder.names() if name.startswith(f"{self.split_by}=")]
 
     def _commit(self, rows: DataFrame, folders: dict[str, list[str]], progress: dict) -> None:
         self._versions.commit(

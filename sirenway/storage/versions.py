@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 
 from sirenway.storage.location import Location
 
+# Named like a partition, so that Spark reads splits from several writes as one table.
 FOLDER_PREFIX = "write=w"
 
 
@@ -29,6 +30,10 @@ class Versions:
     def new_folder(self) -> Location:
         return self.root / f"{FOLDER_PREFIX}{uuid.uuid4().hex}"
 
+    def folders(self) -> list[Location]:
+        """The folders of all writes so far, whether or not they were committed."""
+        return [self.root / name for name in self.root.names() if name.startswith(FOLDER_PREFIX)]
+
     def commit(self, record: dict) -> None:
         self._record(self._count).create_text(json.dumps(record))
         self._count += 1

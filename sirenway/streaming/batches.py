@@ -31,9 +31,9 @@ class Batch:
         if self._is_new_to(table):
             table.append(rows, batch=self.number)
 
-    def upsert(self, table: StoredTable, rows: DataFrame, combine: Callable, **progress) -> None:
+    def upsert(self, table: StoredTable, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         if self._is_new_to(table):
-            table.upsert(rows, combine, batch=self.number, **progress)
+            table.upsert(rows, combine, batch=self.number)
 
     def replace_splits(self, table: StoredTable, rows: DataFrame, splits: Iterable) -> None:
         if self._is_new_to(table):

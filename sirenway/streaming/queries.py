@@ -31,7 +31,7 @@ def stream_segment_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest moving-traffic reading of every segment, unharmed by late rows."""
     output = scratch_folder(spark, "segment-state")
     catch_up(traffic.track_segment_state(_replayed(spark, data_dir, TRAFFIC), output))
-    return _stored(spark, output, "segments").drop("bucket")
+    return _stored(spark, output, "segments")
 
 
 def stream_congestion_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,14 +12,16 @@ from sirenway.streaming.batches import read_stream
 
 
 def replay(archive: DataFrame, schema: InputSchema, batches: int = 3) -> DataFrame:
-    """All the archive's rows, unchanged, as a stream of about `batches` micro-batches.
-
-    The rows are cut into files by `received_at`, so that a file holds what arrived together.
-    """
+    """All the archive's rows, unchanged, as a stream of about `batches` micro-batches in order of arrival."""
     spark = archive.sparkSession
     folder = scratch_folder(spark, f"{schema.name}-replay")
-    files = max(batches, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    rows = archive.select(*[name for name in schema.columns if name in archive.columns])
-    rows.repartitionByRange(files, "received_at", F.xxhash64(*rows.columns)).write.mode("append").parquet(folder)
-    written = len(Location(spark, folder).data_files())
-    return read_stream(spark, folder, schema, files_per_batch=max(1, math.ceil(written / batches)))
+    shares = [number / batches for number in range(1, batches + 1)]
+    cuts = archive.agg(F.percentile_approx(F.unix_micros("received_at"), shares, 100)).first()[0] or []
+    remaining = archive
+    for cut in cuts[:-1]:
+        arrived = F.col("received_at") < F.timestamp_micros(F.lit(cut))
+        remaining.where(arrived).write.mode("append").parquet(folder)
+        remaining = remaining.where(~arrived)
+    remaining.write.mode("append").parquet(folder)
+    files = len(Location(spark, folder).data_files())
+    return read_stream(spark, folder, schema, files_per_batch=math.ceil(files / batches))

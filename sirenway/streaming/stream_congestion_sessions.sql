@@ -5,7 +5,8 @@ WITH times AS (
     WHERE xd_id IS NOT NULL AND measurement_tstamp IS NOT NULL AND congestion >= 0.5 AND NOT isnan(congestion)
     GROUP BY ALL
 ), marked AS (
-    SELECT *, epoch_us(measured) - lag(epoch_us(measured)) OVER (PARTITION BY xd_id ORDER BY measured) AS pause FROM times
+    SELECT *, epoch_us(measured) - lag(epoch_us(measured)) OVER (PARTITION BY xd_id ORDER BY measured) AS pause
+    FROM times
 ), numbered AS (
     SELECT *, count(*) FILTER (pause > 900000000) OVER (PARTITION BY xd_id ORDER BY measured) AS spell FROM marked
 )

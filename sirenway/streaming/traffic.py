@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from sirenway.defaults import HEAVY_CONGESTION
-from sirenway.functions.numeric import hash_bucket, is_above, is_at_least
+from sirenway.functions.numeric import is_above, is_at_least
 from sirenway.functions.temporal import HOUR_SEC, clock_hour, days_spanned, event_date, slot_start
 from sirenway.operators.filters import keyed_readings, moving_readings, unkeyed_readings, without_nan
 from sirenway.operators.sessions import bursts, number_sessions
 from sirenway.operators.sums import added_up
 from sirenway.operators.traffic import ranked_reading
-from sirenway.storage.scratch import materialize
 from sirenway.streaming.batches import Batch, for_each_batch
 
 _TIME = "measurement_tstamp"
@@ -83,7 +82,7 @@ def hourly_congestion(hourly_sums: DataFrame) -> DataFrame:
     )
 
 
-def track_segment_state(traffic: DataFrame, output: str, buckets: int = 8) -> DataStreamWriter:
+def track_segment_state(traffic: DataFrame, output: str) -> DataStreamWriter:
     """Keep each segment's number of moving readings and its latest one in `segments`.
 
     Latest means by measurement, so a late row cannot turn the map back; of equal times, the one received
@@ -99,13 +98,10 @@ def track_segment_state(traffic: DataFrame, output: str, buckets: int = 8) -> Da
 
     def newest(versions: DataFrame) -> DataFrame:
         state = F.max_by(F.struct("readings", _TIME, "speed", "congestion"), "readings")
-        return versions.groupBy("xd_id", "bucket").agg(state.alias("state")).select("xd_id", "state.*", "bucket")
+        return versions.groupBy("xd_id").agg(state.alias("state")).select("xd_id", "state.*")
 
     def apply(batch: Batch) -> None:
-        segments = batch.table("segments", split_by="bucket")
-        settled = segments.progress.get("buckets", buckets)
-        changed = materialize(batch.rows.withColumn("bucket", hash_bucket("xd_id", settled)))
-        batch.upsert(segments, changed, newest, buckets=settled)
+        batch.upsert(batch.table("segments", split_by=None), batch.rows, newest)
 
     return for_each_batch(states, output, apply).outputMode("update")
 

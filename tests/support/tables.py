@@ -99,8 +99,8 @@ def awkward_rows(seed: int) -> dict[str, list[tuple]]:
     stations = ["KBNA", "KBNA", "KJWN", "KJWN", "XQAL", "XQBR", "kbna", "KJWN ", None]
 
     def delivered() -> dict | None:
-        other_shapes = [{"type": "Point", "coordinates": [1, 2]}, {"type": "MultiLineString", "coordinates": [[[1, 2]]]}]
-        geometry = draw.choice([shape(), shape(), shape(), *other_shapes])
+        point, multi = {"type": "Point", "coordinates": [1, 2]}, {"type": "MultiLineString", "coordinates": [[[1, 2]]]}
+        geometry = draw.choice([shape(), shape(), shape(), point, multi])
         whole = feature(sometimes_null(draw.randrange(1, 50)), geometry, draw.choice(counties), draw.choice(names))
         return sometimes_null(whole, whole | {"properties": None}, {"type": "Feature"})
 

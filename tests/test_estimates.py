@@ -46,7 +46,8 @@ def test_window_percentiles(spark, data_dir):
             WHERE NOT isnan(response_time_sec)
         )
         SELECT d.county, d.date, list(response_time_sec)
-        FROM (SELECT DISTINCT county, date FROM calls) d JOIN calls c ON c.county = d.county AND abs(c.date - d.date) <= 10
+        FROM (SELECT DISTINCT county, date FROM calls) d
+        JOIN calls c ON c.county = d.county AND abs(c.date - d.date) <= 10
         GROUP BY ALL
     """
     assert_groups(queries.approx_window_response_percentiles(spark, data_dir), sql_rows(data_dir, sql), [0.5, 0.9])

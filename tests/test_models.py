@@ -60,7 +60,10 @@ def test_regression_equals_numpy(spark, data_dir):
     errors = np.sqrt(np.diag(np.linalg.inv(design.T @ design)) * squares / (len(rows) - 9))
     terms = ["intercept", "temp_c", "precip_mm", "wind_mps", "vis_km", "frc_2", "frc_3", "frc_4", "frc_5"]
     found = {row[0]: tuple(row[1:]) for row in queries.response_regression(spark, data_dir).collect()}
-    assert found == {term: pytest.approx((c, e, len(rows)), rel=1e-8) for term, c, e in zip(terms, coefficients, errors)}
+    assert found == {
+        term: pytest.approx((coefficient, error, len(rows)), rel=1e-8)
+        for term, coefficient, error in zip(terms, coefficients, errors)
+    }
 
 
 def test_effects_within_segments_equal_a_fit_with_all_indicators(spark, data_dir):
@@ -113,8 +116,9 @@ def test_attribution_finds_planted_direct_and_traffic_effects(spark, tmp_path):
 
 def test_response_predictions_beat_the_median_and_ignore_outcomes(spark, sample_dir, other_outcomes_dir):
     predicted = table_of(queries.predict_response_time(spark, sample_dir), "incident_id")["predicted_sec"]
-    actual = pd.Series(dict(sql_rows(sample_dir, f"SELECT incident_id, response_time_sec FROM incidents WHERE time_utc >= {CUTOFF}")))
-    ((median,),) = sql_rows(sample_dir, f"SELECT median(response_time_sec) FROM incidents WHERE time_utc < {CUTOFF} AND {ANSWERED}")
+    later = f"SELECT incident_id, response_time_sec FROM incidents WHERE time_utc >= {CUTOFF}"
+    earlier = f"SELECT median(response_time_sec) FROM incidents WHERE time_utc < {CUTOFF} AND {ANSWERED}"
+    actual, median = pd.Series(dict(sql_rows(sample_dir, later))), sql_rows(sample_dir, earlier)[0][0]
     assert set(predicted.index) == set(actual.index) and (predicted > 0).all()
     actual = actual[actual > 0]
     assert (predicted - actual).abs().mean() < 0.85 * (median - actual).abs().mean()
@@ -129,7 +133,8 @@ def test_risk_ranks_slow_calls_first_and_ignores_outcomes(spark, sample_dir, oth
     area = (np.sign(slow[:, None] - quick).mean() + 1) / 2
     assert found["risk"].between(0, 1).all() and area > 0.75
     assert metrics.area_under_roc(scored, "was_slow", "risk") == pytest.approx(area)
-    assert np.allclose(found["risk"], table_of(queries.slow_response_risk(spark, other_outcomes_dir), "incident_id")["risk"], rtol=1e-8)
+    again = table_of(queries.slow_response_risk(spark, other_outcomes_dir), "incident_id")
+    assert np.allclose(found["risk"], again["risk"], rtol=1e-8)
 
 
 def test_speed_forecast_beats_the_segment_mean_and_does_not_look_ahead(spark, sample_dir, tmp_path):
@@ -151,15 +156,21 @@ def test_speed_forecast_beats_the_segment_mean_and_does_not_look_ahead(spark, sa
     moment = "2017-01-20 15:00:00+00"
     future = {
         "traffic": f"SELECT * REPLACE (if(measurement_tstamp >= '{moment}', speed / 3, speed) AS speed) FROM traffic",
-        "weather": f"SELECT * REPLACE (if(timestamp_utc >= '{moment}', 'Heavy snow', description) AS description) FROM weather",
+        "weather": f"""
+            SELECT * REPLACE (if(timestamp_utc >= '{moment}', 'Heavy snow', description) AS description) FROM weather
+        """,
     }
-    again = table_of(queries.forecast_segment_speed(spark, altered(sample_dir, tmp_path, **future)), "hour_start", "xd_id")
+    other_future = altered(sample_dir, tmp_path, **future)
+    again = table_of(queries.forecast_segment_speed(spark, other_future), "hour_start", "xd_id")
     assert np.allclose(*[table.loc[: pd.Timestamp(moment), "predicted_speed"] for table in (found, again)], rtol=1e-9)
 
 
 def test_count_forecast_beats_the_mean_and_ignores_later_calls(spark, sample_dir, tmp_path):
     found = table_of(queries.forecast_incident_counts(spark, sample_dir), "xdsegid", "date")
-    sql = f"SELECT count(DISTINCT xdsegid), count(*) FILTER (time_utc >= {CUTOFF}) FROM roads LEFT JOIN incidents USING (xdsegid)"
+    sql = f"""
+        SELECT count(DISTINCT xdsegid), count(*) FILTER (time_utc >= {CUTOFF})
+        FROM roads LEFT JOIN incidents USING (xdsegid)
+    """
     ((road_count, calls),) = sql_rows(sample_dir, sql)
     actual = found["incidents"]
     assert (len(found), actual.sum()) == (14 * road_count, calls)
@@ -195,7 +206,8 @@ def test_every_row_gets_a_finite_score_whatever_the_history(spark, awkward_dir,
 
 
 def test_segments_are_nearest_to_their_own_cluster(spark, sample_dir, tmp_path):
-    blocks = [f"coalesce(avg(congestion) FILTER (hour(measurement_tstamp) // 3 = {k}), avg(congestion))" for k in range(8)]
+    block_mean = "coalesce(avg(congestion) FILTER (hour(measurement_tstamp) // 3 = {}), avg(congestion))"
+    blocks = [block_mean.format(block) for block in range(8)]
     sql = f"""
         SELECT xd_id, count(*), {", ".join(blocks)} FROM traffic
         WHERE xd_id IS NOT NULL AND measurement_tstamp IS NOT NULL AND NOT isnan(congestion)
@@ -236,7 +248,8 @@ def test_there_are_fewer_centres_only_for_fewer_distinct_points(spark, distinct)
 def test_calls_struck_from_the_log_are_flagged_again(spark, sample_dir, tmp_path):
     struck = "hash(xdsegid, time_utc::DATE) % 4 = 0"
     folder = altered(sample_dir, tmp_path, incidents=f"FROM incidents WHERE NOT ({struck})")
-    flags = [(row.xdsegid, row.slot_start.timestamp()) for row in queries.detect_unreported_incidents(spark, folder).collect()]
+    flagged = queries.detect_unreported_incidents(spark, folder)
+    flags = [(row.xdsegid, row.slot_start.timestamp()) for row in flagged.collect()]
 
     def share_flagged(condition):
         sql = f"""
@@ -246,14 +259,19 @@ def test_calls_struck_from_the_log_are_flagged_again(spark, sample_dir, tmp_path
         calls = sql_rows(sample_dir, sql)
         return np.mean([any(r == road and abs(t - time) <= 900 for r, t in flags) for road, time in calls])
 
-    ((slots,),) = sql_rows(sample_dir, "SELECT count(DISTINCT (xd_id, floor(epoch(measurement_tstamp) / 300))) FROM traffic")
+    slots = len(sql_rows(sample_dir, "SELECT DISTINCT xd_id, floor(epoch(measurement_tstamp) / 300) FROM traffic"))
     assert share_flagged(struck) > 0.35 and share_flagged(f"NOT ({struck})") == 0
     assert len(flags) < 0.02 * slots
 
 
 @pytest.mark.parametrize(
     "query",
-    [queries.detect_unreported_incidents, queries.weather_delay_attribution, queries.staging_sites, queries.cluster_segments_by_traffic],
+    [
+        queries.detect_unreported_incidents,
+        queries.weather_delay_attribution,
+        queries.staging_sites,
+        queries.cluster_segments_by_traffic,
+    ],
 )
 def test_awkward_rows_give_no_nan(spark, awkward_dir, query):
     values = [value for row in query(spark, awkward_dir).collect() for value in row]

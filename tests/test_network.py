@@ -14,7 +14,13 @@ from tests.support import brute_force
 from tests.support.compare import sql_rows
 from tests.support.tables import line, write_tables
 
-BLOCKINGS = [("sample_dir", BLOCK_ROADS), ("sample_dir", 60), ("awkward_dir", BLOCK_ROADS), ("awkward_dir", 4), ("hub_dir", 7)]
+BLOCKINGS = [
+    ("sample_dir", BLOCK_ROADS),
+    ("sample_dir", 60),
+    ("awkward_dir", BLOCK_ROADS),
+    ("awkward_dir", 4),
+    ("hub_dir", 7),
+]
 
 
 @pytest.fixture(scope="module")
@@ -39,13 +45,14 @@ def test_components_of_chains_stars_and_loners(spark, chunk_edges):
     groups = [[number, number + 1] for number in range(-75, 75)]
     groups += [scrambled[place : place + 2] for place in range(149)]
     groups += [list(range(1000, 1200)), [5000], *[draw.sample(range(2000, 2200), 2) for _ in range(120)]]
-    members = spark.createDataFrame([(node, via) for via, nodes in enumerate(groups) for node in nodes], "node long, via long")
+    rows = [(node, via) for via, nodes in enumerate(groups) for node in nodes]
+    members = spark.createDataFrame(rows, "node long, via long")
 
     found = {}
     for node, component in connected_components(members, ["via"], chunk_edges=chunk_edges).collect():
         found.setdefault(component, []).append(node)
     nodes = {node for group in groups for node in group}
-    expected = brute_force.components(nodes, lambda node: [other for group in groups if node in group for other in group])
+    expected = brute_force.components(nodes, lambda node: [n for group in groups if node in group for n in group])
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
 
 
@@ -68,13 +75,15 @@ def test_distance_to_interstate(spark, request, folder, block_roads):
     distance, previous = {road: 0 if road in interstates else math.inf for road in lines}, None
     while distance != previous:
         previous = distance
-        distance = {road: min([own, *(previous[n] + toll[n] for n in touching[road])]) for road, own in previous.items()}
-    means = dict(sql_rows(folder, "SELECT xdsegid, avg(response_time_sec) FROM incidents WHERE NOT isnan(response_time_sec) GROUP BY 1"))
+        distance = {road: min([previous[road], *(previous[n] + toll[n] for n in touching[road])]) for road in lines}
+    sql = "SELECT xdsegid, avg(response_time_sec) FROM incidents WHERE NOT isnan(response_time_sec) GROUP BY 1"
+    means = dict(sql_rows(folder, sql))
 
     tables = Tables(spark, folder)
     found = by_first_column(roads.distance_to_interstate(tables.roads(), tables.incidents(), block_roads))
     assert found == {
-        road: pytest.approx((None if math.isinf(metres) else metres, means.get(road))) for road, metres in distance.items()
+        road: pytest.approx((None if math.isinf(metres) else metres, means.get(road)))
+        for road, metres in distance.items()
     }
 
 
@@ -97,8 +106,8 @@ def test_smoothing_solves_its_equations(spark, request, folder, block_roads):
     solution = np.linalg.solve(system, known)
 
     tables = Tables(spark, folder)
-    found = by_first_column(roads.smooth_response_over_network(tables.roads(), tables.incidents(), block_roads=block_roads))
-    assert found == {
+    smoothed = roads.smooth_response_over_network(tables.roads(), tables.incidents(), block_roads=block_roads)
+    assert by_first_column(smoothed) == {
         road: (calls[at], len(touching[road]), pytest.approx(solution[at], rel=5e-4)) for road, at in place.items()
     }
 
@@ -122,11 +131,13 @@ def test_jam_clusters(spark, data_dir):
         slot, road = cell
         return [(slot - 1, road), (slot + 1, road), *((slot, other) for other in touching[road])]
 
-    expected = [
-        (min(jam)[0] * 300, min(jam)[1], max(jam)[0] * 300 + 300, len({road for _, road in jam}), len(jam), max(map(cells.get, jam)))
-        for jam in brute_force.components(cells, linked)
-    ]
+    expected = []
+    for jam in brute_force.components(cells, linked):
+        (first_slot, first_road), (last_slot, _) = min(jam), max(jam)
+        sizes = len({road for _, road in jam}), len(jam), max(map(cells.get, jam))
+        expected.append((first_slot * 300, first_road, (last_slot + 1) * 300, *sizes))
     found = [
-        (start.timestamp(), road, end.timestamp(), *sizes) for start, road, end, *sizes in queries.jam_clusters(spark, data_dir).collect()
+        (start.timestamp(), road, end.timestamp(), *sizes)
+        for start, road, end, *sizes in queries.jam_clusters(spark, data_dir).collect()
     ]
     assert expected and sorted(found) == sorted(expected)

@@ -13,7 +13,7 @@ from sirenway.operators import traffic as joins
 from sirenway.operators.inspection import profile_columns
 from sirenway.operators.lookup import lookup
 from sirenway.operators.percentiles import percentiles
-from sirenway.operators.timeline import highest, lowest, summarise_around, summarise_until, total
+from sirenway.operators.timeline import highest, join_latest, lowest, summarise_around, summarise_until, total
 from sirenway.plain_sql import plain_sql
 from sirenway.plans.maps import queries as maps
 from sirenway.plans.matching import queries as matching
@@ -63,6 +63,17 @@ def test_folds_until_anchors(spark, anchors, events, block):
         assert (row.added, row.most) == ((sum(history), max(history)) if history else (None, None))
 
 
+@few_examples
+@given(anchors=timelines, events=timelines, max_age=st.integers(0, 12))
+def test_latest_event(spark, anchors, events, max_age):
+    joined = join_latest(timeline(spark, anchors), timeline(spark, events), "key", max_age, F.col("value"), "latest")
+    found = joined.collect()
+    assert len(found) == len(anchors)
+    for row in found:
+        recent = values_between(events, row, -max_age, 0)
+        assert row.latest == min(recent, key=lambda value: (-events[value][1], value), default=None)
+
+
 @pytest.mark.parametrize("large_group_rows", [0, 100, 10_000])
 def test_percentiles_are_exact_whichever_way_a_group_takes(spark, large_group_rows):
     random = np.random.default_rng(3)
@@ -108,6 +119,13 @@ def test_range_match_lists_the_whole_history(spark, awkward_dir, after):
     assert_matches_sql(pairs.select(*joins.PAIR_COLUMNS), awkward_dir, sql)
 
 
+def test_lookup_matches_keys_of_different_widths_and_nulls_on_request(spark):
+    rows = spark.createDataFrame([(1,), (2,), (None,)], "KEY int")
+    table = spark.createDataFrame([(1, "one"), (2**32 + 2, "large"), (None, "none")], "key long, name string")
+    assert dict(lookup(rows, table, ["key"], "left").collect()) == {1: "one", 2: None, None: None}
+    assert dict(lookup(table, rows, ["key"], match_nulls=True).collect()) == {1: "one", None: "none"}
+
+
 def test_lookup_lets_spark_split_a_hot_key(spark):
     rows = spark.range(60_000, numPartitions=8).select(F.greatest(F.col("id") % 3000, F.lit(1000)).alias("key"), "id")
     tiny_partitions = {
@@ -150,7 +168,8 @@ def test_times_before_1970_and_after_2038(spark):
 
 
 def test_profile_counts_neither_null_nor_nan(spark):
-    rows = spark.createDataFrame([(1.0, "", []), (NAN, None, None), (None, "x", [1])], "A double, `b.c` string, d array<int>")
+    values = [(1.0, "", []), (NAN, None, None), (None, "x", [1])]
+    rows = spark.createDataFrame(values, "A double, `b.c` string, d array<int>")
     assert [tuple(row) for row in profile_columns(rows).collect()] == [
         ("a", "double", 3, 1),
         ("b.c", "string", 3, 2),

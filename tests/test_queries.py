@@ -1,10 +1,12 @@
 """Every ready-made query against its plain SQL, on empty tables, and for the shape of its plan."""
 
+import json
+
 import pytest
 
 from sirenway.catalog import all_queries
 from sirenway.plain_sql import plain_sql
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, sql_rows
 from tests.support.plans import physical_plan
 
 QUERIES = all_queries()
@@ -25,4 +27,22 @@ def test_query_accepts_empty_tables(spark, empty_dir, name):
     if name in WITH_SQL:
         assert_matches_sql(result, empty_dir, plain_sql(QUERIES[name]))
     else:
-        assert len(result.collect()) == {"profile_columns": 25, "response_regression": 9}.get(name, 0)
+        assert len(result.collect()) == (9 if name == "response_regression" else 0)
+
+
+def test_exported_features_parse_back_to_their_roads_and_averages(spark, data_dir):
+    sql = f"""
+        SELECT xdsegid, description, avg_response_time_sec, road_name, geometry.coordinates
+        FROM ({plain_sql(QUERIES["avg_response_by_segment_weather"])}) JOIN roads USING (xdsegid)
+        WHERE description IS NOT NULL AND county = 'DAVIDSON'
+          AND geometry.type = 'LineString' AND len(geometry.coordinates) >= 2
+    """
+    exported = sorted(QUERIES["export_map_geojson"](spark, data_dir).collect())
+    for row, (road, label, average, name, positions) in zip(exported, sorted(sql_rows(data_dir, sql)), strict=True):
+        average = pytest.approx(average)
+        assert row[:3] == (road, label, average)
+        assert json.loads(row.feature) == {
+            "type": "Feature",
+            "geometry": {"type": "LineString", "coordinates": [position[:2] for position in positions]},
+            "properties": {"XDSegID": road, "RoadName": name, "description": label, "avg_response_time_sec": average},
+        }

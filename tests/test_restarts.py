@@ -48,7 +48,8 @@ def test_loading_one_date_of_traffic_replaces_only_that_date(tables, paths):
     day, feed = date(2017, 1, 14), tables.traffic()
     before = traffic.load_traffic(feed, paths[0]).read()
     after = traffic.load_traffic(feed.where("xd_id = 1"), paths[0], [day]).read()
-    assert_same_frames(after.drop("speed", "congestion"), before.where(~F.col("date").eqNullSafe(day) | (F.col("xdsegid") == 1)).drop("speed", "congestion"))
+    expected = before.where(~F.col("date").eqNullSafe(day) | (F.col("xdsegid") == 1))
+    assert after.exceptAll(expected).isEmpty() and after.count() == expected.count() < before.count()
     assert all(f"date={day}" in file for file in set(after.inputFiles()) - set(before.inputFiles()))
 
 
@@ -106,7 +107,8 @@ def test_refreshed_averages_equal_fresh_ones(tables, paths):
 
 def test_late_weather_removes_the_unlabelled_group(spark, paths):
     calls = frame(spark, schemas.INCIDENTS, [(1, 7, at("2017-01-01 08:10"), 100.0)])
-    late = frame(spark, schemas.WEATHER, [("KBNA", at("2017-01-01 08:00"), "Snow", 0.0, 0.0, 0.0, 0.0, at("2017-01-03"))])
+    report = frame(spark, schemas.WEATHER, [("KBNA", at("2017-01-01 08:00"), "Snow")])
+    late = report.withColumn("received_at", F.lit(at("2017-01-03")))
     before = averages.refresh_weather_averages(calls, late, paths[0], at("2017-01-02")).read()
     after = averages.refresh_weather_averages(calls, late, paths[0]).read()
     assert [[row.description for row in state.collect()] for state in (before, after)] == [[None], ["Snow"]]
@@ -144,6 +146,7 @@ def test_layers_from_files_survive_a_stop_and_report_what_they_skip(spark, tmp_p
 
     summary = sorted(map(tuple, from_files.summarise_layers(spark, arguments[-1]).collect()))
     assert summary == [("date", 7, 6, 2, 100, 300), ("weather", 7, 6, 2, 100, 300)]
-    unreadable, unusable = (StoredTable(spark, f"{arguments[-1]}/{name}").read() for name in ("unreadable_files", "unusable_features"))
+    unreadable = StoredTable(spark, str(tmp_path / "output/unreadable_files")).read()
+    unusable = StoredTable(spark, str(tmp_path / "output/unusable_features")).read()
     assert [row.file.rpartition("/")[2] for row in unreadable.collect()] == ["cut.geojson"]
     assert sorted(row.reason for row in unusable.collect()) == ["no_segment", "not_a_line"]

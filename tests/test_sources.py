@@ -66,14 +66,16 @@ def test_compatible_columns_are_converted_and_others_pass_through(spark, tmp_pat
     with settings(spark, {"spark.sql.session.timeZone": "America/Chicago"}):
         rows = scan_parquet(spark, str(tmp_path), schemas.INCIDENTS)
         assert rows.select(F.unix_seconds("time_utc")).first()[0] == at("2017-03-12 02:30").timestamp()
-    assert rows.dtypes[1:] == [("xdsegid", "bigint"), ("time_utc", "timestamp"), ("response_time_sec", "double"), ("crew", "string")]
+    expected = "incident_id long, xdsegid long, time_utc timestamp, response_time_sec double, crew string"
+    assert rows.schema == StructType.fromDDL(expected)
     with pytest.raises(SchemaError, match="'latitude'"):
         scan_parquet(spark, str(tmp_path), schemas.INCIDENTS.requiring("latitude"))
 
 
 def test_only_wholly_well_formed_collections_are_readable(spark):
     good = collection(feature(1, line((0, 0), (1, 1))))
-    readable = [good, f"\n {good} \r\n", collection(), '{"features": [null], "extra": [{}], "type": "FeatureCollection"}']
+    reordered = '{"features": [null], "extra": [{}], "type": "FeatureCollection"}'
+    readable = [good, f"\n {good} \r\n", collection(), reordered]
     unreadable = [
         None,
         "",
@@ -101,7 +103,8 @@ def test_only_wholly_well_formed_collections_are_readable(spark):
 def test_one_feature_does_not_spoil_another(spark, tmp_path):
     multi = {"type": "MultiLineString", "coordinates": [[[0, 0], [1, 1]]]}
     exact = line((-86.12345678901234, 36.1, 7), (1e-7, -0.5))
-    features = feature(1, multi), feature(2, exact, name='Peña "\\"'), feature(3, None), {"properties": [], "geometry": 5}
+    misshapen = {"properties": [], "geometry": 5}
+    features = feature(1, multi), feature(2, exact, name='Peña "\\"'), feature(3, None), misshapen
     (tmp_path / "roads.geojson").write_text(collection(*features, indent=2))
 
     rows = geojson.scan_geojson(spark, str(tmp_path)).sort("feature_idx").collect()
@@ -112,5 +115,6 @@ def test_one_feature_does_not_spoil_another(spark, tmp_path):
 
 def test_other_properties_can_be_declared(spark):
     body = collection({"properties": {"Lanes": 4, "County": "WILSON"}})
-    rows = geojson.features(spark.createDataFrame([(body,)], "body string"), StructType.fromDDL("Lanes int, County string"))
+    documents = spark.createDataFrame([(body,)], "body string")
+    rows = geojson.features(documents, StructType.fromDDL("Lanes int, County string"))
     assert rows.first().asDict() == {"feature_idx": 0, "Lanes": 4, "county": "WILSON", "geometry": None}

@@ -32,13 +32,14 @@ def crowded_dir(tmp_path_factory):
     places += patch(300, 0, 20, 200) + patch(1000, 0, 350, 700) + [(0.5, 20.0)] * 200
     places += [(1.0, 179.9999)] * 6 + [(1.0, -179.9999)] * 6 + [(89.9999, 30.0 * step) for step in range(-5, 6)]
     ids = random.permutation(len(places)).tolist()
-    times = [at("2017-01-01") + timedelta(seconds=seconds) for seconds in random.integers(0, 9000, len(places)).tolist()]
+    times = [at("2017-01-01") + timedelta(seconds=int(second)) for second in random.integers(0, 9000, len(places))]
     calls = [(number, 1, time, 60.0, float(lat), float(lon)) for number, time, (lat, lon) in zip(ids, times, places)]
     return write_tables(tmp_path_factory.mktemp("crowded"), incidents=calls)
 
 
 def located(folder):
-    rows = sql_rows(folder, "SELECT incident_id, latitude, longitude FROM incidents WHERE latitude + longitude IS NOT NULL")
+    sql = "SELECT incident_id, latitude, longitude FROM incidents WHERE latitude + longitude IS NOT NULL"
+    rows = sql_rows(folder, sql)
     return [(number, lat, lon) for number, lat, lon in rows if abs(lat) <= 90 and abs(lon) <= 180 and (lat or lon)]
 
 
@@ -77,11 +78,12 @@ def test_snapping_to_long_stretches_far_north(spark, tmp_path):
     calls = [(n, 1, None, None, 70 + along[n] + north[n], 10 + 2 * along[n] + east[n]) for n in range(400)]
     roads = [(2, None, None, None, line((10, 70), (12, 71))), (1, None, None, None, line((11, 70.5), (10, 70)))]
     folder = write_tables(tmp_path, incidents=calls, roads=roads)
-    assert_matches_sql(queries.snap_incidents_to_roads(spark, folder), folder, plain_sql(queries.snap_incidents_to_roads))
+    snapped = queries.snap_incidents_to_roads(spark, folder)
+    assert_matches_sql(snapped, folder, plain_sql(queries.snap_incidents_to_roads))
 
 
 def test_sample_draws_ten_per_cell_and_weighs_them(spark, data_dir):
-    places = {number: (math.floor(lon * 256), math.floor(lat * 256), lat, lon) for number, lat, lon in located(data_dir)}
+    places = {call: (math.floor(lon * 256), math.floor(lat * 256), lat, lon) for call, lat, lon in located(data_dir)}
     sizes = Counter(place[:2] for place in places.values())
     sample = queries.sample_map_points(spark, data_dir).collect()
     assert len({row.incident_id for row in sample}) == len(sample)
@@ -111,4 +113,5 @@ def test_simplified_lines_stay_within_five_metres_with_no_extra_vertices(spark,
         assert (kept[road][0], kept[road][-1]) == (0, len(points) - 1)
         assert len(kept[road]) == brute_force.douglas_peucker_size(points, 5)
         for head, tail in pairwise(kept[road]):
-            assert all(brute_force.distance_to_stretch(p, points[head], points[tail]) <= 5.000001 for p in points[head:tail])
+            for point in points[head:tail]:
+                assert brute_force.distance_to_stretch(point, points[head], points[tail]) <= 5.000001

@@ -7,7 +7,7 @@ import pytest
 
 from sirenway.operators.sums import added_up
 from sirenway.storage.scratch import CHECKPOINT_SETTING, materialize, shared_root
-from sirenway.storage.table import StoredTable
+from sirenway.storage.table import NULL_SPLIT, StoredTable
 from sirenway.storage.versions import Versions, published, publishing
 from tests.support.stops import stopped_at_commit
 
@@ -44,7 +44,8 @@ def test_replacing_splits_leaves_the_files_of_others(table, rows):
 def test_upsert_append_and_compact(table, rows):
     table.upsert(rows((FIRST, 10), (None, 10)), lambda both: added_up(both, ["date"]))
     table.append(rows((SECOND, 5)), step=2)
-    assert (amounts(table), table.progress, table.unused_folders()) == ([2, 5, 11, 13], {"step": 2}, [])
+    assert (amounts(table), table.progress) == ([2, 5, 11, 13], {"step": 2})
+    assert [folder.rpartition("=")[2] for folder in table.unused_folders()] == [str(FIRST), NULL_SPLIT]
     table.compact()
     assert amounts(table) == [2, 5, 11, 13] and len(table.unused_folders()) == 2
 

@@ -38,7 +38,7 @@ JOBS = {
         [TRAFFIC],
         [],
         ["segments"],
-        lambda segments: segments.drop("bucket"),
+        lambda segments: segments,
     ),
     queries.stream_congestion_sessions: (
         traffic.track_congestion_sessions,
@@ -123,7 +123,8 @@ def test_a_late_call_withdraws_an_alert(spark, tmp_path):
     roads = frame(spark, ROADS, [(1, "WILSON")])
 
     def alerts_after(*waits):
-        deliver(tmp_path / "feed", arrow_table(INCIDENTS, [(int(wait), 1, at("2017-01-01 01:30"), wait) for wait in waits]))
+        rows = [(int(wait), 1, at("2017-01-01 01:30"), wait) for wait in waits]
+        deliver(tmp_path / "feed", arrow_table(INCIDENTS, rows))
         calls = read_stream(spark, str(tmp_path / "feed"), INCIDENTS)
         catch_up(responses.track_slow_response_alerts(calls, roads, str(tmp_path)))
         return stored(spark, tmp_path, "alerts").count()

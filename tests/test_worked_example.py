@@ -117,7 +117,8 @@ def test_empty_selections_keep_their_columns(incidents, weather, roads):
 
 
 def test_missing_metrics_get_no_marker_and_do_not_stretch_the_scale(spark):
-    points = spark.createDataFrame([(value, 0.0, 0.0) for value in (1.0, 2.0, 5.0, NAN, None)], "m double, lat double, lon double")
+    rows = [(value, 0.0, 0.0) for value in (1.0, 2.0, 5.0, NAN, None)]
+    points = spark.createDataFrame(rows, "m double, lat double, lon double")
     assert sorted(row.marker_size for row in size_markers(points, "m").collect()) == [0, 0, 2, 4, 10]
 
 
@@ -154,7 +155,8 @@ def test_export_parses_back_and_is_replaced_by_a_rerun(spark, incidents, weather
     parsed = [json.loads(text) for file in files for text in file.read_text(encoding="utf-8").splitlines()]
 
     by_id = {road[0]: road for road in ROADS}
-    assert {(p["XDSegID"], p["description"], p["avg_response_time_sec"]) for p in (f["properties"] for f in parsed)} == {
+    properties = [feature["properties"] for feature in parsed]
+    assert {(found["XDSegID"], found["description"], found["avg_response_time_sec"]) for found in properties} == {
         (101, "Clear Sky", 200),
         (102, "Clear Sky", 600),
         (102, "Light rain", 600),
