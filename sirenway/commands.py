@@ -1,7 +1,7 @@
 """The jobs as entry points that take locations and settings. Each is also a command of `python -m sirenway`."""
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,9 @@ from sirenway.plans.ingest import incidents as ingest_incidents
 from sirenway.plans.ingest import roads as ingest_roads
 from sirenway.plans.ingest import traffic as ingest_traffic
 from sirenway.plans.maps import export, from_files, views
+from sirenway.plans.maps.layers import read_daily_layer, read_weather_layer
 from sirenway.plans.matching import conditions
+from sirenway.sources.geojson import scan_geojson
 from sirenway.sources.parquet import scan_parquet, scan_prefix
 from sirenway.sources.schemas import INCIDENTS, ROAD_FILES, ROADS, TRAFFIC, WEATHER, WEATHER_MEASURES
 from sirenway.storage.scratch import materialize
@@ -79,6 +81,17 @@ def build_layers(
     from_files.build_map_layers(spark, incidents, weather_folder, road_files, output, stations, county)
 
 
+def view_dates(spark: SparkSession, layers: str, day: date = MAP_DATE, days: int = WINDOW_DAYS) -> DataFrame:
+    """The date map from the output of `build-layers`, reading only the dates around a day."""
+    window = day - timedelta(days), day + timedelta(days)
+    return views.response_markers(read_daily_layer(spark, f"{layers}/daily_layer", window), "date")
+
+
+def view_weather(spark: SparkSession, layers: str, label: str = CLEAR_SKY) -> DataFrame:
+    """The weather map from the output of `build-layers`, reading only one label."""
+    return views.response_markers(read_weather_layer(spark, f"{layers}/weather_layer", label), "description")
+
+
 def export_geojson(
     spark: SparkSession,
     incidents: str,
@@ -244,7 +257,9 @@ def compact(spark: SparkSession, table: str) -> str:
 
 
 def _map_inputs(spark: SparkSession, incidents: str, weather: str, roads: str) -> list[DataFrame]:
-    return [scan_parquet(spark, *source) for source in ((incidents, _CALLS), (weather, WEATHER), (roads, ROADS))]
+    """Incidents, weather and roads; the last are read as GeoJSON if their location ends in `.geojson`."""
+    road_rows = scan_geojson(spark, roads) if roads.endswith(".geojson") else scan_parquet(spark, roads, ROADS)
+    return [scan_parquet(spark, incidents, _CALLS), scan_parquet(spark, weather, WEATHER), road_rows]
 
 
 def _described_calls(spark: SparkSession, incidents: str, weather: str, traffic: str, roads: str) -> DataFrame:

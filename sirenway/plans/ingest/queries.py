@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sirenway.operators.lookup import lookup
 from sirenway.operators.weather import mean_from_sums
-from sirenway.plans.ingest import averages, incidents, roads, traffic
+from sirenway.plans.ingest import averages, incidents, lateness, roads, traffic
 from sirenway.sources import geojson
 from sirenway.sources.tables import Tables
 from sirenway.storage.quarantine import set_aside
@@ -69,3 +69,15 @@ def refresh_weather_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(after, earlier, group, "left", match_nulls=True).select(
         *group, "pairs", F.zeroifnull("pairs_before").alias("pairs_before"), mean_from_sums()
     )
+
+
+def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each feed's rows arrived, and when each date received its last one."""
+    tables = Tables(spark, data_dir)
+    return lateness.feed_lateness(
+        {
+            "incidents": (tables.incidents("received_at"), "time_utc"),
+            "weather": (tables.weather("received_at"), "timestamp_utc"),
+            "traffic": (tables.traffic("received_at"), "measurement_tstamp"),
+        }
+    )

@@ -31,7 +31,7 @@ def response_map_by_date(
     """
     window = day - timedelta(days), day + timedelta(days)
     incidents, weather = filter_days(incidents, "time_utc", *window), filter_days(weather, "timestamp_utc", *window)
-    return _response_markers(layers.daily_layer(incidents, weather, roads, stations, county), "date")
+    return response_markers(layers.daily_layer(incidents, weather, roads, stations, county), "date")
 
 
 def response_map_by_weather(
@@ -44,7 +44,7 @@ def response_map_by_weather(
 ) -> DataFrame:
     """Each segment's mean response time under one weather label."""
     layer = layers.weather_layer(incidents, filter_weather(weather, description), roads, stations, county)
-    return _response_markers(filter_weather(layer, description), "description")
+    return response_markers(filter_weather(layer, description), "description")
 
 
 def congestion_map(traffic: DataFrame, roads: DataFrame, county: str = COUNTY) -> DataFrame:
@@ -59,6 +59,7 @@ def congestion_map(traffic: DataFrame, roads: DataFrame, county: str = COUNTY) -
     return size_markers(shown, "avg_congestion", per="hour")
 
 
-def _response_markers(layer: DataFrame, selector: str) -> DataFrame:
+def response_markers(layer: DataFrame, selector: str) -> DataFrame:
+    """Size and centre the selected points of a layer; `selector` is its 'date' or 'description' column."""
     shown = layer.select("xdsegid", "vertex_idx", "lon", "lat", selector, "avg_response_time_sec")
     return size_markers(shown, "avg_response_time_sec")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sirenway.plans.response import audit, calls, times
+from sirenway.plans.response import audit, calls, repair, times
 from sirenway.sources.tables import Tables
 
 
@@ -38,3 +38,9 @@ def map_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the incidents that the maps drop or show incompletely, by reason."""
     tables = Tables(spark, data_dir)
     return audit.map_loss_audit(tables.incidents(), tables.weather(), tables.roads())
+
+
+def repaired_daily_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily segment averages after putting calls without a known segment on a road and dropping repeats."""
+    tables = Tables(spark, data_dir)
+    return repair.repaired_daily_response(tables.incidents("latitude", "longitude"), tables.roads())

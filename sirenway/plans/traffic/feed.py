@@ -54,10 +54,11 @@ def traffic_coverage(traffic: DataFrame, roads: DataFrame) -> DataFrame:
         )
     )
     steps = F.zip_with(F.slice("seconds", 2, F.size("seconds")), "seconds", lambda later, earlier: later - earlier)
-    previous_second = F.lag(F.array_max("seconds")).over(Window.partitionBy("xdsegid").orderBy("clock_hour"))
+    outline = {"inner_gap": F.array_max(steps), "first": F.array_min("seconds"), "last": F.array_max("seconds")}
+    previous_last = F.lag("last").over(Window.partitionBy("xdsegid").orderBy("clock_hour"))
     segments = (
-        hours.withColumn("inner_gap", F.array_max(steps))
-        .withColumn("gap", F.greatest("inner_gap", F.array_min("seconds") - previous_second))
+        hours.withColumns(outline)
+        .withColumn("gap", F.greatest("inner_gap", F.col("first") - previous_last))
         .groupBy("xdsegid")
         .agg(
             F.sum("readings").alias("readings"),

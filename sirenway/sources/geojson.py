@@ -1,7 +1,7 @@
 """GeoJSON FeatureCollections of road segments, parsed by Spark's JSON reader.
 
-A document is first cut into the texts of its features, and each feature is then parsed alone, so one
-with an unexpected shape cannot spoil its neighbours.
+A document is first cut into the texts of its features. These are spread over tasks and parsed one by one, so a
+bulk delivery does not hold up a single task, and a feature of an unexpected shape cannot spoil its neighbours.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,6 +50,7 @@ def features(documents: DataFrame, properties: T.StructType = ROAD_PROPERTIES) -
     parsed = (
         documents.select(*carried, F.posexplode_outer(_feature_texts()).alias("feature_idx", "feature"))
         .where(F.col("feature_idx").isNotNull())
+        .repartition("feature_idx", "feature")
         .select(*carried, "feature_idx", members.alias("members"))
         .select(
             *carried,

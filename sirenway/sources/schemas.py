@@ -2,10 +2,12 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sirenway.functions.numeric import nan_to_null
+
 
 class SchemaError(ValueError):
     """An input lacks a required column, or holds it with a type that cannot stand for the declared one."""
@@ -32,8 +34,8 @@ class InputSchema:
     def conform(self, rows: DataFrame) -> DataFrame:
         """Give declared columns their declared names and types, and pass all other columns through.
 
-        Names match in any case. A type is accepted if it converts without loss; timestamps that carry
-        no zone are taken to be UTC.
+        Names match in any case, and a type is accepted if it converts without loss. Timestamps without a zone
+        are taken to be UTC. Ids may be whole doubles, which is how pandas stores a column of ids with gaps.
         """
         found = {field.name.lower(): field.dataType for field in rows.schema}
         problems = []
@@ -52,17 +54,13 @@ class InputSchema:
             declared = self.columns.get(name)
             if declared is None or (field.name, field.dataType) == (name, declared):
                 continue
-            column = F.col(field.name)
-            if isinstance(field.dataType, T.TimestampNTZType):
-                since_epoch = column - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-                column = F.timestamp_seconds(since_epoch.cast("decimal(20, 6)"))
-            rows = rows.withColumn(name, column.cast(declared))
+            rows = rows.withColumn(name, _converted(F.col(field.name), field.dataType, declared))
         return rows
 
 
-_NARROWER_TYPES = {
+_CONVERTIBLE_TYPES = {
     T.IntegerType(): (T.ByteType, T.ShortType),
-    T.LongType(): (T.ByteType, T.ShortType, T.IntegerType),
+    T.LongType(): (T.ByteType, T.ShortType, T.IntegerType, T.DoubleType),
     T.DoubleType(): (T.NumericType,),
     T.TimestampType(): (T.TimestampNTZType,),
 }
@@ -70,7 +68,18 @@ _NARROWER_TYPES = {
 
 def _converts(found: T.DataType, declared: T.DataType) -> bool:
     same = found.simpleString() == declared.simpleString()
-    return same or isinstance(found, _NARROWER_TYPES.get(declared, ()))
+    return same or isinstance(found, _CONVERTIBLE_TYPES.get(declared, ()))
+
+
+def _converted(column: Column, found: T.DataType, declared: T.DataType) -> Column:
+    if isinstance(found, T.TimestampNTZType):
+        since_epoch = column - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+        return F.timestamp_seconds(since_epoch.cast("decimal(20, 6)"))
+    if isinstance(found, T.DoubleType) and isinstance(declared, T.LongType):
+        number = nan_to_null(column)
+        complaint = F.raise_error(F.concat(F.lit("An id is not a whole number: "), number.cast("string")))
+        return F.when(number != F.rint(number), complaint).otherwise(number.cast(declared))
+    return column.cast(declared)
 
 
 POSITIONS = T.ArrayType(T.ArrayType(T.DoubleType()))

@@ -6,12 +6,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from sirenway.sources.parquet import scan_parquet
 from sirenway.sources.schemas import InputSchema
+from sirenway.storage.location import Location
 from sirenway.storage.table import StoredTable
 
 
 def read_stream(spark: SparkSession, folder: str, schema: InputSchema, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files that arrive in a folder, oldest first."""
+    """The Parquet files that arrive in a folder, oldest first. One that is already there is checked."""
+    for sample in Location(spark, folder).data_files()[:1]:
+        scan_parquet(spark, sample.glob_pattern, schema)
     return spark.readStream.schema(schema.struct).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 

@@ -9,7 +9,8 @@ from sirenway.cli import main
 from sirenway.plain_sql import plain_sql
 from sirenway.plans.maps import queries as maps
 from sirenway.storage.table import StoredTable
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, assert_same_frames
+from tests.support.tables import collection, feature, line
 
 
 @pytest.fixture
@@ -37,6 +38,21 @@ def test_map_options_reach_the_job(spark, run, awkward_dir, tmp_path):
     assert_matches_sql(saved, awkward_dir, sql)
 
 
+def test_maps_from_stored_layers_equal_maps_from_the_raw_files(spark, run, awkward_dir, tmp_path):
+    (tmp_path / "weather").mkdir()
+    (tmp_path / "weather/part-0.parquet").write_bytes(Path(awkward_dir, "weather.parquet").read_bytes())
+    roads, layers = tmp_path / "state.geojson", tmp_path / "layers"
+    roads.write_text(collection(*[feature(road, line((road, 36), (road, 37))) for road in range(1, 9)]))
+    assert run("build-layers", "incidents", weather_folder=tmp_path / "weather", road_files=roads, output=layers) == 0
+
+    for stored, direct in (("view-dates", "map-by-date"), ("view-weather", "map-by-weather")):
+        assert run(stored, layers=layers, save_as=tmp_path / stored) == 0
+        assert run(direct, "incidents", "weather", roads=roads, save_as=tmp_path / direct) == 0
+        from_layers, from_files = (spark.read.parquet(str(tmp_path / name)) for name in (stored, direct))
+        assert not from_layers.isEmpty()
+        assert_same_frames(from_layers, from_files)
+
+
 @pytest.mark.parametrize("how", ["hourly", "first-in-hour", "nearest", "band", "range", "range-summary"])
 def test_every_way_of_matching_traffic_shows_rows(run, capsys, how):
     assert run("match-traffic", "incidents", "traffic", how=how) == 0

@@ -12,7 +12,7 @@ from sirenway.sources import geojson, schemas
 from sirenway.sources.parquet import scan_parquet, scan_parquet_parts, scan_prefix
 from sirenway.sources.schemas import SchemaError
 from tests.support.plans import settings
-from tests.support.tables import arrow_table, at, collection, feature, line
+from tests.support.tables import NAN, arrow_table, at, collection, feature, frame, line
 
 PARTS = ["part-0.parquet", "x-part-1.parquet.bak", "a.parquet.part-2", "part-[3] 100%.parquet"]
 OTHER_FILES = ["other.parquet", "sub/part-0.parquet", "part-folder.parquet/part-0.parquet", "sub/deep/other.parquet"]
@@ -72,6 +72,16 @@ def test_compatible_columns_are_converted_and_others_pass_through(spark, tmp_pat
         scan_parquet(spark, str(tmp_path), schemas.INCIDENTS.requiring("latitude"))
 
 
+def test_ids_may_be_whole_doubles(spark):
+    def ids(*values):
+        readings = frame(spark, schemas.TRAFFIC, [()]).withColumn("xd_id", F.explode(F.lit(list(values))))
+        return [row.xd_id for row in schemas.TRAFFIC.conform(readings).collect()]
+
+    assert ids(4499581141.0, NAN, None) == [4499581141, None, None]
+    with pytest.raises(Exception, match="not a whole number: 7.5"):
+        ids(7.5)
+
+
 def test_only_wholly_well_formed_collections_are_readable(spark):
     good = collection(feature(1, line((0, 0), (1, 1))))
     reordered = '{"features": [null], "extra": [{}], "type": "FeatureCollection"}'

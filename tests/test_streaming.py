@@ -7,7 +7,7 @@ import pytest
 
 from sirenway.operators.weather import mean_from_sums
 from sirenway.plain_sql import plain_sql
-from sirenway.sources.schemas import INCIDENTS, ROADS, TRAFFIC, WEATHER
+from sirenway.sources.schemas import INCIDENTS, ROADS, TRAFFIC, WEATHER, SchemaError
 from sirenway.sources.tables import Tables
 from sirenway.storage.table import StoredTable
 from sirenway.streaming import matching, queries, responses, traffic
@@ -132,6 +132,12 @@ def test_a_late_call_withdraws_an_alert(spark, tmp_path):
     assert [alerts_after(500.0, 501.0), alerts_after(502.0), alerts_after(10.0)] == [0, 3, 0]
 
 
+def test_a_feed_with_other_columns_is_refused(spark, tmp_path):
+    deliver(tmp_path, arrow_table(WEATHER, []))
+    with pytest.raises(SchemaError, match="'xd_id'"):
+        read_stream(spark, str(tmp_path), TRAFFIC)
+
+
 def test_a_replay_brings_every_row_in_several_batches(spark, awkward_dir, tmp_path):
     archive, sizes = Tables(spark, awkward_dir).traffic(), []
     catch_up(for_each_batch(replay(archive, TRAFFIC), str(tmp_path), lambda batch: sizes.append(batch.rows.count())))
