@@ -135,7 +135,7 @@ def load_incidents(spark: SparkSession, incidents: str, table: str, quarantine:
 
 def load_traffic(spark: SparkSession, traffic: str, table: str, dates: Sequence[date] | None = None) -> None:
     """Store the traffic files under a prefix by date, replacing only the dates that are loaded."""
-    ingest_traffic.load_traffic(scan_prefix(spark, traffic, TRAFFIC), table, dates)
+    ingest_traffic.load_traffic(scan_prefix(spark, traffic, TRAFFIC), table, dates or ())
 
 
 def merge_traffic(spark: SparkSession, delivery: str, delivery_id: int, table: str, quarantine: str) -> None:

@@ -72,6 +72,7 @@ def settle_values(
     """
     a, b, ends, count = _number_junctions(roads, _places(gates, "a_lon", "a_lat"), _places(gates, "b_lon", "b_lat"))
     gate_a, gate_b = np.split(ends, 2)
+    # A set of roads is named by two junctions that all of them touch, or by the same junction twice.
     sets, names = pd.factorize(np.concatenate([a, b, a, gate_a]) * count + np.concatenate([a, b, b, gate_b]))
     at_a, at_b, at_both, gate = np.split(sets, [len(a), 2 * len(a), 3 * len(a)])
     open_road = a != b

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sirenway.defaults import STATIONS
-from sirenway.functions.numeric import clamp
+from sirenway.functions.numeric import clamp, floor_div
 from sirenway.functions.temporal import slot_start, time_slot
 from sirenway.models.linear import LinearModel, fit_logistic
 from sirenway.operators.lookup import lookup, where_present
@@ -50,10 +50,12 @@ def describe_slots(
         .agg(F.avg("speed").alias("speed"), (F.count("called") > 0).alias("called"))
     )
     in_order = Window.partitionBy("xdsegid").orderBy("slot")
+    call_slot = F.when(F.col("called"), F.col("slot"))
+    last_call_in_sight = F.max(call_slot).over(in_order.rangeBetween(Window.unboundedPreceding, _QUIET_SLOTS))
     courses = slots.withColumns(
         {
             "usual_speed": F.avg("speed").over(Window.partitionBy("xdsegid")),
-            "near_call": F.max("called").over(in_order.rangeBetween(-_QUIET_SLOTS, _QUIET_SLOTS)),
+            "near_call": (last_call_in_sight >= F.col("slot") - _QUIET_SLOTS).eqNullSafe(True),
             **{name: F.avg("speed").over(in_order.rangeBetween(*span)) for name, span in _PHASES.items()},
             "slot_start": slot_start("slot", SLOT_SEC),
         }
@@ -98,22 +100,32 @@ def flag_unreported(slots: DataFrame, incidents: DataFrame, roads: DataFrame, pa
         .withColumn("is_peak", standing == F.max(standing).over(nearby))
         .where(F.col("is_peak") & ~F.col("near_call"))
     )
-    junctions = road_links(roads).select("xdsegid", both_ends())
-    called_junctions = lookup(_call_slots(incidents), junctions, ["xdsegid"]).select("lon", "lat", "slot").distinct()
-    watched = lookup(peaks, junctions, ["xdsegid"]).select(
-        "xdsegid", F.col("slot").alias("peak_slot"), "lon", "lat", _quiet_slots().alias("slot")
-    )
-    explained = lookup(watched, called_junctions, ["lon", "lat", "slot"], "left_semi")
-    explained_peaks = explained.select("xdsegid", F.col("peak_slot").alias("slot"))
-    return peaks.join(explained_peaks, ["xdsegid", "slot"], "left_anti").select(
+    return peaks.join(_beside_calls(peaks, incidents, roads), ["xdsegid", "slot"], "left_anti").select(
         "xdsegid", slot_start("slot", SLOT_SEC).alias("slot_start"), "score", "usual_speed", "slowed_speed"
     )
 
 
+def _beside_calls(peaks: DataFrame, incidents: DataFrame, roads: DataFrame) -> DataFrame:
+    """The peaks within the quiet time of a call on a touching road.
+
+    Calls are reduced to the first and last per junction and period. A period is shorter than the span around a
+    peak, so if any of its calls falls in that span, one of those two does.
+    """
+    slot = F.col("slot")
+    period = floor_div(slot, 2 * _QUIET_SLOTS)
+    junctions = road_links(roads).select("xdsegid", both_ends())
+    calls = (
+        lookup(_call_slots(incidents), junctions, ["xdsegid"])
+        .groupBy("lon", "lat", period.alias("period"))
+        .agg(F.min(slot).alias("first_call"), F.max(slot).alias("last_call"))
+    )
+    earliest, latest = slot - _QUIET_SLOTS, slot + _QUIET_SLOTS
+    periods = F.explode(F.array(*[floor_div(bound, 2 * _QUIET_SLOTS) for bound in (earliest, latest)]))
+    watched = lookup(peaks.select("xdsegid", slot), junctions, ["xdsegid"]).withColumn("period", periods)
+    overlap = (F.col("first_call") <= latest) & (F.col("last_call") >= earliest)
+    return lookup(watched, calls, ["lon", "lat", "period"], "left_semi", condition=overlap)
+
+
 def _call_slots(incidents: DataFrame) -> DataFrame:
     placed = where_present(incidents, "xdsegid", "time_utc")
     return placed.select("xdsegid", time_slot("time_utc", SLOT_SEC).alias("slot"))
-
-
-def _quiet_slots() -> Column:
-    return F.explode(F.sequence(F.col("slot") - _QUIET_SLOTS, F.col("slot") + _QUIET_SLOTS))

@@ -37,9 +37,7 @@ def percentiles(
     """
     rows = rows.withColumn(value, nan_to_null(value))
     numbers = where_present(rows, value)
-    sizes = numbers.groupBy(*keys).count().where(F.col("count") > large_group_rows)
-    large_keys = sizes.orderBy(F.desc("count"), *keys).limit(MOST_LARGE_GROUPS).select(*keys)
-    large_rows = lookup(numbers, F.broadcast(large_keys), keys, "left_semi", match_nulls=True)
+    _, large_rows = split_by_group_size(numbers, keys, large_group_rows)
     large_groups = (
         rank_values(large_rows, keys, value)
         .groupBy(*keys)
@@ -55,6 +53,15 @@ def percentiles(
     )
 
 
+def split_by_group_size(
+    rows: DataFrame, keys: Sequence[str], large_group_rows: int = LARGE_GROUP_ROWS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of groups that one task can hold, and the rows of groups that are too large for that."""
+    sizes = rows.groupBy(*keys).count().where(F.col("count") > large_group_rows)
+    large = F.broadcast(sizes.orderBy(F.desc("count"), *keys).limit(MOST_LARGE_GROUPS).select(*keys))
+    return tuple(lookup(rows, large, keys, how, match_nulls=True) for how in ("left_anti", "left_semi"))
+
+
 def rank_values(rows: DataFrame, keys: Sequence[str], value: str, weight: Column | None = None) -> DataFrame:
     """One row per group and distinct value, which must be a number, and its place among the group's values.
 

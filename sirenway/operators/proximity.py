@@ -58,6 +58,7 @@ def touching_groups(points: DataFrame, group: str, chord: float) -> DataFrame:
     """
     side_m = chord
     outline = F.struct(bounding_box("point").alias("box"), F.min("point").alias("sample"))
+    # At first each group is a single part, in a cube without bounds.
     parts = points.select(F.col(group).alias("group"), "point", cube_of("point", float("inf")).alias("part"))
     wholes = parts.groupBy("group", "part").agg(outline.alias("outline")).withColumn("point", F.col("outline.sample"))
     per_side = "group", "part", "outline"

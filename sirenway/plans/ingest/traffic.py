@@ -8,21 +8,28 @@ from pyspark.sql import functions as F
 
 from sirenway.functions.numeric import is_above
 from sirenway.functions.temporal import event_date
-from sirenway.operators.filters import keyed_readings, rename_segment_key, unkeyed_readings, with_date_hour, without_nan
+from sirenway.operators.filters import (
+    filter_days,
+    keyed_readings,
+    rename_segment_key,
+    unkeyed_readings,
+    with_date_hour,
+    without_nan,
+)
 from sirenway.operators.traffic import ranked_reading
 from sirenway.storage.table import StoredTable
 
 
-def load_traffic(traffic: DataFrame, path: str, dates: Collection[date] | None = None) -> StoredTable:
+def load_traffic(traffic: DataFrame, path: str, dates: Collection[date] = ()) -> StoredTable:
     """Store every row, split by date. Only the dates that are loaded are replaced.
 
     With `dates`, just those are loaded, and one for which the feed has no rows any more is emptied.
     """
     rows = with_date_hour(rename_segment_key(traffic), "measurement_tstamp")
-    if dates is not None:
-        rows = rows.where(F.col("date").isin(*dates))
+    if dates:
+        rows = filter_days(rows, "measurement_tstamp", min(dates), max(dates)).where(F.col("date").isin(*dates))
     table = StoredTable(traffic.sparkSession, path, split_by="date")
-    table.replace_splits(rows, dates or ())
+    table.replace_splits(rows, dates)
     return table
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenway.defaults import COUNTY, STATIONS
-from sirenway.operators.filters import filter_county
 from sirenway.plans.maps import layers
 from sirenway.sources import geojson, schemas
 from sirenway.sources.parquet import scan_parquet, scan_parquet_parts
@@ -33,10 +32,10 @@ def build_map_layers(
 
     unreadable = geojson.unreadable_documents(documents).select("file")
     set_aside(unreadable, f"{output}/unreadable_files", "unreadable road files")
-    roads = materialize(filter_county(geojson.features(documents), county))
+    roads = materialize(geojson.features(documents))
     reason = F.when(~F.col("geometry.type").eqNullSafe("LineString"), "not_a_line")
     unusable = roads.withColumn("reason", reason.when(F.isnull("xdsegid"), "no_segment")).dropna(subset="reason")
-    set_aside(unusable, f"{output}/unusable_features", f"features of {county} without a line or a segment id")
+    set_aside(unusable, f"{output}/unusable_features", "features without a line or a segment id")
 
     inputs = incidents, weather, roads, stations, county
     layers.store_daily_layer(layers.daily_layer(*inputs), f"{output}/daily_layer")

@@ -1,35 +1,39 @@
 """Assigning calls to the nearest road by their coordinates."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sirenway.functions.geometry import METRES_PER_DEGREE, has_position, line_stretches
-from sirenway.functions.numeric import clamp
+from sirenway.functions.numeric import ColumnLike, clamp
 from sirenway.operators.lookup import lookup
+from sirenway.storage.scratch import materialize
 
 # Roads that meet at the nearest point are equally near, but for rounding smaller than this.
 TIE_M = 0.001
 
+# A cell is cut into smaller ones if its positions and stretches would make more pairs than this per row.
+MOST_PAIRS_PER_ROW = 100
+
 _POSITION = ["latitude", "longitude"]
+_STRETCH = ["xdsegid", "x0", "y0", "x1", "y1"]
+_CELL = ["cell_x", "cell_y"]
 
 
-def snap_incidents_to_roads(incidents: DataFrame, roads: DataFrame, max_distance_m: float = 100.0) -> DataFrame:
+def snap_incidents_to_roads(
+    incidents: DataFrame, roads: DataFrame, max_distance_m: float = 100.0, pairs_per_row: int = MOST_PAIRS_PER_ROW
+) -> DataFrame:
     """Per call with a position: the nearest road within `max_distance_m`, and whether it is the recorded one.
 
     Each straight stretch of road is filed under the grid cells that it can reach, and each distinct position
     looks into its own cell only. Of equally near roads the one with the smallest id wins.
     """
-    cell_degrees = 2 * max_distance_m / METRES_PER_DEGREE
     calls = incidents.where(has_position())
-    positions = calls.select(*_POSITION).distinct()
-    filed_positions = positions.withColumns(
-        {"cell_x": F.floor(F.col("longitude") / cell_degrees), "cell_y": F.floor(F.col("latitude") / cell_degrees)}
-    )
-    filed_stretches = _file_by_cell(_distinct_stretches(roads), max_distance_m, cell_degrees)
     distance = F.col("distance_m")
     nearest = (
-        filed_positions.join(filed_stretches.hint("merge"), ["cell_x", "cell_y"])
-        .select(*_POSITION, "xdsegid", _distance_to_stretch().alias("distance_m"))
+        _candidates(calls.select(*_POSITION).distinct(), _distinct_stretches(roads), max_distance_m, pairs_per_row)
+        .select(*_POSITION, "xdsegid", _distance_to_stretch(_east("latitude")).alias("distance_m"))
         .where(distance <= max_distance_m)
         .groupBy(*_POSITION, "xdsegid")
         .agg(F.min(distance).alias("distance_m"))
@@ -54,31 +58,94 @@ def _distinct_stretches(roads: DataFrame) -> DataFrame:
     )
 
 
-def _file_by_cell(stretches: DataFrame, reach_m: float, cell_degrees: float) -> DataFrame:
-    """Repeat each stretch for the cells within reach. A long one is walked in pieces, to follow its diagonal."""
-    extent = F.greatest(F.abs(F.col("x1") - F.col("x0")), F.abs(F.col("y1") - F.col("y0")))
-    piece, pieces = F.col("piece"), F.col("pieces")
-    walked = stretches.withColumn("pieces", F.floor(extent / (2 * cell_degrees)) + 1)
-    walked = walked.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+def _candidates(positions: DataFrame, stretches: DataFrame, reach_m: float, pairs_per_row: int) -> DataFrame:
+    """Each position with the stretches that may be nearest to it. Cells with many of both are refined first."""
+    cell_degrees = 2 * (reach_m + TIE_M) / METRES_PER_DEGREE
+    grid_y = F.col("latitude") / cell_degrees
+    grid_x = F.col("longitude") / _cell_width(F.floor(grid_y), cell_degrees)
+    positions = positions.withColumns({"cell_x": F.floor(grid_x), "cell_y": F.floor(grid_y)})
+    stretches = _file_by_cell(stretches, cell_degrees)
+    found = []
+    while True:
+        crowded = materialize(_crowded_cells(positions, stretches, pairs_per_row))
+        direct = lookup(positions, crowded, _CELL, "left_anti").join(stretches.hint("merge"), _CELL)
+        found.append(direct.select(*_POSITION, *_STRETCH))
+        if crowded.isEmpty():
+            return reduce(DataFrame.union, found)
+
+        zoom = 4 ** len(found)
+        finer = {"parent": F.struct(*_CELL), "cell_x": F.floor(grid_x * zoom), "cell_y": F.floor(grid_y * zoom)}
+        positions = materialize(lookup(positions, crowded, _CELL).withColumns(finer))
+        stretches = materialize(_hand_down(stretches, positions))
+
+
+def _file_by_cell(stretches: DataFrame, cell_degrees: float) -> DataFrame:
+    """Repeat each stretch for the cells within half a cell of it. A long one is walked in pieces."""
+    x0, y0, x1, y1, piece, pieces = map(F.col, ("x0", "y0", "x1", "y1", "piece", "pieces"))
+    extent = F.greatest(F.abs(x1 - x0) * F.greatest(_east(y0), _east(y1)), F.abs(y1 - y0))
+
+    def cells(start: Column, end: Column, width: Column | float) -> Column:
+        piece_ends = [(start + (end - start) * (piece + step) / pieces) / width for step in (0, 1)]
+        return F.explode(F.sequence(F.floor(F.least(*piece_ends) - 0.5), F.floor(F.greatest(*piece_ends) + 0.5)))
+
+    return (
+        stretches.withColumn("pieces", F.floor(extent / (2 * cell_degrees)) + 1)
+        .withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+        .withColumn("cell_y", cells(y0, y1, cell_degrees))
+        .withColumn("cell_x", cells(x0, x1, _cell_width(F.col("cell_y"), cell_degrees)))
+        .select(*_CELL, *_STRETCH)
+    )
+
+
+def _crowded_cells(positions: DataFrame, stretches: DataFrame, pairs_per_row: int) -> DataFrame:
+    """Cells that are worth cutting: they would make many pairs, and their positions can still be told apart."""
+    own, filed = F.count("latitude"), F.count("xdsegid")
+    return (
+        positions.unionByName(stretches, allowMissingColumns=True)
+        .groupBy(*_CELL)
+        .agg(((own / (own + filed) * filed > pairs_per_row) & (_diagonal_m() > TIE_M)).alias("crowded"))
+        .where("crowded")
+        .select(*_CELL)
+    )
+
+
+def _hand_down(stretches: DataFrame, positions: DataFrame) -> DataFrame:
+    """Refile the stretches of each `parent` cell under those of its smaller cells in which they can be nearest.
+
+    No position is more than half a diagonal from the middle of its cell's positions. So a stretch cannot win if,
+    seen from that middle, another is nearer by more than the diagonal.
+    """
+    cells = positions.groupBy("parent", *_CELL).agg(
+        *[((F.min(axis) + F.max(axis)) / 2).alias(axis) for axis in _POSITION],
+        F.min(_east("latitude")).alias("least_east"),
+        F.max(_east("latitude")).alias("most_east"),
+        _diagonal_m().alias("diagonal_m"),
+    )
+    offered = lookup(stretches.select(F.struct(*_CELL).alias("parent"), *_STRETCH), cells, ["parent"])
+    limit = _distance_to_stretch(F.col("most_east")) + F.col("diagonal_m") + 2 * TIE_M
+    limited = lookup(offered, offered.groupBy(*_CELL).agg(F.min(limit).alias("limit_m")), _CELL)
+    return limited.where(_distance_to_stretch(F.col("least_east")) <= F.col("limit_m")).select(*_CELL, *_STRETCH)
+
+
+def _cell_width(row: Column, cell_degrees: float) -> Column:
+    """Degrees of longitude of the cells in a grid row, such that they are nowhere narrower than they are high."""
+    poleward_edge = F.least(F.greatest(F.abs(row), F.abs(row + 1)) * cell_degrees, F.lit(90.0))
+    return cell_degrees / _east(poleward_edge)
+
 
-    def piece_ends(axis: str) -> list[Column]:
-        start, end = F.col(f"{axis}0"), F.col(f"{axis}1")
-        return [start + (end - start) * (piece + step) / pieces for step in (0, 1)]
+def _diagonal_m() -> Column:
+    """Aggregate: an upper bound on the distance between any two of the positions."""
+    north, east = (F.max(axis) - F.min(axis) for axis in _POSITION)
+    return METRES_PER_DEGREE * F.hypot(north, east * F.max(_east("latitude")))
 
-    def cells(axis: str, margin: Column | float) -> Column:
-        low, high = F.least(*piece_ends(axis)) - margin, F.greatest(*piece_ends(axis)) + margin
-        return F.explode(F.sequence(F.floor(low / cell_degrees), F.floor(high / cell_degrees)))
 
-    lat_margin = (reach_m + TIE_M) / METRES_PER_DEGREE
-    highest_lat = F.least(F.greatest(*map(F.abs, piece_ends("y"))) + lat_margin, F.lit(90.0))
-    lon_margin = F.least(lat_margin / F.cos(F.radians(highest_lat)), F.lit(360.0))
-    filed = walked.withColumn("cell_x", cells("x", lon_margin)).withColumn("cell_y", cells("y", lat_margin))
-    return filed.drop("piece", "pieces")
+def _east(latitude: ColumnLike) -> Column:
+    """Length of a degree of longitude, in degrees of latitude."""
+    return F.cos(F.radians(latitude))
 
 
-def _distance_to_stretch() -> Column:
-    """Metres from the position to the stretch, on the plane that touches the Earth at the position."""
-    east = F.cos(F.radians("latitude"))
+def _distance_to_stretch(east: Column) -> Column:
+    """Metres from the position to the stretch, on a plane on which a degree of longitude is `east` long."""
     x, y = (F.col("x0") - F.col("longitude")) * east, F.col("y0") - F.col("latitude")
     dx, dy = (F.col("x1") - F.col("x0")) * east, F.col("y1") - F.col("y0")
     along = clamp(F.zeroifnull(F.try_divide(-(x * dx + y * dy), dx * dx + dy * dy)), 0.0, 1.0)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sirenway.defaults import HEAVY_CONGESTION
 from sirenway.functions.numeric import is_number
 from sirenway.functions.temporal import HOUR_SEC, MICROS, time_slot
-from sirenway.operators.lookup import where_present
+from sirenway.operators.lookup import lookup, where_present
 from sirenway.operators.timeline import summarise_until, total
 from sirenway.storage.scratch import materialize
 
@@ -18,12 +18,14 @@ def find_episodes(traffic: DataFrame, level: float = HEAVY_CONGESTION, max_gap_s
     in blocks of `max_gap_sec`. Only those at the edge of their block, two at most, are joined across a segment.
     """
     time = F.col("measurement_tstamp")
+    rows = where_present(traffic, "xd_id", "measurement_tstamp").where(is_number("congestion"))
+    rows = rows.withColumn("block", time_slot(time, max_gap_sec))
+    # A light reading matters only between two heavy ones within the gap, and so in the block of one of them.
+    heavy_blocks = rows.where(F.col("congestion") >= level).select("xd_id", "block").distinct()
     readings = (
-        where_present(traffic, "xd_id", "measurement_tstamp")
-        .where(is_number("congestion"))
-        .groupBy("xd_id", time)
+        lookup(rows, heavy_blocks, ["xd_id", "block"], "left_semi")
+        .groupBy("xd_id", "block", time)
         .agg(F.max("congestion").alias("congestion"))
-        .withColumn("block", time_slot(time, max_gap_sec))
     )
 
     def follows(earlier: Column, later: Column) -> Column:

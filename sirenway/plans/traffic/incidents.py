@@ -7,11 +7,6 @@ from pyspark.sql import functions as F
 
 from sirenway.defaults import HEAVY_CONGESTION, STATIONS
 from sirenway.functions.numeric import is_number
-from sirenway.functions.temporal import MICROS, event_hour, time_slot
-from sirenway.operators.filters import moving_readings
-from sirenway.operators.lookup import lookup, where_present
-from sirenway.operators.percentiles import percentiles
-from sirenway.operators.sessions import bursts
 from sirenway.operators.timeline import highest, lowest, summarise_around, total
 from sirenway.operators.traffic import in_seconds
 from sirenway.operators.weather import responses_by_label
@@ -72,45 +67,3 @@ def response_by_congestion_and_weather(
         .groupBy("description", band.alias("band"))
         .agg(F.count("*").alias("incidents"), F.avg("response_time_sec").alias("avg_response_time_sec"))
     )
-
-
-def unusual_slowdowns(
-    traffic: DataFrame,
-    incidents: DataFrame,
-    below_share: float = 0.5,
-    min_readings: int = 10,
-    lookback_sec: int = 1800,
-) -> DataFrame:
-    """Readings below a share of their segment's median speed at that hour of the day.
-
-    Rows of one segment and time count as one reading with their lowest speed. `after_incident` says whether
-    a call came from the segment in the `lookback_sec` up to the reading.
-    """
-    time = "measurement_tstamp"
-    keys = ["xd_id", "hour"]
-    rows = moving_readings(traffic)
-    lowest_speed = F.min("speed").alias("speed")
-    readings = rows.groupBy("xd_id", time).agg(lowest_speed).withColumn("hour", event_hour(time))
-    usual = percentiles(readings, keys, "speed", {"usual_speed": 0.5}, F.count("*").alias("readings"))
-    slow = (
-        lookup(rows.withColumn("hour", event_hour(time)), usual.where(F.col("readings") >= min_readings), keys)
-        .where(F.col("speed") < below_share * F.col("usual_speed"))
-        .groupBy("xd_id", time, "usual_speed")
-        .agg(lowest_speed)
-        .withColumn("slot", time_slot(time, lookback_sec))
-    )
-
-    # With slots as long as the lookback, only the first call of the reading's slot and the last call of the
-    # slot before can settle the question.
-    calls = bursts(where_present(incidents, "xdsegid", "time_utc"), ["xdsegid"], "time_utc", lookback_sec)
-    slot, unknown = F.col("slot"), F.lit(None)
-    for_both_slots = F.stack(F.lit(2), slot, "start_time", unknown, slot + 1, unknown, "end_time")
-    deciding = (
-        calls.select(F.col("xdsegid").alias("xd_id"), for_both_slots.alias("slot", "start_time", "end_time"))
-        .groupBy("xd_id", "slot")
-        .agg(F.max("start_time").alias("start_time"), F.max("end_time").alias("end_time"))
-    )
-    with_calls = lookup(slow, deciding, ["xd_id", "slot"], "left")
-    recent = F.unix_micros(time) - F.unix_micros("end_time") <= lookback_sec * MICROS
-    after_incident = ((F.col("start_time") <= F.col(time)) | recent).eqNullSafe(True)
-    return with_calls.select("xd_id", time, "speed", "usual_speed", after_incident.alias("after_incident"))

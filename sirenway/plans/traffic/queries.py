@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sirenway.plans.traffic import episodes, feed, incidents, speeds
+from sirenway.plans.traffic import episodes, feed, incidents, slowdowns, speeds
 from sirenway.sources.tables import Tables
 
 
@@ -48,7 +48,7 @@ def response_by_congestion_and_weather(spark: SparkSession, data_dir: str) -> Da
 def unusual_slowdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings far slower than usual for their segment and hour, and whether a call came just before."""
     tables = Tables(spark, data_dir)
-    return incidents.unusual_slowdowns(tables.traffic(), tables.incidents())
+    return slowdowns.unusual_slowdowns(tables.traffic(), tables.incidents())
 
 
 def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from sirenway.defaults import STATIONS
 from sirenway.functions.numeric import is_number, weighted_mean
+from sirenway.functions.temporal import clock_hour
 from sirenway.operators.lookup import lookup
 from sirenway.operators.percentiles import rank_values
-from sirenway.operators.weather import join_hourly, station_reports
+from sirenway.operators.weather import station_reports
 from sirenway.sources.schemas import WEATHER_MEASURES
 from sirenway.storage.scratch import materialize
 
@@ -22,42 +23,57 @@ def weather_measure_correlations(
 ) -> DataFrame:
     """Pearson's and Spearman's correlation per measure, over all pairs of a call and a report of its hour.
 
-    Equal pairs of values are counted rather than listed, and only distinct values are ranked.
+    The pairs are never listed. Within an hour every value of one side meets every value of the other, so the sum
+    of their products is the product of the two sums, and a value weighs as much as it has partners.
     """
-    reported = (
-        station_reports(weather, stations)
-        .unpivot("clock_hour", list(measures), "measure", "x")
-        .where(is_number("x"))
-        .groupBy("clock_hour", "measure", "x")
-        .count()
+    values = materialize(_paired_values(incidents, weather, stations, measures))
+    side = ["measure", "reported"]
+    sides = values.groupBy(*side).agg(
+        weighted_mean("value", "pairs").alias("mean"), (F.min("value") < F.max("value")).alias("varies")
     )
-    joint = materialize(
-        join_hourly(incidents.where(is_number("response_time_sec")), reported)
-        .groupBy("measure", "x", F.col("response_time_sec").alias("y"))
-        .agg(F.sum("count").alias("pairs"))
+    ranks = rank_values(values, side, "value", weight=F.col("pairs"))
+    centred = {
+        "pearson": F.when(F.col("varies"), F.col("value") - F.col("mean")),
+        "spearman": F.col("below") + (F.col("ties") - F.col("size")) / 2,
+    }
+    hourly = (
+        lookup(lookup(values, sides, side), ranks, [*side, "value"])
+        .groupBy("measure", "clock_hour")
+        .agg(_per_side(F.col("pairs"))[0].alias("pairs"), *[_moments(c).alias(name) for name, c in centred.items()])
     )
-    totals = joint.groupBy("measure").agg(
-        weighted_mean("x", "pairs").alias("mean_x"),
-        weighted_mean("y", "pairs").alias("mean_y"),
-        ((F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))).alias("both_vary"),
-    )
-    scored = lookup(joint, totals, ["measure"])
-    for side in ("x", "y"):
-        centred_rank = F.col("below") + (F.col("ties") - F.col("size")) / 2
-        ranks = rank_values(joint, ["measure"], side, weight=F.col("pairs"))
-        scored = lookup(scored, ranks.select("measure", side, centred_rank.alias(f"rank_{side}")), ["measure", side])
-
-    found = scored.groupBy("measure").agg(
-        F.sum("pairs").alias("pairs"),
-        _correlation(F.col("x") - F.col("mean_x"), F.col("y") - F.col("mean_y")).alias("pearson"),
-        _correlation(F.col("rank_x"), F.col("rank_y")).alias("spearman"),
+    found = hourly.groupBy("measure").agg(
+        F.sum("pairs").alias("pairs"), *[_correlation(F.col(name)).alias(name) for name in centred]
     )
     every_measure = incidents.sparkSession.tvf.explode(F.lit(list(measures))).toDF("measure")
     return every_measure.join(found, "measure", "left").fillna({"pairs": 0})
 
 
-def _correlation(a: Column, b: Column) -> Column:
-    """Aggregate: the correlation of two centred columns, each row counted `pairs` times."""
-    pairs = F.col("pairs")
-    spread = F.sqrt(F.sum(pairs * a * a)) * F.sqrt(F.sum(pairs * b * b))
-    return F.when(F.max("both_vary"), F.try_divide(F.sum(pairs * a * b), spread))
+def _paired_values(
+    incidents: DataFrame, weather: DataFrame, stations: Sequence[str], measures: Sequence[str]
+) -> DataFrame:
+    """Per measure and hour, each distinct `value` that was `reported` or is a response time, and its `pairs`."""
+    reports = station_reports(weather, stations).unpivot("clock_hour", list(measures), "measure", "value")
+    calls = incidents.select(clock_hour("time_utc").alias("clock_hour"), F.col("response_time_sec").alias("value"))
+    reports, calls = (rows.where(is_number("value")) for rows in (reports, calls))
+
+    def with_partners(own: DataFrame, others: DataFrame, reported: bool) -> DataFrame:
+        partners = others.groupBy(*others.drop("value").columns).agg(F.count("*").alias("partners"))
+        counted = lookup(own.groupBy(*own.columns).count(), partners, ["clock_hour"])
+        return counted.withColumns({"pairs": F.col("count") * F.col("partners"), "reported": F.lit(reported)})
+
+    return with_partners(reports, calls, True).unionByName(with_partners(calls, reports, False))
+
+
+def _per_side(term: Column) -> list[Column]:
+    return [F.sum(F.when(F.col("reported") == reported, term)) for reported in (True, False)]
+
+
+def _moments(centred: Column) -> Column:
+    """Aggregate over an hour's values: the sums of `xy`, `xx` and `yy` over its pairs."""
+    x, y = _per_side(F.col("count") * centred)
+    xx, yy = _per_side(F.col("pairs") * centred * centred)
+    return F.struct((x * y).alias("xy"), xx.alias("xx"), yy.alias("yy"))
+
+
+def _correlation(moments: Column) -> Column:
+    return F.try_divide(F.sum(moments["xy"]), F.sqrt(F.sum(moments["xx"])) * F.sqrt(F.sum(moments["yy"])))

@@ -13,7 +13,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike INT96, these timestamps carry statistics, so time filters skip row groups of stored tables.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording a call site for every column expression doubles the time it takes to build a plan.
+    # Passes and micro-batches repeat their plans, whose generated code should not be compiled again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a call site for every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

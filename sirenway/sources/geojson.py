@@ -28,7 +28,7 @@ _STRICT_JSON = {
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file under `path`: its `file` address and its whole text as `body`."""
+    """One row per non-empty file under `path`: its `file` address and its whole text as `body`."""
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
     return files.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("body"))
 

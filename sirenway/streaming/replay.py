@@ -21,7 +21,7 @@ def replay(archive: DataFrame, schema: InputSchema, batches: int = 3) -> DataFra
     for cut in cuts[:-1]:
         arrived = F.col("received_at") < F.timestamp_micros(F.lit(cut))
         remaining.where(arrived).write.mode("append").parquet(folder)
-        remaining = remaining.where(~arrived)
+        remaining = remaining.where(~arrived | F.isnull("received_at"))
     remaining.write.mode("append").parquet(folder)
     files = len(Location(spark, folder).data_files())
     return read_stream(spark, folder, schema, files_per_batch=math.ceil(files / batches))

@@ -18,6 +18,8 @@ from sirenway.plain_sql import plain_sql
 from sirenway.plans.maps import queries as maps
 from sirenway.plans.matching import queries as matching
 from sirenway.plans.spatial import queries as spatial
+from sirenway.plans.traffic import queries as traffic
+from sirenway.plans.traffic import slowdowns
 from sirenway.plans.weather import queries as weather
 from sirenway.sources.tables import Tables
 from tests.support.compare import assert_matches_sql
@@ -95,6 +97,12 @@ def test_percentiles_are_exact_whichever_way_a_group_takes(spark, large_group_ro
     assert by_name == {name: pytest.approx(numbers, rel=1e-12) for name, numbers in expected.items()}
 
 
+def test_slowdowns_are_the_same_when_busy_segments_are_ranked_across_tasks(spark, awkward_dir):
+    tables = Tables(spark, awkward_dir)
+    slow = slowdowns.unusual_slowdowns(tables.traffic(), tables.incidents(), large_group_rows=120)
+    assert_matches_sql(slow, awkward_dir, plain_sql(traffic.unusual_slowdowns))
+
+
 @pytest.mark.parametrize("tolerance", [0, 1, 700])
 def test_nearest_match_with_other_tolerances(spark, awkward_dir, tolerance):
     tables = Tables(spark, awkward_dir)

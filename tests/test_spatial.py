@@ -10,7 +10,7 @@ import pytest
 
 from sirenway.operators.proximity import CROWD_SIZE
 from sirenway.plain_sql import plain_sql
-from sirenway.plans.spatial import grid, hotspots, queries, secondary
+from sirenway.plans.spatial import grid, hotspots, queries, secondary, snapping
 from sirenway.sources.tables import Tables
 from tests.support import brute_force
 from tests.support.compare import assert_matches_sql, sql_rows
@@ -82,6 +82,18 @@ def test_snapping_to_long_stretches_far_north(spark, tmp_path):
     assert_matches_sql(snapped, folder, plain_sql(queries.snap_incidents_to_roads))
 
 
+@pytest.mark.parametrize("latitude", [36.0, 89.99])
+def test_snapping_where_many_roads_and_calls_meet(spark, tmp_path, latitude):
+    random = np.random.default_rng(7)
+    spread = [0.0005 / math.cos(math.radians(latitude)), 0.0005]
+    places = random.normal([10, latitude], spread, (1100, 2)).tolist() + [[10.0, latitude]] * 5
+    roads = [(road, None, None, None, line((10, latitude), places.pop(0))) for road in range(300)]
+    calls = [(call, 1, None, None, lat, lon) for call, (lon, lat) in enumerate(places)]
+    tables = Tables(spark, write_tables(tmp_path, incidents=calls, roads=roads))
+    snapped = snapping.snap_incidents_to_roads(tables.incidents(), tables.roads(), pairs_per_row=5)
+    assert_matches_sql(snapped, tables.folder, plain_sql(queries.snap_incidents_to_roads))
+
+
 def test_sample_draws_ten_per_cell_and_weighs_them(spark, data_dir):
     places = {call: (math.floor(lon * 256), math.floor(lat * 256), lat, lon) for call, lat, lon in located(data_dir)}
     sizes = Counter(place[:2] for place in places.values())
