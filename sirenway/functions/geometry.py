@@ -76,4 +76,4 @@ def line_length_m(geometry: ColumnLike = "geometry") -> Column:
 
 
 def grid_index(degrees: ColumnLike, cells_per_degree: Column | int) -> Column:
-    return F.floor(as_column(degrees) * cells_per_degree).cast("int")
+    return F.floor(as_column(degrees) * cells_per_degree)

@@ -111,7 +111,7 @@ def _training_examples(calls: DataFrame, cutoff: date, folder: str) -> tuple[Dat
     overall = percentiles(earlier.withColumn("all", F.lit(0)), ["all"], "response_time_sec", {"median": 0.5}).first()
     median_sec = overall["median"] if overall else float(TARGET_RESPONSE_SEC)
     reach = math.log(_WIDEST_RATIO)
-    examples = earlier.withColumn("target", clamp(F.log(F.col("response_time_sec") / median_sec), -reach, reach))
+    examples = earlier.withColumn("target", clamp(F.log("response_time_sec") - math.log(median_sec), -reach, reach))
     store_level_effects(examples, _factors(), F.col("target"), folder)
     return with_level_effects(examples, _factors(), folder, own_target=F.col("target")), median_sec
 

@@ -42,4 +42,5 @@ def sample_map_points(
 
 
 def _cell(cells_per_degree: Column | int) -> list[Column]:
-    return [grid_index(axis, cells_per_degree).alias(name) for axis, name in zip(("longitude", "latitude"), _CELL)]
+    axes = zip(_CELL, ("longitude", "latitude"))
+    return [grid_index(axis, cells_per_degree).cast("int").alias(name) for name, axis in axes]

@@ -4,86 +4,90 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sirenway.defaults import HEAVY_CONGESTION
-from sirenway.functions.numeric import is_number
+from sirenway.functions.numeric import ColumnLike, is_number
 from sirenway.functions.temporal import HOUR_SEC, MICROS, time_slot
 from sirenway.operators.lookup import lookup, where_present
 from sirenway.operators.timeline import summarise_until, total
 from sirenway.storage.scratch import materialize
 
+_TIME = "measurement_tstamp"
+
+
+def congestion_episodes(
+    traffic: DataFrame,
+    incidents: DataFrame,
+    lead_sec: int = 1800,
+    level: float = HEAVY_CONGESTION,
+    max_gap_sec: int = 600,
+) -> DataFrame:
+    """Episodes with the number of the segment's calls from `lead_sec` before their start to their end.
+
+    That number is the difference of the segment's running count of calls at the two ends.
+    """
+    episodes = materialize(find_episodes(traffic, level, max_gap_sec))
+    just_before = F.unix_micros("start_time") - lead_sec * MICROS - 1
+    both_ends = F.stack(F.lit(2), just_before, F.lit(-1), F.unix_micros("end_time"), F.lit(1))
+    ends = episodes.select("*", both_ends.alias("tick", "sign"))
+    calls = incidents.select(F.col("xdsegid").alias("xd_id"), F.unix_micros("time_utc").alias("tick"))
+    counted = summarise_until(ends, calls, "xd_id", HOUR_SEC * MICROS, {"calls": total(F.lit(1))})
+    return counted.groupBy(*episodes.columns).agg(F.sum(F.col("sign") * F.zeroifnull("calls")).alias("incidents"))
+
 
 def find_episodes(traffic: DataFrame, level: float = HEAVY_CONGESTION, max_gap_sec: int = 600) -> DataFrame:
     """Runs of a segment's consecutive readings with congestion of `level` or more, at most `max_gap_sec` apart.
 
-    Rows of one segment and time count as one reading with their highest congestion. Runs are first found
-    in blocks of `max_gap_sec`. Only those at the edge of their block, two at most, are joined across a segment.
+    Rows of one segment and time count as one reading with their highest congestion. Runs are first found in
+    blocks of `max_gap_sec`. Only those at the edge of their block, two at most, meet the rest of their segment.
     """
-    time = F.col("measurement_tstamp")
-    rows = where_present(traffic, "xd_id", "measurement_tstamp").where(is_number("congestion"))
-    rows = rows.withColumn("block", time_slot(time, max_gap_sec))
-    # A light reading matters only between two heavy ones within the gap, and so in the block of one of them.
-    heavy_blocks = rows.where(F.col("congestion") >= level).select("xd_id", "block").distinct()
-    readings = (
-        lookup(rows, heavy_blocks, ["xd_id", "block"], "left_semi")
-        .groupBy("xd_id", "block", time)
-        .agg(F.max("congestion").alias("congestion"))
+    inside_block = F.when(~F.col("opens_block") & ~F.col("closes_block"), F.col("block"))
+    in_order = Window.partitionBy("xd_id", "inside_block").orderBy("start_time")
+    adjoins = F.col("opens_block") & F.lag("closes_block").over(in_order)
+    continues = adjoins & _follows(F.lag("end_time").over(in_order), "start_time", max_gap_sec)
+    return (
+        _runs_within_blocks(traffic, level, max_gap_sec)
+        .withColumn("inside_block", inside_block)
+        .withColumn("begins", ~continues.eqNullSafe(True))
+        .withColumn("episode", F.count_if("begins").over(in_order))
+        .groupBy("xd_id", "inside_block", "episode")
+        .agg(*_run("start_time", "end_time", "readings", "peak_congestion"))
+        .drop("inside_block", "episode")
     )
 
-    def follows(earlier: Column, later: Column) -> Column:
-        return F.unix_micros(later) - F.unix_micros(earlier) <= max_gap_sec * MICROS
 
-    in_block = Window.partitionBy("xd_id", "block").orderBy(time)
-    previous_time = F.lag(time).over(in_block)
-    continues = (F.lag("congestion").over(in_block) >= level) & follows(previous_time, time)
-    pieces = materialize(
-        readings.withColumns(
-            {
-                "begins": ~continues.eqNullSafe(True),
-                "opens_block": previous_time.isNull(),
-                "closes_block": F.lead(time).over(in_block).isNull(),
-            }
-        )
-        .where(F.col("congestion") >= level)
-        .withColumn("piece", F.count_if("begins").over(in_block))
-        .groupBy("xd_id", "block", "piece")
+def _runs_within_blocks(traffic: DataFrame, level: float, block_sec: int) -> DataFrame:
+    """Runs of heavy readings per segment and block, and whether they hold the block's first or last reading."""
+    rows = where_present(traffic, "xd_id", _TIME).where(is_number("congestion"))
+    rows = rows.withColumn("block", time_slot(_TIME, block_sec))
+    heavy = F.col("congestion") >= level
+    # A light reading matters only between two heavy ones within the gap, and so in the block of one of them.
+    heavy_blocks = rows.where(heavy).select("xd_id", "block").distinct()
+    in_block = Window.partitionBy("xd_id", "block").orderBy(_TIME)
+    marks = {
+        "begins": ~F.lag(heavy, default=False).over(in_block),
+        "opens_block": F.lag(_TIME).over(in_block).isNull(),
+        "closes_block": F.lead(_TIME).over(in_block).isNull(),
+    }
+    return (
+        lookup(rows, heavy_blocks, ["xd_id", "block"], "left_semi")
+        .groupBy("xd_id", "block", _TIME)
+        .agg(F.max("congestion").alias("congestion"))
+        .withColumns(marks)
+        .where(heavy)
+        .withColumn("run", F.count_if("begins").over(in_block))
+        .groupBy("xd_id", "block", "run")
         .agg(
-            *_episode(time, time, F.lit(1), F.col("congestion")),
+            *_run(_TIME, _TIME, F.lit(1), "congestion"),
             F.max("opens_block").alias("opens_block"),
             F.max("closes_block").alias("closes_block"),
         )
     )
 
-    at_edge = F.col("opens_block") | F.col("closes_block")
-    start, end = F.col("start_time"), F.col("end_time")
-    in_segment = Window.partitionBy("xd_id").orderBy(start)
-    adjoins = F.col("opens_block") & F.lag("closes_block").over(in_segment)
-    joined = (
-        pieces.where(at_edge)
-        .withColumn("begins", ~(adjoins & follows(F.lag(end).over(in_segment), start)).eqNullSafe(True))
-        .withColumn("episode", F.count_if("begins").over(in_segment))
-        .groupBy("xd_id", "episode")
-        .agg(*_episode(start, end, F.col("readings"), F.col("peak_congestion")))
-        .drop("episode")
-    )
-    return joined.union(pieces.where(~at_edge).select(*joined.columns))
-
-
-def congestion_episodes(traffic: DataFrame, incidents: DataFrame, lead_sec: int = 1800) -> DataFrame:
-    """Episodes with the number of the segment's calls from `lead_sec` before their start to their end.
 
-    That number is the difference of the segment's running count of calls at the two ends.
-    """
-    episodes = find_episodes(traffic)
-    just_before = F.unix_micros("start_time") - lead_sec * MICROS - 1
-    both_ends = F.stack(F.lit(2), just_before, F.lit(-1), F.unix_micros("end_time"), F.lit(1))
-    ends = episodes.select("*", both_ends.alias("tick", "sign"))
-    calls = where_present(incidents, "xdsegid", "time_utc").select(
-        F.col("xdsegid").alias("xd_id"), F.unix_micros("time_utc").alias("tick")
-    )
-    counted = summarise_until(materialize(ends), calls, "xd_id", HOUR_SEC * MICROS, {"calls": total(F.lit(1))})
-    return counted.groupBy(*episodes.columns).agg(F.sum(F.col("sign") * F.zeroifnull("calls")).alias("incidents"))
+def _follows(earlier: ColumnLike, later: ColumnLike, max_gap_sec: int) -> Column:
+    return F.unix_micros(later) - F.unix_micros(earlier) <= max_gap_sec * MICROS
 
 
-def _episode(start: Column, end: Column, readings: Column, congestion: Column) -> list[Column]:
+def _run(start: ColumnLike, end: ColumnLike, readings: ColumnLike, congestion: ColumnLike) -> list[Column]:
     return [
         F.min(start).alias("start_time"),
         F.max(end).alias("end_time"),

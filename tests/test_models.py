@@ -205,6 +205,12 @@ def test_every_row_gets_a_finite_score_whatever_the_history(spark, awkward_dir,
     assert scores.between(0, 1).all() if column == "risk" else (scores > 0).all()
 
 
+def test_absurd_response_times_do_not_break_training(spark, tmp_path):
+    calls = [(1, 1, at("2017-01-01"), 1e300), (2, 1, at("2017-01-02"), 1e-300), (3, None, at("2017-01-20"))]
+    (row,) = queries.predict_response_time(spark, write_tables(tmp_path, incidents=calls)).collect()
+    assert 0 < row.predicted_sec < math.inf
+
+
 def test_segments_are_nearest_to_their_own_cluster(spark, sample_dir, tmp_path):
     block_mean = "coalesce(avg(congestion) FILTER (hour(measurement_tstamp) // 3 = {}), avg(congestion))"
     blocks = [block_mean.format(block) for block in range(8)]
