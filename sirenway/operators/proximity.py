@@ -46,6 +46,7 @@ def join_nearby(sparse: DataFrame, others: DataFrame, chord: float) -> DataFrame
     """
     side_m = 3 * chord
     filed = others.select(cube_of("point", side_m).alias("cube"), F.struct(*others.columns).alias("other"))
+    # Spark's size estimate overlooks the repeats, so it must not choose a broadcast here.
     candidates = with_cubes_in_reach(sparse, chord, side_m).join(filed.hint("merge"), "cube")
     return candidates.where(points_within("point", "other.point", chord)).drop("cube")
 
@@ -56,39 +57,49 @@ def touching_groups(points: DataFrame, group: str, chord: float) -> DataFrame:
     One point of each part of a group is tried against one of each nearby part of the other. A hit settles the
     pair of groups, parts whose boxes are too far apart drop out, and the remaining parts are halved.
     """
-    side_m = chord
-    outline = F.struct(bounding_box("point").alias("box"), F.min("point").alias("sample"))
     # At first each group is a single part, in a cube without bounds.
     parts = points.select(F.col(group).alias("group"), "point", cube_of("point", float("inf")).alias("part"))
-    wholes = parts.groupBy("group", "part").agg(outline.alias("outline")).withColumn("point", F.col("outline.sample"))
-    per_side = "group", "part", "outline"
-    pairs = (
-        join_nearby(wholes, wholes, 3 * chord)
-        .select(*per_side, *[F.col("other")[name].alias(f"other_{name}") for name in per_side])
-        .where(F.col("group") < F.col("other_group"))
-    )
+    pairs = _pairs_of_whole_groups(parts, chord)
+    touching = points_within("outline.sample", "other_outline.sample", chord)
     found = []
     while True:
-        touching = points_within("outline.sample", "other_outline.sample", chord)
-        pairs = materialize(
-            pairs.where(boxes_partly_within("outline.box", "other_outline.box", chord))
-            .withColumn("touching", touching)
-            .drop("outline", "other_outline")
-        )
-        found.append(pairs.where("touching").select("group", "other_group").distinct())
-        undecided = lookup(pairs, found[-1], ["group", "other_group"], "left_anti")
+        in_reach = pairs.where(boxes_partly_within("outline.box", "other_outline.box", chord))
+        tried = materialize(in_reach.withColumn("touching", touching).drop("outline", "other_outline"))
+        found.append(tried.where("touching").select("group", "other_group").distinct())
+        undecided = lookup(tried, found[-1], ["group", "other_group"], "left_anti")
         if undecided.isEmpty():
             return reduce(DataFrame.union, found).withColumnRenamed("group", group)
 
-        side_m /= 2
-        sides = F.stack(F.lit(2), "group", "part", "other_group", "other_part").alias("group", "part")
-        involved = lookup(parts, undecided.select(sides).distinct(), ["group", "part"], "left_semi")
-        parts = materialize(involved.withColumns({"parent": F.col("part"), "part": cube_of("point", side_m)}))
-        halves = parts.groupBy("group", "parent", "part").agg(outline.alias("outline"))
-        other_halves = halves.toDF(*[f"other_{name}" for name in halves.columns])
-        parents = undecided.withColumnsRenamed({"part": "parent", "other_part": "other_parent"})
-        pairs = lookup(lookup(parents, halves, ["group", "parent"]), other_halves, ["other_group", "other_parent"])
-        pairs = pairs.drop("parent", "other_parent")
+        either_side = F.stack(F.lit(2), "group", "part", "other_group", "other_part").alias("group", "part")
+        involved = lookup(parts, undecided.select(either_side).distinct(), ["group", "part"], "left_semi")
+        halved = {"parent": F.col("part"), "part": cube_of("point", chord / 2 ** len(found))}
+        parts = materialize(involved.withColumns(halved))
+        pairs = _pairs_of_halves(undecided, parts)
+
+
+def _pairs_of_whole_groups(parts: DataFrame, chord: float) -> DataFrame:
+    """Each pair of groups once whose samples are at most a chord and two group widths apart."""
+    columns = "group", "part", "outline"
+    groups = parts.groupBy("group", "part").agg(_outline()).withColumn("point", F.col("outline.sample"))
+    return (
+        join_nearby(groups, groups, 3 * chord)
+        .select(*columns, *[F.col("other")[name].alias(f"other_{name}") for name in columns])
+        .where(F.col("group") < F.col("other_group"))
+    )
+
+
+def _pairs_of_halves(pairs: DataFrame, parts: DataFrame) -> DataFrame:
+    """In place of each pair of parts, the pairs of the smaller parts that they are the `parent` of."""
+    halves = parts.groupBy("group", "parent", "part").agg(_outline())
+    other_halves = halves.toDF(*[f"other_{name}" for name in halves.columns])
+    parents = pairs.withColumnsRenamed({"part": "parent", "other_part": "other_parent"})
+    one_side_halved = lookup(parents, halves, ["group", "parent"])
+    return lookup(one_side_halved, other_halves, ["other_group", "other_parent"]).drop("parent", "other_parent")
+
+
+def _outline() -> Column:
+    """Aggregate: the `box` around a part's points, and one of them as a `sample`."""
+    return F.struct(bounding_box("point").alias("box"), F.min("point").alias("sample")).alias("outline")
 
 
 def summarise_recent_neighbours(
@@ -102,51 +113,66 @@ def summarise_recent_neighbours(
     """Per `key` of a point that has any: folds of the points within `chord` that came shortly before it.
 
     With `ticks_before = (least, most)`, those are the points whose `tick` is more than `least` and at most
-    `most` below its own. A crowded cube wholly within reach is answered from its timeline, without pairs.
+    `most` below its own.
+
+    Every point is a target in one cell of space and time, and a probe in each cell that it can reach. Probes
+    meet the targets of small cells one by one. A crowded cell wholly within reach answers from its timeline,
+    without pairs, and one that straddles the edge of the reach is cut smaller for the next pass.
     """
     least, most = ticks_before
-    span = most - least
-    side_m = 8 * chord
-    tick = F.col("tick")
-    values = [fold.value.alias(name) for name, fold in folds.items()]
-    partial_folds = {name: fold._replace(value=F.col(name)) for name, fold in folds.items()}
-
-    def cell(cube: Column, period: Column) -> Column:
-        return F.struct(cube.alias("cube"), period.alias("period")).alias("cell")
-
-    periods = F.explode(F.sequence(floor_div(tick - most, span), floor_div(tick - least - 1, span)))
-    probes = with_cubes_in_reach(points.withColumn("period", periods), chord, side_m)
-    probes = probes.select(key, "point", "tick", cell(F.col("cube"), F.col("period")))
-    targets = points.select("point", "tick", *values, cell(cube_of("point", side_m), floor_div(tick, span)))
+    period_ticks, side_m, tick = most - least, 8 * chord, F.col("tick")
+    periods = F.sequence(floor_div(tick - most, period_ticks), floor_div(tick - least - 1, period_ticks))
+    probes = with_cubes_in_reach(points.withColumn("period", F.explode(periods)), chord, side_m)
+    probes = probes.select(key, "point", "tick", _cell(F.col("cube"), F.col("period")))
+    own_cell = _cell(cube_of("point", side_m), floor_div(tick, period_ticks))
+    targets = points.select("point", "tick", own_cell, *[fold.value.alias(name) for name, fold in folds.items()])
+    folds = {name: fold._replace(value=F.col(name)) for name, fold in folds.items()}
 
     found = []
     while True:
         sizes = targets.groupBy("cell").agg(F.count("*").alias("size"), bounding_box("point").alias("box"))
         crowds = materialize(sizes.where(F.col("size") > crowd_size).drop("size"))
-        scattered = lookup(targets, crowds, ["cell"], "left_anti")
-        pairs = probes.join(scattered.withColumnsRenamed({"point": "place", "tick": "then"}).hint("merge"), "cell")
-        matching = points_within("point", "place", chord) & (tick - F.col("then")).between(least + 1, most)
-        found.append(pairs.where(matching).select(key, *folds))
+        found.append(_meet_one_by_one(probes, lookup(targets, crowds, ["cell"], "left_anti"), chord, least, most))
         if crowds.isEmpty():
             break
 
-        facing = materialize(
-            lookup(probes, crowds, ["cell"])
-            .where(boxes_partly_within(point_box("point"), "box", chord))
-            .select(*probes.columns, boxes_wholly_within(point_box("point"), "box", chord).alias("whole"))
-        )
+        facing = materialize(_face_crowds(probes, crowds, chord))
         targets = materialize(lookup(targets, crowds, ["cell"], "left_semi"))
         anchors = facing.where("whole").withColumn("tick", tick - least)
-        found.append(summarise_around(anchors, targets, "cell", span, before=partial_folds).select(key, *folds))
+        found.append(summarise_around(anchors, targets, "cell", period_ticks, before=folds))
         straddling = facing.where(~F.col("whole")).drop("whole")
         if straddling.isEmpty():
             break
-
         side_m /= 4
-        finer = cell(cube_of("point", side_m), F.col("cell.period"))
-        children = targets.select("cell", finer.alias("child")).distinct()
-        probes = lookup(straddling, children, ["cell"]).drop("cell").withColumnRenamed("child", "cell")
-        targets = targets.withColumn("cell", finer)
+        probes, targets = _in_smaller_cells(straddling, targets, side_m)
+
+    partials = reduce(DataFrame.union, [rows.select(key, *folds) for rows in found])
+    totals = [fold.aggregate(name).alias(name) for name, fold in folds.items()]
+    return partials.dropna(how="all", subset=list(folds)).groupBy(key).agg(*totals)
+
+
+def _cell(cube: Column, period: Column) -> Column:
+    return F.struct(cube.alias("cube"), period.alias("period")).alias("cell")
+
+
+def _meet_one_by_one(probes: DataFrame, targets: DataFrame, chord: float, least: int, most: int) -> DataFrame:
+    pairs = probes.join(targets.withColumnsRenamed({"point": "place", "tick": "then"}).hint("merge"), "cell")
+    recent = (F.col("tick") - F.col("then")).between(least + 1, most)
+    return pairs.where(recent & points_within("point", "place", chord))
+
+
+def _face_crowds(probes: DataFrame, crowds: DataFrame, chord: float) -> DataFrame:
+    """The probes that reach into their crowded cell's box, and whether they reach the `whole` of it."""
+    return (
+        lookup(probes, crowds, ["cell"])
+        .where(boxes_partly_within(point_box("point"), "box", chord))
+        .select(*probes.columns, boxes_wholly_within(point_box("point"), "box", chord).alias("whole"))
+    )
+
 
-    partials = reduce(DataFrame.union, found).dropna(how="all", subset=list(folds))
-    return partials.groupBy(key).agg(*[fold.aggregate(name).alias(name) for name, fold in folds.items()])
+def _in_smaller_cells(probes: DataFrame, targets: DataFrame, side_m: float) -> tuple[DataFrame, DataFrame]:
+    """Move targets to cells of this side, and repeat each probe for the occupied ones inside its cell."""
+    smaller = _cell(cube_of("point", side_m), F.col("cell.period"))
+    children = targets.select("cell", smaller.alias("child")).distinct()
+    moved = lookup(probes, children, ["cell"]).drop("cell").withColumnRenamed("child", "cell")
+    return moved, targets.withColumn("cell", smaller)

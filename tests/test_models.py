@@ -15,7 +15,7 @@ from sirenway.sources.schemas import WEATHER_MEASURES
 from sirenway.sources.tables import Tables
 from sirenway.storage.table import StoredTable
 from tests.support.compare import TABLE_NAMES, run_sql, sql_rows
-from tests.support.tables import at, write_tables
+from tests.support.tables import at, line, write_tables
 
 CUTOFF = "TIMESTAMPTZ '2017-01-16 00:00:00+00'"
 ANSWERED = "if(isnan(response_time_sec), NULL, response_time_sec) > 0"
@@ -270,6 +270,25 @@ def test_calls_struck_from_the_log_are_flagged_again(spark, sample_dir, tmp_path
     assert len(flags) < 0.02 * slots
 
 
+def test_a_slowdown_is_flagged_once_unless_a_touching_road_has_a_call(spark, tmp_path):
+    def moment(slot):
+        return at("2017-01-01") + timedelta(minutes=5 * slot)
+
+    mild, deep = [45.0, 40.0, 45.0], [20.0, 10.0, 20.0]
+    dips = {(1, slot): mild for slot in range(50, 500, 50)} | {(2, 100): deep, (2, 225): deep, (3, 100): deep}
+    speeds = {(road, slot + step): speed for (road, slot), dip in dips.items() for step, speed in enumerate(dip, 1)}
+    readings = [(road, moment(slot), speeds.get((road, slot), 60.0)) for road in (1, 2, 3) for slot in range(520)]
+    calls = [(slot, road, moment(slot)) for road, slot in dips if road == 1]
+    shapes = {1: line((0, 0), (0, 1)), 2: line((0, 2), (0, 1)), 3: line((5, 5), (5, 6))}
+    roads = [(road, None, 3, None, shape) for road, shape in shapes.items()]
+    folder = write_tables(tmp_path, incidents=calls, traffic=readings, roads=roads)
+    flags = sorted(queries.detect_unreported_incidents(spark, folder).collect())
+    assert [(row.xdsegid, row.slot_start.timestamp()) for row in flags] == [
+        (2, moment(225).timestamp()),
+        (3, moment(100).timestamp()),
+    ]
+
+
 @pytest.mark.parametrize(
     "query",
     [

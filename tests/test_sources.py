@@ -43,6 +43,14 @@ def test_a_folder_without_parts_is_an_error(spark, tmp_path):
         scan_parquet_parts(spark, str(tmp_path), schemas.WEATHER)
 
 
+def test_a_split_folder_is_one_table_with_its_split_as_a_column(spark, tmp_path):
+    for day in ("2017-01-01", "2017-01-02"):
+        (tmp_path / f"date={day}").mkdir()
+        pq.write_table(arrow_table(schemas.TRAFFIC, [(1, at(day))]), tmp_path / f"date={day}/part-0.parquet")
+    rows = scan_parquet(spark, str(tmp_path), schemas.TRAFFIC).collect()
+    assert sorted(str(row.date) for row in rows) == ["2017-01-01", "2017-01-02"]
+
+
 def test_a_prefix_is_read_at_any_depth(spark, weather_folder):
     assert descriptions(scan_prefix(spark, weather_folder, schemas.WEATHER)) == sorted(PARTS + OTHER_FILES)
 

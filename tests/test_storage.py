@@ -50,6 +50,14 @@ def test_upsert_append_and_compact(table, rows):
     assert amounts(table) == [2, 5, 11, 13] and len(table.unused_folders()) == 2
 
 
+def test_many_appends_are_compacted_and_keep_their_progress(table, rows, monkeypatch):
+    monkeypatch.setattr("sirenway.storage.table.MOST_FOLDERS_PER_SPLIT", 2)
+    for step in (2, 3):
+        table.append(rows((FIRST, step)), step=step)
+    assert (amounts(table, [FIRST]), table.progress) == ([1, 2, 3], {"step": 3})
+    assert len(table.read([FIRST]).inputFiles()) == 1
+
+
 def test_a_stop_leaves_the_earlier_table(table, rows):
     with stopped_at_commit(1):
         table.replace(rows((FIRST, 7)), step=2)
