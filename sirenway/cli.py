@@ -1,4 +1,4 @@
-"""The command line. Every function of `commands` is a command, and its parameters are the options."""
+"""The command line. Every function in `commands` is a command, and its parameters are the options."""
 
 import argparse
 import inspect
@@ -11,7 +11,8 @@ from typing import Literal, get_args, get_origin
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from sirenway import catalog, commands
+from sirenway import catalog
+from sirenway.commands import maps, models, reports, tables
 from sirenway.session import build_session
 
 
@@ -42,8 +43,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sirenway", description="Emergency-response analytics on Spark.")
     subparsers = parser.add_subparsers(required=True, metavar="command")
     subparsers.add_parser("list", help="Name the ready-made queries.").set_defaults(command=None)
-    for name, command in catalog.public_functions(commands).items():
-        _add_options(subparsers.add_parser(name.replace("_", "-"), help=command.__doc__), command)
+    for module in (reports, maps, tables, models):
+        for name, command in catalog.public_functions(module).items():
+            _add_options(subparsers.add_parser(name.replace("_", "-"), help=command.__doc__), command)
     return parser
 
 
@@ -65,6 +67,8 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
 def _conversion(annotation: type) -> dict:
     """How argparse reads an option of this type."""
     origin, inner = get_origin(annotation), get_args(annotation)
+    if annotation is bool:
+        return {"action": "store_true"}
     if origin is UnionType:
         return _conversion(inner[0])
     if origin is Sequence:

@@ -3,11 +3,10 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sirenway.defaults import TRAINING_CUTOFF
-from sirenway.functions.temporal import midnight
-from sirenway.models import clusters, counts, metrics, response, speed, unreported, weather_effects
+from sirenway.models import clusters, counts, response, speed, unreported, weather_effects
+from sirenway.operators.filters import filter_from
 from sirenway.sources.schemas import WEATHER_MEASURES
 from sirenway.sources.tables import Tables
 from sirenway.storage.scratch import materialize, scratch_folder
@@ -38,9 +37,8 @@ def predict_response_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted response time of every call after the training period."""
     calls, path = _described_calls(spark, data_dir), scratch_folder(spark, "response-time-model")
     response.train_response_time(calls, path)
-    scored = materialize(response.predict_response_time(_after_training(calls, "time_utc"), path))
-    errors = metrics.mean_absolute_errors(scored, "response_time_sec", "predicted_sec", "baseline_sec")
-    metrics.report(spark, path, errors)
+    scored = materialize(response.predict_response_time(filter_from(calls, "time_utc", TRAINING_CUTOFF), path))
+    response.report_response_time(scored, path)
     return scored.select("incident_id", "predicted_sec")
 
 
@@ -48,8 +46,8 @@ def slow_response_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of waiting more than eight minutes, for every call after the training period."""
     calls, path = _described_calls(spark, data_dir), scratch_folder(spark, "slow-response-model")
     response.train_slow_response(calls, path)
-    scored = materialize(response.predict_slow_response(_after_training(calls, "time_utc"), path))
-    metrics.report(spark, path, {"area_under_roc": metrics.area_under_roc(scored, "was_slow", "risk")})
+    scored = materialize(response.predict_slow_response(filter_from(calls, "time_utc", TRAINING_CUTOFF), path))
+    response.report_slow_response(scored, path)
     return scored.select("incident_id", "was_slow", "risk")
 
 
@@ -58,7 +56,7 @@ def forecast_segment_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, path = Tables(spark, data_dir), scratch_folder(spark, "speed-model")
     hours = materialize(speed.describe_hours(tables.traffic(), tables.weather(), tables.roads()))
     speed.train_speed_forecast(hours, path)
-    forecast = speed.forecast_speed(_after_training(hours, "hour_start"), path)
+    forecast = speed.forecast_speed(filter_from(hours, "hour_start", TRAINING_CUTOFF), path)
     return forecast.select("xd_id", "hour_start", "actual_speed", "baseline_speed", "predicted_speed")
 
 
@@ -96,7 +94,3 @@ def _described_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     incidents, weather = tables.incidents("latitude", "longitude"), tables.weather(*WEATHER_MEASURES)
     return materialize(response.describe_calls(incidents, weather, tables.traffic(), tables.roads()))
-
-
-def _after_training(rows: DataFrame, time: str) -> DataFrame:
-    return rows.where(F.col(time) >= midnight(TRAINING_CUTOFF))

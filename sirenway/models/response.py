@@ -11,6 +11,7 @@ from sirenway.defaults import STATIONS, TARGET_RESPONSE_SEC, TRAINING_CUTOFF
 from sirenway.functions.geometry import grid_index, has_position
 from sirenway.functions.numeric import clamp, is_above, nan_to_null
 from sirenway.functions.temporal import DAY_SEC, is_weekend, local_hour, midnight
+from sirenway.models import metrics
 from sirenway.models.levels import store_level_effects, with_level_effects
 from sirenway.models.linear import LinearModel, fit_logistic, fit_ridge
 from sirenway.operators.lookup import where_present
@@ -78,6 +79,12 @@ def predict_response_time(calls: DataFrame, path: str) -> DataFrame:
     return featured.select(*calls.columns, predicted.alias("predicted_sec"), F.lit(median_sec).alias("baseline_sec"))
 
 
+def report_response_time(scored: DataFrame, path: str) -> None:
+    """Record beside the model its mean absolute error, and the median's, over the scored calls with an outcome."""
+    errors = metrics.mean_absolute_errors(scored, "response_time_sec", "predicted_sec", "baseline_sec")
+    metrics.report(scored.sparkSession, path, errors)
+
+
 def train_slow_response(
     calls: DataFrame, path: str, cutoff: date = TRAINING_CUTOFF, target_sec: float = TARGET_RESPONSE_SEC
 ) -> None:
@@ -95,6 +102,11 @@ def predict_slow_response(calls: DataFrame, path: str, target_sec: float = TARGE
     return featured.select(*calls.columns, was_slow.alias("was_slow"), model.probability().alias("risk"))
 
 
+def report_slow_response(scored: DataFrame, path: str) -> None:
+    """Record beside the model its area under the ROC curve over the scored calls with an outcome."""
+    metrics.report(scored.sparkSession, path, {"area_under_roc": metrics.area_under_roc(scored, "was_slow", "risk")})
+
+
 def _factors() -> dict[str, Column]:
     return {
         "class_effect": F.col("frc"),

@@ -64,6 +64,11 @@ def filter_date_window(rows: DataFrame, day: date, days: int = WINDOW_DAYS) -> D
     return rows.where(F.col("date").between(day - timedelta(days), day + timedelta(days)))
 
 
+def filter_from(rows: DataFrame, time: str, first: date) -> DataFrame:
+    """Rows timed on the UTC day `first` or later."""
+    return rows.where(F.col(time) >= midnight(first))
+
+
 def filter_days(rows: DataFrame, time: str, first: date, last: date, lead_sec: int = 0) -> DataFrame:
     """Rows timed from `lead_sec` before the first UTC day to the end of the last.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sirenway.defaults import HEAVY_CONGESTION
 from sirenway.functions.numeric import ColumnLike, is_number
-from sirenway.functions.temporal import HOUR_SEC, MICROS, time_slot
+from sirenway.functions.temporal import MICROS, time_slot
 from sirenway.operators.lookup import lookup, where_present
 from sirenway.operators.timeline import summarise_until, total
 from sirenway.storage.scratch import materialize
@@ -29,7 +29,7 @@ def congestion_episodes(
     both_ends = F.stack(F.lit(2), just_before, F.lit(-1), F.unix_micros("end_time"), F.lit(1))
     ends = episodes.select("*", both_ends.alias("tick", "sign"))
     calls = incidents.select(F.col("xdsegid").alias("xd_id"), F.unix_micros("time_utc").alias("tick"))
-    counted = summarise_until(ends, calls, "xd_id", HOUR_SEC * MICROS, {"calls": total(F.lit(1))})
+    counted = summarise_until(ends, calls, "xd_id", max_gap_sec * MICROS, {"calls": total(F.lit(1))})
     return counted.groupBy(*episodes.columns).agg(F.sum(F.col("sign") * F.zeroifnull("calls")).alias("incidents"))
 
 

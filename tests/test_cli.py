@@ -9,6 +9,7 @@ from sirenway.cli import main
 from sirenway.plain_sql import plain_sql
 from sirenway.plans.maps import queries as maps
 from sirenway.storage.table import StoredTable
+from sirenway.storage.versions import Versions
 from tests.support.compare import assert_matches_sql, assert_same_frames
 from tests.support.tables import collection, feature, line
 
@@ -93,9 +94,35 @@ def test_a_stream_catches_up_and_its_table_can_be_shown(run, awkward_dir, tmp_pa
     assert "congestion_sum" in capsys.readouterr().out
 
 
-def test_trained_models_score_in_a_later_command(spark, run, tmp_path):
-    inputs = "incidents", "weather", "traffic", "roads"
-    assert run("train", *inputs, models=tmp_path / "models", cutoff="2017-01-13") == 0
-    assert run("score", *inputs, models=tmp_path / "models", save_as=tmp_path / "scores") == 0
+def test_trained_models_are_rated_and_score_in_a_later_command(spark, run, awkward_dir, tmp_path):
+    models = tmp_path / "models"
+    assert run("train", data=awkward_dir, models=models, cutoff="2017-01-13") == 0
+    rated = {model.name: Versions(spark, str(model / "evaluations")).latest for model in models.iterdir()}
+    assert set(rated["response_time"]) == {"mae_predicted_sec", "mae_baseline_sec"}
+    assert 0 < rated["slow_response"]["area_under_roc"] < 1
+
+    assert run("score", data=awkward_dir, models=models, save_as=tmp_path / "scores") == 0
     scores = spark.read.parquet(str(tmp_path / "scores"))
     assert scores.where("predicted_sec > 0 AND risk BETWEEN 0 AND 1").count() == scores.count() > 0
+
+
+@pytest.mark.parametrize(
+    "arguments",
+    [
+        ["forecast-speed", "--first=2017-01-15"],
+        ["forecast-calls", "--first=2017-01-15", "--last=2017-01-17"],
+        ["find-unreported"],
+    ],
+)
+def test_a_model_must_be_trained_once_and_then_serves_again(spark, awkward_dir, tmp_path, capsys, arguments):
+    arguments = [*arguments, f"--data={awkward_dir}", f"--model={tmp_path / 'model'}"]
+    assert main(arguments) == 1 and "Nothing has been published" in capsys.readouterr().err
+    assert main([*arguments, "--retrain", f"--save-as={tmp_path / 'first'}"]) == 0
+    assert main([*arguments, f"--save-as={tmp_path / 'again'}"]) == 0
+    assert_same_frames(*[spark.read.parquet(str(tmp_path / name)) for name in ("first", "again")])
+
+
+@pytest.mark.parametrize("command", ["cluster-segments", "propose-sites"])
+def test_clustering_commands_store_their_centres(spark, run, awkward_dir, tmp_path, command):
+    assert run(command, data=awkward_dir, table=tmp_path, count=3) == 0
+    assert StoredTable(spark, str(tmp_path)).read().count() == 3
