@@ -59,9 +59,11 @@ def summarise_around(
     anchors = anchors.withColumns(place)
     probes = where_present(anchors, key, "tick").select(key, *place, F.lit(True).alias("_probed"))
     shift = F.col("_shift")
-    nearby = _visit_probed_blocks(events.withColumns(place), probes, key, sorted({0, *visits.values()})).select(
+    blocked = events.withColumn("_block", place["_block"])
+    nearby = _visit_probed_blocks(blocked, probes, key, sorted({0, *visits.values()})).select(
         key,
-        *place,
+        "_block",
+        place["_offset"].alias("_offset"),
         *[F.when(shift == 0, fold.value).alias(f"own_{name}") for name, fold in folds.items()],
         *[F.when(shift == visits[name], fold.value).alias(f"guest_{name}") for name, fold in folds.items()],
     )

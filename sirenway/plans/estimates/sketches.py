@@ -65,8 +65,8 @@ def reporting_segments(traffic: DataFrame, days: int = WINDOW_DAYS, precision_bi
         [],
         days,
         F.max(F.when(own_day, F.col("readings"))).alias("readings"),
-        F.max(F.when(own_day, F.hll_sketch_estimate("sketch"))).alias("day_segments"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("window_segments"),
+        F.max(F.when(own_day, _distinct_count(F.col("sketch")))).alias("day_segments"),
+        _distinct_count(F.hll_union_agg("sketch")).alias("window_segments"),
     )
 
 
@@ -81,6 +81,11 @@ def heavy_segments(traffic: DataFrame, one_in: int = 2000) -> DataFrame:
     return counted.where(F.col("est_readings") * one_in > F.col("total_readings"))
 
 
+def _distinct_count(sketch: Column) -> Column:
+    """A sketch's estimate. Its union with itself drops the running estimate, which depends on the order of rows."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def _over_windows(daily: DataFrame, keys: Sequence[str], days: int, *aggregates: Column) -> DataFrame:
     """For each `date` that is itself a `day` of the keys: aggregates of the daily rows within `days` of it."""
     return (

@@ -71,6 +71,16 @@ def test_reporting_segments(spark, data_dir):
     assert {row[0]: tuple(row[1:]) for row in queries.approx_reporting_segments(spark, data_dir).collect()} == expected
 
 
+def test_segment_estimates_do_not_depend_on_order_or_repeats(spark):
+    readings = spark.range(20_000, numPartitions=1).selectExpr(
+        "id AS xd_id", "timestamp_seconds(id * 10) AS measurement_tstamp", "50d AS speed", "0d AS congestion"
+    )
+    variants = readings, readings.sortWithinPartitions(F.hash("xd_id")), readings.union(readings).repartition(16)
+    first, *others = [sorted(sketches.reporting_segments(rows).drop("readings").collect()) for rows in variants]
+    assert others == [first, first]
+    assert first[0].window_segments == pytest.approx(20_000, rel=0.03)
+
+
 def test_bootstrap_interval_lies_at_the_expected_ranks(spark, data_dir):
     sql = """
         SELECT description, list(response_time_sec ORDER BY response_time_sec) FROM (
