@@ -36,9 +36,9 @@ def load_traffic_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_road_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per feature of the map supplier's documents; unreadable documents are set aside."""
     documents = Tables(spark, data_dir).road_files().select("file_id", "body")
-    quarantine_path = scratch_folder(spark, "unreadable-documents")
-    set_aside(geojson.unreadable_documents(documents), quarantine_path, "unreadable road documents")
-    return roads.describe_features(geojson.features(documents))
+    features, unreadable = geojson.features_and_rejects(documents)
+    set_aside(unreadable, scratch_folder(spark, "unreadable-documents"), "unreadable road documents")
+    return roads.describe_features(features)
 
 
 def upsert_road_release(spark: SparkSession, data_dir: str) -> DataFrame:

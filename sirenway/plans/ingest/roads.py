@@ -7,7 +7,6 @@ from sirenway.functions.geometry import line_end, line_positions, line_start, ve
 from sirenway.functions.numeric import hash_bucket
 from sirenway.operators.lookup import lookup
 from sirenway.sources import geojson
-from sirenway.storage.scratch import materialize
 from sirenway.storage.table import StoredTable
 
 _ROAD = ("county", "frc", "road_name", "geometry")
@@ -52,11 +51,11 @@ def merge_road_files(road_files: DataFrame, path: str, quarantine_path: str) ->
     table = StoredTable(road_files.sparkSession, path)
     if not table.exists:
         raise FileNotFoundError(f"No base map has been stored at {path}")
-    documents = road_files.select("file_id", "received_at", "body")
+    features, unreadable = geojson.features_and_rejects(road_files.select("file_id", "received_at", "body"))
     reason = F.when(F.isnull("xdsegid"), "no_segment").when(vertex_count() < 2, "not_a_line")
-    features = materialize(geojson.features(documents).withColumn("reason", reason))
+    features = features.withColumn("reason", reason)
+    unreadable = unreadable.withColumn("reason", F.lit("unreadable"))
 
-    unreadable = geojson.unreadable_documents(documents).withColumn("reason", F.lit("unreadable"))
     rejected = features.where(F.isnotnull("reason")).unionByName(unreadable, allowMissingColumns=True)
     quarantine = StoredTable(table.spark, quarantine_path)
     known_files = quarantine.read(like=rejected).select("file_id").distinct()

@@ -10,7 +10,6 @@ from sirenway.plans.maps import layers
 from sirenway.sources import geojson, schemas
 from sirenway.sources.parquet import scan_parquet, scan_parquet_parts
 from sirenway.storage.quarantine import set_aside
-from sirenway.storage.scratch import materialize
 
 
 def build_map_layers(
@@ -28,11 +27,9 @@ def build_map_layers(
     """
     incidents = scan_parquet(spark, incidents_path, schemas.INCIDENTS.not_requiring("incident_id"))
     weather = scan_parquet_parts(spark, weather_folder, schemas.WEATHER)
-    documents = geojson.read_documents(spark, road_files_path)
+    roads, unreadable = geojson.features_and_rejects(geojson.read_documents(spark, road_files_path))
 
-    unreadable = geojson.unreadable_documents(documents).select("file")
-    set_aside(unreadable, f"{output}/unreadable_files", "unreadable road files")
-    roads = materialize(geojson.features(documents))
+    set_aside(unreadable.select("file"), f"{output}/unreadable_files", "unreadable road files")
     reason = F.when(~F.col("geometry.type").eqNullSafe("LineString"), "not_a_line")
     unusable = roads.withColumn("reason", reason.when(F.isnull("xdsegid"), "no_segment")).dropna(subset="reason")
     set_aside(unusable, f"{output}/unusable_features", "features without a line or a segment id")

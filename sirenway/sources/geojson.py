@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sirenway.sources.schemas import POSITIONS
+from sirenway.storage.scratch import materialize
 
 # Feature properties as the map supplier spells them, and the road columns that they fill.
 ROAD_PROPERTIES = (
@@ -44,35 +45,42 @@ def features(documents: DataFrame, properties: T.StructType = ROAD_PROPERTIES) -
     A row keeps the document's other columns and adds `feature_idx`, the declared properties and
     `geometry`. Coordinates are kept whole where they are a list of positions, as in a LineString.
     """
-    carried = [name for name in documents.columns if name != "body"]
-    shape = T.StructType().add("type", T.StringType()).add("coordinates", T.StringType())
-    members = F.from_json("feature", "properties string, geometry string")
+    return _only_features(_parse(documents, properties))
+
+
+def features_and_rejects(
+    documents: DataFrame, properties: T.StructType = ROAD_PROPERTIES
+) -> tuple[DataFrame, DataFrame]:
+    """From a single pass: the `features`, and the documents that are not wholly well-formed FeatureCollections."""
+    parsed = materialize(_parse(documents, properties))
+    return _only_features(parsed), parsed.where("unreadable").select(*documents.columns)
+
+
+def _only_features(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.isnotnull("feature_idx")).drop("unreadable", "body")
+
+
+def _parse(documents: DataFrame, properties: T.StructType) -> DataFrame:
+    """One row per feature, and one for a document without any. Only an `unreadable` document keeps its body."""
+    identity = [name for name in documents.columns if name != "body"]
+    carried = [*identity, "unreadable", "body", "feature_idx"]
     parsed = (
-        documents.select(*carried, F.posexplode_outer(_feature_texts()).alias("feature_idx", "feature"))
-        .where(F.col("feature_idx").isNotNull())
-        .repartition("feature_idx", "feature")
-        .select(*carried, "feature_idx", members.alias("members"))
-        .select(
-            *carried,
-            "feature_idx",
-            F.from_json("members.properties", properties).alias("properties"),
-            F.from_json("members.geometry", shape).alias("shape"),
-        )
+        documents.withColumn("texts", _feature_texts())
+        .withColumns({"unreadable": F.isnull("texts"), "body": F.when(F.isnull("texts"), F.col("body"))})
+        .select(*identity, "unreadable", "body", F.posexplode_outer("texts").alias("feature_idx", "feature"))
+        .repartition(*identity, "feature_idx")
+        .withColumn("members", F.from_json("feature", "properties string, geometry string"))
+        .withColumn("properties", F.from_json("members.properties", properties))
+        .withColumn("shape", F.from_json("members.geometry", "type string, coordinates string"))
     )
     geometry = F.struct("shape.type", F.from_json("shape.coordinates", POSITIONS).alias("coordinates"))
     return parsed.select(
         *carried,
-        "feature_idx",
         *[F.col("properties")[name].alias(ROAD_COLUMNS.get(name, name)) for name in properties.names],
-        F.when(F.col("shape.type").isNotNull(), geometry).alias("geometry"),
+        F.when(F.isnotnull("shape.type"), geometry).alias("geometry"),
     )
 
 
-def unreadable_documents(documents: DataFrame) -> DataFrame:
-    """The documents whose `body` is not wholly well-formed JSON of a FeatureCollection."""
-    return documents.where(_feature_texts().isNull())
-
-
 def _feature_texts() -> Column:
     """The JSON text of each feature in `body`; null if the body is unreadable.
 

@@ -114,8 +114,9 @@ def test_only_wholly_well_formed_collections_are_readable(spark):
         '{"type": "FeatureCollection", "features": "[]"}',
     ]
     documents = spark.createDataFrame(list(enumerate(readable + unreadable)), "file_id long, body string")
-    assert [row.body for row in geojson.unreadable_documents(documents).sort("file_id").collect()] == unreadable
-    assert sorted(row.file_id for row in geojson.features(documents).collect()) == [0, 1, 3]
+    features, rejects = geojson.features_and_rejects(documents)
+    assert [row.body for row in rejects.sort("file_id").collect()] == unreadable
+    assert sorted(row.file_id for row in features.collect()) == [0, 1, 3]
 
 
 def test_one_feature_does_not_spoil_another(spark, tmp_path):
