@@ -60,6 +60,17 @@ def test_every_way_of_matching_traffic_shows_rows(run, capsys, how):
     assert "only showing top 20 rows" in capsys.readouterr().out
 
 
+def test_a_query_an_export_and_a_merge_say_what_they_made(run, awkward_dir, tmp_path, capsys):
+    assert run("query", name="date_domain", data=awkward_dir) == 0
+    assert "2016-12-21" in capsys.readouterr().out
+    assert run("export-geojson", "incidents", "weather", "roads", output=tmp_path / "export") == 0
+    assert list(Path(capsys.readouterr().out.strip()).glob("part-*"))
+    tables = {"table": tmp_path / "readings", "quarantine": tmp_path / "rejected"}
+    assert run("merge-traffic", delivery=f"{awkward_dir}/traffic.parquet", delivery_id=7, **tables) == 0
+    assert run("show", table=tables["quarantine"]) == 0
+    assert "delivery_id" in capsys.readouterr().out
+
+
 def test_mistakes_are_explained(run, awkward_dir, capsys):
     assert run("map-by-weather", "incidents", "roads", weather=f"{awkward_dir}/stations.parquet") == 1
     assert run("query", name="nothing", data=awkward_dir) == 1

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sirenway.plans.ingest import folders
 from sirenway.sources import geojson, schemas
 from sirenway.sources.parquet import scan_parquet, scan_parquet_parts, scan_prefix
 from sirenway.sources.schemas import SchemaError
@@ -55,6 +56,20 @@ def test_a_prefix_is_read_at_any_depth(spark, weather_folder):
     assert descriptions(scan_prefix(spark, weather_folder, schemas.WEATHER)) == sorted(PARTS + OTHER_FILES)
 
 
+def test_reports_from_parts_are_those_of_the_chosen_stations(spark, weather_folder):
+    reports = folders.station_reports_from_parts(spark, weather_folder).collect()
+    assert [(str(row.date), row.hour) for row in reports] == [("2017-01-01", 0)] * len(PARTS)
+    assert folders.station_reports_from_parts(spark, weather_folder, ["KJWN"]).isEmpty()
+
+
+def test_totals_under_a_prefix_count_files_of_the_same_name(spark, tmp_path):
+    for folder, speed in (("a", 10.0), ("a/b", 30.0), ("c", NAN)):
+        (tmp_path / folder).mkdir()
+        pq.write_table(arrow_table(schemas.TRAFFIC, [(1, None, speed)]), tmp_path / folder / "readings.parquet")
+    (totals,) = folders.segment_totals_under_prefix(spark, str(tmp_path)).collect()
+    assert tuple(totals) == (1, 3, None, None, 20)
+
+
 @pytest.mark.parametrize("scan", [scan_parquet, scan_parquet_parts, scan_prefix])
 def test_missing_and_mistyped_columns_are_named(spark, tmp_path, scan):
     pq.write_table(pa.table({"xd_id": ["7"], "speed": [1.0], "congestion": [0.5]}), tmp_path / "part-0.parquet")

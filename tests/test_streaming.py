@@ -11,7 +11,7 @@ from sirenway.sources.schemas import INCIDENTS, ROADS, TRAFFIC, WEATHER, SchemaE
 from sirenway.sources.tables import Tables
 from sirenway.storage.table import StoredTable
 from sirenway.streaming import matching, queries, responses, traffic
-from sirenway.streaming.batches import catch_up, for_each_batch, read_stream
+from sirenway.streaming.batches import Batch, catch_up, for_each_batch, read_stream
 from sirenway.streaming.replay import replay
 from tests.support.compare import assert_matches_sql
 from tests.support.stops import stopped_at_commit
@@ -138,6 +138,16 @@ def test_a_feed_with_other_columns_is_refused(spark, tmp_path):
         read_stream(spark, str(tmp_path), TRAFFIC)
 
 
+def test_a_table_ahead_of_its_checkpoint_is_refused(spark, tmp_path):
+    def append_as(number):
+        batch = Batch(spark.range(1), number, spark, str(tmp_path))
+        batch.append(batch.table("rows", split_by=None), batch.rows)
+
+    append_as(5)
+    with pytest.raises(RuntimeError, match="ahead of its checkpoint"):
+        append_as(0)
+
+
 def test_a_replay_brings_every_row_in_several_batches(spark, awkward_dir, tmp_path):
     archive, sizes = Tables(spark, awkward_dir).traffic(), []
     catch_up(for_each_batch(replay(archive, TRAFFIC), str(tmp_path), lambda batch: sizes.append(batch.rows.count())))
