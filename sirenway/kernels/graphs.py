@@ -27,14 +27,18 @@ def _collapse(edges: pd.DataFrame, salt: int) -> pd.DataFrame:
     order = np.argsort(pd.util.hash_array(nodes ^ salt))
     nodes = nodes[order]
     a, b = np.split(np.argsort(order)[codes], 2)
-    root = np.arange(len(nodes))
-    while len(a):
+    return pd.DataFrame({"node": nodes, "root": nodes[unite(np.arange(len(nodes)), a, b)]})
+
+
+def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Given the smallest node of each node's component, the same after adding the edges from `a` to `b`."""
+    root = root.copy()
+    while (apart := root[a] != root[b]).any():
+        a, b = root[a[apart]], root[b[apart]]
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
         while not np.array_equal(shortcut := root[root], root):
             root = shortcut
-        apart = root[a] != root[b]
-        a, b = root[a][apart], root[b][apart]
-    return pd.DataFrame({"node": nodes, "root": nodes[root]})
+    return root
 
 
 def spread_distances(roads: pd.DataFrame, gates: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:

@@ -19,16 +19,31 @@ def connected_components(
     """One row per `node`, a long, with its `component`, which is the id of one of that component's nodes.
 
     Nodes are connected if any of their rows in `members` agree in the `via` columns, nulls included. Each is
-    tied to one hub of such a group, so a group of n gives n edges. Tasks then collapse whatever is connected
-    within a chunk of edges, and the nodes that several chunks saw tie the resulting roots into a smaller graph
-    for the next pass. Passes grow with the logarithm of the size, not with the length of chains. An `area`
-    column that is equal for most connected nodes lets the first pass do nearly all the work.
+    tied to one hub of such a group, so a group of n gives n edges. An `area` column that is equal for most
+    connected nodes lets the first pass do nearly all the work.
+    """
+    return _collapse_in_passes(_in_chunks(_tie_to_hubs(members, via), area or "hub"), chunk_edges)
+
+
+def components_of_edges(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
+    """The `component` of each `node` at either end of the `(hub, node)` edges, which are read twice."""
+    return _collapse_in_passes(_in_chunks(edges, "hub", edges.count() <= chunk_edges), chunk_edges)
+
+
+def _in_chunks(edges: DataFrame, together: str, fit_one_chunk: bool = False) -> DataFrame:
+    if fit_one_chunk:
+        return edges.select("hub", "node").coalesce(1)
+    return edges.hint("rebalance", together).sortWithinPartitions(together).select("hub", "node")
+
+
+def _collapse_in_passes(chunks: DataFrame, chunk_edges: int) -> DataFrame:
+    """Tasks collapse whatever is connected within a chunk of edges.
+
+    The nodes that several chunks saw tie the resulting roots into a smaller graph for the next pass. Passes grow
+    with the logarithm of the size, not with the length of chains.
     """
     passes = []
-    edges = _tie_to_hubs(members, via)
     while True:
-        together = area if area and not passes else "hub"
-        chunks = edges.hint("rebalance", together).sortWithinPartitions(together).select("hub", "node")
         collapse = partial(collapse_chunks, chunk_edges=chunk_edges, salt=len(passes))
         roots = materialize(chunks.mapInPandas(collapse, "node long, root long"))
         per_node = roots.groupBy("node").agg(F.min("root").alias("component"), F.max("root").alias("last_root"))
@@ -36,7 +51,7 @@ def connected_components(
         if per_node.where(F.col("component") != F.col("last_root")).isEmpty():
             break
         sharing = roots.select(F.col("node").alias("shared"), F.col("root").alias("node"))
-        edges = _tie_to_hubs(sharing, ["shared"]).where(F.col("hub") != F.col("node"))
+        chunks = _in_chunks(_tie_to_hubs(sharing, ["shared"]).where(F.col("hub") != F.col("node")), "hub")
 
     components = passes.pop()
     for earlier in reversed(passes):

@@ -66,6 +66,12 @@ class Location:
         system.mkdirs(path)
         system.deleteOnExit(path)
 
+    def remove(self) -> None:
+        """Remove the folder with all it holds. Only for folders that the caller itself has made in this run."""
+        system, path = self._resolve()
+        system.delete(path, True)
+        system.cancelDeleteOnExit(path)
+
     def _children(self) -> list:
         system, path = self._resolve()
         return list(system.listStatus(path)) if system.exists(path) else []

@@ -8,6 +8,39 @@ from pyspark.sql import DataFrame, SparkSession
 from sirenway.storage.location import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+class Scratch:
+    """The scratch tables of one step of a job. Leaving the `with` block removes them."""
+
+    def __init__(self) -> None:
+        self._folders: list[Location] = []
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self.clear()
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows once into a table, which cuts their lineage and tells Spark their size."""
+        spark = rows.sparkSession
+        path = scratch_folder(spark, "step")
+        self._folders.append(Location(spark, path))
+        # Nothing reads the shuffle files behind a written table again, so Spark may free them at once.
+        setting = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+        try:
+            rows.write.mode("append").parquet(path)
+        finally:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, setting)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    def clear(self, keep_last: int = 0) -> None:
+        """Remove the tables made so far, but for the newest `keep_last`."""
+        while len(self._folders) > keep_last:
+            self._folders.pop(0).remove()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -18,11 +51,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into a scratch table, which cuts their lineage and tells Spark their size."""
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "step")
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    """Compute the rows once into a scratch table that lasts until the application ends."""
+    return Scratch().materialize(rows)
 
 
 def shared_root(spark: SparkSession) -> str:
