@@ -7,7 +7,20 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from sirenway.llm.kernels.arrays import expand, pieces, utf8_bytes
+from sirenway.llm.kernels.arrays import expand, list_array, list_items, pieces, utf8_bytes
+
+WORDS_PER_LATTICE = 4096
+
+# White space is part of no word, so this token cannot be mistaken for one.
+END = "\n"
+
+
+def split_tokens(texts: pa.Array) -> pa.ListArray:
+    """The words of each text, with A to Z in lower case, and then END."""
+    # A space at the end, and none at the start, leaves exactly one empty string per text: its last.
+    spaced = pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(pc.ascii_lower(texts.cast(pa.string())), "", " "))
+    sizes, tokens = list_items(pc.ascii_split_whitespace(spaced))
+    return list_array(sizes, pc.if_else(pc.equal(tokens, ""), END, tokens))
 
 
 class PieceTrie:
@@ -74,9 +87,6 @@ class Lattice:
         return paths
 
 
-WORDS_PER_LATTICE = 4096
-
-
 def count_piece_uses(
     batches: Iterator[pa.RecordBatch], trie: PieceTrie, log_weights: np.ndarray
 ) -> Iterator[pa.RecordBatch]:

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from sirenway.llm.documents import WORD, text_or_empty, vocabulary_path
-from sirenway.llm.kernels.lattice import WORDS_PER_LATTICE, Lattice, PieceTrie, count_piece_uses
+from sirenway.llm.documents import text_or_empty, vocabulary_path
+from sirenway.llm.kernels.lattice import END, WORDS_PER_LATTICE, Lattice, PieceTrie, count_piece_uses, split_tokens
 from sirenway.llm.tasks import map_column, share
 from sirenway.operators.lookup import lookup
 from sirenway.storage.scratch import materialize
@@ -26,8 +26,6 @@ DEFAULT_PIECES = "piece_bpe_32k.model"
 PASSES = 2
 BROADCAST_BYTES = 32 << 20
 
-# White space is part of no word, so this token cannot be mistaken for one.
-END = "\n"
 # What a word takes in a broadcast hash table besides its own bytes.
 ENTRY_BYTES = 96
 
@@ -119,9 +117,8 @@ def _fits_a_word(piece: bytes) -> bool:
 
 
 def _tokens(docs: DataFrame, *carried: str) -> DataFrame:
-    lowered = F.translate(text_or_empty(), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    words = F.regexp_extract_all(lowered, F.lit(WORD), 0)
-    return docs.select(*carried, F.explode(F.concat(words, F.array(F.lit(END)))).alias("word"))
+    tokens = map_column(text_or_empty(), split_tokens, "array<string>")
+    return docs.select(*carried, F.explode(tokens).alias("word"))
 
 
 def _sums(*names: str) -> list[Column]:
