@@ -56,7 +56,7 @@ def jaccard_matrix(sets: Sequence[np.ndarray], probes: np.ndarray, targets: np.n
         holds = np.zeros((len(sets), min(SHINGLES_PER_PRODUCT, width - start)), np.float32)
         holds[row[inside], column[inside] - start] = 1
         common += holds[probes] @ holds[targets].T
-    return common / (sizes[probes, None] + sizes[targets] - common)
+    return np.where(probes[:, None] == targets, 1.0, common / (sizes[probes, None] + sizes[targets] - common))
 
 
 def _edge_batch(edges: set[tuple[int, int]]) -> pa.RecordBatch:
