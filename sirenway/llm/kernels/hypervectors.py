@@ -72,16 +72,20 @@ def _tally(texts: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, ...]:
     """The distinct trigrams, and entries of (trigram number, group of texts, count) sorted by the first."""
     texts = [text or "" for text in texts.to_pylist()]
     points = np.frombuffer(f" {' '.join(texts)}  ".encode("utf-32-le"), np.int32)
-    folded = np.bincount(points)
-    present = np.flatnonzero(folded)
-    folded[present] = [ord(char.lower()[0]) if char.isalpha() else 0 for char in map(chr, present)]
-    letters = folded[points]
-    is_letter = letters[1:-1] > 0
-    packed = (letters[:-2] << (2 * CODE_POINT_BITS)) | (letters[1:-1] << CODE_POINT_BITS) | letters[2:]
-    trigram, trigrams = pd.factorize(packed[is_letter], size_hint=4096)
-    group, width = np.repeat(groups, [len(text) + 1 for text in texts])[is_letter], int(groups.max()) + 1
-    cells, counts = np.unique(trigram * width + group, return_counts=True)
-    return trigrams, *np.divmod(cells, width), counts
+    present = np.flatnonzero(np.bincount(points))
+    folded = [ord(char.lower()[0]) if char.isalpha() else 0 for char in map(chr, present)]
+    alphabet, numbers = np.unique(folded, return_inverse=True)
+    # Numbering only the letters at hand keeps the keys narrow, and so quick to sort. The gap is number 0.
+    size, width = len(alphabet), int(groups.max()) + 1
+    number_of = np.zeros(present[-1] + 1, np.int32 if size**3 * width < 2**31 else np.int64)
+    number_of[present] = numbers
+    letters = number_of[points]
+    keys = np.repeat(groups.astype(letters.dtype), [len(text) + 1 for text in texts])
+    keys += ((letters[:-2] * size + letters[1:-1]) * size + letters[2:]) * width
+    cells, counts = np.unique(keys[letters[1:-1] > 0], return_counts=True)
+    distinct, trigram = np.unique(cells // width, return_inverse=True)
+    first, middle, last = (alphabet[place] for place in np.unravel_index(distinct, (size, size, size)))
+    return (first << CODE_POINT_BITS | middle) << CODE_POINT_BITS | last, trigram, cells % width, counts
 
 
 def _bundle(

@@ -28,6 +28,9 @@ DIMENSIONS = 2048
 # Unrelated vectors of 2,048 dimensions have cosines of 0 give or take 0.022.
 MIN_SCORE = 0.08
 
+# A word or two have too few trigrams to rise above that noise, whatever their language.
+JUDGED_FROM_CHARS = 32
+
 # Room for more languages than ISO 639 has codes; only a column of something else can exceed it.
 PROTOTYPE_BYTES = 256 << 20
 
@@ -76,10 +79,16 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     return docs.select("doc_id", prediction.alias("prediction")).select("doc_id", "prediction.*")
 
 
-def keep_known_languages(docs: DataFrame, profiles: LanguageProfiles, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows, unchanged, that `identify_languages` gives a learned language with at least `min_score`."""
+def keep_known_languages(
+    docs: DataFrame, profiles: LanguageProfiles, min_score: float = MIN_SCORE, judged_from: int = JUDGED_FROM_CHARS
+) -> DataFrame:
+    """The rows, unchanged, that `identify_languages` gives a learned language with at least `min_score`.
+
+    A text of fewer than `judged_from` characters needs only a letter, as a low score says nothing about it.
+    """
     prediction = _prediction(docs.sparkSession, profiles)
-    return docs.where((prediction["lang_pred"] != UNDETERMINED) & (prediction["score"] >= min_score))
+    convincing = (prediction["score"] >= min_score) | (F.length(text_or_empty()) < judged_from)
+    return docs.where((prediction["lang_pred"] != UNDETERMINED) & convincing)
 
 
 def _prediction(spark: SparkSession, profiles: LanguageProfiles) -> Column:

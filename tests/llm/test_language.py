@@ -20,12 +20,14 @@ RUSSIAN = "погода в ту ночь была плохой и бригада
 
 @pytest.fixture(scope="module")
 def profiles(spark):
-    rows = [(1, ENGLISH, "en"), (2, GERMAN, "de"), (3, GERMAN, "de-AT"), (4, RUSSIAN, None), (5, "42", "zz"), (6, None, "zz")]
-    return fit_language_profiles(documents(spark, rows))
+    useful = [(1, ENGLISH, "en"), (2, GERMAN, "de"), (3, GERMAN, "de-AT")]
+    useless = [(4, RUSSIAN, None), (5, "42", "zz"), (6, None, "zz")]
+    return fit_language_profiles(documents(spark, useful + useless))
 
 
 def vector(trigram):
-    packed = sum(ord(letter) << (CODE_POINT_BITS * place) for place, letter in enumerate(trigram[::-1]) if letter != "_")
+    letters = reversed(trigram.replace("_", "\0"))
+    packed = sum(ord(letter) << (CODE_POINT_BITS * place) for place, letter in enumerate(letters))
     return 1 - 2 * trigram_bits(np.array([packed]), 2048)[0].astype(int)
 
 
@@ -60,7 +62,8 @@ def test_odd_rows_and_ties(spark, profiles):
 
 
 def test_the_filter_keeps_known_languages_with_all_their_columns(spark, profiles):
-    docs = documents(spark, [(1, "the house was not that bad"), (2, RUSSIAN, "en"), (3, None), (4, "die Nacht"), (5, "7")])
+    rows = [(1, "they thought that the house was not that bad"), (2, RUSSIAN, "en"), (3, None), (4, "Oh."), (5, "7")]
+    docs = documents(spark, rows)
     assert keep_known_languages(docs, profiles).collect() == docs.where("doc_id IN (1, 4)").collect()
 
 

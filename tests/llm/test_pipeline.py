@@ -10,7 +10,8 @@ from tests.llm.corpus import documents, edited, prose
 def test_every_stage_takes_effect_and_keeps_clean_documents(spark, tmp_path):
     clean = [(number, prose(number, 200), "en", ("a", "b", None)[number % 3]) for number in range(30)]
     clean += [(30, prose(30, 2000), None, "a"), (None, prose(31, 200), "en", "b")]
-    unknown = [(40, None, "en", "a"), (41, "", None, None), (42, "123 456", "en", "a"), (43, "совсем иной язык", None, "a")]
+    unknown = [(40, None, "en", "a"), (41, "", None, None), (42, "123 456", "en", "a")]
+    unknown += [(43, "этот текст написан на совсем ином языке", None, "a")]
     copies = [clean[0], (50, clean[1][1].replace(" ", "\t "), "en", "b")]
     near_copies = [(60, edited(clean[2][1], 60, 2), "en", "a"), (61, edited(clean[2][1], 61, 1), "en", "b")]
     documents(spark, clean + unknown + copies + near_copies).write.parquet(f"{tmp_path}/documents.parquet")
