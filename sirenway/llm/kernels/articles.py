@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -25,6 +25,9 @@ FURNITURE_WORDS = frozenset(
 # What marks the article itself.
 ARTICLE_TAGS = frozenset(("article", "main"))
 ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
+# The elements that can stand loose beside an article's container, and those that can be a list of links inside it.
+PROSE_TAGS = HEADINGS | frozenset("blockquote dl ol p pre ul".split())
+MENU_TAGS = frozenset("div ol section table ul".split())
 
 # Names such as `has-sidebar` or `tag-cookies` describe the page, not the element that carries them.
 DESCRIBES_PAGE = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
@@ -67,13 +70,17 @@ class ScoredPage:
         self._blocks = self._blocks_outside(self._furniture())
         self._chars = self._totals((block.element, len(block.text)) for block in self._blocks)
         self._link_chars = self._totals((block.element, block.link_chars) for block in self._blocks)
-        points = Counter()
+        points, self._own_points = Counter(), Counter()
         for block in self._blocks:
-            holder, earned = block.element.parent if block.element.tag in PARAGRAPHS else block.element, block.points
+            holder = block.element.parent if block.element.tag in PARAGRAPHS else block.element
+            self._own_points[holder] += block.points
+        for holder, earned in self._own_points.items():
             for share, ancestor in zip(ANCESTOR_SHARES, _lineage(holder)):
                 points[ancestor] += share * earned
+        # A mark counts for all that is inside it too, so it cannot lift a wrapper above the story that it wraps.
+        marked = self._with_descendants(filter(_marks_article, self._tree.elements))
         self._scores = {
-            element: (earned + ARTICLE_POINTS * _marks_article(element)) * (1 - self._link_density(element))
+            element: (earned + ARTICLE_POINTS * (element in marked)) * (1 - self._link_density(element))
             for element, earned in points.items()
         }
 
@@ -82,36 +89,38 @@ class ScoredPage:
         if not self._scores:
             return ""
         top = max(self._scores, key=self._scores.get)
-        best = self._widened(top)
-        enough = max(SIBLING_POINTS, SIBLING_SHARE * self._scores[top])
-        kept = set()
+        best = next((element for element in _lineage(top) if element.tag == "article"), None) or self._wrapper(top)
+        kept = {best, *self._continuations(best, max(SIBLING_POINTS, SIBLING_SHARE * self._scores[top]))}
         for element in self._tree.elements:
-            if element is best or (element.parent is best.parent and self._continues(element, best, enough)):
-                kept.add(element)
-            elif element.parent in kept and not self._is_menu(element):
+            if element.parent in kept and not self._is_menu(element):
                 kept.add(element)
         return "\n\n".join(block.text for block in self._blocks if block.element in kept)
 
-    def _widened(self, top: Element) -> Element:
-        """The article element around the top scorer; else its outermost wrapper that adds no text."""
-        article = next((element for element in _lineage(top) if element.tag == "article"), None)
-        while not article and top.parent and self._chars[top.parent] == self._chars[top]:
-            top = top.parent
-        return article or top
-
-    def _continues(self, sibling: Element, best: Element, enough: float) -> bool:
-        if not self._chars[sibling] or self._link_density(sibling) > MENU_LINK_DENSITY / 2:
-            return False
-        if best.tag in ARTICLE_TAGS:
-            return sibling.tag == best.tag and self._scores.get(sibling, 0) - ARTICLE_POINTS >= enough
-        if sibling.tag in HEADINGS or sibling.tag in ("blockquote", "dl", "ol", "p", "pre", "ul"):
-            return True
-        kind, best_kind = ((element.tag, element.attributes.get("class")) for element in (sibling, best))
-        alike = kind == best_kind and (sibling.tag == "section" or "class" in sibling.attributes)
-        return alike or self._scores.get(sibling, 0) >= enough
+    def _wrapper(self, element: Element) -> Element:
+        """The outermost element around this one that adds no text."""
+        while element.parent and self._chars[element.parent] == self._chars[element]:
+            element = element.parent
+        return element
+
+    def _continuations(self, best: Element, enough: float) -> Iterator[Element]:
+        """The siblings that are loose prose, are built like the best, or have enough points from own paragraphs.
+
+        A box of many small boxes, as comments and teasers come in, has no paragraphs of its own.
+        """
+        own_points = {self._wrapper(holder): earned for holder, earned in self._own_points.items()}
+        for sibling in self._tree.elements:
+            if sibling.parent is not best.parent or self._link_density(sibling) > MENU_LINK_DENSITY / 2:
+                continue
+            is_strong = own_points.get(sibling, 0) >= enough
+            if best.tag in ARTICLE_TAGS:
+                continues = is_strong and sibling.tag == best.tag
+            else:
+                continues = is_strong or sibling.tag in PROSE_TAGS or (sibling in own_points and _alike(sibling, best))
+            if continues:
+                yield sibling
 
     def _is_menu(self, element: Element) -> bool:
-        return element.tag in ("div", "ol", "section", "table", "ul") and self._link_density(element) > MENU_LINK_DENSITY
+        return element.tag in MENU_TAGS and self._link_density(element) > MENU_LINK_DENSITY
 
     def _link_density(self, element: Element) -> float:
         return self._link_chars[element] / max(self._chars[element], 1)
@@ -165,12 +174,17 @@ class ScoredPage:
         return totals
 
 
-def _lineage(element: Element | None) -> Iterable[Element]:
+def _lineage(element: Element | None) -> Iterator[Element]:
     while element:
         yield element
         element = element.parent
 
 
+def _alike(a: Element, b: Element) -> bool:
+    same = (a.tag, a.attributes.get("class")) == (b.tag, b.attributes.get("class"))
+    return same and (a.tag == "section" or "class" in a.attributes)
+
+
 def _name_words(element: Element) -> set[str]:
     names = " ".join(filter(None, map(element.attributes.get, ("class", "id"))))
     return {word.lower() for word in NAME_WORDS.findall(DESCRIBES_PAGE.sub("", names))} if names else set()
@@ -193,5 +207,6 @@ def _marks_furniture(element: Element) -> bool:
 
 
 def _marks_article(element: Element) -> bool:
-    named = not ARTICLE_WORDS.isdisjoint(_name_words(element))
-    return named or element.tag in ARTICLE_TAGS or element.attributes.get("role") in ARTICLE_TAGS
+    if element.tag in ARTICLE_TAGS or element.attributes.get("role") in ARTICLE_TAGS:
+        return True
+    return element.tag in ("div", "section", "td") and not ARTICLE_WORDS.isdisjoint(_name_words(element))

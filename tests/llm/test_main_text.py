@@ -19,6 +19,8 @@ STORY = f"<p>{A}</p><p>{B}</p><p>{C}</p>"
 CHATTER = f"<p>{', '.join([prose('chatter', 9)] * 12)}</p>" * 4
 LINKS = "<ul>" + "<li><a href='/more'>Another story, with commas, that you might like to read</a></li>" * 9 + "</ul>"
 
+SOUP = [" ", *"< > </ <! <!-- <? & &# p div li td a h1 br article nav class=ad href , x".split()]
+
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{STORY}</article></main>"
     f"<aside>{CHATTER}</aside><footer>{CHATTER}</footer>",
@@ -26,6 +28,9 @@ LAYOUTS = {
     f"<div class='left_sidebar'>{CHATTER}</div></div>",
     "unnamed": f"<div>{LINKS}</div><div><div>{STORY}</div></div><div><p>All rights reserved.</p></div>",
     "comments": f"<article>{STORY}<section id='comments'><article>{CHATTER}</article></section></article>",
+    "unnamed comments": f"<div id='main'><div>{STORY}</div><div>"
+    + "<div><b>A reader</b><p>Well, yes, I think so too, and I said so before.</p></div>" * 5
+    + "</div></div>",
     "interrupted": f"<article><p>{A}</p><div class='ad-slot'>Buy now</div><p>{B}</p>{LINKS}<form>Sign up</form>"
     f"<script>x = '<p>no</p>'</script><p style='display: none'>hidden</p><p>{C}</p></article>",
     "siblings": f"<div class='part'><p>{A}</p><p>{B}</p></div><div>{LINKS}</div><div class='part'><p>{C}</p></div>",
@@ -57,7 +62,7 @@ def test_all_blocks_of_an_article_are_kept_in_order_and_tidied():
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.sampled_from("< > </ <! <!-- <? & &# p div li td a h1 br article nav class=ad href , x".split() + [" "])))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_tag_soup_gives_tidy_text(parts):
     text = article("".join(parts))
     assert not text or all(block and block == " ".join(block.split()) for block in text.split("\n\n"))
