@@ -55,8 +55,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     partitioning. Null is a source like any other, and a null text has size 0. Null and repeated ids follow the
     rules in `documents`; a document listed under several sources belongs to the first.
     """
-    taken = (F.col("size") * F.col("copies")).alias("taken")
-    return _draw(docs, recipe).select("key.doc_id", "size", "source_size", "target", taken, "source", "copies", "chance")
+    plan = _draw(docs, recipe).withColumn("taken", F.col("size") * F.col("copies"))
+    return plan.select("key.doc_id", "size", "source_size", "target", "taken", "source", "copies", "chance")
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
@@ -93,7 +93,8 @@ def _measure(docs: DataFrame, recipe: Recipe) -> DataFrame:
         size.alias("size"),
         recipe.preference(size).cast("double").alias("preference"),
     )
-    documents = docs.groupBy(document_key().alias("key")).agg(F.min(facts).alias("facts")).select("key", "facts.*")
+    rows = docs.select(document_key().alias("key"), facts.alias("facts"))
+    documents = rows.groupBy("key").agg(F.min("facts").alias("facts")).select("key", "facts.*")
     positive = _clamped(F.nanvl("preference", F.lit(0.0)), _MARGIN, 1 / _MARGIN)
     steps = F.round(F.log2(positive) * _PREFERENCE_STEPS_PER_DOUBLING)
     return documents.withColumn("preference", F.pow(2.0, steps / _PREFERENCE_STEPS_PER_DOUBLING))
@@ -141,7 +142,8 @@ def _with_chance_scale(sources: DataFrame, classes: DataFrame) -> DataFrame:
     right supposition gives the true one, so that is their maximum.
     """
     certain_words = _sum_before("words", ["source"], [F.desc("preference")])
-    weight_of_rest = F.sum(F.col("words") * F.col("preference")).over(Window.partitionBy("source").orderBy("preference"))
+    rest = Window.partitionBy("source").orderBy("preference")
+    weight_of_rest = F.sum(F.col("words") * F.col("preference")).over(rest)
     scale = F.try_divide(F.col("remainder") - certain_words, weight_of_rest)
     suppositions = _by_source(classes, sources).withColumn("scale", scale)
     return suppositions.groupBy(*sources.columns).agg(F.coalesce(F.max("scale"), F.lit(0.0)).alias("scale"))

@@ -3,7 +3,7 @@
 Paragraphs are banded by MinHash, verified by exact Jaccard similarity and clustered into components, of which
 only the earliest document keeps its own. That finds edited copies, but not a passage that is pasted into the
 middle of a paragraph or spread over short ones. So every window of `min_words` words is treated as a paragraph
-too: it is banded by a single MinHash, and colliding windows must agree word for word.
+too: it is banded by a single MinHash, and colliding windows must agree in a 96-bit hash of all their words.
 """
 
 from functools import partial
@@ -21,6 +21,8 @@ MIN_WORDS = 50
 
 # `version` tells apart different texts that share an id.
 _DOCUMENT = ["doc_id", "version"]
+_RUNS = "doc_id long, version int, bucket long, first int, windows int"
+_WINDOWS = "doc_id long, version int, window int, digest long, halves int"
 _CUT = "struct<text: string, n_words: long, removed_words: long, removed_spans: array<struct<start: int, stop: int>>>"
 
 
@@ -38,7 +40,7 @@ def remove_repeated_passages(
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn("version", F.hash("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.hash("text").alias("version"))
     comparable = where_present(texts, "doc_id", "text")
     marked = texts.join(_repeated_paragraphs(comparable, min_words, similarity), _DOCUMENT, "left").join(
         _repeated_windows(comparable, min_words), _DOCUMENT, "left"
@@ -62,14 +64,13 @@ def _repeated_windows(texts: DataFrame, window_words: int) -> DataFrame:
     """The numbers of the `windows` that each document loses. Only those in shared buckets get a row of their own."""
     with Scratch() as scratch:
         band = partial(window_runs, window_words=window_words)
-        runs = scratch.materialize(map_rows(texts, band, "doc_id long, version int, bucket long, first int, windows int"))
+        runs = scratch.materialize(map_rows(texts, band, _RUNS))
         colliding = lookup(runs, _first_documents(runs, ["bucket"]), ["bucket"])
         suspects = scratch.materialize(
             colliding.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct("first", "windows")).alias("runs"))
         )
         digest = partial(window_digests, window_words=window_words)
-        schema = "doc_id long, version int, window int, digest long, halves int"
-        windows = scratch.materialize(map_rows(lookup(texts, suspects, _DOCUMENT), digest, schema))
+        windows = scratch.materialize(map_rows(lookup(texts, suspects, _DOCUMENT), digest, _WINDOWS))
         scratch.clear(keep_last=1)
         return _in_later_documents(windows, ["digest", "halves"], "window")
 

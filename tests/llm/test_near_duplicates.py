@@ -25,7 +25,8 @@ def test_dart_signatures_agree_as_often_as_the_weighted_jaccard(size, scale):
     a, b = scale * np.random.default_rng(size).exponential(size=(2, size))
     both = dart_minhash(np.array([size, size]), np.tile(ELEMENTS[:size], 2), np.concatenate([a, b]), 4000)
     assert (both[0] == both[1]).mean() == pytest.approx(np.minimum(a, b).sum() / np.maximum(a, b).sum(), abs=0.03)
-    assert np.isfinite(both).all() and np.array_equal(dart_minhash(np.array([size]), ELEMENTS[:size], b, 4000)[0], both[1])
+    (alone,) = dart_minhash(np.array([size]), ELEMENTS[:size], b, 4000)
+    assert np.isfinite(both).all() and np.array_equal(alone, both[1])
 
 
 def test_plain_signatures_agree_as_often_as_the_jaccard():
