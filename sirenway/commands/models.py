@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sirenway.defaults import COUNTY, TRAINING_CUTOFF
+from sirenway.defaults import COUNTY, MAX_PLAUSIBLE_MPH, TRAINING_CUTOFF
 from sirenway.models import clusters, counts, response, speed, unreported
 from sirenway.operators.filters import filter_from
 from sirenway.sources.schemas import WEATHER_MEASURES
@@ -50,11 +50,13 @@ def forecast_calls(
     return counts.forecast_incident_counts(weather, roads, model, first, last)
 
 
-def find_unreported(spark: SparkSession, data: str, model: str, retrain: bool = False) -> DataFrame:
+def find_unreported(
+    spark: SparkSession, data: str, model: str, retrain: bool = False, max_speed: float = MAX_PLAUSIBLE_MPH
+) -> DataFrame:
     """Flag slowdowns that look like an incident but have no call; `retrain` first learns that look."""
     tables = Tables(spark, data)
     incidents, weather, roads = tables.incidents(), tables.weather(*WEATHER_MEASURES), tables.roads()
-    slots = materialize(unreported.describe_slots(tables.traffic(), incidents, weather, roads))
+    slots = materialize(unreported.describe_slots(tables.traffic(), incidents, weather, roads, max_speed=max_speed))
     if retrain:
         unreported.train_incident_pattern(slots, model)
     return unreported.flag_unreported(slots, incidents, roads, model)

@@ -40,3 +40,6 @@ HEAVY_CONGESTION = 0.5
 
 # Models learn from what happened before midnight UTC of this day and score what came after.
 TRAINING_CUTOFF = date(2017, 1, 16)
+
+# Faster readings are error codes of the traffic feed, such as 255.
+MAX_PLAUSIBLE_MPH = 150.0

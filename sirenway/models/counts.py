@@ -1,7 +1,7 @@
 """Forecasting the number of calls per road and day: a rate per road times a factor per day."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,13 +32,18 @@ def train_incident_counts(
 ) -> None:
     """Publish a Poisson regression of the whole map's daily calls, and each road's share of them.
 
-    A share blends the road's own record with the mean of its class. The more the roads of a class differ
-    beyond chance, the more their own records count (a gamma-Poisson model fitted by moments).
+    Every day from the first call to the cutoff counts, also one without calls. A share blends the road's own
+    record with the mean of its class. The more the roads of a class differ beyond chance, the more their own
+    records count (a gamma-Poisson model fitted by moments).
     """
     spark = incidents.sparkSession
     earlier = incidents.where(F.col("time_utc") < midnight(cutoff))
     on_map = lookup(earlier, roads.select("xdsegid"), ["xdsegid"], "left_semi")
-    days = _describe_days(on_map.groupBy(event_date("time_utc").alias("date")).count(), weather, stations)
+    logged = earlier.agg(dates_between(F.min(event_date("time_utc")), F.lit(cutoff - timedelta(1))).alias("dates"))
+    daily = logged.select(F.explode("dates").alias("date")).join(
+        on_map.groupBy(event_date("time_utc").alias("date")).count(), "date", "left"
+    )
+    days = _describe_days(daily.fillna({"count": 0}), weather, stations)
 
     calls = earlier.groupBy("xdsegid").count()
     records = materialize(roads.select("xdsegid", "frc").join(calls, "xdsegid", "left").fillna({"count": 0}))

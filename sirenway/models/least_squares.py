@@ -1,46 +1,61 @@
-"""Exact least squares. Spark sums the cross products of the terms; only their small square matrix is solved."""
+"""Least squares, with Spark summing all products over the rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property, partial
 from itertools import combinations_with_replacement
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MOST_TERMS = 2000
+from sirenway.kernels.sparse import normal_products
+from sirenway.storage.scratch import Scratch
 
-_TARGET, _ROWS = "(target)", "(rows)"
+# Conjugate gradients search this many directions in each pass over the data, until this residual is left.
+DIRECTIONS_PER_PASS = 48
+TOLERANCE = 1e-11
 
 
 @dataclass(frozen=True)
 class Fit:
-    """A solved system. Where the data leave an estimate open, it is None."""
+    """A solved system. The columns of `undetermined` are changes of the coefficients that would fit as well."""
 
     terms: list[str]
     coefficients: np.ndarray
-    inverse: np.ndarray
     undetermined: np.ndarray
-    residual_squares: float
-    observations: int
 
     def estimate(self, term: str, relative_to: str | None = None) -> float | None:
-        """A term's coefficient, or its difference from that of another term."""
-        if term not in self.terms or relative_to not in (*self.terms, None):
+        """A term's coefficient, or its difference from that of another term; None if the data leave it open."""
+        names = [term] if relative_to is None else [term, relative_to]
+        if not all(name in self._places for name in names):
             return None
-        contrast = np.array([(name == term) - (name == relative_to) for name in self.terms], dtype=float)
-        return None if np.abs(contrast @ self.undetermined).sum() > 1e-6 else float(contrast @ self.coefficients)
+        places, signs = [self._places[name] for name in names], np.array([1.0, -1.0][: len(names)])
+        is_open = np.abs(signs @ self.undetermined[places]).sum() > 1e-6
+        return None if is_open else float(signs @ self.coefficients[places])
+
+    @cached_property
+    def _places(self) -> dict[str, int]:
+        return {term: place for place, term in enumerate(self.terms)}
+
+
+@dataclass(frozen=True)
+class OrdinaryFit(Fit):
+    inverse: np.ndarray
+    residual_squares: float
+    observations: int
 
     def std_error(self, term: str) -> float | None:
-        """The classical standard error of a coefficient from `fit_ordinary`."""
+        """The classical standard error of a coefficient."""
         freedom = self.observations - len(self.terms)
         if freedom <= 0 or self.undetermined.size:
             return None
-        place = self.terms.index(term)
+        place = self._places[term]
         return float(np.sqrt(self.residual_squares / freedom * self.inverse[place, place]))
 
 
-def fit_ordinary(rows: DataFrame, terms: Mapping[str, Column], target: Column) -> Fit:
+def fit_ordinary(rows: DataFrame, terms: Mapping[str, Column], target: Column) -> OrdinaryFit:
     """Fit the target on an 'intercept' and the numeric terms, in one pass."""
     columns = [F.lit(1), *terms.values(), target]
     values = rows.select(*[column.cast("double").alias(f"v{place}") for place, column in enumerate(columns)])
@@ -52,71 +67,107 @@ def fit_ordinary(rows: DataFrame, terms: Mapping[str, Column], target: Column) -
 
 
 def fit_within_groups(rows: DataFrame, group: str, terms: Sequence[tuple[Column, Column]], target: Column) -> Fit:
-    """Fit the target on the terms and one effect per group, however many groups there are.
+    """Fit the target on the terms and one effect per group, however many terms and groups there are.
 
     A term is a name and a value that may both differ by row, so a factor is one term whose name is its level.
-    The groups' effects are never estimated: subtracting the products of each group's sums from the rows' cross
-    products removes them exactly (the Frisch-Waugh-Lovell theorem).
+    The normal equations are never written out: Spark multiplies by them, and the driver holds only a fixed number
+    of vectors over the terms. The same equations are also solved for random coefficients, and whatever part of
+    those does not come back is what the data leave open.
     """
-    named = [*terms, (F.lit(_TARGET), target), (F.lit(_ROWS), F.lit(1))]
-    entries = rows.select(
-        group,
-        *[name.alias(f"term{place}") for place, (name, _) in enumerate(named)],
-        *[value.cast("double").alias(f"v{place}") for place, (_, value) in enumerate(named)],
-    )
-    cells = (
-        _row_products(entries, len(named))
-        .unionByName(_group_products(entries, group, len(named)), allowMissingColumns=True)
-        .groupBy(F.least("a", "b"), F.greatest("a", "b"))
-        .agg(F.zeroifnull(F.sum("of_rows")), F.sum("of_groups"))
-        .take(MOST_TERMS**2)
-    )
-    names = sorted({name for cell in cells for name in cell[:2]} - {_TARGET, _ROWS})
-    if len(names) > MOST_TERMS:
-        raise ValueError(f"More than {MOST_TERMS} terms; make the factor with the most levels the group")
-    place = {name: number for number, name in enumerate([*names, _TARGET, _ROWS])}
-    raw, between = np.zeros((2, len(place), len(place)))
-    for a, b, of_rows, of_groups in cells:
-        raw[place[a], place[b]] = raw[place[b], place[a]] = of_rows
-        between[place[a], place[b]] = between[place[b], place[a]] = of_groups
-    return _solve(names, (raw - between)[:-1, :-1], np.diag(raw)[:-1], int(raw[-1, -1]))
-
-
-def _row_products(entries: DataFrame, width: int) -> DataFrame:
-    """Partial sums `of_rows` of the products of terms `a` and `b`."""
-    products = [
-        F.struct(F.col(f"term{a}").alias("a"), F.col(f"term{b}").alias("b"), F.expr(f"sum(v{a} * v{b}) AS of_rows"))
-        for a, b in combinations_with_replacement(range(width), 2)
-    ]
-    by_levels = entries.groupBy(*[f"term{place}" for place in range(width)])
-    return by_levels.agg(F.array(*products).alias("products")).select(F.inline("products"))
-
-
-def _group_products(entries: DataFrame, group: str, width: int) -> DataFrame:
-    """Per group, `of_groups`: the product of its sums of terms `a` and `b`, divided by its number of rows.
-
-    A group is first reduced to one sum per term, so its size does not matter.
+    with Scratch() as scratch:
+        design = scratch.materialize(_sparse_design(rows, group, terms, target, scratch))
+        names, moments, squares = _term_totals(design)
+        scale = np.sqrt(np.where(squares > 0, squares, 1.0))[:, None]
+
+        def multiply(vectors: np.ndarray) -> np.ndarray:
+            return _multiply(design, names, vectors / scale) / scale
+
+        wanted = moments[:, None] / scale
+        size = max(np.linalg.norm(wanted), 1.0)
+        trials = np.random.default_rng(0).normal(size=(len(names), DIRECTIONS_PER_PASS - 1)) / np.sqrt(len(names) + 1)
+        solved = _conjugate_gradients(multiply, np.hstack([wanted / size, multiply(trials)]))
+    lost = trials - solved[:, 1:]
+    lost[np.abs(lost).max(axis=1) < 1e-7] = 0
+    return Fit(names.to_pylist(), size * solved[:, 0] / scale[:, 0], _basis(lost / scale * scale.max(initial=1), 1e-6))
+
+
+def _sparse_design(
+    rows: DataFrame, group: str, terms: Sequence[tuple[Column, Column]], target: Column, scratch: Scratch
+) -> DataFrame:
+    """Rows of `entries`, with the `weight` of their own products and their `total` of the target.
+
+    There is one for each distinct combination of terms, and a negative one for each group's sums. That removes the
+    groups' effects exactly, without estimating them (the Frisch-Waugh-Lovell theorem).
     """
-    each_term = F.stack(F.lit(width), *[f"{part}{place}" for place in range(width) for part in ("term", "v")])
-    sums = (
-        entries.select(group, each_term.alias("term", "value"))
+    entries = F.array(*[F.struct(name.alias("term"), value.cast("double").alias("value")) for name, value in terms])
+    cells = scratch.materialize(
+        rows.groupBy(group, entries.alias("entries")).agg(
+            F.count("*").cast("double").alias("weight"), F.sum(target).alias("total")
+        )
+    )
+    of_cells = cells.groupBy("entries").agg(F.sum("weight").alias("weight"), F.sum("total").alias("total"))
+    # A cell counts once under each of its terms.
+    shares = [(F.sum(name) / len(terms)).alias(name) for name in ("weight", "total")]
+    of_groups = (
+        cells.select(group, "weight", "total", F.inline("entries"))
         .groupBy(group, "term")
-        .agg(F.sum("value").alias("value"))
+        .agg(F.sum(F.col("weight") * F.col("value")).alias("value"), *shares)
         .groupBy(group)
         .agg(
-            F.collect_list(F.struct("term", "value")).alias("sums"),
-            F.max(F.when(F.col("term") == _ROWS, F.col("value"))).alias("group_rows"),
+            F.collect_list(F.struct("term", "value")).alias("entries"),
+            (-1 / F.sum("weight")).alias("weight"),
+            (-F.sum("total") / F.sum("weight")).alias("total"),
         )
     )
-    return (
-        sums.select("group_rows", "sums", F.inline("sums").alias("a", "sum_a"))
-        .select("group_rows", "a", "sum_a", F.inline("sums").alias("b", "sum_b"))
-        .where(F.col("a") <= F.col("b"))
-        .select("a", "b", (F.col("sum_a") * F.col("sum_b") / F.col("group_rows")).alias("of_groups"))
+    return of_cells.unionByName(of_groups.drop(group))
+
+
+def _term_totals(design: DataFrame) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The terms' names, their products with the target within groups, and their plain sums of squares."""
+    value = F.col("value")
+    totals = (
+        design.select("weight", "total", F.inline("entries"))
+        .groupBy("term")
+        .agg(
+            F.sum(F.col("total") * value).alias("moment"),
+            F.sum(F.greatest("weight", F.lit(0.0)) * value * value).alias("squares"),
+        )
+        .toArrow()
+        .sort_by("term")
     )
+    return totals["term"].combine_chunks(), totals["moment"].to_numpy(), totals["squares"].to_numpy()
+
+
+def _multiply(design: DataFrame, terms: pa.Array, vectors: np.ndarray) -> np.ndarray:
+    per_task = design.mapInArrow(partial(normal_products, terms=terms, vectors=vectors), "cell long, product double")
+    cells = per_task.groupBy("cell").agg(F.sum("product").alias("product")).toArrow()
+    return np.bincount(cells["cell"].to_numpy(), cells["product"].to_numpy(), vectors.size).reshape(vectors.shape)
+
+
+def _conjugate_gradients(multiply: Callable[[np.ndarray], np.ndarray], wanted: np.ndarray) -> np.ndarray:
+    """Solve a positive semi-definite system for all columns at once, each step searching their joint span."""
+    solved, residuals, directions = np.zeros(wanted.shape), wanted, _basis(wanted, TOLERANCE)
+    while directions.size and np.linalg.norm(residuals, axis=0).max() > TOLERANCE:
+        images = multiply(directions)
+        curvatures, turn = np.linalg.eigh(directions.T @ images)
+        # A direction without curvature is rounding noise that no solution could remove.
+        turn = turn[:, curvatures > TOLERANCE] / np.sqrt(curvatures[curvatures > TOLERANCE])
+        directions, images = directions @ turn, images @ turn
+        steps = directions.T @ residuals
+        if np.abs(steps).max(initial=0) < TOLERANCE / 100:
+            break
+        solved, residuals = solved + directions @ steps, residuals - images @ steps
+        directions = _basis(residuals - directions @ (images.T @ residuals), TOLERANCE / 10)
+    return solved
+
+
+def _basis(vectors: np.ndarray, negligible: float) -> np.ndarray:
+    """Orthonormal columns that span the vectors, but for directions in which those are negligible."""
+    basis, lengths, _ = np.linalg.svd(vectors, full_matrices=False)
+    return basis[:, lengths > negligible]
 
 
-def _solve(terms: list[str], products: np.ndarray, squares: np.ndarray, observations: int) -> Fit:
+def _solve(terms: list[str], products: np.ndarray, squares: np.ndarray, observations: int) -> OrdinaryFit:
     """Solve the normal equations in `products`, whose last row and column belong to the target.
 
     Terms are scaled by their sums of `squares`, so that telling a singular system does not depend on units.
@@ -129,4 +180,4 @@ def _solve(terms: list[str], products: np.ndarray, squares: np.ndarray, observat
     coefficients = inverse @ products[:-1, -1]
     undetermined = directions[:, ~known] / np.linalg.norm(directions[:, ~known], axis=0)
     residual_squares = max(products[-1, -1] - coefficients @ products[:-1, -1], 0.0)
-    return Fit(terms, coefficients, inverse, undetermined, residual_squares, observations)
+    return OrdinaryFit(terms, coefficients, undetermined, inverse, residual_squares, observations)

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sirenway.defaults import STATIONS
+from sirenway.defaults import LOCAL_ZONE, MAX_PLAUSIBLE_MPH, STATIONS
 from sirenway.functions.numeric import clamp, floor_div
-from sirenway.functions.temporal import slot_start, time_slot
+from sirenway.functions.temporal import HOUR_SEC, clock_hour, is_weekend, local_hour, slot_start, time_slot
 from sirenway.models.linear import LinearModel, fit_logistic
 from sirenway.operators.lookup import lookup, where_present
 from sirenway.operators.network import both_ends, road_links
@@ -18,9 +18,7 @@ from sirenway.storage.scratch import materialize
 from sirenway.storage.versions import published, publishing
 
 SLOT_SEC = 300
-
-# Faster readings are error codes of the feed, not traffic.
-MAX_PLAUSIBLE_MPH = 150
+_SLOTS_PER_HOUR = HOUR_SEC // SLOT_SEC
 
 # The phases of an incident's trace in traffic, as first and last slot counted from that of the call.
 _PHASES = {"lead_up": (-8, -2), "onset": (-1, 0), "trough": (1, 3), "recovery": (6, 10)}
@@ -37,27 +35,34 @@ def describe_slots(
     weather: DataFrame,
     roads: DataFrame,
     stations: Sequence[str] = STATIONS,
+    max_speed: float = MAX_PLAUSIBLE_MPH,
+    zone: str = LOCAL_ZONE,
 ) -> DataFrame:
     """One row per segment and five-minute slot that is followed by traffic: its course, and the calls near it.
 
-    Each phase is the mean speed in it relative to the segment's usual speed, 0 where nothing was measured.
+    Each phase is the mean speed in it relative to what is usual there at that time, 0 where nothing was measured,
+    so a jam that comes every day leaves no trace. Speeds above `max_speed` are taken for error codes and left out;
+    pass infinity to keep them.
     """
     slot = time_slot("measurement_tstamp", SLOT_SEC).alias("slot")
-    readings = segment_readings(traffic).where(F.col("speed") <= MAX_PLAUSIBLE_MPH).select("xdsegid", slot, "speed")
+    readings = segment_readings(traffic).where(F.col("speed") <= max_speed).select("xdsegid", slot, "speed")
     slots = (
         readings.unionByName(_call_slots(incidents).withColumn("called", F.lit(True)), allowMissingColumns=True)
         .groupBy("xdsegid", "slot")
         .agg(F.avg("speed").alias("speed"), (F.count("called") > 0).alias("called"))
+        .repartition("xdsegid")
+        .withColumn("slot_start", slot_start("slot", SLOT_SEC))
+        .withColumn("usual_speed", _usual_speed(zone))
+        .withColumn("change", F.col("speed") / F.col("usual_speed") - 1)
     )
     in_order = Window.partitionBy("xdsegid").orderBy("slot")
     call_slot = F.when(F.col("called"), F.col("slot"))
     last_call_in_sight = F.max(call_slot).over(in_order.rangeBetween(Window.unboundedPreceding, _QUIET_SLOTS))
     courses = slots.withColumns(
         {
-            "usual_speed": F.avg("speed").over(Window.partitionBy("xdsegid")),
             "near_call": (last_call_in_sight >= F.col("slot") - _QUIET_SLOTS).eqNullSafe(True),
-            **{name: F.avg("speed").over(in_order.rangeBetween(*span)) for name, span in _PHASES.items()},
-            "slot_start": slot_start("slot", SLOT_SEC),
+            **{name: F.avg("change").over(in_order.rangeBetween(*span)) for name, span in _PHASES.items()},
+            "slowed_speed": F.avg("speed").over(in_order.rangeBetween(*_PHASES["trough"])),
         }
     )
     measured = with_road(where_present(courses, "speed", "trough"), roads, "frc")
@@ -67,8 +72,8 @@ def describe_slots(
         "called",
         "near_call",
         "usual_speed",
-        F.col("trough").alias("slowed_speed"),
-        *[F.zeroifnull(F.col(name) / F.col("usual_speed") - 1).alias(name) for name in _PHASES],
+        "slowed_speed",
+        *[F.zeroifnull(name).alias(name) for name in _PHASES],
         F.sqrt(F.zeroifnull(clamp("precip_mm", 0.0, 25.0))).alias("wetness"),
         (F.col("frc") <= 2).eqNullSafe(True).cast("double").alias("major_road"),
     )
@@ -105,6 +110,23 @@ def flag_unreported(slots: DataFrame, incidents: DataFrame, roads: DataFrame, pa
     )
 
 
+def _usual_speed(zone: str) -> Column:
+    """A segment's mean speed on other workdays, or other weekend days, at the same local time.
+
+    That takes more than one day's worth of slots. Failing that the whole hour serves, and then all of the segment.
+    """
+
+    def on_other_days(slots_per_day: int, *keys: Column | str) -> Column:
+        all_days, this_day = Window.partitionBy(*keys), Window.partitionBy(*keys, clock_hour("slot_start"))
+        total, count = (fold("speed").over(all_days) - fold("speed").over(this_day) for fold in (F.sum, F.count))
+        return F.when(count > slots_per_day, total / count)
+
+    hour = "xdsegid", is_weekend("slot_start", zone), local_hour("slot_start", zone)
+    slot_of_hour = F.pmod("slot", F.lit(_SLOTS_PER_HOUR))
+    overall = F.avg("speed").over(Window.partitionBy("xdsegid"))
+    return F.coalesce(on_other_days(1, *hour, slot_of_hour), on_other_days(_SLOTS_PER_HOUR, *hour), overall)
+
+
 def _beside_calls(peaks: DataFrame, incidents: DataFrame, roads: DataFrame) -> DataFrame:
     """The peaks within the quiet time of a call on a touching road.
 

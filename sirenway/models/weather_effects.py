@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +10,7 @@ from sirenway.defaults import CLEAR_SKY, STATIONS
 from sirenway.functions.numeric import is_above
 from sirenway.functions.temporal import HOUR_SEC, clock_hour, event_hour, slot_start
 from sirenway.models.least_squares import Fit, fit_ordinary, fit_within_groups
-from sirenway.operators.lookup import where_present
+from sirenway.operators.lookup import lookup, where_present
 from sirenway.operators.roads import with_road
 from sirenway.operators.traffic import join_latest_reading, segment_readings
 from sirenway.operators.weather import hourly_measures, join_hourly, join_latest_report, responses_by_label
@@ -46,10 +47,9 @@ def weather_effect_within_segments(
     answered = where_present(incidents, "xdsegid").where(is_above("response_time_sec", 0))
     observations = responses_by_label(answered, weather, stations)
     fit = fit_within_groups(observations, "xdsegid", _hour_and_label(), F.log("response_time_sec"))
-    return (
-        observations.groupBy("description")
-        .agg(F.count("*").alias("observations"))
-        .withColumn("delay_factor", F.exp(_label_effect(fit, baseline)))
+    labels = observations.groupBy("description").agg(F.count("*").alias("observations"))
+    return _with_label_effect(labels, fit, baseline, "effect").select(
+        *labels.columns, F.exp("effect").alias("delay_factor")
     )
 
 
@@ -66,21 +66,23 @@ def weather_delay_attribution(
     Two fits compare like with like, on the same segment at the same hour of day. The first, on the whole
     traffic feed, finds how much congestion each label adds. The second finds how congestion and, beyond it,
     each label stretch response time. Undoing both gives `clear_sky_sec`, and the difference is shared out by
-    the size of the two effects. Estimates are null for a call without a positive response time or a label.
+    the size of the two effects. Estimates are null for a call without a positive response time or a label. Where
+    the data leave the effect by way of traffic open, only the direct delay is given.
     """
     calls = incidents.select("incident_id", "xdsegid", "time_utc", "response_time_sec")
     calls = materialize(join_latest_report(join_latest_reading(calls, traffic), weather, stations))
     on_traffic, on_response = _fit_congestion(traffic, weather, stations), _fit_response(calls)
 
     response = F.when(is_above("response_time_sec", 0), F.col("response_time_sec"))
-    per_congestion = on_response.estimate("congestion") or 0.0
+    through_congestion = F.col("added_congestion") * F.lit(on_response.estimate("congestion"))
     direct, by_traffic = F.col("direct"), F.col("by_traffic")
-    delay = response * (1 - F.exp(-direct - by_traffic))
-    seconds_per_effect = F.coalesce(F.try_divide(delay, direct + by_traffic), F.when(delay == 0, response))
+    delay, known = response * (1 - F.exp(-direct - by_traffic)), direct + F.zeroifnull(by_traffic)
+    seconds_per_effect = response * F.when(known == 0, 1.0).otherwise(-F.expm1(-known) / known)
     return (
         with_road(calls, roads, "county", "frc")
-        .withColumn("direct", _label_effect(on_response, baseline))
-        .withColumn("by_traffic", F.zeroifnull(_label_effect(on_traffic, baseline)) * per_congestion)
+        .transform(_with_label_effect, on_response, baseline, "direct")
+        .transform(_with_label_effect, on_traffic, baseline, "added_congestion")
+        .withColumn("by_traffic", F.when(F.col("description") == baseline, 0.0).otherwise(through_congestion))
         .select(
             "incident_id",
             "xdsegid",
@@ -120,11 +122,11 @@ def _hour_and_label() -> list[tuple[Column, Column]]:
     return [(hour, F.lit(1)), (F.concat(F.lit(_LABEL), "description"), F.lit(1))]
 
 
-def _label_effect(fit: Fit, baseline: str) -> Column:
-    """The fitted effect of the row's `description`, relative to the baseline's."""
+def _with_label_effect(rows: DataFrame, fit: Fit, baseline: str, name: str) -> DataFrame:
+    """Add the fitted effect of each row's `description`, relative to the baseline's."""
     terms = [term for term in fit.terms if term.startswith(_LABEL)]
-    effects = F.map_from_arrays(
-        F.lit([term.removeprefix(_LABEL) for term in terms]).cast("array<string>"),
-        F.lit([fit.estimate(term, relative_to=_LABEL + baseline) for term in terms]).cast("array<double>"),
-    )
-    return effects[F.col("description")]
+    effects = {
+        "description": pa.array([term.removeprefix(_LABEL) for term in terms], pa.string()),
+        name: pa.array([fit.estimate(term, relative_to=_LABEL + baseline) for term in terms], pa.float64()),
+    }
+    return lookup(rows, rows.sparkSession.createDataFrame(pa.table(effects)), ["description"], "left")

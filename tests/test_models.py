@@ -91,6 +91,35 @@ def test_an_effect_that_the_calls_leave_open_is_null(spark, tmp_path):
     assert {row[0]: row[2] for row in found.collect()} == {"Clear Sky": 1, "Snow": pytest.approx(2), "Fog": None}
 
 
+def test_thousands_of_labels_get_the_effects_of_a_dense_fit(spark, tmp_path):
+    random, labels, segments = np.random.default_rng(2), 2500, 150
+    hour = np.repeat(np.arange(2 * labels + 300), 2)
+    label = np.concatenate([random.permutation(labels), random.permutation(labels), np.zeros(300, int)])[hour]
+    segment = random.integers(segments, size=len(hour))
+    log_wait = 5 + np.sin(label) / 3 + np.cos(segment) + random.normal(0, 0.2, len(hour))
+    names = ["Clear Sky", *(f"label {number}" for number in range(1, labels))]
+    times = [at("2017-01-01") + timedelta(hours=number) for number in hour.tolist()]
+    calls = list(zip(range(len(hour)), segment.tolist(), times, np.exp(log_wait).tolist()))
+    weather = [("KBNA", time, names[number]) for time, number in zip(times, label)]
+    calls.append((-1, segments, at("2016-01-01"), 60.0))
+    weather.append(("KBNA", at("2016-01-01"), "on a segment of its own"))
+
+    design = np.hstack([np.eye(labels)[label, 1:], np.eye(24)[hour % 24, 1:], np.eye(segments)[segment]])
+    effects = [0, *np.linalg.solve(design.T @ design, design.T @ log_wait)[: labels - 1]]
+    found = queries.weather_effect_within_segments(spark, write_tables(tmp_path, incidents=calls, weather=weather))
+    factors = dict(found.select("description", "delay_factor").collect())
+    assert factors.pop("on a segment of its own") is None
+    assert factors == pytest.approx(dict(zip(names, np.exp(effects))), rel=1e-6)
+
+
+def test_without_any_traffic_its_share_of_the_delay_is_null(spark, tmp_path):
+    weather = [("KBNA", at("2017-01-01 08:00"), "Clear Sky"), ("KBNA", at("2017-01-02 08:00"), "Snow")]
+    calls = [(day, 7, at(f"2017-01-0{day} 08:30"), 100.0 * day) for day in (1, 2)]
+    found = queries.weather_delay_attribution(spark, write_tables(tmp_path, incidents=calls, weather=weather))
+    delays = found.sort("incident_id").select("direct_delay_sec", "traffic_delay_sec", "weather_delay_sec")
+    assert delays.collect() == [(0, 0, 0), (pytest.approx(100), None, None)]
+
+
 def test_attribution_finds_planted_direct_and_traffic_effects(spark, tmp_path):
     random, calls, readings, reports = np.random.default_rng(9), [], [], []
     for hour in range(600):
@@ -184,6 +213,12 @@ def test_count_forecast_beats_the_mean_and_ignores_later_calls(spark, sample_dir
     assert np.allclose(found["expected_incidents"], again["expected_incidents"], rtol=1e-9)
 
 
+def test_days_without_calls_lower_the_count_forecast(spark, tmp_path):
+    calls = [(day, 1, at("2017-01-16") - timedelta(day)) for day in range(4, 29, 4)]
+    found = queries.forecast_incident_counts(spark, write_tables(tmp_path, incidents=calls, roads=[(1, None, 3)]))
+    assert found.agg(F.avg("expected_incidents")).first()[0] == pytest.approx(0.25, rel=0.05)
+
+
 @pytest.mark.parametrize("history", ["awkward", "none", "one_row"])
 @pytest.mark.parametrize(
     ("query", "column"),
@@ -289,6 +324,20 @@ def test_a_slowdown_is_flagged_once_unless_a_touching_road_has_a_call(spark, tmp
     ]
 
 
+def test_a_daily_jam_is_not_flagged_but_a_single_one_is(spark, tmp_path):
+    def moment(slot):
+        return at("2017-01-02 06:00") + timedelta(minutes=5 * slot)
+
+    day, mild, deep = 288, [45.0, 40.0, 45.0], [20.0, 10.0, 20.0]
+    dips = {(1, slot): mild for slot in range(50, 5 * day - 50, 50)}
+    dips |= {(2, slot): deep for slot in range(100, 5 * day, day)} | {(2, 2 * day + 200): deep}
+    speeds = {(road, slot + step): speed for (road, slot), dip in dips.items() for step, speed in enumerate(dip, 1)}
+    readings = [(road, moment(slot), speeds.get((road, slot), 60.0)) for road in (1, 2) for slot in range(5 * day)]
+    calls = [(slot, road, moment(slot)) for road, slot in dips if road == 1]
+    flags = queries.detect_unreported_incidents(spark, write_tables(tmp_path, incidents=calls, traffic=readings))
+    assert flags.select("xdsegid", F.unix_seconds("slot_start")).collect() == [(2, moment(2 * day + 200).timestamp())]
+
+
 @pytest.mark.parametrize(
     "query",
     [
