@@ -1,6 +1,6 @@
 """Row selections and key columns that the jobs start from. Text always matches exactly."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sirenway.defaults import CLEAR_SKY, COUNTY, STATIONS, WINDOW_DAYS
 from sirenway.functions.numeric import is_above, nan_to_null
-from sirenway.functions.temporal import DAY_SEC, event_date, event_hour, midnight
+from sirenway.functions.temporal import DAY_SEC, days_spanned, event_date, event_hour, midnight
 from sirenway.operators.lookup import where_present
 
 
@@ -72,6 +72,32 @@ def filter_from(rows: DataFrame, time: str, first: date) -> DataFrame:
 def filter_days(rows: DataFrame, time: str, first: date, last: date, lead_sec: int = 0) -> DataFrame:
     """Rows timed from `lead_sec` before the first UTC day to the end of the last.
 
-    The timestamp is compared with constants, so the scan skips files and row groups outside the range.
+    The timestamp is compared with constants, so the scan skips folders, files and row groups outside the range.
     """
+    rows = prune_dates(rows, first, last, lead_sec)
     return rows.where((F.col(time) >= midnight(first, -lead_sec)) & (F.col(time) < midnight(last, DAY_SEC)))
+
+
+def filter_dates(rows: DataFrame, time: str, dates: Collection[date]) -> DataFrame:
+    """Rows timed on one of the UTC dates. Like `filter_days`, it also skips the folders in the gaps between them."""
+    if not dates:
+        return rows.limit(0)
+    if _has_dates(rows):
+        nearby = {day + timedelta(shift) for day in dates for shift in (-1, 0, 1)}
+        rows = rows.where(F.col("date").isin(nearby) | F.isnull("date"))
+    return filter_days(rows, time, min(dates), max(dates)).where(event_date(time).isin(*dates))
+
+
+def prune_dates(rows: DataFrame, first: date, last: date, lead_sec: int = 0) -> DataFrame:
+    """Of a table that is split by the `date` of its events, skip the folders that cannot hold these UTC days.
+
+    One more date stays on either side, in case the dates are local ones, and so do the rows without a date.
+    """
+    if not _has_dates(rows):
+        return rows
+    earliest = F.date_sub(F.lit(first), days_spanned(lead_sec + DAY_SEC // 2))
+    return rows.where(F.col("date").between(earliest, F.date_add(F.lit(last), 1)) | F.isnull("date"))
+
+
+def _has_dates(rows: DataFrame) -> bool:
+    return ("date", "date") in rows.dtypes

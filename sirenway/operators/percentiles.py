@@ -10,75 +10,41 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sirenway.functions.numeric import nan_to_null
-from sirenway.operators.lookup import lookup, where_present
-
-LARGE_GROUP_ROWS = 200_000
-
-# At most this many groups are ranked across tasks, which bounds what is broadcast. Any further group holds
-# under a ten-thousandth of the rows and takes the ordinary, equally exact, way.
-MOST_LARGE_GROUPS = 10_000
+from sirenway.operators.lookup import lookup
+from sirenway.storage.scratch import materialize
 
 # Values are ranked in bins that span a thousandth of their magnitude.
 _BINS_PER_E_FOLD = 1000
 
 
 def percentiles(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    levels: Mapping[str, float],
-    *aggregates: Column,
-    large_group_rows: int = LARGE_GROUP_ROWS,
+    rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float], *aggregates: Column
 ) -> DataFrame:
     """One row per group with the other `aggregates` and a column per named level. Null and NaN are skipped.
 
-    Spark's `percentile` keeps a group's values in one task's memory. That is the fastest way for ordinary
-    groups; large ones are ranked across tasks instead and withheld from it.
+    The aggregates see each distinct value once, null included, and must weigh it by its number of rows, `ties`.
     """
-    rows = rows.withColumn(value, nan_to_null(value))
-    numbers = where_present(rows, value)
-    _, large_rows = split_by_group_size(numbers, keys, large_group_rows)
-    large_groups = (
-        rank_values(large_rows, keys, value)
-        .groupBy(*keys)
-        .agg(F.array(*[percentile_of_ranked(value, level) for level in levels.values()]).alias("_ranked"))
-    )
-    in_memory = F.percentile(F.when(F.isnull("_ranked"), F.col(value)), list(levels.values()))
-    return (
-        lookup(rows, F.broadcast(large_groups), keys, "left", match_nulls=True)
-        .groupBy(*keys)
-        .agg(*aggregates, F.coalesce(F.first("_ranked"), in_memory).alias("_found"))
-        .withColumns({name: F.col("_found")[place] for place, name in enumerate(levels)})
-        .drop("_found")
-    )
-
-
-def split_by_group_size(
-    rows: DataFrame, keys: Sequence[str], large_group_rows: int = LARGE_GROUP_ROWS
-) -> tuple[DataFrame, DataFrame]:
-    """The rows of groups that one task can hold, and the rows of groups that are too large for that."""
-    sizes = rows.groupBy(*keys).count().where(F.col("count") > large_group_rows)
-    large = F.broadcast(sizes.orderBy(F.desc("count"), *keys).limit(MOST_LARGE_GROUPS).select(*keys))
-    return tuple(lookup(rows, large, keys, how, match_nulls=True) for how in ("left_anti", "left_semi"))
+    ranked = rank_values(rows.withColumn(value, nan_to_null(value)), keys, value)
+    found = [percentile_of_ranked(value, level).alias(name) for name, level in levels.items()]
+    return ranked.groupBy(*keys).agg(*aggregates, *found)
 
 
 def rank_values(rows: DataFrame, keys: Sequence[str], value: str, weight: Column | None = None) -> DataFrame:
-    """One row per group and distinct value, which must be a number, and its place among the group's values.
+    """One row per group and distinct value, which must be a number or null, and its place in the group.
 
-    `ties` counts the rows with that value, `below` those with a smaller one and `size` all in the group.
-    Values are sorted bin by bin, and each bin is offset by the sizes of the bins before it.
+    `ties` counts the rows with that value, `below` those with a smaller one and `size` all that have a number.
+    The rows are read once. Values are sorted bin by bin, so a large group spreads over many tasks, and each bin is
+    offset by the sizes of the bins before it.
     """
     number = F.col(value)
-    value_bin = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BINS_PER_E_FOLD)
-    counts = (
-        rows.groupBy(*keys, value)
-        .agg((F.count("*") if weight is None else F.sum(weight)).alias("ties"))
-        .withColumn("_bin", value_bin)
+    ties = F.count("*") if weight is None else F.sum(weight)
+    counts = materialize(rows.groupBy(*keys, value).agg(ties.alias("ties"))).withColumn(
+        "_bin", F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BINS_PER_E_FOLD)
     )
     group = Window.partitionBy(*keys)
     bins = (
         counts.groupBy(*keys, "_bin")
-        .agg(F.sum("ties").alias("ties"))
+        .agg(F.sum(F.when(number.isNotNull(), F.col("ties"))).alias("ties"))
         .select(
             *keys,
             "_bin",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sirenway.functions.numeric import is_above
 from sirenway.functions.temporal import event_date
 from sirenway.operators.filters import (
-    filter_days,
+    filter_dates,
     keyed_readings,
     rename_segment_key,
     unkeyed_readings,
@@ -25,9 +25,9 @@ def load_traffic(traffic: DataFrame, path: str, dates: Collection[date] = ()) ->
 
     With `dates`, just those are loaded, and one for which the feed has no rows any more is emptied.
     """
-    rows = with_date_hour(rename_segment_key(traffic), "measurement_tstamp")
     if dates:
-        rows = filter_days(rows, "measurement_tstamp", min(dates), max(dates)).where(F.col("date").isin(*dates))
+        traffic = filter_dates(traffic, "measurement_tstamp", dates)
+    rows = with_date_hour(rename_segment_key(traffic), "measurement_tstamp")
     table = StoredTable(traffic.sparkSession, path, split_by="date")
     table.replace_splits(rows, dates)
     return table

@@ -1,16 +1,18 @@
 """Each input and each stage of the map jobs on its own, with default settings."""
 
 from collections.abc import Callable
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirenway.defaults import MAP_DATE
+from sirenway.defaults import MAP_DATE, WINDOW_DAYS
 from sirenway.functions import temporal
 from sirenway.functions.geometry import line_to_points
 from sirenway.functions.numeric import positive_or_zero
 from sirenway.operators import filters, inspection, markers
+from sirenway.operators.lookup import where_present
 from sirenway.operators.traffic import READING_COLUMNS
 from sirenway.plans.maps import averages, layers
 from sirenway.sources.tables import Tables
@@ -63,7 +65,11 @@ def filter_moving(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_date_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily segment averages of all counties that fall in the date map's opening window."""
     tables = Tables(spark, data_dir)
-    daily = averages.by_segment_and_date(tables.incidents(), tables.weather())
+    window = MAP_DATE - timedelta(WINDOW_DAYS), MAP_DATE + timedelta(WINDOW_DAYS)
+    daily = averages.by_segment_and_date(
+        filters.filter_days(tables.incidents(), "time_utc", *window),
+        filters.filter_days(tables.weather(), "timestamp_utc", *window),
+    )
     return filters.filter_date_window(daily, MAP_DATE).select("xdsegid", "date", _AVERAGE)
 
 
@@ -76,7 +82,7 @@ def filter_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates that have map points, each with its slider position and the caption that this position shows."""
-    dates = inspection.distinct_values(_daily_layer(spark, data_dir), "date")
+    dates = inspection.distinct_values(where_present(_daily_layer(spark, data_dir), "date"), "date")
     position = temporal.iso_to_epoch(temporal.date_to_label("date"))
     return dates.select("date", position.alias("epoch_sec"), temporal.epoch_to_label(position).alias("caption"))
 

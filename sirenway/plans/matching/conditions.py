@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sirenway.defaults import STATIONS
 from sirenway.functions.numeric import nan_to_null
 from sirenway.functions.temporal import event_date
-from sirenway.operators.filters import filter_days
+from sirenway.operators.filters import filter_days, prune_dates
 from sirenway.operators.roads import with_road
 from sirenway.operators.traffic import join_latest_reading
 from sirenway.operators.weather import join_latest_report
@@ -63,6 +63,7 @@ def backfill_conditions(
     """
     table = StoredTable(incidents.sparkSession, path, split_by="date")
     day = event_date("time_utc")
+    incidents = prune_dates(incidents, first, last)
     found = table.splits_of(incidents.select(day.alias("date")))
     finished = set(table.splits)
     pending = sorted(d for d in found if d is not None and first <= d <= last and str(d) not in finished)

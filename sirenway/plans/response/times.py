@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sirenway.defaults import LOCAL_ZONE, TARGET_RESPONSE_SEC, WINDOW_DAYS
-from sirenway.functions.numeric import is_number
+from sirenway.functions.numeric import is_number, weighted_mean
 from sirenway.functions.temporal import event_date, local_hour, local_weekday
 from sirenway.operators.lookup import lookup, where_present
 from sirenway.operators.percentiles import percentiles
@@ -24,8 +24,8 @@ def response_by_hour_of_week(
         keys,
         "response_time_sec",
         {"median_sec": 0.5, "p90_sec": 0.9},
-        F.count("*").alias("incidents"),
-        F.avg((F.col("response_time_sec") <= target_sec).cast("double")).alias("on_time_share"),
+        F.sum("ties").alias("incidents"),
+        weighted_mean((F.col("response_time_sec") <= target_sec).cast("double"), "ties").alias("on_time_share"),
     ).select(*keys, "incidents", "median_sec", "p90_sec", "on_time_share")
 
 
@@ -55,7 +55,7 @@ def response_outliers(incidents: DataFrame, min_incidents: int = 8, fence: float
     calls = _answered(incidents).select("incident_id", "xdsegid", "response_time_sec")
     quartiles = {"q1_sec": 0.25, "q3_sec": 0.75}
     limits = (
-        percentiles(calls, ["xdsegid"], "response_time_sec", quartiles, F.count("*").alias("calls"))
+        percentiles(calls, ["xdsegid"], "response_time_sec", quartiles, F.sum("ties").alias("calls"))
         .where(F.col("calls") >= min_incidents)
         .drop("calls")
         .withColumn("limit_sec", F.col("q3_sec") + fence * (F.col("q3_sec") - F.col("q1_sec")))

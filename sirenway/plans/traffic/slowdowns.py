@@ -1,13 +1,14 @@
 """Readings far slower than is usual for their segment and hour."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sirenway.functions.temporal import MICROS, event_hour, time_slot
 from sirenway.operators.filters import moving_readings
 from sirenway.operators.lookup import lookup, where_present
-from sirenway.operators.percentiles import LARGE_GROUP_ROWS, percentile_of_ranked, rank_values, split_by_group_size
+from sirenway.operators.percentiles import percentiles
 from sirenway.operators.sessions import bursts
+from sirenway.storage.scratch import materialize
 
 _TIME = "measurement_tstamp"
 
@@ -18,7 +19,6 @@ def unusual_slowdowns(
     below_share: float = 0.5,
     min_readings: int = 10,
     lookback_sec: int = 1800,
-    large_group_rows: int = LARGE_GROUP_ROWS,
 ) -> DataFrame:
     """Readings below a share of their segment's median speed at that UTC hour of the day.
 
@@ -26,31 +26,20 @@ def unusual_slowdowns(
     a call came from the segment in the `lookback_sec` up to the reading.
     """
     slow = (
-        _with_usual_speed(traffic, large_group_rows)
+        _with_usual_speed(traffic)
         .where((F.col("readings") >= min_readings) & (F.col("speed") < below_share * F.col("usual_speed")))
         .select("xd_id", _TIME, "speed", "usual_speed")
     )
     return _with_recent_call(slow, incidents, lookback_sec)
 
 
-def _with_usual_speed(traffic: DataFrame, large_group_rows: int) -> DataFrame:
-    """Each reading with its group's median and size. An ordinary group is shuffled once and settled in its task."""
+def _with_usual_speed(traffic: DataFrame) -> DataFrame:
+    """Each reading with its group's median and size."""
     keys = ["xd_id", "hour"]
-    rows = moving_readings(traffic).withColumn("hour", event_hour(_TIME))
-    ordinary, large = split_by_group_size(rows, keys, large_group_rows)
-
-    def readings(some_rows: DataFrame) -> DataFrame:
-        return some_rows.groupBy(*keys, _TIME).agg(F.min("speed").alias("speed"))
-
-    group = Window.partitionBy(*keys)
-    in_task = {"usual_speed": F.median("speed").over(group), "readings": F.count("*").over(group)}
-    across_tasks = (
-        rank_values(readings(large), keys, "speed")
-        .groupBy(*keys)
-        .agg(percentile_of_ranked("speed", 0.5).alias("usual_speed"), F.max("size").alias("readings"))
-    )
-    settled = readings(ordinary.repartition(*keys)).withColumns(in_task)
-    return settled.unionByName(lookup(readings(large), across_tasks, keys))
+    lowest = materialize(moving_readings(traffic).groupBy("xd_id", _TIME).agg(F.min("speed").alias("speed")))
+    readings = lowest.withColumn("hour", event_hour(_TIME))
+    usual = percentiles(readings, keys, "speed", {"usual_speed": 0.5}, F.sum("ties").alias("readings"))
+    return lookup(readings, usual, keys)
 
 
 def _with_recent_call(readings: DataFrame, incidents: DataFrame, lookback_sec: int) -> DataFrame:

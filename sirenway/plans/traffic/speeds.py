@@ -33,8 +33,8 @@ def traffic_speed_profile(traffic: DataFrame, zone: str = LOCAL_ZONE) -> DataFra
         ["xd_id", "weekend", "local_hour"],
         "speed",
         {"p15_speed": 0.15, "median_speed": 0.5, "p85_speed": 0.85},
-        F.count("*").alias("readings"),
-        (F.count("*") / F.sum(1 / F.col("speed"))).alias("harmonic_speed"),
+        F.sum("ties").alias("readings"),
+        (F.sum("ties") / F.sum(F.col("ties") / F.col("speed"))).alias("harmonic_speed"),
     )
 
 

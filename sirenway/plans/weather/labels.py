@@ -29,17 +29,14 @@ def response_by_weather(
 ) -> DataFrame:
     """The distribution of response times per label, and Welch's t for how surely it differs from `baseline`."""
     mean = F.col("avg_response_time_sec")
-    labels = materialize(
-        percentiles(
-            responses_by_label(incidents, weather, stations),
-            ["description"],
-            "response_time_sec",
-            {"median_sec": 0.5, "p90_sec": 0.9},
-            F.count("*").alias("incidents"),
-            F.avg("response_time_sec").alias("avg_response_time_sec"),
-            F.stddev_samp("response_time_sec").alias("stddev_sec"),
-        )
+    responses = responses_by_label(incidents, weather, stations)
+    moments = responses.groupBy("description").agg(
+        F.count("*").alias("incidents"),
+        F.avg("response_time_sec").alias("avg_response_time_sec"),
+        F.stddev_samp("response_time_sec").alias("stddev_sec"),
     )
+    levels = percentiles(responses, ["description"], "response_time_sec", {"median_sec": 0.5, "p90_sec": 0.9})
+    labels = materialize(moments.join(levels, "description"))
     variance_of_mean = F.pow("stddev_sec", 2) / F.col("incidents")
     clear = single_row(filter_weather(labels, baseline).select(mean.alias("mean"), variance_of_mean.alias("variance")))
     welch_t = F.try_divide(mean - F.col("clear.mean"), F.sqrt(variance_of_mean + F.col("clear.variance")))

@@ -15,11 +15,12 @@ from sirenway.operators.lookup import lookup
 from sirenway.operators.percentiles import percentiles
 from sirenway.operators.timeline import highest, join_latest, lowest, summarise_around, summarise_until, total
 from sirenway.plain_sql import plain_sql
+from sirenway.plans.inspection import queries as inspection
 from sirenway.plans.maps import queries as maps
 from sirenway.plans.matching import queries as matching
 from sirenway.plans.spatial import queries as spatial
 from sirenway.plans.traffic import queries as traffic
-from sirenway.plans.traffic import slowdowns
+from sirenway.plans.traffic.speeds import traffic_speed_profile
 from sirenway.plans.weather import queries as weather
 from sirenway.sources.tables import Tables
 from tests.support.compare import assert_matches_sql
@@ -76,8 +77,7 @@ def test_latest_event(spark, anchors, events, max_age):
         assert row.latest == min(recent, key=lambda value: (-events[value][1], value), default=None)
 
 
-@pytest.mark.parametrize("large_group_rows", [0, 100, 10_000])
-def test_percentiles_are_exact_whichever_way_a_group_takes(spark, large_group_rows):
+def test_percentiles_are_exact(spark):
     random = np.random.default_rng(3)
     groups = {
         "spread": random.normal(0, 1000, 900).tolist(),
@@ -89,7 +89,7 @@ def test_percentiles_are_exact_whichever_way_a_group_takes(spark, large_group_ro
     rows = [(name, value) for name, numbers in groups.items() for value in [*numbers, None, NAN]] + [("none", None)]
     levels = {"p0": 0.0, "p15": 0.15, "p50": 0.5, "p100": 1.0}
     table = spark.createDataFrame(rows, "name string, value double")
-    found = percentiles(table, ["name"], "value", levels, F.count("*").alias("rows"), large_group_rows=large_group_rows)
+    found = percentiles(table, ["name"], "value", levels, F.sum("ties").alias("rows"))
 
     expected = {name: [len(v) + 2, *np.quantile(v, list(levels.values()))] for name, v in groups.items()}
     by_name = {row[0]: list(row[1:]) for row in found.collect()}
@@ -97,10 +97,24 @@ def test_percentiles_are_exact_whichever_way_a_group_takes(spark, large_group_ro
     assert by_name == {name: pytest.approx(numbers, rel=1e-12) for name, numbers in expected.items()}
 
 
-def test_slowdowns_are_the_same_when_busy_segments_are_ranked_across_tasks(spark, awkward_dir):
-    tables = Tables(spark, awkward_dir)
-    slow = slowdowns.unusual_slowdowns(tables.traffic(), tables.incidents(), large_group_rows=120)
-    assert_matches_sql(slow, awkward_dir, plain_sql(traffic.unusual_slowdowns))
+def test_a_large_group_is_ranked_bin_by_bin_to_the_same_bits_as_a_small_one(spark):
+    def median(rows):
+        values = spark.range(rows).select(F.lit(0).alias("key"), ((F.col("id") - rows // 2) * 0.1 + 0.7).alias("value"))
+        return percentiles(values, ["key"], "value", {"median": 0.5})
+
+    large = median(300_000)
+    assert large.first() == median(2).first() and "percentile(" not in physical_plan(large)
+
+
+def test_the_speed_profile_reads_the_feed_once(spark, awkward_dir):
+    feed, passed = Tables(spark, awkward_dir).traffic(), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            passed.add(len(batch))
+            yield batch
+
+    assert traffic_speed_profile(feed.mapInArrow(counted, feed.schema)).collect() and passed.value == feed.count()
 
 
 @pytest.mark.parametrize("tolerance", [0, 1, 700])
@@ -156,6 +170,15 @@ def test_date_map_pushes_its_selection_into_every_scan(spark, sample_dir):
     assert "road_name" not in plan and "latitude" not in plan
 
 
+def test_the_date_window_is_pushed_into_both_scans(spark, sample_dir):
+    plan = physical_plan(inspection.filter_date_window(spark, sample_dir), "formatted")
+    assert "LessThan(time_utc" in plan and "LessThan(timestamp_utc" in plan
+
+
+def test_the_slider_has_no_position_for_calls_without_a_time(spark, awkward_dir):
+    assert all(None not in row for row in inspection.distinct_values(spark, awkward_dir).collect())
+
+
 @pytest.mark.parametrize("query", [weather.slowest_segments_by_weather, spatial.sample_map_points])
 def test_top_rows_are_limited_before_the_shuffle(spark, sample_dir, query):
     limits = [node for node in physical_plan(query(spark, sample_dir)).splitlines() if "WindowGroupLimit" in node]
