@@ -1,3 +1,3 @@
 """Emergency-response analytics on Spark: how weather and traffic bear on the time help takes to arrive."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from sirenway.defaults import CLEAR_SKY, COUNTY, MAP_DATE, STATIONS, WINDOW_DAYS
 from sirenway.plans.maps import export, from_files, views
 from sirenway.plans.maps.layers import read_daily_layer, read_weather_layer
-from sirenway.sources.geojson import scan_geojson
-from sirenway.sources.parquet import scan_parquet
+from sirenway.sources.geojson import is_geojson, scan_geojson
+from sirenway.sources.parquet import part_files, scan_parquet, scan_parquet_parts
 from sirenway.sources.schemas import INCIDENTS, ROADS, WEATHER
 
 
@@ -79,7 +79,10 @@ def export_geojson(
 
 
 def _map_inputs(spark: SparkSession, incidents: str, weather: str, roads: str) -> list[DataFrame]:
-    """Incidents, weather and roads; the last are read as GeoJSON if their location ends in `.geojson`."""
-    calls = scan_parquet(spark, incidents, INCIDENTS.not_requiring("incident_id"))
-    road_rows = scan_geojson(spark, roads) if roads.endswith(".geojson") else scan_parquet(spark, roads, ROADS)
-    return [calls, scan_parquet(spark, weather, WEATHER), road_rows]
+    """Incidents, weather and roads. Of a weather folder with part files only those count, and roads may be GeoJSON."""
+    scan_weather = scan_parquet_parts if part_files(spark, weather) else scan_parquet
+    return [
+        scan_parquet(spark, incidents, INCIDENTS.not_requiring("incident_id")),
+        scan_weather(spark, weather, WEATHER),
+        scan_geojson(spark, roads) if is_geojson(spark, roads) else scan_parquet(spark, roads, ROADS),
+    ]

@@ -37,10 +37,17 @@ def merge_traffic(spark: SparkSession, delivery: str, delivery_id: int, table: s
     ingest_traffic.merge_corrections(readings, delivery_id, table, quarantine)
 
 
-def merge_roads(spark: SparkSession, road_files: str, table: str, quarantine: str, base_map: str | None = None) -> None:
-    """Merge the map supplier's deliveries into the road table, which starts as a copy of `base-map`."""
+def merge_roads(
+    spark: SparkSession,
+    road_files: str,
+    table: str,
+    quarantine: str,
+    base_map: str | None = None,
+    buckets: int = ingest_roads.BUCKETS,
+) -> None:
+    """Merge the map supplier's deliveries into the road table, which starts as a copy of `base-map` in `buckets`."""
     if base_map and not StoredTable(spark, table).exists:
-        ingest_roads.store_base_map(scan_parquet(spark, base_map, ROADS), table)
+        ingest_roads.store_base_map(scan_parquet(spark, base_map, ROADS), table, buckets)
     ingest_roads.merge_road_files(scan_parquet(spark, road_files, ROAD_FILES), table, quarantine)
 
 

@@ -15,7 +15,7 @@ from sirenway.functions.geometry import grid_index, line_end, line_start, vertex
 from sirenway.functions.numeric import floor_div
 from sirenway.kernels.graphs import settle_values, spread_distances
 from sirenway.operators.lookup import lookup
-from sirenway.storage.scratch import materialize
+from sirenway.storage.scratch import Scratch, materialize
 
 BLOCK_ROADS = 50_000
 ENDS = ("a_lon", "a_lat", "b_lon", "b_lat")
@@ -40,8 +40,8 @@ def distance_to_sources(links: DataFrame, block_roads: int = BLOCK_ROADS) -> Dat
     It is null if no chain of touching roads leads to one. Only blocks with an improved gate are solved again.
     """
     blocks = _in_blocks(links.select("xdsegid", *ENDS, "length_m", "is_source"), block_roads)
-    junction = Window.partitionBy("lon", "lat")
-    gates = materialize(
+    junction, passes = Window.partitionBy("lon", "lat"), Scratch()
+    gates = passes.materialize(
         blocks.select("block", both_ends())
         .distinct()
         .withColumn("sharing", F.count("*").over(junction))
@@ -60,11 +60,12 @@ def distance_to_sources(links: DataFrame, block_roads: int = BLOCK_ROADS) -> Dat
         active_blocks, active_gates = (lookup(rows, active, ["block"], "left_semi") for rows in (blocks, gates))
         solved = _solve_blocks(active_blocks, active_gates, at_gates, gates.schema.toDDL())
         best = F.min("distance_m").over(junction)
-        gates = materialize(
+        gates = passes.materialize(
             solved.unionByName(lookup(gates, active, ["block"], "left_anti")).withColumns(
                 {"improved": best < F.col("distance_m"), "distance_m": best}
             )
         )
+        passes.clear(keep_last=1)
     distances = _solve_blocks(blocks, gates, at_roads, "xdsegid long, distance_m double")
     return distances.withColumn("distance_m", F.nullif("distance_m", F.lit(float("inf"))))
 
@@ -79,10 +80,10 @@ def blend_with_neighbours(links: DataFrame, tolerance: float = 5e-4, block_roads
     blocks = _in_blocks(links.select("xdsegid", *ENDS, "base", "pull", "fallback"), block_roads)
     a, b = ENDS[:2], ENDS[2:]
     road_sets = [F.struct(*[F.col(c).alias(name) for c, name in zip(ends, ENDS)]) for ends in (a + a, b + b, a + b)]
-    gate = Window.partitionBy(*ENDS)
+    gate, passes = Window.partitionBy(*ENDS), Scratch()
     outside = {f"outside_{name}": F.sum(name).over(gate) - F.col(name) for name in ("roads", "total")}
     first_guess = F.col("base") + F.col("pull") * F.col("fallback")
-    gates = materialize(
+    gates = passes.materialize(
         blocks.select("block", first_guess.alias("value"), F.inline(F.array_distinct(F.array(*road_sets))))
         .groupBy("block", *ENDS)
         .agg(F.count("*").alias("roads"), F.sum("value").alias("total"), F.lit(float("inf")).alias("change"))
@@ -104,7 +105,9 @@ def blend_with_neighbours(links: DataFrame, tolerance: float = 5e-4, block_roads
         # its three sets, and the solution by that over (1 - pull). No value is below the smallest base.
         base, pull = blocks.agg(F.min("base"), F.max("pull")).first()
         while 3 * pull * gates.agg(F.max("change")).first()[0] > tolerance * base * (1 - pull):
-            gates = materialize(_solve_blocks(blocks, gates, at_gates, gates.schema.toDDL()).withColumns(outside))
+            solved = _solve_blocks(blocks, gates, at_gates, gates.schema.toDDL())
+            gates = passes.materialize(solved.withColumns(outside))
+            passes.clear(keep_last=1)
     return _solve_blocks(blocks, gates, at_roads, "xdsegid long, neighbours long, value double")
 
 

@@ -1,9 +1,12 @@
 """Matching incidents to readings of moving traffic on their segment.
 
 `dt` is always the reading's time minus the call's, each first floored to a whole second. Results keep all
-the incident's columns and add the reading's `measurement_tstamp`, `speed` and `congestion`.
+the incident's columns and add the reading's `measurement_tstamp`, `speed`, `congestion` and any further
+columns. One that the incident has too, such as `received_at`, is prefixed `traffic_`.
 """
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,12 +20,13 @@ READING_COLUMNS = ("measurement_tstamp", "speed", "congestion")
 PAIR_COLUMNS = ("incident_id", "xdsegid", "measurement_tstamp", "dt", "speed", "congestion")
 
 
-def segment_readings(traffic: DataFrame) -> DataFrame:
-    """The readings that incidents can match, keyed like them by `xdsegid`."""
-    return rename_segment_key(moving_readings(traffic)).select("xdsegid", *READING_COLUMNS)
+def segment_readings(traffic: DataFrame, further: Mapping[str, Column] | None = None) -> DataFrame:
+    """The readings that incidents can match, keyed like them by `xdsegid`, with any `further` columns."""
+    others = [column.alias(name) for name, column in (further or {}).items()]
+    return rename_segment_key(moving_readings(traffic).select("xd_id", *READING_COLUMNS, *others))
 
 
-def ranked_reading(*preference: Column) -> Column:
+def ranked_reading(*preference: Column, further: Iterable[str] = ()) -> Column:
     """A reading as a struct that sorts by `preference`, then lower speed, then lower congestion, nulls last."""
     return F.struct(
         *[column.alias(f"preference_{place}") for place, column in enumerate(preference)],
@@ -31,20 +35,23 @@ def ranked_reading(*preference: Column) -> Column:
         F.col("speed"),
         F.isnull("congestion").alias("no_congestion"),
         F.col("congestion"),
+        *[f"`{name}`" for name in further],
     )
 
 
-def in_seconds(incidents: DataFrame, traffic: DataFrame) -> tuple[DataFrame, DataFrame]:
+def in_seconds(
+    incidents: DataFrame, traffic: DataFrame, further: Mapping[str, Column] | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Incidents and readings as the anchors and events of a timeline that ticks in whole seconds."""
     return (
         incidents.withColumn("tick", F.unix_seconds("time_utc")),
-        segment_readings(traffic).withColumn("tick", F.unix_seconds("measurement_tstamp")),
+        segment_readings(traffic, further).withColumn("tick", F.unix_seconds("measurement_tstamp")),
     )
 
 
 def join_traffic_hourly(incidents: DataFrame, traffic: DataFrame) -> DataFrame:
     """One row per incident and reading of its clock hour."""
-    readings = segment_readings(traffic).withColumn("_hour", clock_hour("measurement_tstamp"))
+    readings = _whole_readings(incidents, traffic).withColumn("_hour", clock_hour("measurement_tstamp"))
     return incidents.withColumn("_hour", clock_hour("time_utc")).join(readings, ["xdsegid", "_hour"]).drop("_hour")
 
 
@@ -60,7 +67,7 @@ def join_traffic_band(
         raise ValueError(f"The band from {-before_sec} to {after_sec} seconds is empty")
     second = F.unix_seconds("time_utc")
     slots = F.sequence(floor_div(second - before_sec, width), floor_div(second + after_sec, width))
-    readings = segment_readings(traffic).withColumn("_slot", time_slot("measurement_tstamp", width))
+    readings = _whole_readings(incidents, traffic).withColumn("_slot", time_slot("measurement_tstamp", width))
     pairs = incidents.withColumn("_slot", F.explode(slots)).join(readings, ["xdsegid", "_slot"])
     return _with_dt(pairs).where(F.col("dt").between(-before_sec, after_sec)).drop("_slot")
 
@@ -71,7 +78,7 @@ def join_traffic_range(incidents: DataFrame, traffic: DataFrame, after_sec: int
     The result grows with calls times readings per segment; `summarise_traffic_history` avoids that where
     totals are enough. Joining day by day spreads a busy segment's pairs over many tasks.
     """
-    readings = segment_readings(traffic).withColumn("_day", time_slot("measurement_tstamp", DAY_SEC))
+    readings = _whole_readings(incidents, traffic).withColumn("_day", time_slot("measurement_tstamp", DAY_SEC))
     days = lookup(incidents, readings.select("xdsegid", "_day").distinct(), ["xdsegid"])
     past_days = days.where(F.col("_day") * DAY_SEC <= F.unix_seconds("time_utc") + after_sec)
     return _with_dt(past_days.join(readings, ["xdsegid", "_day"])).where(F.col("dt") <= after_sec).drop("_day")
@@ -96,10 +103,11 @@ def join_traffic_first_in_hour(incidents: DataFrame, traffic: DataFrame) -> Data
     """Add to each incident the earliest reading of its clock hour, or nulls."""
     keys = ["xdsegid", "_hour"]
     calls = incidents.withColumn("_hour", clock_hour("time_utc"))
-    readings = segment_readings(traffic).withColumn("_hour", clock_hour("measurement_tstamp"))
+    further = _further_columns(incidents, traffic)
+    readings = segment_readings(traffic, further).withColumn("_hour", clock_hour("measurement_tstamp"))
     needed = lookup(readings, calls.select(*keys).distinct(), keys, "left_semi")
-    earliest = needed.groupBy(*keys).agg(F.min(ranked_reading()).alias("_reading"))
-    return _unpack(lookup(calls, earliest, keys, "left"), incidents, F.col("_reading"))
+    earliest = needed.groupBy(*keys).agg(F.min(ranked_reading(further=further)).alias("_reading"))
+    return _unpack(lookup(calls, earliest, keys, "left"), incidents, F.col("_reading"), further)
 
 
 def join_traffic_nearest(incidents: DataFrame, traffic: DataFrame, tolerance_sec: int = 300) -> DataFrame:
@@ -109,21 +117,25 @@ def join_traffic_nearest(incidents: DataFrame, traffic: DataFrame, tolerance_sec
     """
     if tolerance_sec < 0:
         raise ValueError("The tolerance must not be negative")
+    further = _further_columns(incidents, traffic)
     around = summarise_around(
-        *in_seconds(incidents, traffic),
+        *in_seconds(incidents, traffic, further),
         key="xdsegid",
         reach=max(tolerance_sec, 1),
-        before={"_before": lowest(ranked_reading(-F.col("tick")))},
-        after={"_after": lowest(ranked_reading(F.col("tick")))},
+        before={"_before": lowest(ranked_reading(-F.col("tick"), further=further))},
+        after={"_after": lowest(ranked_reading(F.col("tick"), further=further))},
     )
     behind = seconds_between("_before.measurement_tstamp", "time_utc")
     ahead = seconds_between("time_utc", "_after.measurement_tstamp")
     nearest = F.when(behind <= F.least(ahead, F.lit(tolerance_sec)), F.col("_before"))
-    return _with_dt(_unpack(around, incidents, nearest.when(ahead <= tolerance_sec, F.col("_after"))))
+    return _with_dt(_unpack(around, incidents, nearest.when(ahead <= tolerance_sec, F.col("_after")), further))
 
 
 def join_latest_reading(incidents: DataFrame, traffic: DataFrame, max_age_sec: int = 900) -> DataFrame:
-    """Add to each incident the latest reading at most `max_age_sec` before it, to the microsecond, or nulls."""
+    """Add to each incident the latest reading at most `max_age_sec` before it, to the microsecond, or nulls.
+
+    This feeds the models, so it adds only the reading's time, speed and congestion.
+    """
     calls = incidents.withColumn("tick", F.unix_micros("time_utc"))
     readings = segment_readings(traffic).withColumn("tick", F.unix_micros("measurement_tstamp"))
     matched = join_latest(calls, readings, "xdsegid", max_age_sec * MICROS, ranked_reading(), "_reading")
@@ -134,5 +146,16 @@ def _with_dt(pairs: DataFrame) -> DataFrame:
     return pairs.withColumn("dt", seconds_between("time_utc", "measurement_tstamp"))
 
 
-def _unpack(matched: DataFrame, incidents: DataFrame, reading: Column) -> DataFrame:
-    return matched.select(*incidents.columns, *[reading[name].alias(name) for name in READING_COLUMNS])
+def _further_columns(incidents: DataFrame, traffic: DataFrame) -> dict[str, Column]:
+    """The feed's other columns, by the names that they get beside an incident's."""
+    taken = {name.lower() for name in (*incidents.columns, "dt", "tick")}
+    names = [name for name in traffic.columns if name not in ("xd_id", *READING_COLUMNS)]
+    return {f"traffic_{name}" if name.lower() in taken else name: F.col(f"`{name}`") for name in names}
+
+
+def _whole_readings(incidents: DataFrame, traffic: DataFrame) -> DataFrame:
+    return segment_readings(traffic, _further_columns(incidents, traffic))
+
+
+def _unpack(matched: DataFrame, incidents: DataFrame, reading: Column, further: Iterable[str] = ()) -> DataFrame:
+    return matched.select(*incidents.columns, *[reading[name].alias(name) for name in (*READING_COLUMNS, *further)])

@@ -17,6 +17,9 @@ from sirenway.operators.filters import filter_stations
 from sirenway.operators.lookup import lookup, where_present
 from sirenway.sources.schemas import WEATHER_MEASURES
 
+# The columns of `sums_over_pairs`.
+PAIR_SUMS = ("pairs", "timed_pairs", "total_sec")
+
 
 def station_reports(weather: DataFrame, stations: Sequence[str] = STATIONS) -> DataFrame:
     """The stations' reports that have a time, with their `clock_hour`."""

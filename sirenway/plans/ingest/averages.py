@@ -1,19 +1,20 @@
 """Stored response averages per segment and weather label, refreshed from what has arrived since last time."""
 
 from collections.abc import Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sirenway.defaults import STATIONS
 from sirenway.functions.numeric import hash_bucket
-from sirenway.operators.sums import added_up
-from sirenway.operators.weather import join_hourly, station_reports, sums_over_pairs, weigh_by_label
-from sirenway.storage.scratch import materialize
-from sirenway.storage.table import StoredTable
+from sirenway.functions.temporal import event_date
+from sirenway.operators.filters import filter_dates
+from sirenway.operators.weather import PAIR_SUMS, join_hourly, station_reports, sums_over_pairs, weigh_by_label
+from sirenway.storage.scratch import Scratch
+from sirenway.storage.table import Merge, StoredTable
 
-_GROUP = ("xdsegid", "description", "bucket")
+_SUMS = Merge(["xdsegid", "description", "bucket"], summed=PAIR_SUMS)
 
 
 def refresh_weather_averages(
@@ -29,42 +30,58 @@ def refresh_weather_averages(
     The table holds `pairs`, `timed_pairs` and `total_sec` per group, and is committed together with how far
     it has read, so a refresh that is repeated or restarted adds nothing twice. Both feeds must be complete
     up to that point. `stations` and `buckets` are fixed by the first refresh.
+
+    Only the changes are appended. Of earlier rows, only the days that new calls or reports fall on are read.
     """
-    table = StoredTable(incidents.sparkSession, path, split_by="bucket")
+    table = StoredTable(incidents.sparkSession, path, split_by="bucket", merge=_SUMS)
     state = {"stations": list(stations), "buckets": buckets, "read_until": _micros(datetime.min)} | table.progress
     since = state["read_until"]
     until = _micros(received_before) if received_before else _past_last_arrival(incidents, weather, since)
     if table.exists and until <= since:
         return table
 
-    def received(rows: DataFrame, start: int | None, end: int) -> DataFrame:
-        earlier = rows.where(F.col("received_at") < F.timestamp_micros(F.lit(end)))
-        return earlier if start is None else earlier.where(F.col("received_at") >= F.timestamp_micros(F.lit(start)))
+    new_calls = _received(incidents, since, until)
+    revised_days = _days_of(station_reports(_received(weather, since, until), state["stations"]), "timestamp_utc")
+    relevant = filter_dates(_received(weather, None, until), "timestamp_utc", revised_days | _days_of(new_calls))
+    with Scratch() as scratch:
+        reports = scratch.materialize(station_reports(relevant, state["stations"]))
+        earlier_calls = filter_dates(_received(incidents, None, since), "time_utc", revised_days)
+        changes = join_hourly(earlier_calls, _revised_weights(reports, since)).unionByName(
+            weigh_by_label(new_calls, reports, state["stations"]).drop("first_label")
+        )
+        deltas = changes.withColumn("bucket", hash_bucket("xdsegid", state["buckets"])).groupBy(*_SUMS.keys)
+        table.append(deltas.agg(*sums_over_pairs()), **state | {"read_until": until})
+    return table
+
 
-    def weighed(calls: DataFrame, reports_until: int) -> DataFrame:
-        return weigh_by_label(calls, received(weather, None, reports_until), state["stations"])
+def _received(rows: DataFrame, start: int | None, end: int) -> DataFrame:
+    earlier = rows.where(~_is_received_from(end))
+    return earlier if start is None else earlier.where(_is_received_from(start))
 
-    changes = weighed(received(incidents, since, until), until)
-    if table.exists:
-        # Earlier calls in an hour that has new reports are taken out as they were and put back as they are.
-        revised_hours = station_reports(received(weather, since, until), state["stations"]).select("clock_hour")
-        revised = join_hourly(received(incidents, None, since), revised_hours.distinct(), "left_semi")
-        withdrawn = weighed(revised, since).withColumn("pairs", -F.col("pairs"))
-        changes = changes.unionByName(weighed(revised, until)).unionByName(withdrawn)
 
-    deltas = changes.withColumn("bucket", hash_bucket("xdsegid", state["buckets"])).groupBy(*_GROUP)
-    table.upsert(materialize(deltas.agg(*sums_over_pairs())), _remaining_groups, **state | {"read_until": until})
-    return table
+def _is_received_from(micros: int) -> Column:
+    return F.col("received_at") >= F.timestamp_micros(F.lit(micros))
 
 
-def _remaining_groups(sums: DataFrame) -> DataFrame:
-    return added_up(sums, _GROUP).where(F.col("pairs") > 0)
+def _days_of(rows: DataFrame, time: str = "time_utc") -> set[date]:
+    return {row[0] for row in rows.select(event_date(time)).distinct().collect()} - {None}
+
+
+def _revised_weights(reports: DataFrame, since: int) -> DataFrame:
+    """Per `clock_hour` and `description`, the `pairs` that each earlier call gains from the new reports.
+
+    Where these are an hour's first, its calls also lose the one pair that they had without a label.
+    """
+    is_new = _is_received_from(since)
+    gained = reports.where(is_new).groupBy("clock_hour", "description").agg(F.count("*").alias("pairs"))
+    first_reported = reports.groupBy("clock_hour").agg(F.every(is_new).alias("first")).where("first")
+    return gained.unionByName(first_reported.select("clock_hour", F.lit(-1).alias("pairs")), allowMissingColumns=True)
 
 
-def _past_last_arrival(incidents: DataFrame, weather: DataFrame, default: int) -> int:
-    arrivals = incidents.select("received_at").union(weather.select("received_at"))
+def _past_last_arrival(incidents: DataFrame, weather: DataFrame, since: int) -> int:
+    arrivals = incidents.select("received_at").union(weather.select("received_at")).where(_is_received_from(since))
     last = arrivals.agg(F.unix_micros(F.max("received_at"))).first()[0]
-    return default if last is None else last + 1
+    return since if last is None else last + 1
 
 
 def _micros(instant: datetime) -> int:

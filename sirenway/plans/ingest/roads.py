@@ -7,13 +7,17 @@ from sirenway.functions.geometry import line_end, line_positions, line_start, ve
 from sirenway.functions.numeric import hash_bucket
 from sirenway.operators.lookup import lookup
 from sirenway.sources import geojson
-from sirenway.storage.table import StoredTable
+from sirenway.storage.table import Merge, StoredTable
 
 _ROAD = ("county", "frc", "road_name", "geometry")
 
 # Where a stored shape came from, most significant first. All are null for a road of the base map.
 _ORIGIN = {"received_at": "timestamp", "file_id": "long", "feature_idx": "int"}
 
+_NEWEST_SHAPE = Merge(["xdsegid", "bucket"], highest=["in_base_map"], order=list(_ORIGIN))
+
+BUCKETS = 8
+
 
 def describe_features(features: DataFrame) -> DataFrame:
     """Put a feature's geometry type, and for a line its size and both ends, in place of its `geometry`."""
@@ -30,8 +34,8 @@ def describe_features(features: DataFrame) -> DataFrame:
     ).drop("geometry")
 
 
-def store_base_map(roads: DataFrame, path: str, buckets: int = 8) -> None:
-    """Start the stored road table. Choose `buckets` so that one is cheap to rewrite."""
+def store_base_map(roads: DataFrame, path: str, buckets: int = BUCKETS) -> None:
+    """Start the stored road table. Choose `buckets` so that one is cheap to compact."""
     rows = roads.select(
         "xdsegid",
         *_ROAD,
@@ -39,14 +43,14 @@ def store_base_map(roads: DataFrame, path: str, buckets: int = 8) -> None:
         F.lit(True).alias("in_base_map"),
         hash_bucket("xdsegid", buckets).alias("bucket"),
     )
-    StoredTable(roads.sparkSession, path, split_by="bucket").replace(rows, buckets=buckets)
+    StoredTable(roads.sparkSession, path, split_by="bucket", merge=_NEWEST_SHAPE).replace(rows, buckets=buckets)
 
 
 def merge_road_files(road_files: DataFrame, path: str, quarantine_path: str) -> StoredTable:
     """Merge deliveries into the stored road table: the newest usable shape of a segment replaces or adds it.
 
-    Every stored road remembers which delivery it came from, so applying a delivery again, or an older one
-    after a newer, changes nothing.
+    The delivered shapes are appended and win when the table is read, so stored files stay untouched. Every shape
+    remembers which delivery it came from, so applying one again, or an older one after a newer, changes nothing.
     """
     table = StoredTable(road_files.sparkSession, path)
     if not table.exists:
@@ -68,7 +72,7 @@ def merge_road_files(road_files: DataFrame, path: str, quarantine_path: str) ->
         F.lit(False).alias("in_base_map"),
         hash_bucket("xdsegid", table.progress["buckets"]).alias("bucket"),
     )
-    table.upsert(shapes, _newest_shapes)
+    table.append(_NEWEST_SHAPE.apply(shapes))
     return table
 
 
@@ -77,14 +81,3 @@ def merge_outcomes(stored: DataFrame) -> DataFrame:
     outcome = F.when(F.isnull("file_id"), "kept").when(F.col("in_base_map"), "replaced").otherwise("inserted")
     vertices = vertex_count().alias("vertices")
     return stored.select("xdsegid", "county", "frc", "road_name", vertices, "file_id", outcome.alias("outcome"))
-
-
-def _newest_shapes(shapes: DataFrame) -> DataFrame:
-    return (
-        shapes.groupBy("xdsegid", "bucket")
-        .agg(
-            F.max_by(F.struct(*_ROAD, *_ORIGIN), F.struct(*_ORIGIN)).alias("newest"),
-            F.max("in_base_map").alias("in_base_map"),
-        )
-        .select("xdsegid", "newest.*", "in_base_map", "bucket")
-    )

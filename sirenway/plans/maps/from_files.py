@@ -27,9 +27,8 @@ def build_map_layers(
     """
     incidents = scan_parquet(spark, incidents_path, schemas.INCIDENTS.not_requiring("incident_id"))
     weather = scan_parquet_parts(spark, weather_folder, schemas.WEATHER)
-    roads, unreadable = geojson.features_and_rejects(geojson.read_documents(spark, road_files_path))
+    roads = geojson.scan_geojson(spark, road_files_path, quarantine_path=f"{output}/unreadable_files")
 
-    set_aside(unreadable.select("file"), f"{output}/unreadable_files", "unreadable road files")
     reason = F.when(~F.col("geometry.type").eqNullSafe("LineString"), "not_a_line")
     unusable = roads.withColumn("reason", reason.when(F.isnull("xdsegid"), "no_segment")).dropna(subset="reason")
     set_aside(unusable, f"{output}/unusable_features", "features without a line or a segment id")

@@ -36,14 +36,14 @@ def join_traffic_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_traffic_first_in_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each incident with the first moving-traffic reading of its segment in its clock hour."""
     tables = Tables(spark, data_dir)
-    matched = traffic.join_traffic_first_in_hour(tables.incidents(), tables.traffic())
+    matched = traffic.join_traffic_first_in_hour(tables.incidents(), tables.traffic().select("xd_id", *READING_COLUMNS))
     return matched.select("incident_id", "xdsegid", "time_utc", *READING_COLUMNS)
 
 
 def join_traffic_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each incident with its segment's moving-traffic reading that is nearest in time, within five minutes."""
     tables = Tables(spark, data_dir)
-    matched = traffic.join_traffic_nearest(tables.incidents(), tables.traffic())
+    matched = traffic.join_traffic_nearest(tables.incidents(), tables.traffic().select("xd_id", *READING_COLUMNS))
     return matched.select("incident_id", "xdsegid", "time_utc", "measurement_tstamp", "dt", "speed", "congestion")
 
 

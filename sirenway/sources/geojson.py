@@ -4,11 +4,14 @@ A document is first cut into the texts of its features. These are spread over ta
 bulk delivery does not hold up a single task, and a feature of an unexpected shape cannot spoil its neighbours.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sirenway.sources.parquet import log_hidden_data
 from sirenway.sources.schemas import POSITIONS
+from sirenway.storage.quarantine import set_aside
 from sirenway.storage.scratch import materialize
 
 # Feature properties as the map supplier spells them, and the road columns that they fill.
@@ -28,15 +31,40 @@ _STRICT_JSON = {
 }
 
 
+def is_geojson(spark: SparkSession, path: str) -> bool:
+    """Whether the file, or any file under the folder, is named like GeoJSON, and none like Parquet."""
+    endings = {name.rpartition(".")[2].lower() for name in _files(spark, path).inputFiles()}
+    return "parquet" not in endings and not endings.isdisjoint({"geojson", "json"})
+
+
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """One row per non-empty file under `path`: its `file` address and its whole text as `body`."""
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    return files.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("body"))
+    """One row per file under `path`: its `file` address and its whole text as `body`."""
+
+    def address(name: str) -> Column:
+        return F.regexp_replace(name, "^([^:/]+):///", "$1:/").alias("file")
+
+    log_hidden_data(spark, path)
+    texts, files = spark.read.text(path, wholetext=True, recursiveFileLookup=True), _files(spark, path)
+    # Spark lists zero-byte files, but gives no row for them.
+    listed = spark.createDataFrame(pa.table({"file": pa.array(files.inputFiles(), pa.string())}))
+    empty = listed.select(address("file")).join(files.select(address("_metadata.file_path")), "file", "left_anti")
+    filled = texts.select(address("_metadata.file_path"), F.col("value").alias("body"))
+    return filled.unionByName(empty.withColumn("body", F.lit("")))
 
 
-def scan_geojson(spark: SparkSession, path: str, properties: T.StructType = ROAD_PROPERTIES) -> DataFrame:
-    """One row per feature of the GeoJSON files under `path`."""
-    return features(read_documents(spark, path), properties)
+def scan_geojson(
+    spark: SparkSession, path: str, properties: T.StructType = ROAD_PROPERTIES, quarantine_path: str | None = None
+) -> DataFrame:
+    """One row per feature of the GeoJSON files under `path`.
+
+    An empty, cut-off or otherwise unreadable file is an error, unless there is a quarantine to list it in.
+    """
+    found, unreadable = features_and_rejects(read_documents(spark, path), properties)
+    if quarantine_path:
+        set_aside(unreadable.select("file"), quarantine_path, "unreadable road files")
+    elif examples := unreadable.select("file").take(5):
+        raise ValueError(f"Not a well-formed GeoJSON FeatureCollection: {', '.join(row.file for row in examples)}")
+    return found
 
 
 def features(documents: DataFrame, properties: T.StructType = ROAD_PROPERTIES) -> DataFrame:
@@ -56,6 +84,11 @@ def features_and_rejects(
     return _only_features(parsed), parsed.where("unreadable").select(*documents.columns)
 
 
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    """One row per non-empty file. Selecting only its address does not open it."""
+    return spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+
+
 def _only_features(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.isnotnull("feature_idx")).drop("unreadable", "body")
 

@@ -1,5 +1,9 @@
-"""Parquet inputs, read where they lie on any file system that Hadoop knows."""
+"""Parquet inputs, read where they lie on any file system that Hadoop knows.
 
+Spark never reads a file or folder whose name begins with `_` or `.`. The readers of loose files log those with `_`.
+"""
+
+import logging
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,39 +11,60 @@ from pyspark.sql.types import StructType
 
 from sirenway.sources.schemas import InputSchema
 from sirenway.storage.location import Location
+from sirenway.storage.table import StoredTable, is_stored_table
+
+log = logging.getLogger(__name__)
 
 
 def scan_parquet(spark: SparkSession, path: str, schema: InputSchema) -> DataFrame:
-    """Read a file, or a folder as one table. Subfolders named like `date=2017-01-01` become a column."""
-    return schema.conform(spark.read.parquet(path))
+    """Read a file, a folder as one table, or the current rows of a stored table.
+
+    Subfolders named like `date=2017-01-01` become a column.
+    """
+    stored = is_stored_table(spark, path)
+    return schema.conform(StoredTable(spark, path).read() if stored else spark.read.parquet(path))
+
+
+def part_files(spark: SparkSession, folder: str) -> list[Location]:
+    """The folder's own non-empty files whose names hold both `part-` and `.parquet`, in any order."""
+    location = Location(spark, folder)
+    files = location.data_files() if location.is_folder() else []
+    return [file for file in files if "part-" in file.name and ".parquet" in file.name]
 
 
 def scan_parquet_parts(spark: SparkSession, folder: str, schema: InputSchema) -> DataFrame:
-    """Read the folder's own non-empty files whose names hold both `part-` and `.parquet`, in any order."""
-    parts = [
-        file.glob_pattern
-        for file in Location(spark, folder).data_files()
-        if "part-" in file.name and ".parquet" in file.name
-    ]
+    """Read the folder's `part_files` and nothing else in it."""
+    parts = part_files(spark, folder)
     if not parts:
         raise FileNotFoundError(f"{schema.name}: no Parquet part files in {folder}")
-    return schema.conform(spark.read.parquet(*parts))
+    log_hidden_data(spark, folder, recursive=False)
+    return schema.conform(spark.read.parquet(*[file.glob_pattern for file in parts]))
 
 
 def scan_prefix(spark: SparkSession, prefix: str, schema: InputSchema) -> DataFrame:
-    """Read every data file under a prefix, at any depth.
+    """Read every data file under a prefix, at any depth, or the current rows of the table stored there.
 
-    Files are told apart by their whole path, so equal names in different folders all count. Spark passes over
-    markers and zero-byte files when it reads, but not when it infers a schema, so the columns that are checked
-    are those of a file that has rows.
+    Files are told apart by their whole path, so equal names in different folders all count.
     """
+    if is_stored_table(spark, prefix):
+        return scan_parquet(spark, prefix, schema)
+    log_hidden_data(spark, prefix)
+    reader = spark.read.schema(columns_under(spark, prefix, schema)).option("recursiveFileLookup", True)
+    return schema.conform(reader.parquet(prefix))
+
 
-    def read(columns: StructType) -> DataFrame:
-        return spark.read.schema(columns).option("recursiveFileLookup", True).parquet(prefix)
+def columns_under(spark: SparkSession, prefix: str, schema: InputSchema) -> StructType:
+    """The columns of a non-empty file under the prefix; the declared ones if there is none.
 
-    rows = read(schema.struct)
-    sample = rows.select("_metadata.file_path").first()
+    Spark passes over markers and zero-byte files when it reads, but not when it infers a schema.
+    """
+    files = spark.read.load(prefix, format="binaryFile", recursiveFileLookup=True)
+    sample = files.select("_metadata.file_path").first()
     if sample is None:
-        return rows
-    found = spark.read.parquet(Location(spark, unquote(sample[0])).glob_pattern).schema
-    return schema.conform(rows if found == rows.schema else read(found))
+        return schema.struct
+    return spark.read.parquet(Location(spark, unquote(sample[0])).glob_pattern).schema
+
+
+def log_hidden_data(spark: SparkSession, folder: str, recursive: bool = True) -> None:
+    if hidden := Location(spark, folder).hidden_data(recursive):
+        log.warning("Passing over %d names that begin with '_': %s", len(hidden), ", ".join(sorted(hidden)[:10]))

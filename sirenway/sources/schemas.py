@@ -15,11 +15,15 @@ class SchemaError(ValueError):
 
 @dataclass(frozen=True)
 class InputSchema:
-    """Columns of an input. Those in `optional` serve only some jobs, which ask for them with `requiring`."""
+    """Columns of an input. Those in `optional` serve only some jobs, which ask for them with `requiring`.
+
+    `aliases` pairs columns with other names under which they are accepted.
+    """
 
     name: str
     columns: dict[str, T.DataType]
     optional: frozenset[str] = frozenset()
+    aliases: tuple[tuple[str, str], ...] = ()
 
     @property
     def struct(self) -> T.StructType:
@@ -37,6 +41,9 @@ class InputSchema:
         Names match in any case, and a type is accepted if it converts without loss. Timestamps without a zone
         are taken to be UTC. Ids may be whole doubles, which is how pandas stores a column of ids with gaps.
         """
+        for name, alias in self.aliases:
+            if name not in map(str.lower, rows.columns):
+                rows = rows.withColumnRenamed(alias, name)
         found = {field.name.lower(): field.dataType for field in rows.schema}
         problems = []
         for name, declared in self.columns.items():
@@ -109,6 +116,7 @@ TRAFFIC = InputSchema(
         "received_at": T.TimestampType(),
     },
     optional=frozenset({"received_at"}),
+    aliases=(("xd_id", "xdsegid"),),
 )
 WEATHER = InputSchema(
     "weather",

@@ -5,6 +5,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# How the names begin that writers give to their markers and unfinished work.
+_MARKERS = ("_SUCCESS", "_metadata", "_common_metadata", "_spark_metadata", "_temporary")
+
 
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
@@ -38,6 +41,20 @@ class Location:
         system, path = self._resolve()
         return system.exists(path)
 
+    def is_folder(self) -> bool:
+        system, path = self._resolve()
+        return system.isDirectory(path)
+
+    def hidden_data(self, recursive: bool) -> list[str]:
+        """Files and folders that may hold data, but that Spark passes over because their names begin with `_`."""
+        system, pattern = Location(self.spark, self.glob_pattern)._resolve()
+        hidden = []
+        while True:
+            hidden += [status.getPath().toString() for status in system.globStatus(pattern.suffix("/_*")) or []]
+            pattern = pattern.suffix("/*")
+            if not recursive or not system.globStatus(pattern):
+                return [uri for uri in hidden if not uri.rpartition("/")[2].startswith(_MARKERS)]
+
     def read_text(self) -> str:
         system, path = self._resolve()
         stream = system.open(path)

@@ -1,6 +1,7 @@
 """Parquet tables whose splits can be replaced, extended and read one by one."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,20 +14,55 @@ from sirenway.storage.versions import Versions
 NULL_SPLIT = "__HIVE_DEFAULT_PARTITION__"
 
 MOST_FOLDERS_PER_SPLIT = 100
+MOST_FOLDERS_TO_MERGE = 10
+
+
+class Merge(NamedTuple):
+    """How rows with the same `keys` become one, so that changes can be appended instead of rewriting a split.
+
+    `summed` columns are added up, and a row is gone once the first of them is 0. `highest` columns take their
+    maximum. All others come from the row that is last by `order`.
+    """
+
+    keys: Sequence[str]
+    summed: Sequence[str] = ()
+    highest: Sequence[str] = ()
+    order: Sequence[str] = ()
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        folds = [F.sum(name).alias(name) for name in self.summed] + [F.max(name).alias(name) for name in self.highest]
+        others = [name for name in rows.columns if name not in (*self.keys, *self.summed, *self.highest)]
+        if others:
+            folds.append(F.max_by(F.struct(*others), F.struct(*self.order)).alias("_last"))
+        merged = rows.groupBy(*self.keys).agg(*folds)
+        merged = merged.select(*[f"_last.{name}" if name in others else name for name in rows.columns])
+        return merged.where(F.col(self.summed[0]) != 0) if self.summed else merged
 
 
 class StoredTable:
     """A table, optionally split into folders by one column with few values, such as a date or a bucket.
 
     Every change is one atomic step (see `versions`), and can note how far its job has come: keyword
-    arguments of a write are stored with it and found again in `progress`.
+    arguments of a write are stored with it and found again in `progress`. The table remembers its `split_by` and
+    `merge`, so readers need to name neither. Files are sorted by `sort_by`, so that filters on it skip most rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, split_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        split_by: str | None = None,
+        merge: Merge | None = None,
+        sort_by: str | None = None,
+    ):
         self.spark = spark
         self.path = path
         self._versions = Versions(spark, path)
         self.split_by = self._record.get("split_by", split_by)
+        self._merge = Merge(*self._record["merge"]) if self._record.get("merge") else merge
+        self._sort_by = sort_by
+        # The folders that this object has made, and for how many commits each has been out of use.
+        self._own_writes: dict[str, int] = {}
 
     @property
     def exists(self) -> bool:
@@ -56,12 +92,13 @@ class StoredTable:
             return self._empty(like.schema)
         schema = StructType.fromJson(self._record["schema"])
         names = self._folders if splits is None else {_split_name(value) for value in splits}
-        root = self._versions.root
+        root = self._versions.writes
         paths = [(root / folder).glob_pattern for name in names for folder in self._folders.get(name, [])]
         if not paths:
             return self._empty(schema)
         reader = self.spark.read.schema(schema).option("basePath", root.uri)
-        return reader.parquet(*paths).select(*[f"`{name}`" for name in schema.names])
+        rows = reader.parquet(*paths).select(*[f"`{name}`" for name in schema.names])
+        return self._merge.apply(rows) if self._merge else rows
 
     def replace(self, rows: DataFrame, **progress) -> None:
         """Make the rows the whole table."""
@@ -76,7 +113,7 @@ class StoredTable:
     def append(self, rows: DataFrame, **progress) -> None:
         grown = {name: self._folders.get(name, []) + added for name, added in self._write(rows).items()}
         self._commit(rows, self._folders | grown, progress)
-        self.compact(MOST_FOLDERS_PER_SPLIT)
+        self.compact(MOST_FOLDERS_TO_MERGE if self._merge else MOST_FOLDERS_PER_SPLIT)
 
     def upsert(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], **progress) -> None:
         """Merge rows into the splits they fall in; `combine` reduces stored and new rows to those to keep.
@@ -90,7 +127,13 @@ class StoredTable:
         """Rewrite the splits that appends have scattered over more than `most_folders` folders."""
         scattered = [name for name, folders in self._folders.items() if len(folders) > most_folders]
         if scattered:
-            self.replace_splits(self.read(scattered))
+            self.replace_splits(self.read(scattered), scattered)
+
+    def remove_own_replaced_writes(self, grace_commits: int) -> None:
+        """Remove what was written through this very object and has been out of use for over `grace_commits`."""
+        for name in [name for name, idle in self._own_writes.items() if idle > grace_commits]:
+            (self._versions.writes / name).remove()
+            del self._own_writes[name]
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or abandoned writes. Housekeeping may expire them once no job uses the table."""
@@ -117,11 +160,15 @@ class StoredTable:
 
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         folder = self._versions.new_folder()
+        self._own_writes[folder.name] = 0
         if self.split_by is None:
             rows.write.parquet(folder.uri)
             return {NULL_SPLIT: [folder.name]}
         # Rebalancing gives a small split one file and spreads a large one over as many tasks as it needs.
-        rows.hint("rebalance", self.split_by).write.partitionBy(self.split_by).parquet(folder.uri)
+        rows = rows.hint("rebalance", self.split_by)
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(self.split_by, self._sort_by)
+        rows.write.partitionBy(self.split_by).parquet(folder.uri)
         return {name.partition("=")[2]: [f"{folder.name}/{name}"] for name in self._splits_in(folder)}
 
     def _splits_in(self, folder: Location) -> list[str]:
@@ -132,10 +179,18 @@ class StoredTable:
             {
                 "schema": rows.schema.jsonValue(),
                 "split_by": self.split_by,
+                "merge": self._merge,
                 "folders": folders,
                 "progress": self.progress | progress,
             }
         )
+        used = {folder.partition("/")[0] for split in folders.values() for folder in split}
+        self._own_writes = {name: 0 if name in used else idle + 1 for name, idle in self._own_writes.items()}
+
+
+def is_stored_table(spark: SparkSession, path: str) -> bool:
+    location = Location(spark, path)
+    return location.is_folder() and (location / "_versions").exists()
 
 
 def _split_name(value: object) -> str:

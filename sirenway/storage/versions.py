@@ -18,21 +18,25 @@ from sirenway.storage.location import Location
 # Named like a partition, so that Spark reads splits from several writes as one table.
 FOLDER_PREFIX = "write=w"
 
+# Hidden from Parquet readers, so that one which ignores the records fails instead of mixing versions.
+WRITES = "_writes"
+
 
 class Versions:
     """The numbered records of one output. `latest` is the newest, or None before the first write."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.root = Location(spark, path)
+        self.writes = self.root / WRITES
         self._count = self._count_records()
         self.latest = json.loads(self._record(self._count - 1).read_text()) if self._count else None
 
     def new_folder(self) -> Location:
-        return self.root / f"{FOLDER_PREFIX}{uuid.uuid4().hex}"
+        return self.writes / f"{FOLDER_PREFIX}{uuid.uuid4().hex}"
 
     def folders(self) -> list[Location]:
         """The folders of all writes so far, whether or not they were committed."""
-        return [self.root / name for name in self.root.names() if name.startswith(FOLDER_PREFIX)]
+        return [self.writes / name for name in self.writes.names() if name.startswith(FOLDER_PREFIX)]
 
     def commit(self, record: dict) -> None:
         self._record(self._count).create_text(json.dumps(record))
@@ -64,4 +68,4 @@ def published(spark: SparkSession, path: str) -> str:
     versions = Versions(spark, path)
     if versions.latest is None:
         raise FileNotFoundError(f"Nothing has been published at {path}")
-    return (versions.root / versions.latest["folder"]).uri
+    return (versions.writes / versions.latest["folder"]).uri

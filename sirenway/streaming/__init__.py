@@ -1,7 +1,7 @@
 """Live jobs that keep stored tables current as files arrive.
 
 The feeds promise no limit on lateness, so a watermark would lose rows, and state without one would grow for
-ever. These jobs keep their history in tables split by date instead, and each micro-batch opens only the dates
-that it touches. A table is committed together with the number of the batch that changed it, so a batch that
-is run again after a stop is recognised and counts once.
+ever. These jobs keep their history in tables split by date instead. A micro-batch appends its changes where they
+can be merged on reading, and otherwise opens only the hours within its reach. A table is committed together with
+the number of the batch that changed it, so a batch that is run again after a stop is recognised and counts once.
 """

@@ -1,22 +1,45 @@
 """Reading a folder as a stream, and applying each micro-batch to stored tables exactly once."""
 
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from sirenway.sources.parquet import scan_parquet
+from sirenway.functions.numeric import floor_div
+from sirenway.functions.temporal import HOUR_SEC
+from sirenway.sources.parquet import columns_under, log_hidden_data
 from sirenway.sources.schemas import InputSchema
-from sirenway.storage.location import Location
-from sirenway.storage.table import StoredTable
+from sirenway.storage.table import Merge, StoredTable, is_stored_table
+
+# A job removes the files that it has written and replaced itself, but leaves readers this many commits to finish.
+GRACE_COMMITS = 10
 
 
 def read_stream(spark: SparkSession, folder: str, schema: InputSchema, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files that arrive in a folder, oldest first. One that is already there is checked."""
-    for sample in Location(spark, folder).data_files()[:1]:
-        scan_parquet(spark, sample.glob_pattern, schema)
-    return spark.readStream.schema(schema.struct).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    """The declared columns of the Parquet files that arrive under a folder, at any depth and oldest first.
+
+    If a file is there already, its names and types are checked and converted as in a batch read, and later files
+    must have the same. Optional columns that it lacks are null.
+    """
+    if is_stored_table(spark, folder):
+        raise ValueError(f"{folder} is a stored table, not a folder into which files arrive")
+    log_hidden_data(spark, folder)
+    reader = spark.readStream.schema(columns_under(spark, folder, schema)).option("maxFilesPerTrigger", files_per_batch)
+    rows = schema.conform(reader.parquet(folder, recursiveFileLookup=True))
+    absent = {name: F.lit(None).cast(kind) for name, kind in schema.columns.items() if name not in rows.columns}
+    return rows.withColumns(absent).select(*schema.columns)
+
+
+def history_near(history: StoredTable, like: DataFrame, rows: DataFrame, time: str, reach_sec: int = 0) -> DataFrame:
+    """The stored rows of the clock hours within reach of some rows' times. Other dates are not opened."""
+    second = F.unix_seconds(time)
+    in_reach = F.sequence(floor_div(second - reach_sec, HOUR_SEC), floor_div(second + reach_sec, HOUR_SEC))
+    hours = [row[0] for row in rows.select(F.explode(in_reach)).distinct().collect()]
+    stored = history.read({date(1970, 1, 1) + timedelta(hour // 24) for hour in hours}, like=like)
+    return stored.where(f"clock_hour IN ({', '.join(map(str, hours))})") if hours else stored
 
 
 @dataclass(frozen=True)
@@ -27,9 +50,18 @@ class Batch:
     number: int
     spark: SparkSession
     output: str
+    tables: dict[str, StoredTable] = field(default_factory=dict)
+
+    def table(
+        self, name: str, split_by: str | None = "date", merge: Merge | None = None, sort_by: str | None = None
+    ) -> StoredTable:
+        if name not in self.tables:
+            self.tables[name] = StoredTable(self.spark, f"{self.output}/{name}", split_by, merge, sort_by)
+        return self.tables[name]
 
-    def table(self, name: str, split_by: str | None = "date") -> StoredTable:
-        return StoredTable(self.spark, f"{self.output}/{name}", split_by)
+    def history(self, name: str) -> StoredTable:
+        """A table for `history_near`: its rows need a `date` and a `clock_hour`."""
+        return self.table(name, sort_by="clock_hour")
 
     def append(self, table: StoredTable, rows: DataFrame) -> None:
         if self._is_new_to(table):
@@ -39,9 +71,9 @@ class Batch:
         if self._is_new_to(table):
             table.upsert(rows, combine, batch=self.number)
 
-    def replace_splits(self, table: StoredTable, rows: DataFrame, splits: Iterable) -> None:
+    def replace_splits(self, table: StoredTable, rows: DataFrame, splits: Iterable, **progress) -> None:
         if self._is_new_to(table):
-            table.replace_splits(rows, splits, batch=self.number)
+            table.replace_splits(rows, splits, batch=self.number, **progress)
 
     def _is_new_to(self, table: StoredTable) -> bool:
         last = table.progress.get("batch", -1)
@@ -50,12 +82,22 @@ class Batch:
         return last < self.number
 
 
-def for_each_batch(stream: DataFrame, output: str, apply: Callable[[Batch], None]) -> DataStreamWriter:
-    """A writer, still to be given a trigger and started, that keeps its tables and checkpoint under `output`."""
-    spark = stream.sparkSession
+def for_each_batch(
+    stream: DataFrame, output: str, apply: Callable[[Batch], None], reads_once: bool = False
+) -> DataStreamWriter:
+    """A writer, still to be given a trigger and started, that keeps its tables and checkpoint under `output`.
+
+    A batch is cached while it is applied, unless `apply` reads it only once.
+    """
+    spark, tables = stream.sparkSession, {}
 
     def run(rows: DataFrame, number: int) -> None:
-        apply(Batch(rows, number, spark, output))
+        try:
+            apply(Batch(rows if reads_once else rows.persist(), number, spark, output, tables))
+        finally:
+            rows.unpersist()
+        for table in tables.values():
+            table.remove_own_replaced_writes(GRACE_COMMITS)
 
     return stream.writeStream.foreachBatch(run).option("checkpointLocation", f"{output}/_checkpoint")
 

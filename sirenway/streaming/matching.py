@@ -1,19 +1,18 @@
 """Matching live incidents with a second live feed, whichever of the two arrives first."""
 
 from collections.abc import Callable, Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from sirenway.defaults import STATIONS
-from sirenway.functions.temporal import days_spanned, event_date
+from sirenway.functions.temporal import clock_hour, event_date
 from sirenway.operators.filters import moving_readings
 from sirenway.operators.lookup import where_present
 from sirenway.operators.traffic import PAIR_COLUMNS, READING_COLUMNS, join_traffic_band
 from sirenway.operators.weather import join_hourly, station_reports
-from sirenway.streaming.batches import Batch, for_each_batch
+from sirenway.streaming.batches import Batch, for_each_batch, history_near
 
 
 def match_weather(
@@ -62,16 +61,14 @@ def _match_feeds(
     Those are its calls with all of the feed, and earlier calls with its part of the feed. They are committed
     before either stream's table, so a batch that is run again still finds only earlier rows there.
     """
-    reach = days_spanned(reach_sec)
+    times = {"calls": "time_utc", "feed": feed_time}
 
     def apply(batch: Batch) -> None:
-        tables = {name: batch.table(name) for name in ("calls", "feed")}
-        new = {name: where_present(batch.rows, name).select(f"{name}.*", "date") for name in tables}
+        tables = {name: batch.history(name) for name in times}
+        new = {name: where_present(batch.rows, name).select(f"{name}.*") for name in times}
 
         def earlier(name: str, near: str) -> DataFrame:
-            dates = filter(None, tables[near].splits_of(new[near]))
-            nearby = {day + timedelta(shift) for day in dates for shift in range(-reach, reach + 1)}
-            return tables[name].read(nearby, like=new[name])
+            return history_near(tables[name], new[name], new[near], times[near], reach_sec)
 
         whole_feed = earlier("feed", near="calls").unionByName(new["feed"]).drop("date")
         of_earlier_calls = match(earlier("calls", near="feed"), new["feed"].drop("date"))
@@ -79,8 +76,9 @@ def _match_feeds(
         for name, table in tables.items():
             batch.append(table, new[name])
 
-    def tagged(stream: DataFrame, name: str, time: str) -> DataFrame:
-        return stream.select(F.struct(*stream.columns).alias(name), event_date(time).alias("date"))
+    def tagged(stream: DataFrame, name: str) -> DataFrame:
+        dated = stream.withColumns({"clock_hour": clock_hour(times[name]), "date": event_date(times[name])})
+        return dated.select(F.struct("*").alias(name))
 
-    both = tagged(calls, "calls", "time_utc").unionByName(tagged(feed, "feed", feed_time), allowMissingColumns=True)
+    both = tagged(calls, "calls").unionByName(tagged(feed, "feed"), allowMissingColumns=True)
     return for_each_batch(both, output, apply)

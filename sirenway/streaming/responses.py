@@ -13,7 +13,8 @@ from sirenway.operators.filters import filter_county
 from sirenway.operators.lookup import where_present
 from sirenway.operators.roads import with_road
 from sirenway.operators.sums import added_up
-from sirenway.operators.weather import sums_over_pairs, weigh_by_reports
+from sirenway.operators.weather import PAIR_SUMS, sums_over_pairs, weigh_by_reports
+from sirenway.storage.table import Merge
 from sirenway.streaming.batches import Batch, for_each_batch
 
 
@@ -26,16 +27,16 @@ def track_daily_response(
     county: str = COUNTY,
 ) -> DataStreamWriter:
     """Keep the sums behind the date map's averages current in `daily_sums`. Weather and roads are static."""
-    keys = ["xdsegid", "date"]
+    merge = Merge(["xdsegid", "date"], summed=PAIR_SUMS)
 
     def apply(batch: Batch) -> None:
         in_county = filter_county(with_road(batch.rows, roads, "county"), county)
-        sums = weigh_by_reports(in_county, weather, stations).groupBy(*keys).agg(*sums_over_pairs())
-        batch.upsert(batch.table("daily_sums"), sums, lambda rows: added_up(rows, keys))
+        sums = weigh_by_reports(in_county, weather, stations).groupBy(*merge.keys).agg(*sums_over_pairs())
+        batch.append(batch.table("daily_sums", merge=merge), sums)
 
     placed = where_present(incidents, "xdsegid", "time_utc")
     calls = placed.select("xdsegid", "time_utc", "response_time_sec", event_date("time_utc").alias("date"))
-    return for_each_batch(calls, output, apply)
+    return for_each_batch(calls, output, apply, reads_once=True)
 
 
 def track_slow_response_alerts(

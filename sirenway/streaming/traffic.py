@@ -1,19 +1,19 @@
 """Live jobs on the traffic feed."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from sirenway.defaults import HEAVY_CONGESTION
 from sirenway.functions.numeric import is_above, is_at_least
-from sirenway.functions.temporal import HOUR_SEC, clock_hour, days_spanned, event_date, slot_start
+from sirenway.functions.temporal import HOUR_SEC, clock_hour, event_date, slot_start
 from sirenway.operators.filters import keyed_readings, moving_readings, unkeyed_readings, without_nan
 from sirenway.operators.sessions import bursts, number_sessions
 from sirenway.operators.sums import added_up
 from sirenway.operators.traffic import ranked_reading
-from sirenway.streaming.batches import Batch, for_each_batch
+from sirenway.storage.scratch import Scratch
+from sirenway.storage.table import Merge
+from sirenway.streaming.batches import Batch, for_each_batch, history_near
 
 _TIME = "measurement_tstamp"
 
@@ -26,11 +26,13 @@ def ingest_traffic(traffic: DataFrame, output: str) -> DataStreamWriter:
     identity = ["xd_id", _TIME, "speed", "congestion"]
 
     def apply(batch: Batch) -> None:
-        readings = batch.table("readings")
-        offered = keyed_readings(batch.rows)
+        readings, offered = batch.history("readings"), keyed_readings(batch.rows)
         distinct = offered.groupBy(*identity, "date").agg(F.min("received_at").alias("received_at"))
-        stored = readings.read(readings.splits_of(offered), like=distinct).select(F.struct(*identity).alias("known"))
-        batch.append(readings, distinct.join(stored, F.struct(*identity) == F.col("known"), "left_anti"))
+        distinct = distinct.withColumn("clock_hour", clock_hour(_TIME))
+        stored = history_near(readings, distinct, offered, _TIME).select(F.struct(*identity).alias("known"))
+        # Spark broadcasts a small batch, and then no stored row but its own repeats is shuffled.
+        repeats = stored.join(distinct.select(F.struct(*identity).alias("known")), "known", "left_semi")
+        batch.append(readings, distinct.join(repeats, F.struct(*identity) == F.col("known"), "left_anti"))
         batch.append(batch.table("quarantine", split_by=None), unkeyed_readings(batch.rows))
         batch.append(batch.table("arrivals", split_by=None), offered.groupBy("date").count())
 
@@ -57,7 +59,8 @@ def track_hourly_congestion(traffic: DataFrame, output: str) -> DataStreamWriter
     moving_speed = F.when(is_above("speed", 0), F.col("speed"))
 
     def apply(batch: Batch) -> None:
-        batch.upsert(batch.table("hourly_sums"), batch.rows, lambda sums: added_up(sums, keys))
+        merge = Merge(keys, summed=[name for name in batch.rows.columns if name not in keys])
+        batch.append(batch.table("hourly_sums", merge=merge), added_up(batch.rows, keys))
 
     terms = keyed_readings(traffic).select(
         "xd_id",
@@ -69,7 +72,7 @@ def track_hourly_congestion(traffic: DataFrame, output: str) -> DataStreamWriter
         moving_speed.isNotNull().cast("long").alias("moving_readings"),
         moving_speed.alias("moving_speed_sum"),
     )
-    return for_each_batch(terms, output, apply)
+    return for_each_batch(terms, output, apply, reads_once=True)
 
 
 def hourly_congestion(hourly_sums: DataFrame) -> DataFrame:
@@ -96,14 +99,10 @@ def track_segment_state(traffic: DataFrame, output: str) -> DataStreamWriter:
         .select("xd_id", "readings", f"latest.{_TIME}", "latest.speed", "latest.congestion")
     )
 
-    def newest(versions: DataFrame) -> DataFrame:
-        state = F.max_by(F.struct("readings", _TIME, "speed", "congestion"), "readings")
-        return versions.groupBy("xd_id").agg(state.alias("state")).select("xd_id", "state.*")
-
     def apply(batch: Batch) -> None:
-        batch.upsert(batch.table("segments", split_by=None), batch.rows, newest)
+        batch.append(batch.table("segments", split_by=None, merge=Merge(["xd_id"], order=["readings"])), batch.rows)
 
-    return for_each_batch(states, output, apply).outputMode("update")
+    return for_each_batch(states, output, apply, reads_once=True).outputMode("update")
 
 
 def track_congestion_sessions(
@@ -111,29 +110,50 @@ def track_congestion_sessions(
 ) -> DataStreamWriter:
     """Keep each segment's spells of heavy congestion in `sessions`, joining those that a late reading bridges.
 
-    Sessions are split by the date on which they end. A reading can only join sessions that end at most a gap
-    before it, so earlier dates are left alone.
+    Sessions are split by the date on which they end, and the table notes from when to when each date's sessions
+    run. A batch opens and rewrites only the dates whose sessions come within a gap of its readings.
     """
 
     def apply(batch: Batch) -> None:
-        sessions = batch.table("sessions")
-        reach = timedelta(days_spanned(gap_sec))
-        dates = sessions.splits_of(batch.rows)
-        affected = [day for day in sessions.splits if dates and day >= str(min(dates) - reach)]
-        peak = F.max("congestion").alias("peak_congestion")
+        sessions, peak = batch.table("sessions"), F.max("congestion").alias("peak_congestion")
+        extents = sessions.progress.get("extents", {})
         spans = bursts(batch.rows, ["xd_id"], _TIME, gap_sec, F.count("*").alias("readings"), peak).drop("slot")
-        merged = (
-            number_sessions(sessions.read(affected, like=spans).drop("date").unionByName(spans), ["xd_id"], gap_sec)
-            .groupBy("xd_id", "session")
-            .agg(
-                F.min("start_time").alias("start_time"),
-                F.max("end_time").alias("end_time"),
-                F.sum("readings").alias("readings"),
-                F.max("peak_congestion").alias("peak_congestion"),
-            )
-            .drop("session")
-        )
-        batch.replace_splits(sessions, merged.withColumn("date", event_date("end_time")), affected)
+        affected = _dates_in_reach(extents, _extents_by_date(spans), gap_sec)
+        with Scratch() as scratch:
+            stored = sessions.read(affected, like=spans).drop("date")
+            merged = scratch.materialize(_joined_sessions(stored.unionByName(spans), gap_sec))
+            extents = {day: extents[day] for day in extents.keys() - affected} | _extents_by_date(merged)
+            batch.replace_splits(sessions, merged.withColumn("date", event_date("end_time")), affected, extents=extents)
 
     heavy = keyed_readings(traffic.where(is_at_least("congestion", level)))
-    return for_each_batch(heavy.select("xd_id", _TIME, "congestion", event_date(_TIME).alias("date")), output, apply)
+    return for_each_batch(heavy.select("xd_id", _TIME, "congestion"), output, apply)
+
+
+def _joined_sessions(spans: DataFrame, gap_sec: int) -> DataFrame:
+    return (
+        number_sessions(spans, ["xd_id"], gap_sec)
+        .groupBy("xd_id", "session")
+        .agg(
+            F.min("start_time").alias("start_time"),
+            F.max("end_time").alias("end_time"),
+            F.sum("readings").alias("readings"),
+            F.max("peak_congestion").alias("peak_congestion"),
+        )
+        .drop("session")
+    )
+
+
+def _extents_by_date(spans: DataFrame) -> dict[str, tuple[int, int]]:
+    """The first start and last end, in epoch seconds, of the spans that end on each date."""
+    extents = spans.groupBy(event_date("end_time")).agg(
+        F.unix_seconds(F.min("start_time")), F.unix_seconds(F.max("end_time"))
+    )
+    return {str(day): (first, last) for day, first, last in extents.collect()}
+
+
+def _dates_in_reach(stored: dict[str, tuple[int, int]], arrived: dict[str, tuple[int, int]], gap_sec: int) -> set[str]:
+    return {
+        day
+        for day, (first, last) in stored.items()
+        if day in arrived or any(first - gap_sec <= end and start <= last + gap_sec for start, end in arrived.values())
+    }

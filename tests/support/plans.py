@@ -3,6 +3,7 @@
 import io
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
+from types import SimpleNamespace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,3 +24,15 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def rows_read(spark: SparkSession) -> Iterator[SimpleNamespace]:
+    """Once the block has ended, `rows` is the number of input records that its stages have read."""
+    context, tally = spark.sparkContext._jsc.sc(), SimpleNamespace()
+    first_job = context.dagScheduler().numTotalJobs()
+    yield tally
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    tally.rows = sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)

@@ -52,6 +52,12 @@ def write_tables(folder: Path, **rows: list[tuple]) -> str:
     return str(folder)
 
 
+def deliver(folder: Path, table: pa.Table) -> None:
+    """Let one more file arrive in a folder."""
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(table, folder / f"{len(list(folder.iterdir()))}.parquet")
+
+
 def awkward_rows(seed: int) -> dict[str, list[tuple]]:
     """Dense little tables in which ties, boundary times, repeats, nulls and NaN are the rule, not the exception."""
     draw = random.Random(seed)

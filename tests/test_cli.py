@@ -2,15 +2,17 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from sirenway.catalog import all_queries
 from sirenway.cli import main
 from sirenway.plain_sql import plain_sql
 from sirenway.plans.maps import queries as maps
+from sirenway.plans.matching import queries as matching
 from sirenway.storage.table import StoredTable
 from sirenway.storage.versions import Versions
-from tests.support.compare import assert_matches_sql, assert_same_frames
+from tests.support.compare import assert_matches_sql, assert_same_frames, sql_rows
 from tests.support.tables import collection, feature, line
 
 
@@ -54,6 +56,45 @@ def test_maps_from_stored_layers_equal_maps_from_the_raw_files(spark, run, awkwa
         assert_same_frames(from_layers, from_files)
 
 
+def test_maps_take_a_folder_of_road_files_and_only_the_weather_parts(spark, run, awkward_dir, tmp_path):
+    reports, roads = pq.read_table(f"{awkward_dir}/weather.parquet"), pq.read_table(f"{awkward_dir}/roads.parquet")
+    folders = {name: tmp_path / name for name in ("weather", "roads")}
+    for folder in folders.values():
+        folder.mkdir()
+    pq.write_table(reports, folders["weather"] / "part-0.parquet")
+    pq.write_table(reports.slice(0, 30), folders["weather"] / "stray.parquet")
+    for road in roads.to_pylist():
+        body = collection(feature(road["xdsegid"], road["geometry"], road["county"]))
+        (folders["roads"] / f"{road['xdsegid']}.json").write_text(body)
+    assert run("map-by-date", "incidents", **folders, save_as=tmp_path / "map") == 0
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "map")), awkward_dir, plain_sql(maps.response_map_by_date))
+
+    # A cut-off document, made up for this test.
+    (folders["roads"] / "cut.json").write_text(body[:-4])
+    assert run("map-by-date", "incidents", **folders) == 1
+
+
+def test_tables_that_were_loaded_twice_count_once_as_inputs(spark, run, awkward_dir, tmp_path):
+    stored = {name: tmp_path / name for name in ("incidents", "traffic")}
+    for _ in range(2):
+        assert run("load-incidents", "incidents", table=stored["incidents"], quarantine=tmp_path / "aside") == 0
+        assert run("load-traffic", "traffic", table=stored["traffic"]) == 0
+    assert run("match-traffic", **stored, save_as=tmp_path / "pairs") == 0
+    assert run("map-by-date", "weather", "roads", incidents=stored["incidents"], save_as=tmp_path / "map") == 0
+    pairs, points = (spark.read.parquet(str(tmp_path / name)) for name in ("pairs", "map"))
+    assert pairs.count() == len(sql_rows(awkward_dir, plain_sql(matching.join_traffic_hourly)))
+    assert_matches_sql(points, awkward_dir, plain_sql(maps.response_map_by_date))
+
+
+@pytest.mark.parametrize("how", ["hourly", "first-in-hour", "nearest", "band", "range"])
+def test_further_traffic_columns_come_along(spark, run, awkward_dir, tmp_path, how):
+    feed = pq.read_table(f"{awkward_dir}/traffic.parquet")
+    pq.write_table(feed.append_column("speed_again", feed["speed"]), tmp_path / "feed.parquet")
+    assert run("match-traffic", "incidents", traffic=tmp_path / "feed.parquet", how=how, save_as=tmp_path / "out") == 0
+    matched = spark.read.parquet(str(tmp_path / "out")).where("speed > 0")
+    assert matched.where("speed_again = speed AND traffic_received_at IS NOT NULL").count() == matched.count() > 0
+
+
 @pytest.mark.parametrize("how", ["hourly", "first-in-hour", "nearest", "band", "range", "range-summary"])
 def test_every_way_of_matching_traffic_shows_rows(run, capsys, how):
     assert run("match-traffic", "incidents", "traffic", how=how) == 0

@@ -12,6 +12,7 @@ from sirenway.plans.ingest import folders
 from sirenway.sources import geojson, schemas
 from sirenway.sources.parquet import scan_parquet, scan_parquet_parts, scan_prefix
 from sirenway.sources.schemas import SchemaError
+from sirenway.storage.table import StoredTable
 from tests.support.plans import settings
 from tests.support.tables import NAN, arrow_table, at, collection, feature, frame, line
 
@@ -56,6 +57,15 @@ def test_a_prefix_is_read_at_any_depth(spark, weather_folder):
     assert descriptions(scan_prefix(spark, weather_folder, schemas.WEATHER)) == sorted(PARTS + OTHER_FILES)
 
 
+def test_data_that_spark_takes_for_hidden_is_announced(spark, tmp_path, caplog):
+    for name in ("part-0.parquet", "_part-1.parquet", "2017/_late/part-0.parquet"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(arrow_table(schemas.TRAFFIC, [(1,)]), tmp_path / name)
+    (tmp_path / "_SUCCESS").touch()
+    assert scan_prefix(spark, str(tmp_path), schemas.TRAFFIC).count() == 1
+    assert "_part-1.parquet" in caplog.text and "2017/_late" in caplog.text and "_SUCCESS" not in caplog.text
+
+
 def test_reports_from_parts_are_those_of_the_chosen_stations(spark, weather_folder):
     reports = folders.station_reports_from_parts(spark, weather_folder).collect()
     assert [(str(row.date), row.hour) for row in reports] == [("2017-01-01", 0)] * len(PARTS)
@@ -147,6 +157,18 @@ def test_one_feature_does_not_spoil_another(spark, tmp_path):
     assert (rows[1].geometry.asDict(), rows[1].road_name) == (exact, 'Peña "\\"')
 
 
+def test_empty_and_cut_off_road_files_are_an_error_or_are_listed(spark, tmp_path):
+    good, folder, quarantine = collection(feature(1, line((0, 0), (1, 1)))), tmp_path / "road files", tmp_path / "aside"
+    folder.mkdir()
+    for name, body in {"good 100% é.json": good, "cut.json": good[:-3], "empty.json": ""}.items():
+        (folder / name).write_text(body)
+    with pytest.raises(ValueError, match="cut.json"):
+        geojson.scan_geojson(spark, str(folder))
+    assert geojson.scan_geojson(spark, str(folder), quarantine_path=str(quarantine)).count() == 1
+    listed = StoredTable(spark, str(quarantine)).read().collect()
+    assert sorted(row.file.rpartition("/")[2] for row in listed) == ["cut.json", "empty.json"]
+
+
 def test_other_properties_can_be_declared(spark):
     body = collection({"properties": {"Lanes": 4, "County": "WILSON"}})
     documents = spark.createDataFrame([(body,)], "body string")

@@ -4,10 +4,12 @@ from datetime import date
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from sirenway.operators.sums import added_up
-from sirenway.storage.scratch import CHECKPOINT_SETTING, materialize, shared_root
-from sirenway.storage.table import NULL_SPLIT, StoredTable
+from sirenway.storage.location import Location
+from sirenway.storage.scratch import CHECKPOINT_SETTING, Scratch, materialize, shared_root
+from sirenway.storage.table import NULL_SPLIT, Merge, StoredTable
 from sirenway.storage.versions import Versions, published, publishing
 from tests.support.stops import stopped_at_commit
 
@@ -30,6 +32,10 @@ def amounts(table, *splits):
     return sorted(row.amount for row in StoredTable(table.spark, table.path).read(*splits).collect())
 
 
+def still_there(rows):
+    return all(Location(rows.sparkSession, file).exists() for file in rows.inputFiles())
+
+
 def test_splits_are_read_alone_with_the_written_columns(table):
     assert table.read().dtypes == [("date", "date"), ("amount", "bigint")]
     assert (amounts(table), amounts(table, [SECOND, None]), amounts(table, [])) == ([1, 2, 3], [2, 3], [])
@@ -58,6 +64,37 @@ def test_many_appends_are_compacted_and_keep_their_progress(table, rows, monkeyp
     assert len(table.read([FIRST]).inputFiles()) == 1
 
 
+def test_appended_changes_are_merged_for_every_reader_and_by_compaction(spark, tmp_path, rows):
+    table = StoredTable(spark, str(tmp_path), split_by="date", merge=Merge(["date"], summed=["amount"]))
+    table.append(rows((FIRST, 1), (SECOND, 2)))
+    table.append(rows((FIRST, 10), (SECOND, -2)))
+    assert amounts(table) == [11]
+    StoredTable(spark, str(tmp_path)).compact()
+    assert amounts(table) == [11] and StoredTable(spark, str(tmp_path)).splits == [str(FIRST)]
+
+
+def test_a_plain_parquet_read_fails_rather_than_mix_versions(spark, table):
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(table.path)
+
+
+def test_a_writer_removes_only_what_it_wrote_itself_and_only_after_the_grace(table, rows):
+    foreign, writer, versions = table.read(), StoredTable(table.spark, table.path), []
+    for amount in range(3):
+        writer.replace(rows((FIRST, amount)))
+        versions.append(writer.read())
+        writer.remove_own_replaced_writes(grace_commits=1)
+    assert [still_there(version) for version in (foreign, *versions)] == [True, False, True, True]
+
+
+def test_scratch_tables_go_with_their_step(spark):
+    with Scratch() as scratch:
+        first, second = scratch.materialize(spark.range(3)), scratch.materialize(spark.range(3))
+        scratch.clear(keep_last=1)
+        assert (still_there(first), still_there(second)) == (False, True)
+    assert not still_there(second)
+
+
 def test_a_stop_leaves_the_earlier_table(table, rows):
     with stopped_at_commit(1):
         table.replace(rows((FIRST, 7)), step=2)

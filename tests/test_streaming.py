@@ -1,7 +1,9 @@
 """Live jobs on shuffled files, stopped in the middle of a batch and resumed."""
 
 import random
+from datetime import datetime
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -15,7 +17,7 @@ from sirenway.streaming.batches import Batch, catch_up, for_each_batch, read_str
 from sirenway.streaming.replay import replay
 from tests.support.compare import assert_matches_sql
 from tests.support.stops import stopped_at_commit
-from tests.support.tables import arrow_table, at, frame
+from tests.support.tables import arrow_table, at, deliver, frame
 
 # Per query: its job, live and static inputs, the tables that every batch commits, and its result from those.
 JOBS = {
@@ -78,11 +80,6 @@ JOBS = {
 }
 
 
-def deliver(folder, table):
-    folder.mkdir(exist_ok=True)
-    pq.write_table(table, folder / f"{len(list(folder.iterdir()))}.parquet")
-
-
 def stored(spark, output, name):
     return StoredTable(spark, f"{output}/{name}").read()
 
@@ -138,6 +135,16 @@ def test_a_feed_with_other_columns_is_refused(spark, tmp_path):
         read_stream(spark, str(tmp_path), TRAFFIC)
 
 
+def test_streams_read_nested_folders_and_the_types_that_batches_accept(spark, tmp_path):
+    columns = {"XDSegID": [7.0], "measurement_tstamp": [datetime(2017, 1, 1)], "speed": [30], "congestion": [0.5]}
+    for folder in ("feed", "feed/2017/01"):
+        deliver(tmp_path / folder, pa.table(columns))
+    catch_up(traffic.track_segment_state(read_stream(spark, str(tmp_path / "feed"), TRAFFIC), str(tmp_path / "out")))
+    assert stored(spark, tmp_path / "out", "segments").select("xd_id", "readings", "speed").collect() == [(7, 2, 30)]
+    with pytest.raises(ValueError, match="is a stored table"):
+        read_stream(spark, str(tmp_path / "out/segments"), TRAFFIC)
+
+
 def test_a_table_ahead_of_its_checkpoint_is_refused(spark, tmp_path):
     def append_as(number):
         batch = Batch(spark.range(1), number, spark, str(tmp_path))
