@@ -22,7 +22,11 @@ from sirenway.operators.lookup import lookup
 from sirenway.storage.scratch import Scratch, materialize
 
 THRESHOLD = 0.9
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
+
+# Principal axes are found among this many components, which bounds their matrix to 8 MB. Any further components
+# enter the bounds through their norm, and the exact cosine in full.
+MOST_AXES = 1024
 
 # The first axis, from -1 to 1, is counted in this many slices to find the borders of the blocks.
 SLICES = 1024
@@ -34,7 +38,7 @@ def find_embedding_duplicates(
     """For every row: `vec_id`, `n_links` to other rows, the smallest id they lead to as `component_id`, and `kept`.
 
     Rows are linked if the cosine of their `embedding`, in double precision, is at least the threshold. Vectors of
-    different lengths never are. A row links with nothing and is kept if its id is null, or if its vector is null,
+    different sizes never are. A row links with nothing and is kept if its id is null, or if its vector is null,
     empty, zero or has a null or non-finite component. Repeated rows count as separate vectors and get equal results.
     """
     if not -1 <= threshold <= 1:
@@ -58,8 +62,9 @@ def _has_direction(vector: Column) -> Column:
 def _links(nodes: DataFrame, threshold: float, block_bytes: int) -> DataFrame:
     """Per tile and linked `node`: its number of `links` there, and a `hub` that it is connected to."""
     context = nodes.sparkSession.sparkContext
-    size, width = nodes.select(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
-    axes = context.broadcast(_principal_axes(nodes, width))
+    size, mean_width = nodes.select(F.count("*"), F.avg(F.size("vector"))).first()
+    width = math.ceil(mean_width or 1)
+    axes = context.broadcast(_principal_axes(nodes, min(width, MOST_AXES)))
     # Large blocks mean few copies of each vector, but there should be tiles for every core.
     for_all_cores = size / math.sqrt(4 * context.defaultParallelism)
     block_rows = math.ceil(max(min(block_bytes / (8 * width), for_all_cores), 1))
@@ -69,7 +74,7 @@ def _links(nodes: DataFrame, threshold: float, block_bytes: int) -> DataFrame:
 
     with Scratch() as scratch:
         sliced = scratch.materialize(nodes.select("node", "copies", "vector", _slice(axes).alias("slice")))
-        tiles = _in_tiles(sliced, threshold, block_rows).groupBy("low", "high")
+        tiles = _in_tiles(sliced, threshold, block_rows).groupBy("low", "high", F.size("vector"))
         return materialize(tiles.applyInArrow(link, "node long, hub long, links long"))
 
 

@@ -1,22 +1,24 @@
 """Finding the pairs of vectors in one tile whose cosine reaches a threshold."""
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
 from sirenway.kernels.graphs import unite
-from sirenway.llm.kernels.arrays import list_items, pieces
+from sirenway.llm.kernels.arrays import expand, list_items, offsets_of, pieces
 
 STRIP_ROWS = 512
 STEPS = 4
 
 
 def unit_vectors(vectors: pa.ListArray, width: int) -> np.ndarray:
-    """Non-zero, finite vectors at length 1, padded with zeros."""
-    matrix = _scaled_matrix(vectors, width)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    """The first `width` components of non-zero, finite vectors at length 1, padded with zeros."""
+    sizes, values = _scaled(vectors)
+    row, place = expand(sizes)
+    units, matrix = values / np.sqrt(np.bincount(row, values * values))[row], np.zeros((len(vectors), width))
+    matrix[np.arange(width) < sizes[:, None]] = units[place < width]
+    return matrix
 
 
 def second_moments(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -30,16 +32,17 @@ def second_moments(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa
 
 
 class Comparison:
-    """Vectors turned onto their principal axes, with the length of what remains after each step of dimensions."""
+    """Vectors of one size turned onto the principal axes, with the norm that remains after each step of them."""
 
     def __init__(self, vectors: pa.ListArray, axes: np.ndarray, threshold: float):
         width = len(axes)
-        self._threshold, self._sizes = threshold, list_items(vectors)[0]
-        self._exact = _scaled_matrix(vectors, width)
+        self._threshold = threshold
+        self._exact = _scaled(vectors)[1].reshape(len(vectors), -1)
         self._squares = np.square(self._exact).sum(axis=1)
-        turned = (self._exact @ axes / np.sqrt(self._squares)[:, None]).astype(np.float32)
-        borders = np.unique(np.linspace(0, width, STEPS + 1).astype(int))
-        self._steps = [(turned[:, a:b].copy(), np.linalg.norm(turned[:, b:], axis=1)) for a, b in pairwise(borders)]
+        turned, self._steps, rest = unit_vectors(vectors, width) @ axes, [], np.ones(len(vectors))
+        for values in np.array_split(turned, min(STEPS, width), axis=1):
+            rest -= np.square(values).sum(axis=1)
+            self._steps.append((values.astype(np.float32), np.sqrt(rest.clip(0)).astype(np.float32)))
         # Bounds are taken in single precision, so they must allow for its rounding.
         self._lowest_bound = threshold - 4 * (width + 4) * float(np.finfo(np.float32).eps)
 
@@ -47,7 +50,7 @@ class Comparison:
         """The linked pairs between two strips of rows, decided in double precision on the vectors as given."""
         left, right = self.survivors(left, right)
         cosines = self._exact[left] @ self._exact[right].T / np.sqrt(self._squares[left, None] * self._squares[right])
-        a, b = np.nonzero((cosines >= self._threshold) & (self._sizes[left, None] == self._sizes[right]))
+        a, b = np.nonzero(cosines >= self._threshold)
         return left[a], right[b]
 
     def survivors(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -94,9 +97,9 @@ def _strips(chosen: np.ndarray) -> list[np.ndarray]:
     return [rows[start : start + STRIP_ROWS] for start in range(0, len(rows), STRIP_ROWS)]
 
 
-def _scaled_matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
-    """Scaling by a power of two changes no digit, and keeps squares from overflowing or vanishing."""
-    sizes, values = list_items(vectors)
-    matrix = np.zeros((len(vectors), width))
-    matrix[np.arange(width) < sizes[:, None]] = values.to_numpy()
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+def _scaled(vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """Sizes and components. Scaling by a power of two changes no digit, and keeps squares within range."""
+    sizes, items = list_items(vectors)
+    values = items.to_numpy()
+    exponents = np.frexp(np.maximum.reduceat(np.abs(values), offsets_of(sizes)[:-1]))[1]
+    return sizes, np.ldexp(values, -np.repeat(exponents, sizes))

@@ -57,9 +57,11 @@ def test_hopeless_rows_are_dropped_before_the_exact_comparison():
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [0.0, -0.0], [NAN, 1.0], [NAN, 1.0], [INFINITY, 1.0], [None, 1.0]]
     rows = [*enumerate(unusable), (None, [1.0, 0.0]), (20, [1.0, 0.0, 0.0])]
+    rows += [(30, [0.0] * 99 + [1.0, 0.1]), (31, [0.0] * 99 + [1.0, 0.0])]
     rows += [(10, [1e300, 0.0]), (11, [1e-300, -0.0]), (12, [1.0, 0.1]), (12, [1.0, 0.1]), (13, [-1.0, 0.0])]
     table = with_clashing_columns(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
     expected = [(vec_id, 0, vec_id, True) for vec_id in (*range(len(unusable)), None, 20, 13)]
     expected += [(vec_id, 3, 10, vec_id == 10) for vec_id in (10, 11, 12, 12)]
+    expected += [(30, 1, 30, True), (31, 1, 30, False)]
     assert sorted(map(tuple, find_embedding_duplicates(table).collect()), key=str) == sorted(expected, key=str)
     assert find_embedding_duplicates(table.limit(0)).collect() == []
