@@ -1,30 +1,34 @@
-"""Byte-pair encoding and decoding with a vocabulary file of the tokenizers library.
+"""Byte-pair encoding and decoding with a byte-level vocabulary file of the tokenizers library.
 
-Merges are applied from a priority queue over a linked list of symbols (`kernels.bpe`). The library lends only the
-file's normaliser and pre-tokeniser, so that both see the same Unicode tables. Rows are independent, so nothing is
-shuffled, and the only broadcast is the vocabulary.
+Merges are applied from a priority queue over a linked list of symbols, and decoding concatenates vocabulary
+strings (`kernels.bpe`). Rows are independent, so nothing is shuffled, and the only broadcast is the vocabulary.
 """
 
 import json
 from dataclasses import dataclass
 from pathlib import Path
 
+import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sirenway.llm.documents import text_or_empty, vocabulary_path
-from sirenway.llm.kernels.bpe import CHUNKS, Decoder, Encoder
+from sirenway.llm.kernels.arrays import struct_array
+from sirenway.llm.kernels.bpe import BYTE_LETTERS, Decoder, Encoder, WordSplitter
+from sirenway.llm.kernels.token_trees import PRE_TOKENS
 from sirenway.llm.tasks import map_column, share
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
-# Byte-level vocabularies write these bytes as themselves, and the others, in order, as the code points from 256 on.
-_PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
-
-_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
+_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
 _ADDED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
-_SPACING_PROBE = "It's  one,\n\ntwo 345.\r\n\tsix ! "
+
+# The normalisers that a file may list, in this order.
+_COMPOSE = {"type": "NFC"}
+_SQUEEZE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+_LOWER = {"type": "Lowercase"}
 
 
 @dataclass(frozen=True)
@@ -39,12 +43,10 @@ def load_vocabulary(tokenizer_file: str | Path | None = None) -> Vocabulary:
     settings = json.loads(source)
     if unsupported := _unsupported_options(settings):
         raise ValueError(f"Unsupported in a BPE vocabulary: {', '.join(unsupported)}")
-    rules, special = Tokenizer.from_str(source), {token["content"]: token["id"] for token in settings["added_tokens"]}
-    encoder = Encoder(settings["model"], special, rules.normalizer, rules.pre_tokenizer)
-    by_chunks = [word for chunk in CHUNKS.findall(_SPACING_PROBE) for word in encoder.pre_tokens(chunk)]
-    if by_chunks != encoder.pre_tokens(_SPACING_PROBE):
-        raise ValueError("Unsupported in a BPE vocabulary: pre-tokens that reach beyond the end of a word")
-    return Vocabulary(encoder, _decoder(settings["model"]["vocab"], special, bool(settings["decoder"])))
+    rules, steps = Tokenizer.from_str(source), _steps(settings["normalizer"], "normalizers")
+    split = WordSplitter(_pattern(settings), _COMPOSE in steps, _LOWER in steps, rules.normalizer, rules.pre_tokenizer)
+    model, special = settings["model"], {token["content"]: token["id"] for token in settings["added_tokens"]}
+    return Vocabulary(Encoder(model, special, split), _decoder(model["vocab"], special, bool(settings["decoder"])))
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -52,8 +54,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     A null text has no tokens. No special token is added, but one that is spelled out in a text gets its id.
     """
-    shared = share(docs.sparkSession, vocabulary.encoder)
-    ids = map_column(text_or_empty(), lambda texts: shared.value(texts), "array<int>")
+    encoder = share(docs.sparkSession, vocabulary.encoder)
+    ids = map_column(text_or_empty(), lambda texts: encoder.value(texts), "array<int>")
     return docs.select("doc_id", ids.alias("ids")).withColumn("n_tokens", F.size("ids").cast("long"))
 
 
@@ -63,16 +65,49 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A vocabulary with a byte-level decoder gives back the encoded text; one without a decoder gives its token
     strings with a space between them. Null and unknown ids are skipped, and a null list is empty.
     """
-    shared = share(rows.sparkSession, vocabulary.decoder)
-    return rows.withColumn("decoded", map_column("ids", lambda ids: shared.value(ids), "string"))
+    decoder = share(rows.sparkSession, vocabulary.decoder)
+    return rows.withColumn("decoded", map_column("ids", lambda ids: decoder.value(ids), "string"))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The result of `encode` and then `decode`, from one Python worker per task instead of two."""
+    coders = share(docs.sparkSession, (vocabulary.encoder, vocabulary.decoder))
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        encoder, decoder = coders.value
+        ids = encoder(texts)
+        return struct_array(ids=ids, n_tokens=ids.value_lengths().cast(pa.int64()), decoded=decoder(ids))
+
+    coded = map_column(text_or_empty(), there_and_back, "struct<ids: array<int>, n_tokens: long, decoded: string>")
+    return docs.select("doc_id", coded.alias("coded")).select("doc_id", "coded.*")
+
+
+def _steps(component: dict | None, listed_as: str) -> list[dict]:
+    return component.get(listed_as, [component]) if component else []
+
+
+def _pattern(settings: dict) -> str | None:
+    """What the file's pre-tokeniser takes for a word; None if it is of another kind."""
+    match _steps(settings["pre_tokenizer"], "pretokenizers"):
+        case [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]:
+            return PRE_TOKENS
+        case [
+            {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+            {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+        ]:
+            return pattern
+    return None
 
 
 def _unsupported_options(settings: dict) -> list[str]:
-    model, decoder = settings["model"], settings["decoder"]
+    model, decoder, pattern = settings["model"], settings["decoder"], _pattern(settings)
+    steps = _steps(settings["normalizer"], "normalizers")
     problems = {
-        "a model other than BPE": model["type"] != "BPE",
-        "no pre-tokenizer": not settings["pre_tokenizer"],
-        "a decoder other than ByteLevel": decoder and decoder["type"] != "ByteLevel",
+        "its model": model["type"] != "BPE",
+        "its normalizer": steps != [step for step in (_COMPOSE, _SQUEEZE, _LOWER) if step in steps],
+        "its pre-tokenizer": not pattern or regex.compile(pattern).groups,
+        "squeezing white space that is kept": _SQUEEZE in steps and pattern and regex.search(pattern, " \n"),
+        "its decoder": decoder and decoder["type"] != "ByteLevel",
         **{option: model.get(option) for option in _MODEL_OPTIONS},
         **{option: any(token[option] for token in settings["added_tokens"]) for option in _ADDED_TOKEN_OPTIONS},
     }
@@ -80,10 +115,7 @@ def _unsupported_options(settings: dict) -> list[str]:
 
 
 def _decoder(tokens: dict[str, int], special: dict[str, int], byte_level: bool) -> Decoder:
-    unprintable = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
-    to_bytes = dict(enumerate(unprintable, start=256))
-
     def spelling(token: str) -> bytes:
-        return token.translate(to_bytes).encode("latin-1") if byte_level and token not in special else token.encode()
+        return bytes(map(BYTE_LETTERS.index, token)) if byte_level and token not in special else token.encode()
 
     return Decoder({id_: spelling(token) for token, id_ in (tokens | special).items()}, b"" if byte_level else b" ")

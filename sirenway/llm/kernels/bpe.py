@@ -1,59 +1,102 @@
 """Byte-pair merging of single words, and the coding of texts word by word."""
 
 import re
+import unicodedata
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from functools import cached_property, lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 from struct import pack
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from tokenizers.normalizers import Normalizer
 from tokenizers.pre_tokenizers import PreTokenizer
 
 from sirenway.llm.kernels.arrays import list_array, list_items
 
-# A word with the white space before it. Python alone takes the separators 1C to 1F for white space.
-CHUNKS = re.compile(r"[^\S\x1c-\x1f]*+[\S\x1c-\x1f]+|\s+")
+CACHED_WORDS = 400_000
+LONGEST_CACHED_WORD = 64
 
-CACHED_CHUNKS = 1 << 18
-LONGEST_CACHED_CHUNK = 64
+# Byte-level vocabularies write these bytes as themselves, and the others, in order, as the code points from 256 on.
+_PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+_UNPRINTABLE = [byte for byte in range(256) if byte not in _PRINTABLE]
+BYTE_LETTERS = "".join(chr(byte if byte in _PRINTABLE else 256 + _UNPRINTABLE.index(byte)) for byte in range(256))
 
+# Anything but Latin, Greek, Cyrillic, general punctuation and currency signs, on which all Unicode tables agree.
+_UNSETTLED = re.compile(r"[^\x00-\u052f\u1e00-\u206f\u20a0-\u20bf]")
 
-def merge_symbols(symbols: list[int], ranks: Mapping[tuple[int, int], int], merged: Sequence[int]) -> list[int]:
-    """Merge neighbours, lowest rank first and then leftmost, in O(n log n) time. `merged` is indexed by rank.
+# The symbol of a node that is merged away or lies beyond the word. As an index, it finds a last table that is empty.
+NO_SYMBOL = -1
+
+
+def merge_symbols(symbols: list[int], ranks: Sequence[Mapping[int, int]], merged: Sequence[int]) -> list[int]:
+    """Merge neighbours, lowest `ranks[left][right]` first and then leftmost, into `merged[rank]`, in O(n log n).
 
     The symbols form a doubly linked list with an empty node at either end. A merge leaves the queue's entries
     for its neighbours behind; they are recognised as stale when they come up.
     """
-    symbols = [None, *symbols, None]
+    symbols = [NO_SYMBOL, *symbols, NO_SYMBOL]
     before, after = list(range(-1, len(symbols) - 1)), list(range(1, len(symbols) + 1))
-    queue = [(ranks[pair], left) for left, pair in enumerate(zip(symbols, symbols[1:])) if pair in ranks]
+    queue = [(ranks[a][b], node) for node, (a, b) in enumerate(pairwise(symbols)) if b in ranks[a]]
     heapify(queue)
     while queue:
-        rank, left = heappop(queue)
-        right = after[left]
-        if ranks.get((symbols[left], symbols[right])) != rank:
+        rank, node = heappop(queue)
+        absorbed = after[node]
+        if ranks[symbols[node]].get(symbols[absorbed]) != rank:
             continue
-        symbols[left], symbols[right] = merged[rank], None
-        after[left] = after[right]
-        before[after[left]] = left
-        for node in (before[left], left):
-            if (rank := ranks.get((symbols[node], symbols[after[node]]))) is not None:
-                heappush(queue, (rank, node))
-    return [symbol for symbol in symbols if symbol is not None]
+        symbol, previous, following = merged[rank], before[node], after[absorbed]
+        symbols[node], symbols[absorbed] = symbol, NO_SYMBOL
+        after[node], before[following] = following, node
+        if (rank := ranks[symbols[previous]].get(symbol)) is not None:
+            heappush(queue, (rank, previous))
+        if (rank := ranks[symbol].get(symbols[following])) is not None:
+            heappush(queue, (rank, node))
+    return [symbol for symbol in symbols if symbol != NO_SYMBOL]
+
+
+@dataclass(frozen=True)
+class WordSplitter:
+    """Normalises a text and cuts it into the words that are merged one by one.
+
+    Beyond the long-settled scripts, Python's Unicode tables may differ from those of the tokenizers library.
+    Such texts go through the library's own `normalizer` and `splitter`, which are several times slower.
+    """
+
+    pattern: str
+    composes: bool
+    lowers: bool
+    normalizer: Normalizer | None
+    splitter: PreTokenizer
+
+    def __call__(self, text: str) -> list[str]:
+        if _UNSETTLED.search(text):
+            text = self.normalizer.normalize_str(text) if self.normalizer else text
+            return [text[start:stop] for _, (start, stop) in self.splitter.pre_tokenize_str(text)]
+        if self.composes:
+            text = unicodedata.normalize("NFC", text)
+        if self.lowers:
+            # The library lowers letter by letter, and so knows no final sigma.
+            text = text.replace("Σ", "σ").lower()
+        return regex.findall(self.pattern, text, concurrent=False)
 
 
 class Encoder:
-    """Texts to ids. The vocabulary's own rules normalise and pre-tokenise each chunk that is not remembered."""
-
-    def __init__(self, model: dict, special: dict[str, int], normalizer: Normalizer | None, splitter: PreTokenizer):
-        self._ids, self._suffix = model["vocab"], model["end_of_word_suffix"] or ""
-        merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-        self._ranks = {(self._ids[left], self._ids[right]): rank for rank, (left, right) in enumerate(merges)}
-        self._merged = [self._ids[left + right] for left, right in merges]
-        self._special, self._normalizer, self._splitter = special, normalizer, splitter
+    """Texts to ids. The ids of recent words are remembered, packed as bytes."""
+
+    def __init__(self, model: dict, special: dict[str, int], split: WordSplitter):
+        ids, suffix = model["vocab"], model["end_of_word_suffix"] or ""
+        self._inner_symbols = [ids[letter] for letter in BYTE_LETTERS]
+        self._last_symbols = [ids[letter + suffix] for letter in BYTE_LETTERS]
+        self._ranks, self._merged = [{} for _ in range(max(ids.values()) + 2)], []
+        for rank, merge in enumerate(model["merges"]):
+            left, right = merge.split(" ") if isinstance(merge, str) else merge
+            self._ranks[ids[left]][ids[right]] = rank
+            self._merged.append(ids[left + right])
+        self._special, self._split = special, split
         longest_first = "|".join(map(re.escape, sorted(special, key=len, reverse=True)))
         self._around_special = re.compile(f"({longest_first or '(?!)'})")
 
@@ -61,29 +104,26 @@ class Encoder:
         packed = [b"".join(self._encode_text(text or "")) for text in texts.to_pylist()]
         return list_array(np.array([len(ids) // 4 for ids in packed]), np.frombuffer(b"".join(packed), "<i4"))
 
-    def pre_tokens(self, text: str) -> list[str]:
-        normal = self._normalizer.normalize_str(text) if self._normalizer else text
-        return [word for word, _ in self._splitter.pre_tokenize_str(normal)]
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in vars(self).items() if name != "_remembered"}
 
     def _encode_text(self, text: str) -> Iterator[bytes]:
-        remembered, afresh = self._remembered, self._encode_chunk
+        remembered, afresh = self._remembered, self._encode_word
         for part in self._around_special.split(text):
             if part in self._special:
                 yield pack("<i", self._special[part])
             else:
-                chunks = CHUNKS.findall(part)
-                yield b"".join([remembered(c) if len(c) <= LONGEST_CACHED_CHUNK else afresh(c) for c in chunks])
+                words = self._split(part)
+                yield b"".join([remembered(w) if len(w) <= LONGEST_CACHED_WORD else afresh(w) for w in words])
 
     @cached_property
     def _remembered(self) -> Callable[[str], bytes]:
-        return lru_cache(CACHED_CHUNKS)(self._encode_chunk)
-
-    def _encode_chunk(self, chunk: str) -> bytes:
-        ids = []
-        for word in self.pre_tokens(chunk):
-            letters = [*word[:-1], word[-1] + self._suffix]
-            symbols = [self._ids[letter] for letter in letters if letter in self._ids]
-            ids += merge_symbols(symbols, self._ranks, self._merged)
+        return lru_cache(CACHED_WORDS)(self._encode_word)
+
+    def _encode_word(self, word: str) -> bytes:
+        data = word.encode()
+        symbols = [*map(self._inner_symbols.__getitem__, data[:-1]), self._last_symbols[data[-1]]]
+        ids = merge_symbols(symbols, self._ranks, self._merged)
         return pack(f"<{len(ids)}i", *ids)
 
 

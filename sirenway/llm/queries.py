@@ -1,9 +1,9 @@
-"""The corpus operators with their usual settings, over the tables `documents`, `embeddings` and `pages` of a folder."""
+"""The corpus operators with their usual settings, over a folder's `documents`, `embeddings` and `pages`."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirenway.llm.bpe import decode, encode, load_vocabulary
+from sirenway.llm.bpe import load_vocabulary, round_trip
 from sirenway.llm.documents import in_fold, read_table
 from sirenway.llm.embedding_duplicates import find_embedding_duplicates
 from sirenway.llm.exact_duplicates import find_exact_duplicates
@@ -37,9 +37,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with checksums of its ids and of their decoded text."""
-    vocabulary = load_vocabulary()
-    coded = decode(encode(read_table(spark, data_dir, "documents"), vocabulary), vocabulary)
-    return coded.select(
+    return round_trip(read_table(spark, data_dir, "documents"), load_vocabulary()).select(
         "doc_id",
         "n_tokens",
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
