@@ -11,7 +11,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sirenway.llm.bpe import decode, encode, load_vocabulary
+from sirenway.llm.bpe import load_vocabulary, round_trip
 from sirenway.llm.documents import read_table
 from sirenway.llm.exact_duplicates import drop_exact_duplicates
 from sirenway.llm.language import fit_language_profiles, keep_known_languages
@@ -46,8 +46,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """`doc_id`, `ids`, `n_tokens` and the `decoded` text for every row of the mix, copies included."""
-    vocabulary = load_vocabulary()
-    return decode(encode(docs, vocabulary), vocabulary)
+    return round_trip(docs, load_vocabulary())
 
 
 STAGES = [
