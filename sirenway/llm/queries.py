@@ -13,6 +13,12 @@ from sirenway.llm.main_text import extract_main_text
 from sirenway.llm.mixing import plan_mix
 from sirenway.llm.near_duplicates import find_near_duplicates
 from sirenway.llm.repeated_passages import remove_repeated_passages
+from sirenway.llm.token_counts import build_token_trees, load_counter
+
+
+def token_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its number of tokens, and the tree that keeps this number right through edits."""
+    return build_token_trees(read_table(spark, data_dir, "documents"), load_counter())
 
 
 def lattice_scores(spark: SparkSession, data_dir: str) -> DataFrame:
