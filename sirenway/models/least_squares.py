@@ -70,8 +70,8 @@ def fit_within_groups(rows: DataFrame, group: str, terms: Sequence[tuple[Column,
     """Fit the target on the terms and one effect per group, however many terms and groups there are.
 
     A term is a name and a value that may both differ by row, so a factor is one term whose name is its level.
-    The normal equations are never written out: Spark multiplies by them, and the driver holds only a fixed number
-    of vectors over the terms. The same equations are also solved for random coefficients, and whatever part of
+    The normal equations are never written out: Spark multiplies by them, and only a fixed number of vectors over
+    the terms is collected. The same equations are also solved for random coefficients, and whatever part of
     those does not come back is what the data leave open.
     """
     with Scratch() as scratch:

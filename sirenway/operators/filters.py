@@ -95,8 +95,8 @@ def prune_dates(rows: DataFrame, first: date, last: date, lead_sec: int = 0) ->
     """
     if not _has_dates(rows):
         return rows
-    earliest = F.date_sub(F.lit(first), days_spanned(lead_sec + DAY_SEC // 2))
-    return rows.where(F.col("date").between(earliest, F.date_add(F.lit(last), 1)) | F.isnull("date"))
+    earliest, latest = event_date(midnight(first, -lead_sec - DAY_SEC // 2)), event_date(midnight(last, DAY_SEC))
+    return rows.where(F.col("date").between(earliest, latest) | F.isnull("date"))
 
 
 def _has_dates(rows: DataFrame) -> bool:

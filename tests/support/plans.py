@@ -33,6 +33,7 @@ def rows_read(spark: SparkSession) -> Iterator[SimpleNamespace]:
     first_job = context.dagScheduler().numTotalJobs()
     yield tally
     context.listenerBus().waitUntilEmpty()
-    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
-    stages = {stage for job in jobs for stage in job.stageIds}
+    tracker, jobs = spark.sparkContext.statusTracker(), range(first_job, context.dagScheduler().numTotalJobs())
+    # Stages that were skipped may already have been forgotten.
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(stage)}
     tally.rows = sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)

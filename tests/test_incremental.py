@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from sirenway.operators.filters import filter_days
+from sirenway.operators.filters import filter_days, prune_dates
 from sirenway.plans.ingest import averages, roads
 from sirenway.plans.maps.views import response_map_by_date
 from sirenway.plans.matching.conditions import backfill_conditions
@@ -62,9 +62,10 @@ def test_date_windows_open_only_their_dates(by_date, road, tmp_path):
     assert (row.date, row.description, row.speed) == (DAY, "Snow", 30)
 
 
-def test_folders_of_local_dates_lose_no_row(spark):
+def test_folders_of_local_dates_lose_no_row_and_ranges_may_be_open(spark):
     evening = frame(spark, TRAFFIC, [(1, at("2017-01-06 02:00"))]).withColumn("date", F.lit(date(2017, 1, 5)))
     assert filter_days(evening, "measurement_tstamp", DAY, DAY).count() == 1
+    assert prune_dates(evening, date.min, date.max).count() == 1
 
 
 def test_a_late_report_rereads_only_the_calls_of_its_day(spark, by_date, tmp_path):

@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from sirenway.operators.components import connected_components
+from sirenway.operators.components import components_of_edges, connected_components
 from sirenway.operators.network import BLOCK_ROADS
 from sirenway.plans.network import queries, roads
 from sirenway.sources.tables import Tables
@@ -38,6 +38,13 @@ def by_first_column(rows):
     return {row[0]: tuple(row[1:]) for row in rows.collect()}
 
 
+@pytest.mark.parametrize("chunk_edges", [9, 100_000])
+def test_components_of_plain_edges_do_not_depend_on_the_chunks(spark, chunk_edges):
+    edges = spark.range(60).selectExpr("id AS hub", "id + 2 AS node")
+    found = dict(components_of_edges(edges, chunk_edges).collect())
+    assert found == {node: found[node % 2] for node in range(62)} and found[0] != found[1]
+
+
 @pytest.mark.parametrize("chunk_edges", [7, 100_000])
 def test_components_of_chains_stars_and_loners(spark, chunk_edges):
     draw = random.Random(2)
