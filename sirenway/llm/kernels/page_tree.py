@@ -1,5 +1,6 @@
 """A web page as a tree of elements and a sequence of texts, tolerant of missing and stray tags."""
 
+import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -29,6 +30,9 @@ IMPLIED_ENDS = {
     "tr": (("tr",), ("table",)),
 }
 
+# Eight digits already lie beyond Unicode, and Python refuses to read numbers with thousands of them.
+DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
 
 @dataclass(eq=False)
 class Element:
@@ -52,7 +56,7 @@ class PageTree(HTMLParser):
         self._open, self._open_tags = [root], Counter()
         self._block_number, self._after_break = 0, False
         # Browsers take a marked section for a comment, and drop a tag that the end of the page cuts off.
-        self.feed(html.replace("<![", "<!-[") + "<br>")
+        self.feed(DECIMAL_REFERENCE.sub(r"&#\1", html).replace("<![", "<!-[") + "<br>")
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:

@@ -12,6 +12,9 @@ PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 # The borders of pre-tokens that the two characters around them decide, whatever the rest of the text is.
 FIRM_BORDER = regex.compile(r"(?<=\P{White_Space})\p{White_Space}|(?<=[\p{L}\p{N}])\p{P}")
 
+# The splitting in tiktoken runs out of stack on a million spaces, so longer leaves are split for it.
+LONGEST_SAFE_LEAF = 100_000
+
 SUMS = pa.list_(pa.int32())
 TREE = pa.struct([("char_sums", SUMS), ("token_sums", SUMS)])
 EDITED = pa.struct([("text", pa.string()), ("tree", TREE), ("chars_encoded", pa.int64())])
@@ -42,7 +45,8 @@ class TokenCounter:
     """Builds and edits trees whose leaves are runs of whole pre-tokens, about `leaf_chars` long."""
 
     def __init__(self, ranks: dict[bytes, int], leaf_chars: int):
-        self._encoding = tiktoken.Encoding("ranks", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={})
+        self._of_text = tiktoken.Encoding("text", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={})
+        self._of_pre_token = tiktoken.Encoding("pre-token", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
         self._leaf_chars = leaf_chars
 
     def build(self, texts: pa.Array) -> pa.StructArray:
@@ -66,10 +70,15 @@ class TokenCounter:
             border = FIRM_BORDER.search(text, start + self._leaf_chars)
             stop = border.start() if border else len(text)
             chars.append(stop - start)
-            tokens.append(len(self._encoding.encode_ordinary(text[start:stop])))
+            tokens.append(self._count(text[start:stop]))
             start = stop
         return chars, tokens
 
+    def _count(self, leaf: str) -> int:
+        if len(leaf) <= LONGEST_SAFE_LEAF:
+            return len(self._of_text.encode_ordinary(leaf))
+        return sum(len(self._of_pre_token.encode_ordinary(word)) for word in regex.findall(PRE_TOKENS, leaf))
+
 
 def _touched_regions(text: str, tree: SegmentTree, edits: list[dict]) -> Iterator[tuple[int, int, str]]:
     """The stretches of whole leaves that the sorted edits touch, each with its new text.

@@ -84,6 +84,7 @@ def test_odd_rows(spark):
         ("", ""),
         (f"<nav>{LINKS}</nav><footer>{A}</footer>", ""),
         ("bare 😀", "bare 😀"),
+        (f"&#{'9' * 5000};&#{'0' * 5000}65;", "\N{REPLACEMENT CHARACTER}A"),
         ("<div>" * 20_000 + "deep", "deep"),
         (f"<p>{A}</p>" * 10_000, "\n\n".join([A] * 10_000)),
         ("<article>first</article><article>other</article>", "first"),

@@ -77,6 +77,12 @@ def test_edits_of_a_long_stored_text_encode_only_their_surroundings(spark, count
         assert 0 < row.chars_encoded < 600
 
 
+def test_endless_white_space_is_counted(counter, count):
+    moderate = "a" + "\n" * 150_001 + "it's"
+    trees = counter.build(pa.array([moderate, " " * 1_200_000])).to_pylist()
+    assert [tree["token_sums"][1] for tree in trees] == [count(moderate), 1200 * count(" " * 1000)]
+
+
 def test_odd_rows_and_odd_edits(spark, counter, count):
     rows = [*enumerate(ODD_TEXTS), (None, "no id"), (50, "twice over"), (50, "twice over"), (51, "untouched")]
     edits = [(number, 1, 3, " new") for number in range(len(ODD_TEXTS))] * 2 + [(50, 0, 6, None), (50, 2, 7, "c")]
