@@ -12,7 +12,7 @@ from sirenway.kernels.graphs import unite
 from sirenway.llm.kernels.arrays import pieces
 from sirenway.llm.kernels.shingles import shingle_sets
 
-SHINGLES_PER_PRODUCT = 4096
+CELLS_PER_PRODUCT = 1 << 21
 EDGES_PER_BATCH = 10_000
 
 
@@ -51,9 +51,10 @@ def jaccard_matrix(sets: Sequence[np.ndarray], probes: np.ndarray, targets: np.n
     entries = np.flatnonzero(is_shared[codes])
     row, column = np.repeat(np.arange(len(sets)), sizes)[entries], (np.cumsum(is_shared) - 1)[codes[entries]]
     common, width = np.zeros((len(probes), len(targets))), np.count_nonzero(is_shared)
-    for start in range(0, width, SHINGLES_PER_PRODUCT):
-        inside = (column >= start) & (column < start + SHINGLES_PER_PRODUCT)
-        holds = np.zeros((len(sets), min(SHINGLES_PER_PRODUCT, width - start)), np.float32)
+    step = CELLS_PER_PRODUCT // len(sets) + 1
+    for start in range(0, width, step):
+        inside = (column >= start) & (column < start + step)
+        holds = np.zeros((len(sets), min(step, width - start)), np.float32)
         holds[row[inside], column[inside] - start] = 1
         common += holds[probes] @ holds[targets].T
     return np.where(probes[:, None] == targets, 1.0, common / (sizes[probes, None] + sizes[targets] - common))

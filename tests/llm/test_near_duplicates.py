@@ -40,7 +40,8 @@ def test_there_are_just_enough_bands(threshold):
     assert missed_by_one**bands <= 1e-4 < missed_by_one ** (bands - 1)
 
 
-def test_tiles_compute_the_exact_weighted_jaccard():
+def test_tiles_compute_the_exact_weighted_jaccard(monkeypatch):
+    monkeypatch.setattr("sirenway.llm.kernels.jaccard.CELLS_PER_PRODUCT", 20_000)
     base = prose("base", 6000)
     texts = [base, edited(base, 1, 90), "a b c " * 9, "A  b\tc\n" * 5, "a b", "", " ", "é" * 17, "É" * 17, "a\x00", "a"]
     everyone = np.arange(len(texts))
