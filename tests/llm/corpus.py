@@ -29,9 +29,9 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "x",
     "  It's they'RE 12345 o'clock...  \n\n\nDone ",
-    "ΟΔΟΣ İstanbul ǅ ẞ é ́a ﬁ",
-    "a\xa0 b  c\x85d \x1c\x1f e​﻿\x00f",
-    "日本語の文章です。空白はない、ここにも。👩‍👩‍👧 ▁piece",
+    "ΟΔΟΣ İstanbul ǅ ẞ e\u0301 \u0301a ﬁ",
+    "a\xa0 b\u2003\u2003c\x85d \x1c\x1f e\u200b\ufeff\x00f",
+    "日本語の文章です。空白はない、ここにも。👩\u200d👩\u200d👧 ▁piece",
     "before<|endoftext|>after <|startoftext|> <|ENDOFTEXT|> </w>",
     "a" * 3001,
 ]
