@@ -4,7 +4,7 @@ The result is what comparing all pairs in every bucket would give, but pairs are
 enter once. Each bucket's members first meet one hub, which connects most groups of near copies in linear time.
 After that, only members outside their bucket's largest group are compared with the others, a growing number at
 a time, until no bucket has any left. Comparisons run in tiles of bounded size, so a crowded bucket spreads over
-many tasks.
+many tasks. Before such a bucket gets costly, texts are set aside that share too little with all other groups.
 """
 
 import math
@@ -14,9 +14,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sirenway.llm.kernels.jaccard import link_tiles
+from sirenway.llm.kernels.jaccard import link_tiles, shingle_rows
 from sirenway.llm.kernels.signatures import band_keys
-from sirenway.llm.tasks import map_column
+from sirenway.llm.tasks import map_column, map_rows
 from sirenway.operators.components import components_of_edges
 from sirenway.operators.lookup import lookup
 from sirenway.storage.scratch import Scratch, materialize
@@ -58,8 +58,8 @@ def similar_groups(texts: DataFrame, similarity: Similarity, weighted: bool, til
     A key, which is never null, stands for one `text`. If `weighted`, shingles count as often as they occur and
     signatures come from DartMinHash; otherwise they count once and signatures are plain MinHash.
     """
-    shingles = {"shingle_words": similarity.shingle_words, "weighted": weighted}
-    sign = partial(band_keys, **shingles, bands=similarity.bands, band_rows=similarity.band_rows)
+    shingling = {"shingle_words": similarity.shingle_words, "weighted": weighted}
+    sign = partial(band_keys, **shingling, bands=similarity.bands, band_rows=similarity.band_rows)
     with Scratch() as scratch:
         signed = scratch.materialize(
             texts.select(
@@ -75,9 +75,7 @@ def similar_groups(texts: DataFrame, similarity: Similarity, weighted: bool, til
         members = scratch.materialize(_colliding_members(nodes))
         wanted = nodes.join(members.select("node").distinct(), "node", "left_semi").select("key", "node")
         candidates = scratch.materialize(lookup(texts, wanted, ["key"]).select("node", "text").distinct())
-
-        link = partial(link_tiles, **shingles, threshold=similarity.threshold)
-        components = _Verifier(candidates, link, tile_texts, scratch).components(members)
+        components = _Verifier(candidates, shingling, similarity.threshold, tile_texts, scratch).components(members)
         groups = _with_labels(nodes, components).select("digest", F.col("label").alias("group"))
         return materialize(lookup(signed.select("key", "digest"), groups, ["digest"]).select("key", "group").distinct())
 
@@ -87,7 +85,8 @@ class _Verifier:
     """Compares the `text` of nodes that share a bucket."""
 
     texts: DataFrame
-    link: partial
+    shingling: dict
+    threshold: float
     tile_texts: int
     scratch: Scratch
 
@@ -104,6 +103,8 @@ class _Verifier:
             if pending.isEmpty():
                 return components
             labelled = self.scratch.materialize(_with_labels(pending.select("bucket", "node", "load"), components))
+            if probes > self.tile_texts:
+                labelled = self.scratch.materialize(self._hopeful(labelled))
             undecided = self.scratch.materialize(_choose_probes(labelled, probes))
             if undecided.isEmpty():
                 return components
@@ -114,7 +115,20 @@ class _Verifier:
         """Edges between labels, from comparing each `probe` with all members of its bucket."""
         tiles = lookup(_in_tiles(members, self.tile_texts), self.texts, ["node"])
         ordered = tiles.repartition("tile").sortWithinPartitions("tile")
-        return self.scratch.materialize(ordered.mapInArrow(self.link, "hub long, node long"))
+        link = partial(link_tiles, **self.shingling, threshold=self.threshold)
+        return self.scratch.materialize(ordered.mapInArrow(link, "hub long, node long"))
+
+    def _hopeful(self, members: DataFrame) -> DataFrame:
+        """The members of whose shingles the other labels, all together, hold enough to reach the threshold.
+
+        That settles, in linear time, a crowd that shares a template but fills it in different ways.
+        """
+        texts = self.texts.join(members.select("node", "label").distinct(), "node")
+        each_shingle = partial(shingle_rows, **self.shingling)
+        shingles = map_rows(texts, each_shingle, "node long, label long, size long, shingle long")
+        spread = shingles.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("shared")).where("shared")
+        hopeful = lookup(shingles, spread, ["shingle"]).groupBy("node", "size").count()
+        return lookup(members, hopeful.where(F.col("count") / F.col("size") >= self.threshold), ["node"], "left_semi")
 
 
 def _colliding_members(nodes: DataFrame) -> DataFrame:

@@ -60,5 +60,14 @@ def jaccard_matrix(sets: Sequence[np.ndarray], probes: np.ndarray, targets: np.n
     return np.where(probes[:, None] == targets, 1.0, common / (sizes[probes, None] + sizes[targets] - common))
 
 
+def shingle_rows(texts: pa.RecordBatch, shingle_words: int, weighted: bool) -> pa.RecordBatch:
+    """Each row once per `shingle` of its `text`, which gives way to the `size` of its set."""
+    sets = shingle_sets(texts["text"], shingle_words, weighted)
+    sizes = np.array([len(members) for members in sets])
+    row = np.repeat(np.arange(len(sets)), sizes)
+    repeated = texts.drop_columns("text").take(row).append_column("size", pa.array(sizes[row]))
+    return repeated.append_column("shingle", pa.array(np.concatenate(sets).view(np.int64)))
+
+
 def _edge_batch(edges: set[tuple[int, int]]) -> pa.RecordBatch:
     return pa.record_batch([pa.array(ends, pa.int64()) for ends in zip(*edges)], ["hub", "node"])

@@ -1,10 +1,12 @@
 """Signatures against the similarity that they estimate, and classes against comparing all pairs."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from sirenway.llm import queries
+from sirenway.llm import banding, queries
 from sirenway.llm.banding import Similarity
 from sirenway.llm.kernels.arrays import mix
 from sirenway.llm.kernels.jaccard import jaccard_matrix
@@ -69,6 +71,16 @@ def test_no_link_is_lost_in_crowds_and_chains_that_span_many_tiles(spark):
     assert [expected[doc_id] - rows[-3][0] for doc_id, _ in rows[-3:]] == [0, 0, 2]
 
 
+def test_pages_of_one_template_are_told_apart_without_comparing_all_pairs(spark):
+    template = prose("template", 100)
+    rows = [(number, f"{template} {prose(number, 26)}") for number in range(900)]
+    rows += [(1000 + number, f"{text} again") for number, text in rows[::3]]
+    with patch("sirenway.llm.banding._in_tiles", wraps=banding._in_tiles) as turns:
+        found = find_near_duplicates(documents(spark, rows), tile_texts=8)
+    assert dict(found.select("doc_id", "class_id").collect()) == {doc_id: doc_id % 1000 for doc_id, _ in rows}
+    assert turns.call_count <= 3
+
+
 def test_odd_rows(spark):
     long = prose("long", 120_000)
     rows = [(1, None), (2, ""), (3, " \n"), (4, "two words"), (5, "Two  words"), (6, "two"), (None, "two words")]
