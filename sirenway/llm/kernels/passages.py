@@ -14,47 +14,31 @@ SPANS = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
 def window_runs(docs: pa.RecordBatch, window_words: int) -> pa.RecordBatch:
     """Band all windows of each `text` by one MinHash over their shingles, which are half a window long.
 
-    Neighbouring windows mostly agree in it, so a row stands for `windows` of them from `first` on.
+    Neighbouring windows mostly agree in it, so a row stands for a run of `windows` of them from `first` on. Its
+    `digest` is a hash of all the words that they cover.
     """
     words, shingle_words = HashedWords(docs["text"]), (window_words + 1) // 2
     shingles = words.run_hashes(np.arange(len(words.starts) - shingle_words + 1), shingle_words)
     doc, window = expand(np.maximum(words.counts - window_words + 1, 0))
     keys = _sliding_minimum(shingles, window_words - shingle_words + 1)[words.first[doc] + window]
     runs = np.flatnonzero((window == 0) | (keys != np.roll(keys, 1)))
-    return pa.record_batch(
-        {
-            "doc_id": docs["doc_id"].take(doc[runs]),
-            "version": docs["version"].take(doc[runs]),
-            "bucket": keys[runs].view(np.int64),
-            "first": window[runs].astype(np.int32),
-            "windows": np.diff(runs, append=len(keys)).astype(np.int32),
-        }
-    )
+    windows = np.diff(runs, append=len(keys))
+    return _describe_runs(docs, words, doc[runs], window[runs], windows, keys[runs].view(np.int64), window_words)
 
 
-def window_digests(docs: pa.RecordBatch, window_words: int) -> pa.RecordBatch:
-    """One row per window in each text's `runs`, with a 64-bit hash of its words and 32 bits from its halves."""
-    words, half = HashedWords(docs["text"]), window_words // 2
+def single_windows(docs: pa.RecordBatch, window_words: int) -> pa.RecordBatch:
+    """Each text's `runs` taken apart into runs of one window."""
+    words = HashedWords(docs["text"])
     run_counts, runs = list_items(docs["runs"])
     run, step = expand(runs.field("windows").to_numpy())
-    doc, window = expand(run_counts)[0][run], runs.field("first").to_numpy()[run] + step
-    start = words.first[doc] + window
-    halves = words.run_hashes(start, half) - words.run_hashes(start + half, window_words - half)
-    return pa.record_batch(
-        {
-            "doc_id": docs["doc_id"].take(doc),
-            "version": docs["version"].take(doc),
-            "window": window.astype(np.int32),
-            "digest": words.run_hashes(start, window_words).view(np.int64),
-            "halves": halves.astype(np.int32),
-        }
-    )
+    doc, first = expand(run_counts)[0][run], runs.field("first").to_numpy()[run] + step
+    return _describe_runs(docs, words, doc, first, np.ones_like(first), runs.field("bucket").take(run), window_words)
 
 
 def cut_words(docs: pa.StructArray, window_words: int) -> pa.StructArray:
-    """Cut the numbered `windows` and `paragraphs` out of each `text`."""
+    """Cut the `runs` of windows and the numbered `paragraphs` out of each `text`."""
     words = Words(docs.field("text"))
-    doomed = _in_windows(words, docs.field("windows"), window_words) | _in_paragraphs(words, docs.field("paragraphs"))
+    doomed = _in_runs(words, docs.field("runs"), window_words) | _in_paragraphs(words, docs.field("paragraphs"))
     removed_words = np.diff(np.searchsorted(np.flatnonzero(doomed), words.first))
     texts, spans = docs.field("text").to_pylist(), [[] for _ in range(len(docs))]
     for doc in np.flatnonzero(removed_words):
@@ -70,6 +54,27 @@ def cut_words(docs: pa.StructArray, window_words: int) -> pa.StructArray:
     )
 
 
+def _describe_runs(
+    docs: pa.RecordBatch,
+    words: HashedWords,
+    doc: np.ndarray,
+    first: np.ndarray,
+    windows: np.ndarray,
+    bucket: np.ndarray | pa.Array,
+    window_words: int,
+) -> pa.RecordBatch:
+    return pa.record_batch(
+        {
+            "doc_id": docs["doc_id"].take(doc),
+            "version": docs["version"].take(doc),
+            "first": first.astype(np.int32),
+            "windows": windows.astype(np.int32),
+            "bucket": bucket,
+            "digest": words.run_hashes(words.first[doc] + first, windows + window_words - 1).view(np.int64),
+        }
+    )
+
+
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while covered < width:
@@ -78,10 +83,11 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _in_windows(words: Words, windows: pa.ListArray, window_words: int) -> np.ndarray:
-    counts, numbers = list_items(windows)
-    starts, size = np.repeat(words.first[:-1], counts) + numbers.to_numpy(), len(words.starts) + 1
-    return np.cumsum(np.bincount(starts, minlength=size) - np.bincount(starts + window_words, minlength=size))[:-1] > 0
+def _in_runs(words: Words, runs: pa.ListArray, window_words: int) -> np.ndarray:
+    counts, runs = list_items(runs)
+    starts = np.repeat(words.first[:-1], counts) + runs.field("first").to_numpy()
+    stops, size = starts + runs.field("windows").to_numpy() + window_words - 1, len(words.starts) + 1
+    return np.cumsum(np.bincount(starts, minlength=size) - np.bincount(stops, minlength=size))[:-1] > 0
 
 
 def _in_paragraphs(words: Words, paragraphs: pa.ListArray) -> np.ndarray:

@@ -3,7 +3,7 @@
 Paragraphs are banded by MinHash, verified by exact Jaccard similarity and clustered into components, of which
 only the earliest document keeps its own. That finds edited copies, but not a passage that is pasted into the
 middle of a paragraph or spread over short ones. So every window of `min_words` words is treated as a paragraph
-too: it is banded by a single MinHash, and colliding windows must agree in a 96-bit hash of all their words.
+too: it is banded by a single MinHash, and colliding windows must also agree in a hash of all their words.
 """
 
 from functools import partial
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sirenway.llm.banding import Similarity, similar_groups
-from sirenway.llm.kernels.passages import cut_words, window_digests, window_runs
+from sirenway.llm.kernels.passages import cut_words, single_windows, window_runs
 from sirenway.llm.tasks import map_column, map_rows
 from sirenway.operators.lookup import lookup, where_present
 from sirenway.storage.scratch import Scratch, materialize
@@ -21,8 +21,8 @@ MIN_WORDS = 50
 
 # `version` tells apart different texts that share an id.
 _DOCUMENT = ["doc_id", "version"]
-_RUNS = "doc_id long, version int, bucket long, first int, windows int"
-_WINDOWS = "doc_id long, version int, window int, digest long, halves int"
+_CONTENT = ["bucket", "digest"]
+_RUNS = "doc_id long, version int, first int, windows int, bucket long, digest long"
 _CUT = "struct<text: string, n_words: long, removed_words: long, removed_spans: array<struct<start: int, stop: int>>>"
 
 
@@ -45,7 +45,7 @@ def remove_repeated_passages(
     marked = texts.join(_repeated_paragraphs(comparable, min_words, similarity), _DOCUMENT, "left").join(
         _repeated_windows(comparable, min_words), _DOCUMENT, "left"
     )
-    cut = map_column(F.struct("text", "paragraphs", "windows"), partial(cut_words, window_words=min_words), _CUT)
+    cut = map_column(F.struct("text", "paragraphs", "runs"), partial(cut_words, window_words=min_words), _CUT)
     return marked.select("doc_id", cut.alias("cut")).select("doc_id", "cut.*")
 
 
@@ -57,31 +57,38 @@ def _repeated_paragraphs(texts: DataFrame, min_words: int, similarity: Similarit
         .select(F.struct(*_DOCUMENT, "paragraph").alias("key"), "text")
     )
     grouped = similar_groups(paragraphs, similarity, weighted=False).select("key.*", "group")
-    return _in_later_documents(grouped, ["group"], "paragraph")
+    later = _with_owners(grouped, ["group"]).where(~F.col("is_owner"))
+    return materialize(later.groupBy(*_DOCUMENT).agg(F.collect_set("paragraph").alias("paragraphs")))
 
 
 def _repeated_windows(texts: DataFrame, window_words: int) -> DataFrame:
-    """The numbers of the `windows` that each document loses. Only those in shared buckets get a row of their own."""
+    """The `runs` of windows that each document loses.
+
+    A run that an earlier document holds word for word goes as a whole. Only where different runs share a bucket,
+    as at the ends of a passage, are the first copies of each taken apart and compared window by window.
+    """
+    band, take_apart = (partial(kernel, window_words=window_words) for kernel in (window_runs, single_windows))
     with Scratch() as scratch:
-        band = partial(window_runs, window_words=window_words)
         runs = scratch.materialize(map_rows(texts, band, _RUNS))
-        colliding = lookup(runs, _first_documents(runs, ["bucket"]), ["bucket"])
-        suspects = scratch.materialize(
-            colliding.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct("first", "windows")).alias("runs"))
-        )
-        digest = partial(window_digests, window_words=window_words)
-        windows = scratch.materialize(map_rows(lookup(texts, suspects, _DOCUMENT), digest, _WINDOWS))
+        colliding = scratch.materialize(_with_owners(runs, ["bucket"]).drop("is_owner"))
+        owned = scratch.materialize(_with_owners(colliding, _CONTENT, "left"))
         scratch.clear(keep_last=1)
-        return _in_later_documents(windows, ["digest", "halves"], "window")
+
+        differing = _with_owners(owned.where("is_owner").drop("is_owner"), ["bucket"])
+        suspects = lookup(texts, scratch.materialize(_runs_per_document(differing, "bucket")), _DOCUMENT)
+        windows = scratch.materialize(map_rows(suspects, take_apart, _RUNS))
+        judged = owned.unionByName(_with_owners(windows, _CONTENT))
+        return materialize(_runs_per_document(judged.where(~F.col("is_owner"))))
 
 
-def _first_documents(places: DataFrame, content: list[str]) -> DataFrame:
-    """The smallest id, as `owner`, for each content that several documents hold."""
+def _with_owners(places: DataFrame, content: list[str], how: str = "inner") -> DataFrame:
+    """Add whether a place is in the first document with its content. An inner join keeps only shared contents."""
     holders = places.groupBy(*content).agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
-    return holders.where(F.col("owner") < F.col("last")).drop("last")
+    shared = holders.where(F.col("owner") < F.col("last")).drop("last")
+    is_owner = F.col("doc_id") == F.coalesce("owner", "doc_id")
+    return lookup(places, shared, content, how).select(*places.columns, is_owner.alias("is_owner"))
 
 
-def _in_later_documents(places: DataFrame, content: list[str], place: str) -> DataFrame:
-    """Per document, the list of places whose content an earlier one holds. It is shorter than the document."""
-    later = lookup(places, _first_documents(places, content), content, condition=F.col("doc_id") > F.col("owner"))
-    return materialize(later.groupBy(*_DOCUMENT).agg(F.collect_set(place).alias(f"{place}s")))
+def _runs_per_document(runs: DataFrame, *details: str) -> DataFrame:
+    """A document has no more runs than words, so its list is as bounded as its text."""
+    return runs.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct("first", "windows", *details)).alias("runs"))
