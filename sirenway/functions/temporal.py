@@ -3,7 +3,6 @@
 Everything is derived from the instant's epoch value, so results do not depend on the session's time zone.
 """
 
-import math
 from datetime import date
 
 from pyspark.sql import Column
@@ -63,11 +62,6 @@ def midnight(day: date, plus_seconds: int = 0) -> Column:
     return F.timestamp_seconds(F.lit((day - date(1970, 1, 1)).days * DAY_SEC + plus_seconds))
 
 
-def days_spanned(seconds: int) -> int:
-    """By how many days the dates of two instants can differ if they are at most this far apart."""
-    return math.ceil(seconds / DAY_SEC)
-
-
 def date_to_epoch(day: ColumnLike) -> Column:
     """Epoch seconds of the date's UTC midnight."""
     return F.unix_date(day).cast("long") * DAY_SEC

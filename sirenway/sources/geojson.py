@@ -67,21 +67,17 @@ def scan_geojson(
     return found
 
 
-def features(documents: DataFrame, properties: T.StructType = ROAD_PROPERTIES) -> DataFrame:
-    """One row per feature of each readable `body`.
-
-    A row keeps the document's other columns and adds `feature_idx`, the declared properties and
-    `geometry`. Coordinates are kept whole where they are a list of positions, as in a LineString.
-    """
-    return _only_features(_parse(documents, properties))
-
-
 def features_and_rejects(
     documents: DataFrame, properties: T.StructType = ROAD_PROPERTIES
 ) -> tuple[DataFrame, DataFrame]:
-    """From a single pass: the `features`, and the documents that are not wholly well-formed FeatureCollections."""
+    """From a single pass: one row per feature, and the documents that are no well-formed FeatureCollections.
+
+    A feature keeps its document's columns but `body`, and adds `feature_idx`, the declared properties and
+    `geometry`. Coordinates are kept whole where they are a list of positions, as in a LineString.
+    """
     parsed = materialize(_parse(documents, properties))
-    return _only_features(parsed), parsed.where("unreadable").select(*documents.columns)
+    features = parsed.where(F.isnotnull("feature_idx")).drop("unreadable", "body")
+    return features, parsed.where("unreadable").select(*documents.columns)
 
 
 def _files(spark: SparkSession, path: str) -> DataFrame:
@@ -89,10 +85,6 @@ def _files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
 
 
-def _only_features(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.isnotnull("feature_idx")).drop("unreadable", "body")
-
-
 def _parse(documents: DataFrame, properties: T.StructType) -> DataFrame:
     """One row per feature, and one for a document without any. Only an `unreadable` document keeps its body."""
     identity = [name for name in documents.columns if name != "body"]

@@ -19,7 +19,6 @@ from sirenway.plans.inspection import queries as inspection
 from sirenway.plans.maps import queries as maps
 from sirenway.plans.matching import queries as matching
 from sirenway.plans.spatial import queries as spatial
-from sirenway.plans.traffic import queries as traffic
 from sirenway.plans.traffic.speeds import traffic_speed_profile
 from sirenway.plans.weather import queries as weather
 from sirenway.sources.tables import Tables

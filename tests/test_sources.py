@@ -172,5 +172,5 @@ def test_empty_and_cut_off_road_files_are_an_error_or_are_listed(spark, tmp_path
 def test_other_properties_can_be_declared(spark):
     body = collection({"properties": {"Lanes": 4, "County": "WILSON"}})
     documents = spark.createDataFrame([(body,)], "body string")
-    rows = geojson.features(documents, StructType.fromDDL("Lanes int, County string"))
+    rows, _ = geojson.features_and_rejects(documents, StructType.fromDDL("Lanes int, County string"))
     assert rows.first().asDict() == {"feature_idx": 0, "Lanes": 4, "county": "WILSON", "geometry": None}
