@@ -16,8 +16,9 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows
 
 EDITS = "doc_id long, start long, stop long, replacement string"
 
-fragments = st.sampled_from([" ", "  ", "\n", "\xa0", "\x1c", "'", "s", "ll", "re", "word", "é", "語", "。", "7", ".", "😀"])
-texts = st.lists(fragments, max_size=40).map("".join)
+FRAGMENTS = [*" \n\xa0\x1c'sé語。7.😀", "  ", "ll", "re", "word"]
+
+texts = st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join)
 edit_batches = st.lists(st.tuples(st.integers(-2, 70), st.integers(-2, 12), texts), max_size=4)
 
 
