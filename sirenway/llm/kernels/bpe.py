@@ -18,7 +18,7 @@ from tokenizers.pre_tokenizers import PreTokenizer
 
 from sirenway.llm.kernels.arrays import list_array, list_items
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 300_000
 LONGEST_CACHED_WORD = 64
 
 # Byte-level vocabularies write these bytes as themselves, and the others, in order, as the code points from 256 on.

@@ -8,7 +8,9 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirenway.llm.kernels.arrays import PIECE_ROWS, pieces
+from sirenway.llm.kernels.arrays import PIECE_BYTES, PIECE_ROWS, pieces
+
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def map_column(
@@ -19,6 +21,7 @@ def map_column(
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from map(kernel, pieces(batches, piece_rows))
 
+    _keep_batches_small(SparkSession.active())
     return F.arrow_udf(run, result_type)(column)
 
 
@@ -26,6 +29,7 @@ def map_rows(
     rows: DataFrame, kernel: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, piece_rows: int = PIECE_ROWS
 ) -> DataFrame:
     """The rows through a kernel that gives any number of rows."""
+    _keep_batches_small(rows.sparkSession)
     return rows.mapInArrow(lambda batches: map(kernel, pieces(batches, piece_rows)), schema)
 
 
@@ -34,6 +38,12 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(model))
 
 
+def _keep_batches_small(spark: SparkSession) -> None:
+    """Unless the session has a setting of its own. Spark's default batches of text take 64 MB, several times over."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(3 * PIECE_BYTES))
+
+
 class _WithCode:
     """Broadcasts use plain pickling, which would ask executors to import the object's class."""
 
