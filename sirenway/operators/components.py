@@ -26,16 +26,25 @@ def connected_components(
 
 
 def components_of_edges(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
-    """The `component` of each `node` at either end of the `(hub, node)` edges, which are read twice."""
-    return _collapse_in_passes(_in_chunks(edges, "hub", edges.count() <= chunk_edges), chunk_edges)
+    """The `component` of each `node` at either end of the `(hub, node)` edges, which are read twice.
+
+    Edges that fit one chunk need no shuffle, since no other chunk can give their nodes a second root.
+    """
+    if edges.count() <= chunk_edges:
+        roots = _roots(edges.select("hub", "node").coalesce(1), chunk_edges, salt=0)
+        return roots.withColumnRenamed("root", "component")
+    return _collapse_in_passes(_in_chunks(edges, "hub"), chunk_edges)
 
 
-def _in_chunks(edges: DataFrame, together: str, fit_one_chunk: bool = False) -> DataFrame:
-    if fit_one_chunk:
-        return edges.select("hub", "node").coalesce(1)
+def _in_chunks(edges: DataFrame, together: str) -> DataFrame:
     return edges.hint("rebalance", together).sortWithinPartitions(together).select("hub", "node")
 
 
+def _roots(chunks: DataFrame, chunk_edges: int, salt: int) -> DataFrame:
+    collapse = partial(collapse_chunks, chunk_edges=chunk_edges, salt=salt)
+    return materialize(chunks.mapInPandas(collapse, "node long, root long"))
+
+
 def _collapse_in_passes(chunks: DataFrame, chunk_edges: int) -> DataFrame:
     """Tasks collapse whatever is connected within a chunk of edges.
 
@@ -44,8 +53,7 @@ def _collapse_in_passes(chunks: DataFrame, chunk_edges: int) -> DataFrame:
     """
     passes = []
     while True:
-        collapse = partial(collapse_chunks, chunk_edges=chunk_edges, salt=len(passes))
-        roots = materialize(chunks.mapInPandas(collapse, "node long, root long"))
+        roots = _roots(chunks, chunk_edges, salt=len(passes))
         per_node = roots.groupBy("node").agg(F.min("root").alias("component"), F.max("root").alias("last_root"))
         passes.append(per_node.drop("last_root"))
         if per_node.where(F.col("component") != F.col("last_root")).isEmpty():
