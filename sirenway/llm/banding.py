@@ -96,7 +96,7 @@ class _Verifier:
         around_hubs = members.select(
             F.col("hub").alias("bucket"), "node", "load", F.col("node").alias("label"), is_hub.alias("probe")
         )
-        links = self._links(self.scratch.materialize(around_hubs.distinct()))
+        links = self._links(around_hubs.distinct())
         pending, probes = members.where(~is_hub), self.tile_texts
         while True:
             components = self.scratch.materialize(components_of_edges(links))
