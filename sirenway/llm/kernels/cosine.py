@@ -39,12 +39,10 @@ class Comparison:
         self._threshold = threshold
         self._exact = _scaled(vectors)[1].reshape(len(vectors), -1)
         self._squares = np.square(self._exact).sum(axis=1)
-        turned, self._steps, rest = unit_vectors(vectors, width) @ axes, [], np.ones(len(vectors))
-        for values in np.array_split(turned, min(STEPS, width), axis=1):
-            rest -= np.square(values).sum(axis=1)
-            self._steps.append((values.astype(np.float32), np.sqrt(rest.clip(0)).astype(np.float32)))
+        leading = self._exact[:, :width]
+        self._steps = list(_bound_terms(leading @ axes[: leading.shape[1]] / np.sqrt(self._squares[:, None])))
         # Bounds are taken in single precision, so they must allow for its rounding.
-        self._lowest_bound = threshold - 4 * (width + 4) * float(np.finfo(np.float32).eps)
+        self._lowest_bound = threshold - 4 * (width + 4 * STEPS) * float(np.finfo(np.float32).eps)
 
     def pairs(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The linked pairs between two strips of rows, decided in double precision on the vectors as given."""
@@ -58,15 +56,19 @@ class Comparison:
 
         By the Cauchy-Schwarz inequality the remaining dimensions add at most the product of their norms.
         """
-        products = np.zeros((len(left), len(right)), np.float32)
-        for values, rest in self._steps:
-            products += values[left] @ values[right].T
-            hopeful = products + rest[left, None] * rest[right] >= self._lowest_bound
-            rows, columns = hopeful.any(axis=1), hopeful.any(axis=0)
-            left, right = left[rows], right[columns]
-            if not len(left):
-                break
-            products = products[rows].compress(columns, axis=1)
+        bounds = None
+        for left_terms, right_terms in self._steps:
+            change = left_terms[left] @ right_terms[right].T
+            bounds = change if bounds is None else np.add(bounds, change, out=change)
+            rows = bounds.max(axis=1) >= self._lowest_bound
+            if not rows.any():
+                return left[:0], right[:0]
+            if not rows.all():
+                left, bounds = left[rows], bounds[rows]
+            columns = bounds.max(axis=0) >= self._lowest_bound
+            # Picking columns out of a matrix costs more than carrying a few hopeless ones along.
+            if columns.mean() < 0.5:
+                right, bounds = right[columns], bounds.compress(columns, axis=1)
         return left, right
 
 
@@ -83,6 +85,8 @@ def link_tile(tile: pa.Table, axes: np.ndarray, threshold: float) -> pa.Table:
     for number, left in enumerate(_strips(block == low)):
         for right in right_strips[number:] if same_block else right_strips:
             a, b = comparison.pairs(left, right)
+            if not len(a):
+                continue
             if same_block:
                 a, b = a[a < b], b[a < b]
             np.add.at(links, a, copies[b])
@@ -92,6 +96,22 @@ def link_tile(tile: pa.Table, axes: np.ndarray, threshold: float) -> pa.Table:
     return pa.table({"node": node[linked], "hub": node[root[linked]], "links": links[linked]})
 
 
+def _bound_terms(turned: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per step, the terms of unit vectors on the left and on the right whose product updates a pair's bound.
+
+    That one product adds the step's dimensions and the new suffix norms, and takes back the previous suffix norms.
+    """
+    rest, previous = np.ones(len(turned)), np.zeros(len(turned))
+    for values in np.array_split(turned, min(STEPS, turned.shape[1]), axis=1):
+        rest -= np.square(values).sum(axis=1)
+        suffix = np.sqrt(rest.clip(0))
+        left = np.column_stack([values, suffix, previous]).astype(np.float32)
+        right = left.copy()
+        right[:, -1] *= -1
+        yield left, right
+        previous = suffix
+
+
 def _strips(chosen: np.ndarray) -> list[np.ndarray]:
     rows = np.flatnonzero(chosen)
     return [rows[start : start + STRIP_ROWS] for start in range(0, len(rows), STRIP_ROWS)]

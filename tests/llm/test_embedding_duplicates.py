@@ -54,6 +54,17 @@ def test_hopeless_rows_are_dropped_before_the_exact_comparison():
     assert (left.tolist(), right.tolist()) == ([7], [150])
 
 
+@pytest.mark.parametrize(("size", "width"), [(2, 2), (3, 8), (64, 64), (100, 16), (768, 768)])
+def test_bounds_lose_no_pair_that_lies_just_above_the_threshold(size, width):
+    """The two vectors of a pair differ only in their leading dimensions, which makes every bound tight."""
+    random, count = np.random.default_rng(size), 300
+    shared = random.normal(size=(count, size - 1))
+    shared *= np.sqrt(0.95 + 1e-12) / np.linalg.norm(shared, axis=1, keepdims=True)
+    vectors = np.concatenate([np.insert(shared, 0, sign * np.sqrt(0.05), axis=1) for sign in (1, -1)])
+    comparison = Comparison(pa.array(list(vectors)), np.eye(width), 0.9)
+    assert all(len(comparison.pairs(row, row + count)[0]) == 1 for row in np.arange(count)[:, None])
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [0.0, -0.0], [NAN, 1.0], [NAN, 1.0], [INFINITY, 1.0], [None, 1.0]]
     rows = [*enumerate(unusable), (None, [1.0, 0.0]), (20, [1.0, 0.0, 0.0])]
