@@ -5,6 +5,7 @@ place, and a text is the bundle, or sum, of its trigrams. A language's prototype
 training texts, and a text gets the language whose prototype is nearest by cosine.
 """
 
+import logging
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,6 +24,8 @@ from sirenway.llm.kernels.hypervectors import (
 from sirenway.llm.tasks import map_column, map_rows
 from sirenway.storage.scratch import Scratch
 
+log = logging.getLogger(__name__)
+
 DIMENSIONS = 2048
 
 # Unrelated vectors of 2,048 dimensions have cosines of 0 give or take 0.022.
@@ -84,8 +87,12 @@ def keep_known_languages(
 ) -> DataFrame:
     """The rows, unchanged, that `identify_languages` gives a learned language with at least `min_score`.
 
-    A text of fewer than `judged_from` characters needs only a letter, as a low score says nothing about it.
+    A text of fewer than `judged_from` characters needs only a letter, as a low score says nothing about it. The
+    same goes for every text if no language was learned, so a corpus without labels is not lost; that is logged.
     """
+    if not profiles.languages:
+        log.warning("No language was learned, so only texts without a letter are dropped")
+        return docs.where(text_or_empty().rlike(r"\p{L}"))
     prediction = _prediction(docs.sparkSession, profiles)
     convincing = (prediction["score"] >= min_score) | (F.length(text_or_empty()) < judged_from)
     return docs.where((prediction["lang_pred"] != UNDETERMINED) & convincing)

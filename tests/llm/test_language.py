@@ -67,6 +67,12 @@ def test_the_filter_keeps_known_languages_with_all_their_columns(spark, profiles
     assert keep_known_languages(docs, profiles).collect() == docs.where("doc_id IN (1, 4)").collect()
 
 
+def test_a_corpus_without_labels_loses_only_texts_without_a_letter(spark, caplog):
+    docs = documents(spark, [(1, ENGLISH, None), (2, RUSSIAN, None), (3, None, None), (4, "12 + 3", None)])
+    assert keep_known_languages(docs, fit_language_profiles(docs)).collect() == docs.where("doc_id < 3").collect()
+    assert "No language was learned" in caplog.text
+
+
 def test_empty_tables(spark, profiles):
     assert identify_languages(documents(spark, []), profiles).collect() == []
     untrained = fit_language_profiles(documents(spark, []))
