@@ -24,7 +24,7 @@ from sirenway.storage.scratch import Scratch
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled rows, and drop texts that have no letter or resemble none of them.
 
-    A row needs no label of its own to stay. Without any labelled row, no language is known and all rows go.
+    A row needs no label of its own to stay. Without any labelled row, every text with a letter stays.
     """
     return keep_known_languages(docs, fit_language_profiles(docs))
 
