@@ -38,10 +38,12 @@ def by_first_column(rows):
     return {row[0]: tuple(row[1:]) for row in rows.collect()}
 
 
-@pytest.mark.parametrize("chunk_edges", [9, 100_000])
+@pytest.mark.parametrize("chunk_edges", [9, 59, 60, 100_000])
 def test_components_of_plain_edges_do_not_depend_on_the_chunks(spark, chunk_edges):
     edges = spark.range(60).selectExpr("id AS hub", "id + 2 AS node")
-    found = dict(components_of_edges(edges, chunk_edges).collect())
+    rows = components_of_edges(edges, chunk_edges).select("node", "component").collect()
+    found = dict(rows)
+    assert len(rows) == len(found)
     assert found == {node: found[node % 2] for node in range(62)} and found[0] != found[1]
 
 
