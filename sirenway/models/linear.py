@@ -45,13 +45,18 @@ def fit_poisson(rows: DataFrame, features: Sequence[str], label: Column) -> Line
     return _fit(GeneralizedLinearRegression(family="poisson", regParam=1e-3, tol=1e-4), rows, features, label)
 
 
-def fit_logistic(rows: DataFrame, features: Sequence[str], label: Column) -> LinearModel:
-    return _fit(LogisticRegression(regParam=1e-4, tol=1e-5), rows, features, label)
+def fit_logistic(rows: DataFrame, features: Sequence[str], label: Column, stored: bool = False) -> LinearModel:
+    """Rows that are `stored` in a table already are read from there, without a copy in scratch space."""
+    return _fit(LogisticRegression(regParam=1e-4, tol=1e-5), rows, features, label, stored)
 
 
-def _fit(estimator: Estimator, rows: DataFrame, features: Sequence[str], label: Column) -> LinearModel:
+def _fit(
+    estimator: Estimator, rows: DataFrame, features: Sequence[str], label: Column, stored: bool = False
+) -> LinearModel:
     """Fit on all rows. Without any, the model scores 0."""
-    examples = materialize(rows.select(label.cast("double").alias("label"), *features))
+    examples = rows.select(label.cast("double").alias("label"), *features)
+    if not stored:
+        examples = materialize(examples)
     if examples.isEmpty():
         return LinearModel(0.0, {})
     vector = array_to_vector(F.array(*[F.col(name).cast("double") for name in features]))

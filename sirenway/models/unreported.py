@@ -28,6 +28,9 @@ _QUIET_SLOTS = 9
 
 _FEATURES = (*_PHASES, "wetness", "major_road")
 
+# Slots compress so well that Spark, which sizes tasks by shuffled bytes, would have each task sort millions of them.
+READINGS_PER_TASK = 750_000
+
 
 def describe_slots(
     traffic: DataFrame,
@@ -42,7 +45,7 @@ def describe_slots(
 
     Each phase is the mean speed in it relative to what is usual there at that time, 0 where nothing was measured,
     so a jam that comes every day leaves no trace. Speeds above `max_speed` are taken for error codes and left out;
-    pass infinity to keep them.
+    pass infinity to keep them. The feed's rows are counted first, so that a larger one gets more tasks.
     """
     slot = time_slot("measurement_tstamp", SLOT_SEC).alias("slot")
     readings = segment_readings(traffic).where(F.col("speed") <= max_speed).select("xdsegid", slot, "speed")
@@ -50,9 +53,9 @@ def describe_slots(
         readings.unionByName(_call_slots(incidents).withColumn("called", F.lit(True)), allowMissingColumns=True)
         .groupBy("xdsegid", "slot")
         .agg(F.avg("speed").alias("speed"), (F.count("called") > 0).alias("called"))
-        .repartition("xdsegid")
+        .transform(_by_segment, traffic.count())
         .withColumn("slot_start", slot_start("slot", SLOT_SEC))
-        .withColumn("usual_speed", _usual_speed(zone))
+        .transform(_with_usual_speed, zone)
         .withColumn("change", F.col("speed") / F.col("usual_speed") - 1)
     )
     in_order = Window.partitionBy("xdsegid").orderBy("slot")
@@ -65,8 +68,8 @@ def describe_slots(
             "slowed_speed": F.avg("speed").over(in_order.rangeBetween(*_PHASES["trough"])),
         }
     )
-    measured = with_road(where_present(courses, "speed", "trough"), roads, "frc")
-    return join_hourly(measured, hourly_measures(weather, stations), "left", time="slot_start").select(
+    measured = with_road(where_present(courses, "speed", "trough"), roads, "frc", split_hot_keys=False)
+    return join_hourly(measured, F.broadcast(hourly_measures(weather, stations)), "left", time="slot_start").select(
         "xdsegid",
         "slot",
         "called",
@@ -82,11 +85,12 @@ def describe_slots(
 def train_incident_pattern(slots: DataFrame, path: str, recall: float = 0.5) -> None:
     """Publish a logistic regression that tells slots with a call from those far from any.
 
-    Its threshold is the score that a `recall` share of the logged calls reach.
+    Its threshold is the score that a `recall` share of the logged calls reach. The slots are read several times,
+    so materialize them first.
     """
     examples = slots.where(F.col("called") | ~F.col("near_call"))
     with publishing(slots.sparkSession, path) as folder:
-        model = fit_logistic(examples, _FEATURES, F.col("called"))
+        model = fit_logistic(examples, _FEATURES, F.col("called"), stored=True)
         threshold = slots.where("called").agg(F.percentile_approx(model.probability(), 1 - recall)).first()[0]
         model.save(slots.sparkSession, folder, threshold=threshold)
 
@@ -110,21 +114,47 @@ def flag_unreported(slots: DataFrame, incidents: DataFrame, roads: DataFrame, pa
     )
 
 
-def _usual_speed(zone: str) -> Column:
-    """A segment's mean speed on other workdays, or other weekend days, at the same local time.
+def _by_segment(slots: DataFrame, readings: int) -> DataFrame:
+    """Bring each segment's slots together. Spark chooses the number of tasks only while one per core is enough."""
+    tasks = readings // READINGS_PER_TASK + 1
+    if tasks <= slots.sparkSession.sparkContext.defaultParallelism:
+        return slots.repartition("xdsegid")
+    return slots.repartition(tasks, "xdsegid")
+
+
+def _with_usual_speed(slots: DataFrame, zone: str) -> DataFrame:
+    """Add `usual_speed`: a segment's mean speed on other workdays, or other weekend days, at the same local time.
 
     That takes more than one day's worth of slots. Failing that the whole hour serves, and then all of the segment.
     """
 
-    def on_other_days(slots_per_day: int, *keys: Column | str) -> Column:
-        all_days, this_day = Window.partitionBy(*keys), Window.partitionBy(*keys, clock_hour("slot_start"))
-        total, count = (fold("speed").over(all_days) - fold("speed").over(this_day) for fold in (F.sum, F.count))
+    def sums(name: str, *keys: str) -> dict[str, Column]:
+        group = Window.partitionBy(*keys)
+        return {f"{name}_total": F.sum("speed").over(group), f"{name}_count": F.count("speed").over(group)}
+
+    def on_other_days(slots_per_day: int, name: str) -> Column:
+        total, count = (F.col(f"every_{name}_{part}") - F.col(f"this_{name}_{part}") for part in ("total", "count"))
         return F.when(count > slots_per_day, total / count)
 
-    hour = "xdsegid", is_weekend("slot_start", zone), local_hour("slot_start", zone)
-    slot_of_hour = F.pmod("slot", F.lit(_SLOTS_PER_HOUR))
-    overall = F.avg("speed").over(Window.partitionBy("xdsegid"))
-    return F.coalesce(on_other_days(1, *hour, slot_of_hour), on_other_days(_SLOTS_PER_HOUR, *hour), overall)
+    times = {
+        "weekend": is_weekend("slot_start", zone),
+        "local_hour": local_hour("slot_start", zone),
+        "slot_of_hour": F.pmod("slot", F.lit(_SLOTS_PER_HOUR)),
+    }
+    hour = "xdsegid", "weekend", "local_hour"
+    # Windows share a sort only if their keys are plain columns and the longest list of them comes first.
+    usual = (
+        slots.withColumns(times)
+        .withColumns(sums("every_slot", *hour, "slot_of_hour"))
+        .withColumns({"this_slot_total": F.col("speed"), "this_slot_count": F.isnotnull("speed").cast("long")})
+        .withColumn("by_slot", on_other_days(1, "slot"))
+        .withColumns(sums("every_hour", *hour))
+        .withColumn("overall", F.avg("speed").over(Window.partitionBy("xdsegid")))
+        .withColumn("clock_hour", clock_hour("slot_start"))
+        .withColumns(sums("this_hour", *hour, "clock_hour"))
+        .withColumn("usual_speed", F.coalesce("by_slot", on_other_days(_SLOTS_PER_HOUR, "hour"), "overall"))
+    )
+    return usual.select(*slots.columns, "usual_speed")
 
 
 def _beside_calls(peaks: DataFrame, incidents: DataFrame, roads: DataFrame) -> DataFrame:

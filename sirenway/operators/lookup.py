@@ -14,17 +14,20 @@ def lookup(
     how: str = "inner",
     match_nulls: bool = False,
     condition: Column | None = None,
+    split_hot_keys: bool = True,
 ) -> DataFrame:
     """Join rows, among which a key may be hot, to a table with few rows per key, on `keys` and a `condition`.
 
     Spark broadcasts the table if it finds it small, and otherwise splits a hot key's rows over many tasks.
     It splits only when both sides are shuffled for this join alone, which they are not when an aggregation
     before or after is partitioned by the same keys. Joining on a hash of the first key as well rules that out.
+    Without `split_hot_keys`, rows that are partitioned by the keys already stay where they are.
     """
     own_names = {key: f"_table_{key}" for key in keys}
     first_key, kind = F.col(own_names[keys[0]]), rows.select(keys[0]).schema[0].dataType
     # Equal numbers of different widths hash differently.
-    matches = [F.hash(keys[0]) == F.hash(first_key.try_cast(kind) if isinstance(kind, NumericType) else first_key)]
+    same_hash = F.hash(keys[0]) == F.hash(first_key.try_cast(kind) if isinstance(kind, NumericType) else first_key)
+    matches = [same_hash] if split_hot_keys else []
     for key, own in own_names.items():
         matches.append(F.col(key).eqNullSafe(F.col(own)) if match_nulls else F.col(key) == F.col(own))
     if condition is not None:

@@ -7,9 +7,9 @@ from sirenway.functions.geometry import as_point, line_positions
 from sirenway.operators.lookup import lookup
 
 
-def with_road(rows: DataFrame, roads: DataFrame, *columns: str) -> DataFrame:
+def with_road(rows: DataFrame, roads: DataFrame, *columns: str, split_hot_keys: bool = True) -> DataFrame:
     """Add columns of each row's road; they are null if its `xdsegid` is null or unknown."""
-    return lookup(rows, roads.select("xdsegid", *columns), ["xdsegid"], "left")
+    return lookup(rows, roads.select("xdsegid", *columns), ["xdsegid"], "left", split_hot_keys=split_hot_keys)
 
 
 def explode_vertices(roads: DataFrame) -> DataFrame:

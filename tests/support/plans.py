@@ -28,7 +28,7 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 @contextmanager
 def rows_read(spark: SparkSession) -> Iterator[SimpleNamespace]:
-    """Once the block has ended, `rows` is the number of input records that its stages have read."""
+    """Once the block has ended, `rows` counts the input records of its stages and `shuffled` those they sent on."""
     context, tally = spark.sparkContext._jsc.sc(), SimpleNamespace()
     first_job = context.dagScheduler().numTotalJobs()
     yield tally
@@ -36,4 +36,6 @@ def rows_read(spark: SparkSession) -> Iterator[SimpleNamespace]:
     tracker, jobs = spark.sparkContext.statusTracker(), range(first_job, context.dagScheduler().numTotalJobs())
     # Stages that were skipped may already have been forgotten.
     stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(stage)}
-    tally.rows = sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    attempts = [context.statusStore().lastStageAttempt(stage) for stage in stages]
+    tally.rows = sum(attempt.inputRecords() for attempt in attempts)
+    tally.shuffled = sum(attempt.shuffleWriteRecords() for attempt in attempts)
