@@ -4,18 +4,21 @@ The percentile at level q lies at position `q * (n - 1)` of the n sorted values,
 interpolated linearly between the two values around that position.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sirenway.functions.numeric import nan_to_null
+from sirenway.functions.numeric import hash_bucket, nan_to_null
 from sirenway.operators.lookup import lookup
 from sirenway.storage.scratch import materialize
 
 # Values are ranked in bins that span a thousandth of their magnitude.
 _BINS_PER_E_FOLD = 1000
 
+# A group of up to this many rows is sorted by one task, which takes a single shuffle.
+MOST_ROWS_SORTED_WHOLE = 50_000
+
 
 def percentiles(
     rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float], *aggregates: Column
@@ -29,6 +32,25 @@ def percentiles(
     return ranked.groupBy(*keys).agg(*aggregates, *found)
 
 
+def with_percentiles(rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float]) -> DataFrame:
+    """Add to each row the `percentiles` of its group and `size`, the number of values behind them."""
+    small, large = _split_by_group_size(materialize(rows), keys)
+    in_order = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("_number"))
+    group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = small.withColumn("_number", nan_to_null(value)).withColumns(
+        {"below": F.row_number().over(in_order) - 1, "size": F.count("_number").over(group)}
+    )
+    found = [
+        percentile_of_ranked("_number", level, lambda column: F.max(column).over(group)).alias(name)
+        for name, level in levels.items()
+    ]
+    described = ranked.select(*rows.columns, "size", *found)
+    if large is None:
+        return described
+    size = F.sum(F.when(F.isnotnull(value), F.col("ties")).otherwise(0)).alias("size")
+    return described.unionByName(lookup(large, percentiles(large, keys, value, levels, size), keys, match_nulls=True))
+
+
 def rank_values(rows: DataFrame, keys: Sequence[str], value: str, weight: Column | None = None) -> DataFrame:
     """One row per group and distinct value, which must be a number or null, and its place in the group.
 
@@ -57,12 +79,32 @@ def rank_values(rows: DataFrame, keys: Sequence[str], value: str, weight: Column
     return ranked.select(*keys, value, "ties", (F.col("below") + F.col("_offset")).alias("below"), "size")
 
 
-def percentile_of_ranked(value: str, level: float) -> Column:
-    """Aggregate over a group's rows from `rank_values`: its percentile at `level`."""
+def percentile_of_ranked(value: str, level: float, highest: Callable[[Column], Column] = F.max) -> Column:
+    """Aggregate over a group's rows from `rank_values`: its percentile at `level`.
+
+    `highest` finds a column's maximum in the group. If it does so over a window, every row gets the percentile.
+    """
     position = level * (F.col("size") - 1)
 
     def value_at(rank: Column) -> Column:
-        return F.max(F.when(F.col("below") <= rank, F.col(value)))
+        return highest(F.when(F.col("below") <= rank, F.col(value)))
 
     lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
-    return lower + (upper - lower) * F.max(position - F.floor(position))
+    return lower + (upper - lower) * highest(position - F.floor(position))
+
+
+def _split_by_group_size(stored: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups that one task may sort, and those of all other groups if there are any.
+
+    Rows are counted per bucket of groups, which shuffles far less than a count per group. A bucket is at least as
+    large as any of its groups, so no large one is missed; the few small ones in its bucket go with it.
+    """
+    total = stored.count()
+    if total <= MOST_ROWS_SORTED_WHOLE:
+        return stored, None
+    rows = stored.withColumn("_bucket", hash_bucket(F.struct(*keys), 20 * total // MOST_ROWS_SORTED_WHOLE))
+    crowded = materialize(rows.groupBy("_bucket").count().where(F.col("count") > MOST_ROWS_SORTED_WHOLE).drop("count"))
+    if crowded.isEmpty():
+        return stored, None
+    small, large = (lookup(rows, crowded, ["_bucket"], how).drop("_bucket") for how in ("left_anti", "left_semi"))
+    return small, large

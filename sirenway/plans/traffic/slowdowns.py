@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from sirenway.functions.temporal import MICROS, event_hour, time_slot
 from sirenway.operators.filters import moving_readings
 from sirenway.operators.lookup import lookup, where_present
-from sirenway.operators.percentiles import percentiles
+from sirenway.operators.percentiles import with_percentiles
 from sirenway.operators.sessions import bursts
-from sirenway.storage.scratch import materialize
 
 _TIME = "measurement_tstamp"
 
@@ -27,7 +26,7 @@ def unusual_slowdowns(
     """
     slow = (
         _with_usual_speed(traffic)
-        .where((F.col("readings") >= min_readings) & (F.col("speed") < below_share * F.col("usual_speed")))
+        .where((F.col("size") >= min_readings) & (F.col("speed") < below_share * F.col("usual_speed")))
         .select("xd_id", _TIME, "speed", "usual_speed")
     )
     return _with_recent_call(slow, incidents, lookback_sec)
@@ -35,11 +34,9 @@ def unusual_slowdowns(
 
 def _with_usual_speed(traffic: DataFrame) -> DataFrame:
     """Each reading with its group's median and size."""
-    keys = ["xd_id", "hour"]
-    lowest = materialize(moving_readings(traffic).groupBy("xd_id", _TIME).agg(F.min("speed").alias("speed")))
+    lowest = moving_readings(traffic).groupBy("xd_id", _TIME).agg(F.min("speed").alias("speed"))
     readings = lowest.withColumn("hour", event_hour(_TIME))
-    usual = percentiles(readings, keys, "speed", {"usual_speed": 0.5}, F.sum("ties").alias("readings"))
-    return lookup(readings, usual, keys)
+    return with_percentiles(readings, ["xd_id", "hour"], "speed", {"usual_speed": 0.5})
 
 
 def _with_recent_call(readings: DataFrame, incidents: DataFrame, lookback_sec: int) -> DataFrame:
