@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+# The bitmap of `possible_matches` has this many words of 64 bits at most, so it can always be broadcast.
+BITMAP_WORDS = 2**20
+
 
 def lookup(
     rows: DataFrame,
@@ -35,6 +38,23 @@ def lookup(
     return rows.join(table.withColumnsRenamed(own_names), matches, how).drop(*own_names.values())
 
 
+def possible_matches(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose `keys` occur in the table, and some others, found without shuffling the rows. Nulls are equal.
+
+    This thins out a large input before an exact join. Each of the table's keys sets two bits of a bitmap of fixed
+    size. The more keys there are, the more other rows pass: about 3 in 100 with six million keys.
+    """
+    kinds = {field.name: field.dataType for field in rows.select(*keys).schema}
+    code = F.xxhash64(*[F.col(key).try_cast(kind) for key, kind in kinds.items()])
+    word, one = F.pmod(code, F.lit(BITMAP_WORDS)), F.lit(1).cast("long")
+    places = [F.shiftright(code, start).bitwiseAND(63).cast("int") for start in (52, 58)]
+    first, second = (F.call_function("shiftleft", one, place) for place in places)
+    bits = first.bitwiseOR(second)
+    bitmap = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    all_set = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return rows.join(F.broadcast(bitmap), all_set, "left_semi")
+
+
 def where_present(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows in which none of the columns is null. Unlike `dropna`, this reaches the Parquet scan."""
     return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))

@@ -8,6 +8,7 @@ from sirenway.defaults import HEAVY_CONGESTION
 from sirenway.functions.numeric import is_above, is_at_least
 from sirenway.functions.temporal import HOUR_SEC, clock_hour, event_date, slot_start
 from sirenway.operators.filters import keyed_readings, moving_readings, unkeyed_readings, without_nan
+from sirenway.operators.lookup import possible_matches
 from sirenway.operators.sessions import bursts, number_sessions
 from sirenway.operators.sums import added_up
 from sirenway.operators.traffic import ranked_reading
@@ -16,6 +17,7 @@ from sirenway.storage.table import Merge
 from sirenway.streaming.batches import Batch, for_each_batch, history_near
 
 _TIME = "measurement_tstamp"
+_IDENTITY = ("xd_id", _TIME, "speed", "congestion")
 
 
 def ingest_traffic(traffic: DataFrame, output: str) -> DataStreamWriter:
@@ -23,22 +25,40 @@ def ingest_traffic(traffic: DataFrame, output: str) -> DataStreamWriter:
 
     Rows equal in segment, time, speed and congestion are one reading, whenever they were received.
     """
-    identity = ["xd_id", _TIME, "speed", "congestion"]
 
     def apply(batch: Batch) -> None:
         readings, offered = batch.history("readings"), keyed_readings(batch.rows)
-        distinct = offered.groupBy(*identity, "date").agg(F.min("received_at").alias("received_at"))
-        distinct = distinct.withColumn("clock_hour", clock_hour(_TIME))
-        stored = history_near(readings, distinct, offered, _TIME).select(F.struct(*identity).alias("known"))
-        # Spark broadcasts a small batch, and then no stored row but its own repeats is shuffled.
-        repeats = stored.join(distinct.select(F.struct(*identity).alias("known")), "known", "left_semi")
-        batch.append(readings, distinct.join(repeats, F.struct(*identity) == F.col("known"), "left_anti"))
+        stored = history_near(readings, _as_stored(offered), offered, _TIME)
+        batch.append(readings, _new_readings(offered, stored))
         batch.append(batch.table("quarantine", split_by=None), unkeyed_readings(batch.rows))
         batch.append(batch.table("arrivals", split_by=None), offered.groupBy("date").count())
 
     return for_each_batch(without_nan(traffic, "speed").withColumn("date", event_date(_TIME)), output, apply)
 
 
+def _new_readings(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The first arrival of each offered reading that is not stored yet.
+
+    One grouping finds the repeats both within the batch and of stored rows. Of those, little more than the ones
+    that are offered again take part, so a small batch does not shuffle the history of its hours.
+    """
+    stored_hours = F.broadcast(stored.select("clock_hour").distinct())
+    late = _as_stored(offered).join(stored_hours, "clock_hour", "left_semi")
+    known = possible_matches(stored, late, _IDENTITY).select(*_IDENTITY, F.lit(True).alias("known"))
+    readings = (
+        offered.select(*_IDENTITY, "received_at")
+        .unionByName(known, allowMissingColumns=True)
+        .groupBy(*_IDENTITY)
+        .agg(F.min("received_at").alias("received_at"), F.max("known").alias("known"))
+    )
+    return _as_stored(readings.where(F.isnull("known")))
+
+
+def _as_stored(readings: DataFrame) -> DataFrame:
+    day, hour = event_date(_TIME).alias("date"), clock_hour(_TIME).alias("clock_hour")
+    return readings.select(*_IDENTITY, day, "received_at", hour)
+
+
 def ingest_report(readings: DataFrame, quarantine: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Per date, from the tables of `ingest_traffic`: the rows stored, dropped as repeats, and rejected."""
     tallies = (
