@@ -5,6 +5,7 @@ interpolated linearly between the two values around that position.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,9 +28,9 @@ def percentiles(
 
     The aggregates see each distinct value once, null included, and must weigh it by its number of rows, `ties`.
     """
-    ranked = rank_values(rows.withColumn(value, nan_to_null(value)), keys, value)
+    parts = _ranked_parts(rows.withColumn(value, nan_to_null(value)), keys, value)
     found = [percentile_of_ranked(value, level).alias(name) for name, level in levels.items()]
-    return ranked.groupBy(*keys).agg(*aggregates, *found)
+    return reduce(DataFrame.unionByName, [ranked.groupBy(*keys).agg(*aggregates, *found) for ranked in parts])
 
 
 def with_percentiles(rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float]) -> DataFrame:
@@ -55,14 +56,45 @@ def rank_values(rows: DataFrame, keys: Sequence[str], value: str, weight: Column
     """One row per group and distinct value, which must be a number or null, and its place in the group.
 
     `ties` counts the rows with that value, `below` those with a smaller one and `size` all that have a number.
-    The rows are read once. Values are sorted bin by bin, so a large group spreads over many tasks, and each bin is
-    offset by the sizes of the bins before it.
+    The rows are read once.
     """
-    number = F.col(value)
+    return reduce(DataFrame.unionByName, _ranked_parts(rows, keys, value, weight))
+
+
+def percentile_of_ranked(value: str, level: float, highest: Callable[[Column], Column] = F.max) -> Column:
+    """Aggregate over a group's rows from `rank_values`: its percentile at `level`.
+
+    `highest` finds a column's maximum in the group. If it does so over a window, every row gets the percentile.
+    """
+    position = level * (F.col("size") - 1)
+
+    def value_at(rank: Column) -> Column:
+        return highest(F.when(F.col("below") <= rank, F.col(value)))
+
+    lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
+    return lower + (upper - lower) * highest(position - F.floor(position))
+
+
+def _ranked_parts(rows: DataFrame, keys: Sequence[str], value: str, weight: Column | None = None) -> list[DataFrame]:
+    """The rows of `rank_values`: those of small groups, still partitioned by group, and those of any large ones."""
     ties = F.count("*") if weight is None else F.sum(weight)
-    counts = materialize(rows.groupBy(*keys, value).agg(ties.alias("ties"))).withColumn(
-        "_bin", F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BINS_PER_E_FOLD)
-    )
+    small, large = _split_by_group_size(materialize(rows.groupBy(*keys, value).agg(ties.alias("ties"))), keys)
+    whole = _rank_whole_groups(small, keys, value)
+    return [whole] if large is None else [whole, _rank_bin_by_bin(large, keys, value)]
+
+
+def _rank_whole_groups(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy(value)
+    numbers = F.when(F.isnotnull(value), F.col("ties"))
+    below = F.sum(numbers).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - numbers
+    size = F.sum(numbers).over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return counts.select(*keys, value, "ties", below.alias("below"), size.alias("size"))
+
+
+def _rank_bin_by_bin(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Spread each group over many tasks: bins are sorted apart, and offset by the sizes of the bins before them."""
+    number = F.col(value)
+    counts = counts.withColumn("_bin", F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BINS_PER_E_FOLD))
     group = Window.partitionBy(*keys)
     bins = (
         counts.groupBy(*keys, "_bin")
@@ -79,20 +111,6 @@ def rank_values(rows: DataFrame, keys: Sequence[str], value: str, weight: Column
     return ranked.select(*keys, value, "ties", (F.col("below") + F.col("_offset")).alias("below"), "size")
 
 
-def percentile_of_ranked(value: str, level: float, highest: Callable[[Column], Column] = F.max) -> Column:
-    """Aggregate over a group's rows from `rank_values`: its percentile at `level`.
-
-    `highest` finds a column's maximum in the group. If it does so over a window, every row gets the percentile.
-    """
-    position = level * (F.col("size") - 1)
-
-    def value_at(rank: Column) -> Column:
-        return highest(F.when(F.col("below") <= rank, F.col(value)))
-
-    lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
-    return lower + (upper - lower) * highest(position - F.floor(position))
-
-
 def _split_by_group_size(stored: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups that one task may sort, and those of all other groups if there are any.
 

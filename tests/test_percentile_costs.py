@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from sirenway.operators import percentiles as exact
 from sirenway.plans.traffic.slowdowns import unusual_slowdowns
+from sirenway.plans.traffic.speeds import traffic_speed_profile
 from sirenway.sources.schemas import INCIDENTS, TRAFFIC
 from tests.support.feeds import START, WITHOUT_BROADCASTS, regular_feed
 from tests.support.plans import physical_plan, rows_read, settings
@@ -43,3 +44,18 @@ def test_slowdowns_shuffle_each_reading_twice(spark):
         found = unusual_slowdowns(feed, frame(spark, INCIDENTS, [(1, 3, START)])).collect()
     assert [(row.xd_id, row.speed, row.after_incident) for row in found] == [(3, 5.0, True)]
     assert work.shuffled < 2.1 * 6000
+
+
+def test_ranks_are_the_same_whichever_groups_count_as_large(mixed_groups, monkeypatch):
+    def ranks(limit):
+        monkeypatch.setattr(exact, "MOST_ROWS_SORTED_WHOLE", limit)
+        ranked = exact.rank_values(mixed_groups.where(~F.isnan("value")), ["key"], "value", weight=F.lit(3))
+        return ranked.orderBy("key", "value").collect()
+
+    assert ranks(1) == ranks(100) == ranks(10_000)
+
+
+def test_the_speed_profile_shuffles_each_reading_twice(spark):
+    with settings(spark, WITHOUT_BROADCASTS), rows_read(spark) as work:
+        profile = traffic_speed_profile(regular_feed(spark, segments=100, slots=600)).collect()
+    assert sum(row.readings for row in profile) == 60_000 and work.shuffled < 2.1 * 60_000
