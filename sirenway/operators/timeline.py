@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sirenway.functions.numeric import ColumnLike, as_column, floor_div
-from sirenway.operators.lookup import lookup, where_present
+from sirenway.operators.lookup import lookup, possible_matches, where_present
 
 
 class Fold(NamedTuple):
@@ -132,13 +132,16 @@ def join_latest(anchors: DataFrame, events: DataFrame, key: str, max_age: int, e
 
 
 def _visit_probed_blocks(events: DataFrame, probes: DataFrame, key: str, shifts: list[int]) -> DataFrame:
-    """Move a copy of each event to every probed `_block` that lies one of the `shifts` after its own."""
-    wanted = (
-        probes.withColumn("_shift", F.explode(F.lit(shifts)))
-        .select(key, (F.col("_block") - F.col("_shift")).alias("_block"), "_shift")
-        .distinct()
+    """Move a copy of each event to every probed `_block` that lies one of the `shifts` after its own.
+
+    Most events are far from any probe, and are ruled out before the join can shuffle them.
+    """
+    keys = [key, "_block"]
+    wanted = probes.withColumn("_shift", F.explode(F.lit(shifts))).select(
+        key, (F.col("_block") - F.col("_shift")).alias("_block"), "_shift"
     )
-    return lookup(events, wanted, [key, "_block"]).withColumn("_block", F.col("_block") + F.col("_shift"))
+    visitors = lookup(possible_matches(events, wanted, keys), wanted.distinct(), keys)
+    return visitors.withColumn("_block", F.col("_block") + F.col("_shift"))
 
 
 def _so_far(key: str) -> WindowSpec:
