@@ -51,9 +51,7 @@ def describe_slots(
     readings = segment_readings(traffic).where(F.col("speed") <= max_speed).select("xdsegid", slot, "speed")
     slots = (
         readings.unionByName(_call_slots(incidents).withColumn("called", F.lit(True)), allowMissingColumns=True)
-        .groupBy("xdsegid", "slot")
-        .agg(F.avg("speed").alias("speed"), (F.count("called") > 0).alias("called"))
-        .transform(_by_segment, traffic.count())
+        .transform(_slots_by_segment, traffic.count())
         .withColumn("slot_start", slot_start("slot", SLOT_SEC))
         .transform(_with_usual_speed, zone)
         .withColumn("change", F.col("speed") / F.col("usual_speed") - 1)
@@ -114,12 +112,29 @@ def flag_unreported(slots: DataFrame, incidents: DataFrame, roads: DataFrame, pa
     )
 
 
-def _by_segment(slots: DataFrame, readings: int) -> DataFrame:
-    """Bring each segment's slots together. Spark chooses the number of tasks only while one per core is enough."""
+def _slots_by_segment(rows: DataFrame, readings: int) -> DataFrame:
+    """Each slot's mean speed and whether it has a call, with every segment's slots in one partition.
+
+    An input split may hold millions of slots, so its segments are dealt out before they are summed. Splits stay
+    apart until then, so that the readings of a segment that floods the feed do not meet in one task.
+    """
+    return (
+        rows.withColumn("split", F.spark_partition_id())
+        .transform(_deal_out, readings, "xdsegid", "split")
+        .groupBy("xdsegid", "split", "slot")
+        .agg(F.sum("speed").alias("total"), F.count("speed").alias("count"), F.max("called").alias("called"))
+        .transform(_deal_out, readings, "xdsegid")
+        .groupBy("xdsegid", "slot")
+        .agg(F.try_divide(F.sum("total"), F.sum("count")).alias("speed"), (F.count("called") > 0).alias("called"))
+    )
+
+
+def _deal_out(rows: DataFrame, readings: int, *keys: str) -> DataFrame:
+    """Partition by the keys. Spark chooses the number of tasks only while one per core is enough."""
     tasks = readings // READINGS_PER_TASK + 1
-    if tasks <= slots.sparkSession.sparkContext.defaultParallelism:
-        return slots.repartition("xdsegid")
-    return slots.repartition(tasks, "xdsegid")
+    if tasks <= rows.sparkSession.sparkContext.defaultParallelism:
+        return rows.repartition(*keys)
+    return rows.repartition(tasks, *keys)
 
 
 def _with_usual_speed(slots: DataFrame, zone: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sirenway.models import unreported
-from sirenway.sources.schemas import INCIDENTS, ROADS, WEATHER
+from sirenway.sources.schemas import INCIDENTS, ROADS, TRAFFIC, WEATHER
 from tests.support.feeds import WITHOUT_BROADCASTS, regular_feed
 from tests.support.plans import physical_plan, rows_read, settings
 from tests.support.tables import at, frame
@@ -36,3 +36,19 @@ def test_a_larger_feed_gets_more_tasks_instead_of_larger_ones(spark, other_input
     feed = regular_feed(spark, segments=400 * spark.sparkContext.defaultParallelism, slots=5)
     per_task = unreported.describe_slots(feed, *other_inputs).groupBy(F.spark_partition_id()).count()
     assert per_task.agg(F.max("count")).first()[0] < 750
+
+
+def test_no_task_groups_a_whole_input_split(spark, other_inputs):
+    plan = physical_plan(unreported.describe_slots(regular_feed(spark, segments=10, slots=50), *other_inputs))
+    steps_above_the_scan = re.findall(r"HashAggregate|Exchange", plan[: plan.index("Union")])
+    assert steps_above_the_scan[-1] == "Exchange"
+
+
+def test_a_slot_spread_over_input_splits_weighs_every_reading_alike(spark, other_inputs):
+    def split(*speeds):
+        times = [at(f"2017-01-02 12:{minute:02d}") for minute in range(0, 30, 5)]
+        return frame(spark, TRAFFIC, [(1, time, speed) for time in times for speed in speeds]).coalesce(1)
+
+    slots = unreported.describe_slots(split(10.0).unionByName(split(40.0, 50.0, 60.0)), *other_inputs)
+    found = [(row.called, row.slowed_speed) for row in slots.orderBy("slot").collect()]
+    assert found == [(True, 40.0)] + [(False, 40.0)] * 4
